@@ -8,7 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Name = TypeVar("Name")
+Result = TypeVar("Result")
 
 
 @contextmanager
@@ -18,7 +19,9 @@ def job_pool(spark: SparkSession, size: int) -> Iterator[Callable[..., Future]]:
         yield lambda function, *args: pool.submit(inheritable_thread_target(spark)(function), *args)
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(
+    spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
     """Run all ``jobs`` at once and return their results by name."""
     with job_pool(spark, len(jobs)) as submit:
         running = {name: submit(job) for name, job in jobs.items()}

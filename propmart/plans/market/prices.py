@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from propmart.functions.prices import SALE_COUNT, TOTAL_VALUE, as_total
 from propmart.model import Model
 from propmart.operators.dates import add_date_parts
+from propmart.operators.dedup import distinct_values
 from propmart.operators.joins import balanced_join, lookup_left
 from propmart.operators.quantiles import exact_quantiles, value_positions
 from propmart.operators.reshape import union_all
@@ -127,9 +128,9 @@ def value_concentration(model: Model, groups: int = 100) -> DataFrame:
     return centiles.selectExpr("*", f"{so_far} / double(sum(total_value) OVER ()) cumulative_share")
 
 
-def land_sales(model: Model) -> DataFrame:
-    """Sales of bare land at a positive price, with the parcel's ``area`` and its main land use."""
-    land = (
+def parcel_land(model: Model) -> DataFrame:
+    """Each parcel's ``area`` over all land uses of positive area, and the largest of these uses."""
+    return (
         model.parcel_land_uses.where("surface_nature_culture > 0")
         .groupBy("id_parcelle")
         .agg(
@@ -138,9 +139,13 @@ def land_sales(model: Model) -> DataFrame:
         )
         .select("id_parcelle", "area", "main.code_nature_culture")
     )
-    built_on = model.properties.where("code_type_local IS NOT NULL").select("id_mutation").distinct()
+
+
+def land_sales(model: Model) -> DataFrame:
+    """Sales of bare land at a positive price, with their ``parcel_land``."""
+    built_on = distinct_values(model.properties.where("code_type_local IS NOT NULL"), "id_mutation")
     bare = model.sales.where("valeur_fonciere > 0").join(built_on, "id_mutation", "left_anti")
-    return balanced_join(bare, land, ["id_parcelle"])
+    return balanced_join(bare, parcel_land(model), ["id_parcelle"])
 
 
 def land_price_by_use(model: Model) -> DataFrame:

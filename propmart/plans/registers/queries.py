@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propmart.plans.registers import sales, streets, territory
+from propmart.plans.registers import addresses, sales, streets, territory
 from propmart.sources.dataset import flat_rows, stored_model
 
 
@@ -40,3 +40,8 @@ def sales_by_current_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estates: sets of parcels connected by being sold in the same deeds."""
     return territory.land_assemblies(flat_rows(spark, data_dir))
+
+
+def resolve_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way an address is written in the releases or the stored sales, with its one id."""
+    return addresses.resolve_addresses(flat_rows(spark, data_dir), stored_model(spark, data_dir))

@@ -11,6 +11,8 @@ from propmart import schema
 from propmart.model import Model
 from propmart.operators.constraints import TableSpec
 from propmart.operators.dedup import distinct_values
+from propmart.sources import files
+from propmart.sources.namespace import Namespace
 
 # The name in a data folder of each relational table. Departments are implied by the communes.
 STORED_NAMES = {
@@ -39,7 +41,10 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> Model:
-    """The relational model of the earlier load."""
+    """The relational model of the earlier load. ``data_dir`` may also be an import's target."""
+    namespace = Namespace(spark, data_dir)
+    if files.exists(spark, namespace.path(schema.SALES.name)):
+        return Model.stored_in(namespace)
 
     def read(spec: TableSpec) -> DataFrame:
         if spec is schema.DEPARTMENTS:
