@@ -1,11 +1,11 @@
-"""From the text in a source file to the value it stands for, in three steps.
+"""From the text in a source file to the value it stands for.
 
-``stripped`` removes padding, ``meaningful`` turns placeholders and junk into null, and ``typed``
-converts what is left. Text that is meaningful but cannot be typed, such as 30 February or a price
-too large for its column, is *invalid*. No input makes any step fail.
+Padding is stripped, and placeholders and junk become null. Text that states something its column
+cannot hold, such as 30 February or too large a price, is *invalid*. No input makes a formula fail.
 
 A column's kind is the Spark type it should end up with; ``VarcharType(n)`` stands for text cut to
-``n`` characters.
+``n`` characters. Nearly all values are clean already, so each formula opens with a cheap test for
+that, and only the rest pay for the full rules.
 """
 
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StringType, VarcharType
@@ -26,8 +26,9 @@ MISSING_WORDS = ("", "nan", "NaN", "NULL", "None")
 NUMBER_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Nearly all numbers look like this and need no test of their magnitude.
-_PLAIN_NUMBER_PATTERN = "^-?[0-9]{1,18}+(?:[.][0-9]{1,18}+)?$"
+_WORD_LIST = literals(MISSING_WORDS)
+_PLAIN_DECIMAL = r"^-?[0-9]{1,18}+[.]?+[0-9]{0,18}+\z"
+_PLAIN_INTEGER = r"^[0-9]{1,9}+\z"
 
 
 def is_text(kind: DataType) -> bool:
@@ -35,47 +36,77 @@ def is_text(kind: DataType) -> bool:
     return isinstance(kind, (VarcharType, StringType))
 
 
-def _is_number(kind: DataType) -> bool:
-    return isinstance(kind, (DecimalType, IntegerType))
+def cleaned(text: str, kind: DataType) -> str:
+    """The value of ``kind`` that ``text`` stands for; null if it is missing, junk or invalid.
 
+    Decimals take a decimal comma and round half away from zero. Integers are cut toward zero.
+    Dates are written ``yyyy-MM-dd``.
+    """
+    match kind:
+        case StringType():
+            return _stated_text(text)
+        case VarcharType():
+            is_clean = f"octet_length({text}) <= {kind.length} AND {_is_plain_text(text)}"
+            return f"if({is_clean}, {text}, substring({_stated_text(text)}, 1, {kind.length}))"
+        case DecimalType():
+            digits = f"if({text} RLIKE r'{_PLAIN_DECIMAL}', {text}, {_stated_number(text, kind)})"
+            return f"try_cast({digits} AS {kind.simpleString()})"
+        case IntegerType():
+            whole = f"try_cast(try_cast({_stated_number(text, kind)} AS DECIMAL(38, 27)) AS INT)"
+            return f"if({text} RLIKE r'{_PLAIN_INTEGER}', try_cast({text} AS INT), {whole})"
+        case DateType():
+            day = f"if(octet_length({text}) = 10, {text}, {_stripped(text)})"
+            return f"try_cast(nullif(regexp_extract({day}, '{DATE_PATTERN}', 0), '') AS DATE)"
+    raise TypeError(f"cannot clean text into {kind.simpleString()}")
+
+
+def is_invalid(text: str, value: str, kind: DataType) -> str:
+    """Whether ``text`` states something although its cleaned ``value`` is null."""
+    if is_text(kind):
+        return "false"
+    stated = _stated_text(text) if isinstance(kind, DateType) else _stated_number(text, kind)
+    return f"({value} IS NULL AND {stated} IS NOT NULL)"
+
+
+def is_cut(text: str, kind: DataType) -> str:
+    """Whether ``text``, once stripped, is longer than its column."""
+    if not isinstance(kind, VarcharType):
+        return "false"
+    return f"(octet_length({text}) > {kind.length} AND length({_stripped(text)}) > {kind.length})"
 
-def stripped(text: str, kind: DataType) -> str:
-    """``text`` without outer white space. Numbers lose digit spacing; decimals get a point."""
-    text = f"btrim({text}, {literal(WHITE_SPACE)})"
-    if _is_number(kind):
-        text = f"replace(replace({text}, ' ', ''), {literal(NO_BREAK_SPACE)}, '')"
+
+def _is_plain_text(text: str) -> str:
+    """Whether ``text`` starts and ends with a visible ASCII character and is no missing word."""
+    ends = [f"{end} >= '!' AND {end} < '~'" for end in (text, f"substring({text}, -1)")]
+    return f"{' AND '.join(ends)} AND {text} NOT IN ({_WORD_LIST})"
+
+
+def _stated_text(text: str) -> str:
+    """``text`` stripped, or null if it is a missing word."""
+    return _named(_stripped(text), "_bare", f"if(_bare IN ({_WORD_LIST}), NULL, _bare)")
+
+
+def _stated_number(text: str, kind: DataType) -> str:
+    """``text`` as a number that a decimal cast can read, or null if it is no finite number."""
+    compact = f"replace(replace({_stripped(text)}, ' ', ''), {literal(NO_BREAK_SPACE)}, '')"
     if isinstance(kind, DecimalType):
-        text = f"replace({text}, ',', '.')"
-    return text
+        compact = f"replace({compact}, ',', '.')"
+    # Vanishing numbers become plain zero: the cast cannot cope with "0e99" or "1e-999999999".
+    checked = f"""CASE WHEN NOT _number RLIKE '{NUMBER_PATTERN}' THEN NULL
+                       WHEN abs(double(_number)) < 1e-40 THEN '0'
+                       WHEN abs(double(_number)) < double('Infinity') THEN _number END"""
+    return f"CASE WHEN {text} != '' THEN {_named(compact, '_number', checked)} END"
 
 
-def meaningful(text: str, kind: DataType) -> str:
-    """Stripped ``text``, or null if it is a missing-value word or not the finite number expected."""
-    if not _is_number(kind):
-        return f"CASE WHEN {text} NOT IN ({literals(MISSING_WORDS)}) THEN {text} END"
-    magnitude = f"abs(try_cast({text} AS DOUBLE))"
-    # Vanishing numbers become plain zero: a decimal cast cannot cope with "0e99" or "1e-999999999".
-    return f"""CASE WHEN {text} RLIKE '{_PLAIN_NUMBER_PATTERN}' THEN {text}
-                    WHEN NOT {text} RLIKE '{NUMBER_PATTERN}' THEN NULL
-                    WHEN {magnitude} < 1e-40 THEN '0'
-                    WHEN {magnitude} < double('Infinity') THEN {text} END"""
+def _stripped(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def typed(text: str, kind: DataType) -> str:
-    """Meaningful ``text`` as a value of ``kind``, or null if that type cannot hold it.
+def _named(value: str, name: str, formula: str) -> str:
+    """``formula``, in which ``name`` stands for ``value``.
 
-    Decimals round half away from zero, integers are cut toward zero and dates are ``yyyy-MM-dd``.
+    Beyond computing ``value`` once, the lambda makes Spark generate one small method per column.
+    Fused into a single method, a handful of columns pass the size up to which the JVM compiles
+    code, and then run three to five times slower.
     """
-    match kind:
-        case VarcharType():
-            return f"substring({text}, 1, {kind.length})"
-        case StringType():
-            return text
-        case DecimalType():
-            return f"try_cast({text} AS {kind.simpleString()})"
-        case IntegerType():
-            exact = f"try_cast({text} AS DECIMAL(38, 27))"
-            return f"coalesce(try_cast({text} AS INT), try_cast({exact} AS INT))"
-        case DateType():
-            return f"CASE WHEN {text} RLIKE '{DATE_PATTERN}' THEN try_cast({text} AS DATE) END"
-    raise TypeError(f"cannot clean text into {kind.simpleString()}")
+    return f"transform(array({value}), {name} -> {formula})[0]"

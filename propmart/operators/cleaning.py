@@ -33,24 +33,20 @@ def coerce_to_schema(
     Invalid values become null. If ``invalid`` is given, a column of that name lists the row's
     invalid columns in alphabetical order, joined by commas.
     """
-    # One projection per step, so that each step's result is computed once per row.
-    for step in (cleaning.stripped, cleaning.meaningful):
-        df = _replace(df, {name: step(identifier(name), kind) for name, kind in kinds.items()})
-    values = {name: cleaning.typed(identifier(name), kind) for name, kind in kinds.items()}
+    values = {name: cleaning.cleaned(identifier(name), kind) for name, kind in kinds.items()}
     if invalid is None:
         return _replace(df, values)
 
     fallible = sorted(name for name, kind in kinds.items() if not cleaning.is_text(kind))
-    had_text = {name: f"_had_text_{number}" for number, name in enumerate(fallible)}
-    flags = [f"{identifier(name)} IS NOT NULL AS {flag}" for name, flag in had_text.items()]
+    texts = {name: f"_text_{number}" for number, name in enumerate(fallible)}
     lost = "".join(
-        f", CASE WHEN {flag} AND {identifier(name)} IS NULL THEN {literal(name)} END"
-        for name, flag in had_text.items()
+        f", if({cleaning.is_invalid(text, identifier(name), kinds[name])}, {literal(name)}, NULL)"
+        for name, text in texts.items()
     )
     return (
-        _replace(df, values, *flags)
+        _replace(df, values, *(f"{identifier(name)} AS {text}" for name, text in texts.items()))
         .selectExpr("*", f"concat_ws(','{lost}) AS {identifier(invalid)}")
-        .drop(*had_text.values())
+        .drop(*texts.values())
     )
 
 

@@ -4,7 +4,7 @@ No check drops a row. Each writes into the column ``reason`` of the rows that fa
 earlier check already did, so checks chain and every rejected row can be accounted for.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -66,10 +66,10 @@ class CheckedTable:
         """The ``raw`` values and the ``reason`` of all other rows."""
         return self.rows.where("reason IS NOT NULL").selectExpr("raw", "reason")
 
-    def materialized(self) -> Self:
+    def materialized(self, store: Callable[[DataFrame], DataFrame] = materialize) -> Self:
         """Run the checks now, once, keeping raw values only where a row was rejected."""
         slim = self.rows.withColumn("raw", F.expr("CASE WHEN reason IS NOT NULL THEN raw END"))
-        return replace(self, rows=materialize(slim))
+        return replace(self, rows=store(slim))
 
 
 def load_with_rejects(

@@ -20,6 +20,7 @@ from propmart.operators.reshape import union_all
 from propmart.sources.scratch import materialize
 
 _NARROWING = 4
+_MAX_PAIRS_IN_CELL = 2_000_000
 _SPOT = ("longitude", "latitude", "day")
 
 
@@ -43,14 +44,15 @@ class Reach:
 
 
 def nearest_earlier(
-    points: DataFrame, keys: Sequence[str], reach: Reach, count: int, crowd_size: int = 400
+    points: DataFrame, keys: Sequence[str], reach: Reach, count: int, crowd_size: int = 100
 ) -> DataFrame:
     """The ``count`` best neighbours of each point among those with its ``keys`` within ``reach``.
 
     ``points`` has a unique ``id``, ``longitude`` and ``latitude`` as doubles, a ``day`` number and
     a ``value``. Neighbours rank by distance in whole metres, then later day, then id. The result
     has ``id``, ``rank``, ``neighbour_id``, ``distance_m`` and ``neighbour_value``. ``crowd_size``,
-    the most candidates tolerated in a cell, sets where the search starts, not what it finds.
+    the candidates that a point may share its cell with on average, sets where the search starts but
+    not what it finds.
     """
     points = materialize(points)
     spot = [*keys, *_SPOT]
@@ -75,11 +77,17 @@ def nearest_earlier(
 def _search_steps(
     candidates: DataFrame, keys: Sequence[str], reach: Reach, crowd_size: int
 ) -> list[Reach]:
-    """The reaches to search in turn, from the widest one without a crowded cell up to ``reach``."""
+    """The reaches to search in turn, from the widest one that is not crowded up to ``reach``."""
 
     def is_crowded(step: Reach) -> bool:
-        cells = _in_cells(candidates, step).groupBy(*keys, "cell")
-        return not cells.count().where(f"count > {crowd_size}").isEmpty()
+        cells = (
+            _in_cells(candidates, step)
+            .groupBy(*keys, "cell")
+            .agg(F.expr("count_if(place_on_spot = 1) AS spots"), F.expr("count(*) AS size"))
+        )
+        overall = f"sum(spots * size) > {crowd_size} * sum(spots)"
+        in_one_cell = f"max(spots * size) > {_MAX_PAIRS_IN_CELL}"
+        return bool(cells.selectExpr(f"{overall} OR {in_one_cell}").first()[0])
 
     steps = [reach]
     while steps[0].narrower() and is_crowded(steps[0]):

@@ -1,8 +1,11 @@
 """Views of the flat source rows that many jobs start from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from propmart.operators.cleaning import blank_to_null, coerce_to_schema, drop_null_keys
+from propmart.operators.dedup import dedup_keep_first
 from propmart.schema import ORIGIN_KINDS, source_kinds
 
 
@@ -17,6 +20,24 @@ def clean_columns(flat: DataFrame, *columns: str, invalid: str | None = None) ->
     return coerce_to_schema(rows, source_kinds(*columns), invalid)
 
 
-def keyed_rows(flat: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+def keyed_rows(flat: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Like ``clean_columns`` for ``keys`` and ``columns``, without the rows that lack a key."""
     return drop_null_keys(clean_columns(flat, *keys, *columns), keys)
+
+
+def first_rows(
+    flat: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    *columns: str,
+    invalid: str | None = None,
+) -> DataFrame:
+    """Like ``clean_columns``, but only the first row in ``order`` for each cleaned key.
+
+    Rows whose first key column is null are ignored. Other columns are cleaned on the winners alone.
+    """
+    source_keys = [key for key in keys if key not in ORIGIN_KINDS]
+    others = [column for column in columns if column not in keys]
+    rows = flat.selectExpr(*ORIGIN_KINDS, *source_keys, *others)
+    rows = drop_null_keys(coerce_to_schema(rows, source_kinds(*source_keys)), keys[:1])
+    return coerce_to_schema(dedup_keep_first(rows, keys, order), source_kinds(*others), invalid)

@@ -19,6 +19,7 @@ from propmart.plans.flat import clean_columns
 from propmart.plans.ingest.normalize import BUILDERS
 from propmart.sources.csv_files import CORRUPT_RECORD, scan_csv
 from propmart.sources.namespace import Namespace
+from propmart.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,9 @@ def normalize(flat: DataFrame) -> Iterator[CheckedTable]:
         parents = [parent.result() for parent in waiting_for]
         if abandoned.is_set():
             raise CancelledError
-        return builder(flat, *parents).materialized()
+        table = builder(flat, *parents)
+        # Seeing a code table's true size, Spark can broadcast it and leave its children in place.
+        return table.materialized(stage if table.spec in schema.CODE_TABLES else materialize)
 
     with job_pool(flat.sparkSession, len(BUILDERS)) as submit:
         running: dict[str, Future] = {}

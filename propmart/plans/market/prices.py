@@ -17,6 +17,7 @@ from propmart.sources.scratch import materialize, stage
 # A value must pass a limit by this much, so that floating-point noise cannot decide its fate.
 _FENCE_MARGIN = 1e-6
 _CLIP_MARGIN = 1e-9
+_WITHIN_BOUNDS = "x BETWEEN low AND high"
 
 
 def m2_price_quartiles(model: Model) -> DataFrame:
@@ -48,7 +49,7 @@ def price_outliers(model: Model, min_sales: int = 10, reach: float = 1.5) -> Dat
     side = f"""CASE WHEN m2_price < low_fence - {_FENCE_MARGIN} THEN 'low'
                     WHEN m2_price > high_fence + {_FENCE_MARGIN} THEN 'high' END AS side"""
     return (
-        balanced_join(sales, fences, market)
+        balanced_join(sales, stage(fences), market)
         .selectExpr(*sales.columns, "low_fence", "high_fence", side)
         .where("side IS NOT NULL")
     )
@@ -59,37 +60,36 @@ def clipped_mean_prices(model: Model, deviations: float = 3) -> DataFrame:
 
     Log prices further than ``deviations`` standard deviations from the mean are dropped, again and
     again until none is. What is kept is always an interval, so a pass only narrows two bounds per
-    group: it scans the sales, but neither shuffles nor rewrites them.
+    group. It scans the sales without shuffling or rewriting them, and collects two rows per
+    department at most.
     """
     group = ["code_departement", "code_type_local"]
     sales = with_department(home_sales(model), model)
     sales = materialize(sales.selectExpr(*group, "m2_price", "ln(m2_price) AS x"))
     limit = f"({deviations} * stddev_pop(x) + {_CLIP_MARGIN})"
 
-    kept, passes = sales, []
+    passes, kept = [], sales
     while True:
-        summary = stage(
-            kept.groupBy(*group).agg(
-                F.expr("count(*) AS kept_count"),
-                F.expr("avg(m2_price) AS mean_m2_price"),
-                F.expr(f"greatest(min(x), avg(x) - {limit}) AS low"),
-                F.expr(f"least(max(x), avg(x) + {limit}) AS high"),
-                F.expr(f"min(x) < avg(x) - {limit} OR max(x) > avg(x) + {limit} AS drops"),
-            )
+        summary = kept.groupBy(*group).agg(
+            F.expr(f"greatest(min(x), avg(x) - {limit}) AS low"),
+            F.expr(f"least(max(x), avg(x) + {limit}) AS high"),
+            F.expr(f"min(x) < avg(x) - {limit} OR max(x) > avg(x) + {limit} AS drops"),
+            F.expr(f"{len(passes)} AS round_count"),
         )
-        passes.append(summary)
-        bounds = summary.where("drops").select(*group, "low", "high")
-        if bounds.isEmpty():
+        collected = summary.toArrow()
+        passes.append(sales.sparkSession.createDataFrame(collected))
+        if not any(collected["drops"].to_pylist()):
             break
-        kept = balanced_join(sales, bounds, group).where("x BETWEEN low AND high")
+        kept = sales.join(F.broadcast(passes[-1].where("drops")), group).where(_WITHIN_BOUNDS)
+
     return (
-        union_all(passes)
+        sales.join(F.broadcast(union_all(passes).where("NOT drops")), group)
         .groupBy(*group)
         .agg(
-            F.expr("max(kept_count) AS sale_count"),
-            F.expr("min(kept_count) AS kept_count"),
-            F.expr("int(count_if(drops)) AS round_count"),
-            F.expr("min_by(mean_m2_price, kept_count) AS mean_m2_price"),
+            F.expr(SALE_COUNT),
+            F.expr(f"count_if({_WITHIN_BOUNDS}) AS kept_count"),
+            F.expr("max(round_count) AS round_count"),
+            F.expr(f"avg(m2_price) FILTER (WHERE {_WITHIN_BOUNDS}) AS mean_m2_price"),
         )
     )
 

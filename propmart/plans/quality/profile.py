@@ -1,8 +1,11 @@
 """What cleaning loses, which assumed dependencies fail, and which codes are new."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DateType
 
 from propmart.functions import cleaning
 from propmart.functions.quoting import literals
@@ -33,37 +36,37 @@ def column_profile(flat: DataFrame) -> DataFrame:
 
     Equal raw values are counted first, so each is cleaned once however often it occurs.
     """
-    kinds = [StringType() if cleaning.is_text(kind) else kind for kind in SOURCE_KINDS.values()]
-    widths = ", ".join(str(getattr(kind, "length", "NULL")) for kind in SOURCE_KINDS.values())
+    kinds = list(SOURCE_KINDS.values())
 
-    def by_kind(step, text: str) -> str:
+    def by_kind(formula: Callable[[DataType], str]) -> str:
         branches = [
             f"WHEN position IN ({', '.join(str(n) for n, own in enumerate(kinds) if own == kind)}) "
-            f"THEN string({step(text, kind)})"
+            f"THEN {formula(kind)}"
             for kind in dict.fromkeys(kinds)
         ]
         return f"CASE {' '.join(branches)} END"
 
+    cleaned = by_kind(lambda kind: f"string({cleaning.cleaned('raw', kind)})")
+    fate = f"""CASE WHEN raw IS NULL THEN 'missing'
+                    WHEN {by_kind(partial(cleaning.is_invalid, "raw", "cleaned"))} THEN 'invalid'
+                    WHEN cleaned IS NULL THEN 'nulled'
+                    WHEN {by_kind(partial(cleaning.is_cut, "raw"))} THEN 'cut' END"""
+
     cells = flat.selectExpr(f"posexplode(array({', '.join(SOURCE_COLUMNS)})) AS (position, raw)")
     no_rows = _positions(flat, len(kinds)).selectExpr("*", "string(NULL) AS raw", "0L AS count")
     values = (
         cells.groupBy("position", "raw")
         .count()
         .unionByName(no_rows)
-        .selectExpr("position", "nullif(raw, '') AS raw", "count", f"array({widths})[position] width")
-        .selectExpr("*", f"{by_kind(cleaning.stripped, 'raw')} AS stripped")
-        .selectExpr("*", f"{by_kind(cleaning.meaningful, 'stripped')} AS meaningful")
-        .selectExpr("*", f"{by_kind(cleaning.typed, 'meaningful')} AS typed")
+        .selectExpr("position", "nullif(raw, '') AS raw", "count")
+        .selectExpr("*", f"{cleaned} AS cleaned")
+        .selectExpr("*", f"{fate} AS fate")
     )
-    fates = {
-        "row_count": "true",
-        "missing_count": "raw IS NULL",
-        "nulled_count": "raw IS NOT NULL AND meaningful IS NULL",
-        "invalid_count": "meaningful IS NOT NULL AND typed IS NULL",
-        "cut_count": "length(typed) > width",
+    fates = {"row_count": "true"} | {
+        f"{name}_count": f"fate = '{name}'" for name in ("missing", "nulled", "invalid", "cut")
     }
     return (
-        values.groupBy("position", F.expr("coalesce(left(typed, width), typed) AS cleaned"))
+        values.groupBy("position", "cleaned")
         .agg(
             *(F.expr(f"sum(if({applies}, count, 0)) AS {name}") for name, applies in fates.items()),
             F.expr("max(length(raw)) AS max_length"),
@@ -84,16 +87,19 @@ def dependency_report(flat: DataFrame) -> DataFrame:
     """
     pairs = [(key, value) for key, values in DEPENDENCIES.items() for value in values]
     keys, values = zip(*pairs)
-    cells = ", ".join(f"{n}, {key}, string({value})" for n, (key, value) in enumerate(pairs))
+    cells = ", ".join(f"{n}, {key}, {_comparable(value)}" for n, (key, value) in enumerate(pairs))
     per_value = (
         clean_columns(flat, *dict.fromkeys(keys + values))
-        .selectExpr("row_order", f"stack({len(pairs)}, {cells}) AS (position, key, value)")
+        .selectExpr("row_order", f"stack({len(pairs)}, {cells}) AS (position, key, text, number)")
         .where("key IS NOT NULL")
-        .groupBy("position", "key", "value")
-        .agg(F.expr("count(value) AS filled"), F.expr("min(row_order) AS first_seen"))
+        .groupBy("position", "key", "text", "number")
+        .agg(
+            F.expr("if(text IS NULL AND number IS NULL, 0, count(*)) AS filled"),
+            F.expr("min(row_order) AS first_seen"),
+        )
     )
     per_key = per_value.groupBy("position", "key").agg(
-        F.expr("count(value) AS variants"),
+        F.expr("count_if(filled > 0) AS variants"),
         F.expr("sum(filled) AS filled"),
         F.expr("min_by(filled, first_seen) AS agreeing"),
     )
@@ -144,6 +150,15 @@ def unknown_codes(flat: DataFrame, model: Model) -> DataFrame:
     return used.join(known, ["column_name", "code"], "left_anti")
 
 
+def _comparable(column: str) -> str:
+    """A cleaned column as a text and a number, one of them null. A double holds all 15 digits."""
+    kind = SOURCE_KINDS[column]
+    if cleaning.is_text(kind):
+        return f"{column}, double(NULL)"
+    number = f"unix_date({column})" if isinstance(kind, DateType) else column
+    return f"string(NULL), double({number})"
+
+
 def _positions(flat: DataFrame, count: int) -> DataFrame:
     """One row per line of a report, so that all lines appear even for an empty file."""
     return flat.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS position")

@@ -28,8 +28,7 @@ def remove_repeated_rows(flat: DataFrame, target: Namespace) -> DataFrame:
             F.expr("min_by(date_publication, row_order) AS date_publication"),
             F.expr("max(row_order) AS last_row_order"),
             F.expr("count(*) AS copies"),
-            # Releases are few. A set of them avoids the second wide shuffle of count(DISTINCT).
-            F.expr("bigint(size(collect_set(date_publication))) AS release_count"),
+            F.expr(f"{_distinct_releases(flat)} AS release_count"),
         )
     )
     written = target.write(DISTINCT_ROWS, groups.selectExpr(*FLAT_SCHEMA.names, *tallies))
@@ -53,6 +52,20 @@ def double_recorded_sales(flat: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_releases(flat: DataFrame) -> str:
+    """An aggregate that counts distinct releases by giving each of them a bit.
+
+    ``count(DISTINCT)`` would shuffle the wide rows a second time, and a set would sort them.
+    """
+    releases = flat.selectExpr("unix_date(date_publication) AS day").distinct().collect()
+    counts = ["0L"]
+    for start in range(0, len(releases), 64):
+        days = ", ".join(str(release.day) for release in releases[start : start + 64])
+        place = f"nullif(array_position(array({days}), unix_date(date_publication)), 0)"
+        counts.append(f"bit_count(bit_or(coalesce(shiftleft(1L, int({place} - 1)), 0)))")
+    return " + ".join(counts)
+
+
 def _deeds(flat: DataFrame) -> DataFrame:
     """Each dated, priced sale with a parcel, and a ``fingerprint`` of its parcels and lots.
 

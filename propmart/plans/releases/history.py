@@ -11,7 +11,7 @@ from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.dates import add_date_parts
 from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.joins import balanced_join
-from propmart.plans.flat import keyed_rows
+from propmart.plans.flat import first_rows, keyed_rows
 from propmart.sources.namespace import Namespace
 from propmart.sources.scratch import materialize
 
@@ -100,8 +100,7 @@ def write_commune_name_history(flat: DataFrame, target: Namespace) -> DataFrame:
 
 def publication_lag(flat: DataFrame) -> DataFrame:
     """Per quarter and release: the sales first published then, their delay, and the share known."""
-    rows = keyed_rows(flat, ["id_mutation"], "date_mutation")
-    sales = dedup_keep_first(rows, ["id_mutation"], ["date_publication", "row_order"])
+    sales = first_rows(flat, ["id_mutation"], ["date_publication", "row_order"], "date_mutation")
     arrivals = (
         add_date_parts(drop_null_keys(sales, ["date_mutation"]), "date_mutation")
         .groupBy("annee", "trimestre", "date_publication")

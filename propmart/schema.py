@@ -181,6 +181,9 @@ PROPERTY_LOTS = TableSpec(
     parents={"id_bien": PROPERTIES.name, "lot_numero": LOTS.name},
 )
 
+# The tables that list codes rather than deeds or land, and so normally stay small.
+CODE_TABLES = (DEPARTMENTS, COMMUNES, STREETS, LAND_USES, PROPERTY_TYPES, LOTS)
+
 # The relational model by table name, parents before their children.
 TABLES = {
     spec.name: spec

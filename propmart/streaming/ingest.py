@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from propmart.concurrency import run_together
 from propmart.operators.cleaning import coerce_to_schema
 from propmart.operators.constraints import storage_schema
 from propmart.operators.joins import lookup_left
@@ -25,24 +26,23 @@ class RowLoader(StreamJob):
         raw = StructType(list(FLAT_SCHEMA)).add("outcome", "string")
         self.quarantine = AppendTable(target, "quarantined_rows", raw)
 
-    def transform(self, flat: DataFrame) -> DataFrame:
-        return coerce_to_schema(flat.selectExpr("*", "struct(*) AS raw"), SOURCE_KINDS, "invalid")
-
     def store(self, rows: DataFrame, batch: int) -> None:
         outcome = """CASE WHEN invalid != '' THEN 'invalid_value'
                           WHEN id_mutation IS NULL OR id_parcelle IS NULL OR code_commune IS NULL
                           THEN 'missing_key'
                           WHEN commune_known THEN 'accepted'
                           ELSE 'unknown_commune' END AS outcome"""
-        judged = (
-            lookup_left(rows, self.communes, ["code_commune"], ["commune_known"])
-            .selectExpr("*", outcome)
-            .withColumn("raw", F.expr("if(outcome = 'accepted', NULL, raw)"))
-        )
-        with cached(judged):
-            self.accepted.write(judged.where("outcome = 'accepted'"), batch)
-            rejected = judged.where("outcome != 'accepted'").select("raw.*", "outcome")
-            self.quarantine.write(rejected, batch)
+        typed = coerce_to_schema(rows.selectExpr("*", "struct(*) AS raw"), SOURCE_KINDS, "invalid")
+        judged = lookup_left(typed, self.communes, ["code_commune"], ["commune_known"])
+        judged = judged.selectExpr("*", outcome)
+        accepted = judged.where("outcome = 'accepted'")
+        rejected = judged.where("outcome != 'accepted'").select("raw.*", "outcome")
+        # Judging the batch twice is cheaper than caching it both raw and typed.
+        writes = {
+            "accepted": lambda: self.accepted.write(accepted, batch),
+            "rejected": lambda: self.quarantine.write(rejected, batch),
+        }
+        run_together(self.target.spark, writes)
 
     def result(self) -> DataFrame:
         """The stored rows counted per release and outcome."""
@@ -61,6 +61,8 @@ class RowLoader(StreamJob):
 class FirstSales(StreamJob):
     """Keep in ``first_sales`` the row of each sale with the lowest ``row_order`` seen so far."""
 
+    columns = tuple(SALES.kinds)
+
     def __init__(self, target: Namespace):
         super().__init__(target)
         kinds = SALES.kinds | {"row_order": LongType(), "rows_seen": LongType()}
@@ -78,11 +80,10 @@ class FirstSales(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.sales.batches():
-            # The rows are stored, but Spark commits its state only if they are computed again.
-            rows.write.format("noop").mode("append").save()
-            return
         with cached(rows):
+            # Spark commits its state only as the rows are computed, which must therefore happen
+            # exactly once, even if a run before the stop has already stored them.
+            rows.count()
             self.sales.write(rows, batch)
 
     def result(self) -> DataFrame:

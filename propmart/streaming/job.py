@@ -1,13 +1,13 @@
 """What all streaming jobs share: the inbox, the checkpoint and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from propmart.schema import FLAT_SCHEMA
+from propmart.schema import FLAT_SCHEMA, SOURCE_COLUMNS
 from propmart.sources.namespace import Namespace
 
 
@@ -18,12 +18,15 @@ class StreamJob(ABC):
     batch under its number and read their tables as they were before it, so nothing counts twice.
     """
 
+    # The source columns that the job reads.
+    columns: Sequence[str] = SOURCE_COLUMNS
+
     def __init__(self, target: Namespace):
         self.target = target
 
-    @abstractmethod
     def transform(self, flat: DataFrame) -> DataFrame:
         """The streaming plan from flat rows to the rows that ``store`` takes."""
+        return flat
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:

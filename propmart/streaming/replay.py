@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from propmart.schema import ORIGIN_KINDS
 from propmart.sources.scratch import new_folder
 from propmart.streaming.job import StreamJob
 
@@ -13,7 +14,8 @@ def replay(flat: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     each portion and resumes from its checkpoint for the next.
     """
     inbox = new_folder(flat.sparkSession, "inbox")
-    dealt = flat.selectExpr("*", f"pmod(xxhash64(row_order), {deliveries}) AS delivery")
+    portion = f"pmod(xxhash64(row_order), {deliveries}) AS delivery"
+    dealt = flat.selectExpr(*ORIGIN_KINDS, *job.columns, portion)
     for delivery in range(deliveries):
         dealt.where(f"delivery = {delivery}").drop("delivery").write.mode("append").parquet(inbox)
         job.start(inbox).awaitTermination()

@@ -29,6 +29,8 @@ class PriceAlerts(StreamJob):
     are stored when the job is first set up, so that a restart judges by the same ones.
     """
 
+    columns = _ALERT
+
     def __init__(self, target: Namespace, history: Model, quantile: float = 0.99):
         super().__init__(target)
         threshold = {"threshold_value": AMOUNT}
@@ -63,9 +65,11 @@ class ParcelBursts(StreamJob):
     """Keep in ``parcel_bursts`` each parcel's runs of at least ``min_sales`` sales.
 
     A run goes on while sales are at most ``max_gap_days`` apart. A late sale can extend or unite
-    runs, so all events are kept, and a batch works out anew the parcels it has new events for.
+    runs, so all events are kept, and a batch works out anew the parcels that it touches.
     """
 
+    columns = _EVENT
+
     def __init__(self, target: Namespace, max_gap_days: int = 90, min_sales: int = 3):
         super().__init__(target)
         self.max_gap_days = max_gap_days

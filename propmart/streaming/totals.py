@@ -8,15 +8,13 @@ from propmart.functions.prices import as_total
 from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.constraints import storage_schema
 from propmart.operators.dates import add_date_parts
-from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.reshape import union_all
-from propmart.plans.flat import keyed_rows
+from propmart.plans.flat import first_rows
 from propmart.schema import ORIGIN_KINDS, source_kinds
 from propmart.sources.batched import KeyedTable
 from propmart.sources.namespace import Namespace
 from propmart.streaming.job import StreamJob, cached
 
-_COUNTED = ("date_mutation", "code_departement", "valeur_fonciere")
 _MONTH = ("code_departement", "annee", "mois")
 _TOTALS_SCHEMA = """code_departement STRING, annee INT, mois INT,
                     sale_count BIGINT, priced_count BIGINT, total_value DECIMAL(25, 2)"""
@@ -29,17 +27,18 @@ class MonthlyTotals(StreamJob):
     better row arrives, the old one is taken out of the totals and the new one put in.
     """
 
+    columns = ("id_mutation", "date_mutation", "code_departement", "valeur_fonciere")
+
     def __init__(self, target: Namespace):
         super().__init__(target)
-        counted = storage_schema(ORIGIN_KINDS | source_kinds("id_mutation", *_COUNTED))
+        counted = storage_schema(ORIGIN_KINDS | source_kinds(*self.columns))
         self.sales = KeyedTable(target, "counted_sales", counted, ["id_mutation"])
-        self.totals = KeyedTable(target, "monthly_totals", StructType.fromDDL(_TOTALS_SCHEMA), _MONTH)
-
-    def transform(self, flat: DataFrame) -> DataFrame:
-        return keyed_rows(flat, ["id_mutation"], *_COUNTED)
+        totals = StructType.fromDDL(_TOTALS_SCHEMA)
+        self.totals = KeyedTable(target, "monthly_totals", totals, _MONTH)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        best = dedup_keep_first(rows, ["id_mutation"], [F.desc("date_publication"), "row_order"])
+        precedence = [F.desc("date_publication"), "row_order"]
+        best = first_rows(rows, ["id_mutation"], precedence, *self.columns)
         counted = self.sales.read(before=batch).selectExpr("id_mutation", "struct(*) AS old")
         changes = best.join(counted, "id_mutation", "left").where(
             """old IS NULL OR date_publication > old.date_publication
