@@ -23,6 +23,11 @@ def expected_sql(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def has_expected_sql(name: str) -> bool:
+    """Whether there is a file ``name.sql``."""
+    return name in _statements()
+
+
 def _uses(name: str) -> list[str]:
     lines = re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
     return [used for line in lines for used in line.split(", ")]

@@ -52,7 +52,8 @@ def cleaned(text: str, kind: DataType) -> str:
             digits = f"if({text} RLIKE r'{_PLAIN_DECIMAL}', {text}, {_stated_number(text, kind)})"
             return f"try_cast({digits} AS {kind.simpleString()})"
         case IntegerType():
-            whole = f"try_cast(try_cast({_stated_number(text, kind)} AS DECIMAL(38, 27)) AS INT)"
+            exact = f"try_cast({_stated_number(text, kind)} AS DECIMAL(38, 27))"
+            whole = f"try_cast({exact} DIV 1 AS INT)"
             return f"if({text} RLIKE r'{_PLAIN_INTEGER}', try_cast({text} AS INT), {whole})"
         case DateType():
             day = f"if(octet_length({text}) = 10, {text}, {_stripped(text)})"

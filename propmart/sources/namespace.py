@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from propmart.concurrency import run_together
-from propmart.functions.quoting import identifier
+from propmart.functions.quoting import identifier, literal
 from propmart.sources import files, scratch
 
 _STATE_FILE = "_STATE"
@@ -68,7 +68,8 @@ class Namespace:
 
     def register(self, database: str) -> None:
         """Make every stored table available to SQL clients as ``database.table``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+        location = literal(self.path("_catalog"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
         for marker in files.glob(self.spark, self.path("*/_SUCCESS")):
             table = marker.split("/")[-2]
             self.spark.sql(

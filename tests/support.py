@@ -63,6 +63,18 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def records_of(name: str, data_dir: str) -> list[dict]:
+    """The rows of the statement ``name`` as dicts."""
+    columns, rows = run_sql(expected_sql(name), data_dir)
+    return [dict(zip(columns, row)) for row in rows]
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return its physical plan as adaptive execution left it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Require the same rows in any order; floats may differ by rounding."""
     actual, expected = in_order(actual), in_order(expected)
