@@ -1,4 +1,4 @@
-"""Find the ready-made queries: the functions of ``(spark, data_dir)`` in the ``queries`` modules."""
+"""The ready-made queries: the functions of ``(spark, data_dir)`` in the ``queries`` modules."""
 
 import inspect
 import pkgutil

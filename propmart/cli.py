@@ -57,7 +57,8 @@ def import_file(spark: SparkSession, source: str, model: str) -> DataFrame:
 
 def import_folder(spark: SparkSession, folder: str, landing: str, model: str) -> DataFrame:
     """Load a folder of delivered files into the relational model."""
-    return deliveries.import_folder(folder, Namespace(spark, landing), Namespace(spark, model)).tables
+    report = deliveries.import_folder(folder, Namespace(spark, landing), Namespace(spark, model))
+    return report.tables
 
 
 def audit_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ PLACEHOLDERS = ("", "NA", "NULL", "N C")
 
 
 def plain_words(text: str) -> str:
-    """``text`` in capitals without accents or punctuation, or null if nothing meaningful is left."""
+    """``text`` in capitals without accents or punctuation, or null if it says nothing."""
     letters = f"translate(upper({text}), '{ACCENTED}', '{PLAIN}')"
     letters = rf"regexp_replace(replace(replace({letters}, 'Œ', 'OE'), 'Æ', 'AE'), r'\p{{M}}', '')"
     words = rf"trim(regexp_replace({letters}, r'[^\p{{L}}0-9]+', ' '))"

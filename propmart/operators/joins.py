@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.functions.quoting import identifier
+from propmart.sources.scratch import stage
 
 
 def balanced_join(
@@ -30,6 +31,34 @@ def balanced_join(
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def multiplying_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", block_rows: int = 128
+) -> DataFrame:
+    """An inner or left join for a key that may be frequent on both sides.
+
+    Spark balances tasks by their input, but such a key turns a small input into a huge output. So
+    its ``right`` rows are dealt into blocks of about ``block_rows``, and each ``left`` row is sent
+    to every block. Output is then proportional to input again. ``right`` is read several times.
+    """
+    sizes = right.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS _blocks"))
+    crowded = sizes.where("_blocks > 1")
+    if crowded.isEmpty():
+        return balanced_join(left, right, on, how)
+
+    crowded = stage(crowded)
+    blocks = "coalesce(_blocks, 1)"
+    copies = balanced_join(left, crowded, on, "left").selectExpr(
+        "*", f"explode(sequence(0, {blocks} - 1)) AS _block"
+    )
+    dealt = balanced_join(right, crowded, on, "left").selectExpr(
+        "* EXCEPT (_blocks)", f"pmod(hash(*), {blocks}) AS _block", "true AS _matched"
+    )
+    # A broadcast join would leave all copies of a row in the task that made them.
+    joined = balanced_join(copies, dealt.hint("merge"), [*on, "_block"], how)
+    # A copy sent to a block that happens to be empty is not an unmatched row.
+    return joined.where("_matched OR _blocks IS NULL").drop("_block", "_blocks", "_matched")
+
+
 def join_hierarchy(child: DataFrame, parents: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Climb ``(parent, key)`` foreign keys in turn, dropping rows that lack a parent."""
     for parent, key in parents:
@@ -56,7 +85,7 @@ def expand_left(df: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFr
 
 def bridge_pairs(left: DataFrame, right: DataFrame, via: Sequence[str]) -> DataFrame:
     """The distinct pairs of a ``left`` and a ``right`` row that share ``via``, without ``via``."""
-    return balanced_join(left.distinct(), right.distinct(), via).drop(*via).distinct()
+    return multiplying_join(left.distinct(), right.distinct(), via).drop(*via).distinct()
 
 
 def count_children(

@@ -52,6 +52,6 @@ def exact_quantiles(
 def discrete_quantile(
     df: DataFrame, keys: Sequence[str], value: str, p: float, name: str
 ) -> DataFrame:
-    """Per group, the smallest ``value`` that at least the share ``p`` of its values don't exceed."""
+    """Per group, the smallest ``value`` that at least the share ``p`` of all don't exceed."""
     reached = value_positions(df, keys, value).where(f"running >= {p} * total")
     return reached.groupBy(*keys).agg(F.min(value).alias(name))

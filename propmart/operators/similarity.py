@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.operators.joins import balanced_join
-from propmart.sources.scratch import materialize
+from propmart.sources.scratch import stage
 
 MAX_EDITS = 2
 
@@ -45,7 +45,7 @@ def near_duplicates(
     bucket = [*keys, "bucket"]
     pieces = _pieces(texts, [(0, piece, 0) for piece in range(_PIECES)])
     probes = _pieces(texts, _PLACEMENTS)
-    crowded = materialize(pieces.groupBy(*bucket).count().where(f"count > {crowd_size}"))
+    crowded = stage(pieces.groupBy(*bucket).count().where(f"count > {crowd_size}"))
 
     proposed = _meet(balanced_join(pieces, crowded, bucket, "left_anti"), probes, bucket)
     if not crowded.isEmpty():
@@ -66,7 +66,8 @@ def near_duplicates(
 
 
 def _meet(left: DataFrame, right: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    return balanced_join(left, right.withColumnRenamed("text", "other"), bucket).where("text != other")
+    others = right.withColumnRenamed("text", "other")
+    return balanced_join(left, others, bucket).where("text != other")
 
 
 def _pieces(texts: DataFrame, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
@@ -81,15 +82,13 @@ def _pieces(texts: DataFrame, placements: Sequence[tuple[int, int, int]]) -> Dat
 
 
 def _remainders(texts: DataFrame) -> DataFrame:
-    """One row per text and way to delete up to two characters, ``bucket`` standing for the rest."""
-    # The few input rows grow hundredfold, so they are spread over all cores first.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One row per text and distinct ``bucket`` that deleting up to two characters leaves of it."""
     # A position past the end deletes nothing.
     past_end = "length(text) + 1"
     rest = "concat(left(text, i - 1), substring(text, i + 1, j - i - 1), substring(text, j + 1))"
-    return (
-        texts.repartition(partitions, *texts.columns)
-        .selectExpr("*", f"explode(sequence(1, {past_end})) AS i")
-        .selectExpr("*", f"explode(sequence(least(i + 1, {past_end}), {past_end})) AS j")
-        .selectExpr(*texts.columns, f"xxhash64({rest}) AS bucket")
-    )
+    after_i = f"transform(sequence(least(i + 1, {past_end}), {past_end}), j -> xxhash64({rest}))"
+    buckets = f"array_distinct(flatten(transform(sequence(1, {past_end}), i -> {after_i})))"
+    # The few input rows grow hundredfold, so they are spread over all cores first.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.repartition(partitions, *texts.columns)
+    return spread.selectExpr("*", f"explode({buckets}) AS bucket")

@@ -1,7 +1,8 @@
 """The dashboard's tables.
 
 A sale counts once per row of a report. Totals and means cover the prices that are given, with no
-outlier removed. Communes are told apart by code, and ties in a ranking go to the lower code.
+outlier removed. Communes are told apart by code, and ties in a ranking go to the lower code. Windows
+run only over aggregated rows, one per month, department or commune.
 """
 
 from collections.abc import Sequence
@@ -169,7 +170,8 @@ def _with_types(sales: DataFrame, source: SaleSource) -> DataFrame:
         F.expr("sort_array(collect_set(struct(code_type_local))) AS types")
     )
     untyped = F.expr("array(struct(string(NULL) AS code_type_local))")
-    return sales.join(types, "id_mutation", "left").withColumn("types", F.coalesce("types", untyped))
+    typed = sales.join(types, "id_mutation", "left")
+    return typed.withColumn("types", F.coalesce("types", untyped))
 
 
 def _priced_groups(source: SaleSource, keys: Sequence[str]) -> DataFrame:

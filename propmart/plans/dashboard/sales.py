@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from propmart.concurrency import run_together
 from propmart.model import Model
 from propmart.operators.joins import balanced_join, lookup_left
-from propmart.plans.places import parcels_with_communes
 from propmart.plans.star.build import FACT, LOCATION, PROPERTY, TIME, Star
 from propmart.sources.scratch import stage
 
-PLACE_COLUMNS = ("longitude", "latitude", "code_commune", "nom_commune", "code_departement")
+_PARCEL_COLUMNS = ("longitude", "latitude", "code_commune")
+_COMMUNE_COLUMNS = ("nom_commune", "code_departement")
+PLACE_COLUMNS = _PARCEL_COLUMNS + _COMMUNE_COLUMNS
 
 
 class SaleSource(ABC):
@@ -28,7 +29,7 @@ class SaleSource(ABC):
     @property
     @abstractmethod
     def located_sales(self) -> DataFrame:
-        """``sales`` with the ``PLACE_COLUMNS``, all null where parcel or commune is unknown."""
+        """``sales`` with the ``PLACE_COLUMNS``, which are null as far as they are unknown."""
 
     @property
     @abstractmethod
@@ -42,8 +43,8 @@ class SaleSource(ABC):
 
     @property
     def placed_sales(self) -> DataFrame:
-        """Those of ``located_sales`` whose place is known."""
-        return self.located_sales.where("code_commune IS NOT NULL")
+        """Those of ``located_sales`` whose parcel and commune are known."""
+        return self.located_sales.where("code_departement IS NOT NULL")
 
 
 class RelationalSales(SaleSource):
@@ -58,8 +59,8 @@ class RelationalSales(SaleSource):
 
     @cached_property
     def located_sales(self) -> DataFrame:
-        places = parcels_with_communes(self._model)
-        return lookup_left(self.sales, places, ["id_parcelle"], PLACE_COLUMNS)
+        on_parcels = lookup_left(self.sales, self._model.parcels, ["id_parcelle"], _PARCEL_COLUMNS)
+        return lookup_left(on_parcels, self._model.communes, ["code_commune"], _COMMUNE_COLUMNS)
 
     @property
     def properties(self) -> DataFrame:

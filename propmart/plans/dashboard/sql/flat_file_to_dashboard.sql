@@ -1,8 +1,10 @@
 -- uses: load_sales, load_parcels, load_communes, load_properties, load_parcel_land_uses
 WITH sales AS (
     SELECT code_departement, valeur_fonciere,
-           (SELECT count(*) FROM load_properties WHERE id_mutation = sale.id_mutation) AS properties,
-           (SELECT count(*) FROM load_parcel_land_uses WHERE id_parcelle = sale.id_parcelle) AS uses,
+           (SELECT count(*) FROM load_properties
+            WHERE id_mutation = sale.id_mutation) AS properties,
+           (SELECT count(*) FROM load_parcel_land_uses
+            WHERE id_parcelle = sale.id_parcelle) AS uses,
            (SELECT count(DISTINCT [adresse_numero, adresse_suffixe, adresse_code_voie])
             FROM load_sales WHERE id_parcelle = sale.id_parcelle) AS addresses
     FROM load_sales AS sale

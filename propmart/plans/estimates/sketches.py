@@ -18,6 +18,9 @@ KEY_COLUMNS = ("code_commune", "adresse_code_voie", "id_parcelle", "lot1_numero"
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
+# At this size, 99 estimates in 100 are off in rank by less than 0.15% of their group.
+_KLL_SIZE = 2000
+_PERCENTS = (10, 50, 90, 99)
 _SKETCH_SCHEMA = (
     "code_departement STRING, row_count BIGINT, sales BINARY, parcels BINARY, date_publication DATE"
 )
@@ -58,20 +61,27 @@ def distinct_counts(source: Namespace) -> DataFrame:
     return departments.unionByName(nation)
 
 
-def price_percentiles(model: Model, rank_error: float = 0.001) -> DataFrame:
+def price_percentiles(model: Model) -> DataFrame:
     """The 10th, 50th, 90th and 99th price percentile by department and year, with subtotals.
 
-    Each is a real price whose rank is off by at most the share ``rank_error`` of the group.
+    Each sale enters one KLL sketch, that of its department and year. Subtotals merge the sketches.
     """
-    percents = (10, 50, 90, 99)
-    shares = ", ".join(str(percent / 100) for percent in percents)
-    estimate = f"percentile_approx(double(valeur_fonciere), array({shares}), {round(1 / rank_error)})"
+    cell = ["code_departement", "annee"]
     sales = drop_null_keys(model.sales, ["date_mutation", "valeur_fonciere"])
+    estimates = [f"kll_sketch_get_quantile_double(prices, {p / 100}D) AS p{p}" for p in _PERCENTS]
     return (
         add_date_parts(with_department(sales, model), "date_mutation")
-        .cube("code_departement", "annee")
-        .agg(F.expr("count(*) AS sale_count"), F.expr(f"{estimate} AS found"))
-        .selectExpr("* EXCEPT (found)", *(f"found[{n}] AS p{p}" for n, p in enumerate(percents)))
+        .groupBy(*cell)
+        .agg(
+            F.expr("count(*) AS sale_count"),
+            F.expr(f"kll_sketch_agg_double(double(valeur_fonciere), {_KLL_SIZE}) AS prices"),
+        )
+        .cube(*cell)
+        .agg(
+            F.expr("sum(sale_count) AS sale_count"),
+            F.expr(f"kll_merge_agg_double(prices, {_KLL_SIZE}) AS prices"),
+        )
+        .selectExpr(*cell, "sale_count", *estimates)
     )
 
 

@@ -29,7 +29,8 @@ def home_sales(model: Model) -> DataFrame:
         .drop("homes")
     )
     sales = model.sales.where("valeur_fonciere > 0").join(homes, "id_mutation")
-    return sales.selectExpr("*", "try_divide(double(valeur_fonciere), surface_reelle_bati) m2_price")
+    m2_price = "try_divide(double(valeur_fonciere), surface_reelle_bati)"
+    return sales.selectExpr("*", f"{m2_price} AS m2_price")
 
 
 def dated_home_sales(model: Model) -> DataFrame:

@@ -4,6 +4,8 @@ A file whose header lacks a required column is refused whole. In the other files
 is set aside and never affects the next one.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from propmart.sources.scratch import stage
 DELIVERED_ROWS = "delivered_rows"
 REFUSED_FILES = "refused_files"
 MALFORMED_LINES = "malformed_lines"
+LOAD_REPORT = "load_report"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SHAPES = ("empty", "malformed", "short", "full")
@@ -62,8 +65,12 @@ def receive_folder(folder: str, landing: Namespace) -> DataFrame:
 
 
 def import_folder(folder: str, landing: Namespace, target: Namespace) -> ImportReport:
-    """Load all usable files in ``folder`` as one flat file, taken in the order of their names."""
-    return import_flat(receive_folder(folder, landing).drop("file_name", "line_no"), target)
+    """Load all usable files in ``folder`` as one flat file, taken in the order of their names.
+
+    The inserted and skipped rows per table are also kept in ``landing``, as ``load_report``.
+    """
+    report = import_flat(receive_folder(folder, landing).drop("file_name", "line_no"), target)
+    return replace(report, tables=landing.write(LOAD_REPORT, report.tables))
 
 
 def with_archive_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame:

@@ -1,25 +1,21 @@
 """The import job: replace the relational model with the content of a flat file."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import CancelledError, Future
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from dataclasses import dataclass
-from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart import schema
-from propmart.concurrency import job_pool
 from propmart.operators.constraints import CheckedTable
 from propmart.operators.joins import count_children
 from propmart.operators.reshape import row_counts, table_shape, union_all
 from propmart.plans.flat import clean_columns
-from propmart.plans.ingest.normalize import BUILDERS
+from propmart.plans.ingest.normalize import normalize
 from propmart.sources.csv_files import CORRUPT_RECORD, scan_csv
 from propmart.sources.namespace import Namespace
-from propmart.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -64,31 +60,6 @@ def import_flat(
     return ImportReport(shape.row_count, shape.column_count, counts)
 
 
-def normalize(flat: DataFrame) -> Iterator[CheckedTable]:
-    """Yield all eleven tables, checked and materialised, parents first.
-
-    Each table is worked on as soon as its parents are done, alongside the others.
-    """
-    abandoned = Event()
-
-    def check(builder: Callable[..., CheckedTable], waiting_for: list[Future]) -> CheckedTable:
-        parents = [parent.result() for parent in waiting_for]
-        if abandoned.is_set():
-            raise CancelledError
-        table = builder(flat, *parents)
-        # Seeing a code table's true size, Spark can broadcast it and leave its children in place.
-        return table.materialized(stage if table.spec in schema.CODE_TABLES else materialize)
-
-    with job_pool(flat.sparkSession, len(BUILDERS)) as submit:
-        running: dict[str, Future] = {}
-        for name, (builder, parents) in BUILDERS.items():
-            running[name] = submit(check, builder, [running[parent] for parent in parents])
-        try:
-            yield from (table.result() for table in running.values())
-        finally:
-            abandoned.set()
-
-
 def write_quarantine(tables: Iterable[CheckedTable], target: Namespace) -> DataFrame:
     """Store every rejected candidate with its table, raw key, reason and raw values as JSON."""
 

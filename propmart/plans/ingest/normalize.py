@@ -5,16 +5,19 @@ then checked for types, required values, known parents and a unique cleaned key,
 later row of the same raw key never fills or replaces a candidate, even a rejected one. Parents are
 checked by their accepted rows, so a rejection carries on to the children.
 
-Every builder takes the flat rows (``row_order`` and the source columns) and its checked parents.
+Flat rows need only ``row_order`` and the source columns.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import CancelledError, Future
+from dataclasses import dataclass, replace
 from functools import cache
+from threading import Event
 
 from pyspark.sql import DataFrame
 
 from propmart import schema
+from propmart.concurrency import job_pool
 from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.constraints import (
     MISSING_VALUE,
@@ -26,10 +29,11 @@ from propmart.operators.constraints import (
     load_with_rejects,
 )
 from propmart.operators.dedup import dedup_keep_first, distinct_rows
-from propmart.operators.joins import balanced_join
+from propmart.operators.joins import multiplying_join
 from propmart.operators.keys import sequential_ids
 from propmart.operators.reshape import unpivot_slots
 from propmart.plans.flat import raw_columns
+from propmart.sources.scratch import materialize, stage
 
 _FILE_ORDER = ("row_order",)
 # Any entry of the first lot slot comes before any entry of the second, and so on.
@@ -60,7 +64,7 @@ def streets(flat: DataFrame, communes: CheckedTable) -> CheckedTable:
 def parcels(flat: DataFrame, communes: CheckedTable) -> CheckedTable:
     """The first row per parcel. Its area is that row's, not a total over land uses."""
     spec = schema.PARCELS
-    return _load_first_rows(raw_columns(flat, *spec.kinds), spec, communes)
+    return _load_first_rows(_raw_rows(flat, spec.key, spec.kinds), spec, communes)
 
 
 def land_uses(flat: DataFrame) -> CheckedTable:
@@ -73,7 +77,7 @@ def parcel_land_uses(
 ) -> CheckedTable:
     """The first row per parcel and land use, with the area under that use."""
     spec = schema.PARCEL_LAND_USES
-    rows = raw_columns(flat, *spec.key, "surface_terrain")
+    rows = _raw_rows(flat, spec.key, [*spec.key, "surface_terrain"])
     rows = rows.withColumnRenamed("surface_terrain", "surface_nature_culture")
     return _load_first_rows(rows, spec, parcels, land_uses)
 
@@ -93,33 +97,44 @@ def lots(flat: DataFrame) -> CheckedTable:
 def sales(flat: DataFrame, parcels: CheckedTable, streets: CheckedTable) -> CheckedTable:
     """The first row per sale, hence only its first parcel, disposition and price."""
     spec = schema.SALES
-    return _load_first_rows(raw_columns(flat, *spec.kinds), spec, parcels, streets)
+    return _load_first_rows(_raw_rows(flat, spec.key, spec.kinds), spec, parcels, streets)
 
 
-def properties(flat: DataFrame, sales: CheckedTable, property_types: CheckedTable) -> CheckedTable:
-    """The distinct raw premises of each sale, numbered by first appearance before any check.
+def numbered_premises(flat: DataFrame) -> DataFrame:
+    """The distinct raw premises of each sale, with an ``id_bien`` in order of first appearance.
 
-    Bare land is a property with null attributes. Rejected properties leave gaps in the ids.
+    Bare land counts as premises with null attributes.
     """
-    spec = schema.PROPERTIES
-    described_by = [name for name in spec.kinds if name not in spec.key]
-    rows = drop_null_keys(raw_columns(flat, *described_by), ["id_mutation"])
-    candidates = sequential_ids(distinct_rows(rows, "row_order"), _FILE_ORDER, "id_bien")
-    candidates = candidates.selectExpr("*", "id_mutation AS raw_sale")
-    return CheckedTable(spec, check_values(candidates, spec, _accepted(sales, property_types)))
+    described_by = [name for name in schema.PROPERTIES.kinds if name != "id_bien"]
+    rows = _raw_rows(flat, ["id_mutation"], described_by)
+    return sequential_ids(distinct_rows(rows, "row_order"), _FILE_ORDER, "id_bien")
 
 
-def property_lots(flat: DataFrame, properties: CheckedTable, lots: CheckedTable) -> CheckedTable:
-    """A link from every property of a sale to every lot of that sale.
+def properties(
+    premises: DataFrame, sales: CheckedTable, property_types: CheckedTable
+) -> CheckedTable:
+    """The ``numbered_premises`` after their checks; rejected ones leave gaps in the ids."""
+    candidates = premises.selectExpr("*", "id_mutation AS raw_sale")
+    rows = check_values(candidates, schema.PROPERTIES, _accepted(sales, property_types))
+    return CheckedTable(schema.PROPERTIES, rows)
+
+
+def sale_lots(flat: DataFrame) -> DataFrame:
+    """The first entry of each raw lot number under each raw sale id."""
+    rows = _raw_rows(flat, ["id_mutation"], ["id_mutation", *schema.LOT_NUMBERS])
+    numbers = {"lot_numero": schema.LOT_PATTERNS["lot_numero"]}
+    entries = unpivot_slots(rows, ["id_mutation", "row_order"], numbers)
+    return materialize(dedup_keep_first(entries, ["id_mutation", "lot_numero"], _SLOT_ORDER))
+
+
+def property_lots(
+    sale_lots: DataFrame, properties: CheckedTable, lots: CheckedTable
+) -> CheckedTable:
+    """A link from every property of a sale to every one of its ``sale_lots``.
 
     A link's fate follows from that of its two ends. So lots are checked once per sale, and the
     links, which are many more, are never shuffled.
     """
-    rows = drop_null_keys(raw_columns(flat, "id_mutation", *schema.LOT_NUMBERS), ["id_mutation"])
-    number_pattern = {"lot_numero": schema.LOT_PATTERNS["lot_numero"]}
-    entries = unpivot_slots(rows, ["id_mutation", "row_order"], number_pattern)
-    sale_lots = dedup_keep_first(entries, ["id_mutation", "lot_numero"], _SLOT_ORDER)
-
     link = schema.PROPERTY_LOTS
     lot_end = TableSpec(
         link.name,
@@ -127,15 +142,13 @@ def property_lots(flat: DataFrame, properties: CheckedTable, lots: CheckedTable)
         key=("lot_numero",),
         parents={"lot_numero": link.parents["lot_numero"]},
     )
-    sale_lots = check_values(sale_lots, lot_end, _accepted(lots))
-    sale_lots = enforce_primary_key(
-        sale_lots, ["id_mutation", "lot_numero"], _SLOT_ORDER, hot_keys=False
-    )
+    judged = check_values(sale_lots, lot_end, _accepted(lots))
+    judged = enforce_primary_key(judged, ["id_mutation", "lot_numero"], _SLOT_ORDER, hot_keys=False)
 
     owners = properties.rows.selectExpr(
         "raw_sale AS id_mutation", "id_bien", "reason IS NULL AS owner_accepted"
     )
-    links = balanced_join(owners, sale_lots, ["id_mutation"]).selectExpr(
+    links = multiplying_join(owners, judged, ["id_mutation"]).selectExpr(
         "id_bien",
         "lot_numero",
         "struct(id_bien, raw.lot_numero) AS raw",
@@ -144,42 +157,85 @@ def property_lots(flat: DataFrame, properties: CheckedTable, lots: CheckedTable)
     return CheckedTable(link, links)
 
 
-# Each table's builder and the checked tables it takes after the flat rows, parents first.
-BUILDERS = {
-    "departement": (departments, ()),
-    "commune": (communes, ()),
-    "voie": (streets, ("commune",)),
-    "parcelle": (parcels, ("commune",)),
-    "ref_nature_culture": (land_uses, ()),
-    "parcelle_nature_culture": (parcel_land_uses, ("parcelle", "ref_nature_culture")),
-    "ref_type_local": (property_types, ()),
-    "lot": (lots, ()),
-    "mutation": (sales, ("parcelle", "voie")),
-    "bien": (properties, ("mutation", "ref_type_local")),
-    "lot_bien": (property_lots, ("bien", "lot")),
+@dataclass(frozen=True)
+class Recipe:
+    """How to make a table: ``build`` takes the result of ``prepare``, then the checked ``parents``.
+
+    ``prepare`` is work on the flat rows that need not wait for the parents.
+    """
+
+    build: Callable[..., CheckedTable]
+    parents: tuple[str, ...] = ()
+    prepare: Callable[[DataFrame], DataFrame] = lambda flat: flat
+
+
+# By table name, parents first.
+RECIPES = {
+    "departement": Recipe(departments),
+    "commune": Recipe(communes),
+    "voie": Recipe(streets, ("commune",)),
+    "parcelle": Recipe(parcels, ("commune",)),
+    "ref_nature_culture": Recipe(land_uses),
+    "parcelle_nature_culture": Recipe(parcel_land_uses, ("parcelle", "ref_nature_culture")),
+    "ref_type_local": Recipe(property_types),
+    "lot": Recipe(lots),
+    "mutation": Recipe(sales, ("parcelle", "voie")),
+    "bien": Recipe(properties, ("mutation", "ref_type_local"), numbered_premises),
+    "lot_bien": Recipe(property_lots, ("bien", "lot"), sale_lots),
 }
 
 
+def normalize(flat: DataFrame) -> Iterator[CheckedTable]:
+    """Yield all eleven tables, checked and materialised, parents first.
+
+    Each table is worked on as soon as its parents are done, alongside the others.
+    """
+    abandoned = Event()
+
+    def check(recipe: Recipe, waiting_for: list[Future]) -> CheckedTable:
+        prepared = recipe.prepare(flat)
+        parents = [parent.result() for parent in waiting_for]
+        if abandoned.is_set():
+            raise CancelledError
+        table = recipe.build(prepared, *parents)
+        # Seeing a code table's true size, Spark can broadcast it and leave its children in place.
+        return table.materialized(stage if table.spec.name in schema.CODE_TABLES else materialize)
+
+    with job_pool(flat.sparkSession, len(RECIPES)) as submit:
+        running: dict[str, Future] = {}
+        for name, recipe in RECIPES.items():
+            running[name] = submit(check, recipe, [running[parent] for parent in recipe.parents])
+        try:
+            yield from (table.result() for table in running.values())
+        finally:
+            abandoned.set()
+
+
 def check_table(flat: DataFrame, table: str) -> CheckedTable:
-    """One table on its own, as a single plan that includes only the ancestors it needs."""
+    """One table on its own, computing of its ancestors only what decides their keys."""
 
     @cache
     def build(name: str) -> CheckedTable:
-        builder, parents = BUILDERS[name]
-        return builder(flat, *map(build, parents))
+        recipe = RECIPES[name]
+        return recipe.build(recipe.prepare(flat), *map(build, recipe.parents))
 
     return build(table)
 
 
+def _raw_rows(flat: DataFrame, key: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    """These raw columns of the rows that have a key; the file scan can apply that filter."""
+    return raw_columns(flat.where(" AND ".join(f"{name} != ''" for name in key)), *columns)
+
+
 def _distinct_labels(flat: DataFrame, spec: TableSpec) -> DataFrame:
     """The distinct rows of a code table: few enough to hash, which spares sorting the flat file."""
-    return distinct_rows(drop_null_keys(raw_columns(flat, *spec.kinds), spec.key), "row_order")
+    return distinct_rows(_raw_rows(flat, spec.key, spec.kinds), "row_order")
 
 
 def _load_first_rows(
     rows: DataFrame, spec: TableSpec, *parents: CheckedTable, order: Sequence[str] = _FILE_ORDER
 ) -> CheckedTable:
-    candidates = dedup_keep_first(drop_null_keys(rows, spec.key), spec.key, order)
+    candidates = dedup_keep_first(rows, spec.key, order)
     # However frequent a key was, it is now down to one row per way of spelling it.
     return load_with_rejects(candidates, spec, _accepted(*parents), order, hot_keys=False)
 

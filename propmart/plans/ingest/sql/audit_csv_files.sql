@@ -18,7 +18,8 @@ WITH files AS (
             'code_nature_culture', 'nature_culture', 'code_nature_culture_speciale',
             'nature_culture_speciale', 'surface_terrain', 'longitude', 'latitude']
            || flatten([[replace(name, 'numero', 'surface_carrez'), 'numero_volume']
-                       FOR name IN names IF regexp_full_match(name, 'lot[1-5]_numero')]) AS required,
+                       FOR name IN names IF regexp_full_match(name, 'lot[1-5]_numero')])
+               AS required,
            list_sort(list_distinct([name FOR name IN required IF NOT list_contains(names, name)]))
                AS missing
     FROM files

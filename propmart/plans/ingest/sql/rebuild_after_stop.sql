@@ -31,7 +31,7 @@ WITH old_keys (table_name, key) AS (
     FROM old_keys FULL JOIN new_keys USING (table_name, key)
 )
 SELECT table_name, count(old_key) AS rows_before, count(new_key) AS rows_after,
-       count(old_key) FILTER (new_key IS NULL) AS keys_gone,
+       count(DISTINCT old_key) FILTER (new_key IS NULL) AS keys_gone,
        count(new_key) FILTER (old_key IS NULL) AS keys_new
 FROM import_flat_file LEFT JOIN matched USING (table_name)
 GROUP BY ALL

@@ -29,7 +29,7 @@ def repeat_sale_pairs(model: Model) -> DataFrame:
 def resale_survival(model: Model) -> DataFrame:
     """The Kaplan-Meier share of homes still held after each year, by type of home.
 
-    Every sale starts a holding. One that no later sale ends is censored on the last day of the data.
+    Every sale starts a holding. One that no later sale ends is censored on the data's last day.
     """
     last_day = model.sales.selectExpr("unix_date(max(date_mutation))").first()[0]
     days = _sale_days(model).withColumn("next_date", F.lead("date_mutation").over(_by_day()))
@@ -113,7 +113,7 @@ def repeat_sales_index(model: Model, max_ratio: int = 4) -> DataFrame:
 
 
 def _sale_days(model: Model) -> DataFrame:
-    """One row per home and day it was sold on, so at most one per calendar day however busy it is."""
+    """One row per home and day it was sold on, so that even a busy home has few."""
     return (
         dated_home_sales(model)
         .groupBy(*HOME_KEY, "date_mutation")

@@ -7,7 +7,8 @@ WITH points AS (
 ), searches AS (
     SELECT * REPLACE (unnest([band - 1, band, band + 1]) AS band) FROM points
 ), pairs AS (
-    SELECT sale.id_mutation, other.id_mutation AS comparable_id, other.date_mutation, other.m2_price,
+    SELECT sale.id_mutation, other.id_mutation AS comparable_id, other.date_mutation,
+           other.m2_price,
            round(2 * 6371000 * asin(sqrt(least(1,
                sin((other.lat - sale.lat) / 2) ** 2
                + cos(sale.lat) * cos(other.lat) * sin((other.lon - sale.lon) / 2) ** 2))))::INT

@@ -11,6 +11,7 @@ SELECT code_departement, year(month)::INT AS annee, month(month)::INT AS mois,
        count(*) FILTER (age = 0) AS sale_count, count(*) FILTER (age BETWEEN 0 AND 11) AS sales_12m,
        avg(valeur_fonciere) FILTER (age BETWEEN 0 AND 11) AS mean_value_12m,
        sales_12m / nullif(count(*) FILTER (age BETWEEN 12 AND 23), 0) AS volume_ratio,
-       mean_value_12m / nullif(avg(valeur_fonciere) FILTER (age BETWEEN 12 AND 23), 0) AS price_ratio
+       mean_value_12m / nullif(avg(valeur_fonciere) FILTER (age BETWEEN 12 AND 23), 0)
+           AS price_ratio
 FROM aged
 GROUP BY code_departement, month

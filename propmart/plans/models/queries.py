@@ -1,4 +1,4 @@
-"""The models run on a data folder. They learn from sales before 2020 and are judged on later ones."""
+"""The models run on a data folder. Sales from 2020 on are held out to test them."""
 
 from datetime import date
 

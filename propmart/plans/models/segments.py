@@ -28,8 +28,8 @@ def commune_profiles(model: Model, min_sales: int = 5) -> DataFrame:
         F.expr("avg(surface_reelle_bati) AS mean_area"),
         F.expr(f"avg(int(code_type_local = '{FLAT}')) AS flat_share"),
     )
-    active = prices.withColumnRenamed("value_count", "sale_count").where(f"sale_count >= {min_sales}")
-    return active.join(homes, "code_commune")
+    profiles = prices.withColumnRenamed("value_count", "sale_count").join(homes, "code_commune")
+    return profiles.where(f"sale_count >= {min_sales}")
 
 
 def market_segments(model: Model, segments: int = 6, restarts: int = 3) -> DataFrame:
@@ -48,8 +48,11 @@ def market_segments(model: Model, segments: int = 6, restarts: int = 3) -> DataF
         for feature, (mean, spread) in zip(FEATURES, moments)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    starts = {seed: KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2) for seed in range(restarts)}
-    fits = run_together(points.sparkSession, {s: partial(k.fit, points) for s, k in starts.items()})
+    starts = {
+        seed: partial(KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit, points)
+        for seed in range(restarts)
+    }
+    fits = run_together(points.sparkSession, starts)
     best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
 
     by_price = sorted(range(len(best.clusterCenters())), key=lambda n: best.clusterCenters()[n][0])

@@ -64,7 +64,7 @@ def train_valuation(model: Model, before: date, store: Namespace) -> None:
         sales = materialize(sales.withColumn("observed", F.expr(damped)))
         weights = _regress(sales, "observed - premium")
 
-    row = store.spark.range(1).selectExpr(*(f"{value}D AS {name}" for name, value in weights.items()))
+    row = store.spark.sql(f"SELECT {', '.join(f'{weights[name]}D AS {name}' for name in weights)}")
     rebuild_tables({COEFFICIENTS: row, PLACES: _place_evidence(sales, weights)}, store)
 
 

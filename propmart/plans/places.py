@@ -17,6 +17,7 @@ def with_parcel(sales: DataFrame, model: Model, *columns: str) -> DataFrame:
 
 
 def with_department(sales: DataFrame, model: Model) -> DataFrame:
-    """Add ``code_departement``, leaving out sales of an unknown parcel or commune."""
-    departments = parcels_with_communes(model).selectExpr("id_parcelle", "code_departement")
-    return balanced_join(sales, departments, ["id_parcelle"])
+    """Add the commune and department codes, leaving out sales of an unknown parcel or commune."""
+    parcels = model.parcels.selectExpr("id_parcelle", "code_commune")
+    communes = model.communes.selectExpr("code_commune", "code_departement")
+    return join_hierarchy(sales, [(parcels, "id_parcelle"), (communes, "code_commune")])

@@ -53,17 +53,16 @@ def double_recorded_sales(flat: DataFrame) -> DataFrame:
 
 
 def _distinct_releases(flat: DataFrame) -> str:
-    """An aggregate that counts distinct releases by giving each of them a bit.
+    """An aggregate that counts distinct releases, by giving each a bit if there are at most 64.
 
-    ``count(DISTINCT)`` would shuffle the wide rows a second time, and a set would sort them.
+    That spares the second shuffle of the wide rows that ``count(DISTINCT)`` needs.
     """
-    releases = flat.selectExpr("unix_date(date_publication) AS day").distinct().collect()
-    counts = ["0L"]
-    for start in range(0, len(releases), 64):
-        days = ", ".join(str(release.day) for release in releases[start : start + 64])
-        place = f"nullif(array_position(array({days}), unix_date(date_publication)), 0)"
-        counts.append(f"bit_count(bit_or(coalesce(shiftleft(1L, int({place} - 1)), 0)))")
-    return " + ".join(counts)
+    releases = flat.selectExpr("unix_date(date_publication) AS day").distinct().take(65)
+    if not 0 < len(releases) <= 64:
+        return "count(DISTINCT date_publication)"
+    days = ", ".join(str(release.day) for release in releases)
+    bit = f"int(array_position(array({days}), unix_date(date_publication)) - 1)"
+    return f"bigint(bit_count(bit_or(shiftleft(1L, {bit}))))"
 
 
 def _deeds(flat: DataFrame) -> DataFrame:

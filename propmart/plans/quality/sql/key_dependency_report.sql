@@ -17,7 +17,8 @@ WITH pairs AS (
     JOIN flat_cells AS v ON v.column_name = value_column AND v.row_order = k.row_order
 ), keys AS (
     SELECT key_column, value_column, key, count(DISTINCT value) AS variants,
-           count(value) FILTER (value IS DISTINCT FROM first) AS overruled, count(first) = 0 AS blank
+           count(value) FILTER (value IS DISTINCT FROM first) AS overruled,
+           count(first) = 0 AS blank
     FROM entries
     GROUP BY ALL
 )

@@ -12,7 +12,8 @@ WITH RECURSIVE mergers AS (
 ), ends AS (
     SELECT * FROM walks ANTI JOIN mergers ON former = reached
 )
-SELECT coalesce(reached, parcel.code_commune) AS code_commune, count(DISTINCT start) AS merged_count,
+SELECT coalesce(reached, parcel.code_commune) AS code_commune,
+       count(DISTINCT start) AS merged_count,
        count(*) AS sale_count, sum(valeur_fonciere)::DECIMAL(25, 2) AS total_value
 FROM rel_mutation
 JOIN rel_parcelle AS parcel USING (id_parcelle)

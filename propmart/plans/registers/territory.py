@@ -19,7 +19,10 @@ def parcel_lineage(parcels: DataFrame) -> DataFrame:
     renumbered = drop_null_keys(parcels, ["ancien_id_parcelle"])
     links = project_rename(renumbered, {"id_parcelle": "node", "ancien_id_parcelle": "successor"})
     return follow_chains(links).selectExpr(
-        "node AS id_parcelle", "end AS origin_id", "int(steps) AS link_count", "end IS NULL AS loops"
+        "node AS id_parcelle",
+        "end AS origin_id",
+        "int(steps) AS link_count",
+        "end IS NULL AS loops",
     )
 
 

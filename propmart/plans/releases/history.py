@@ -81,7 +81,8 @@ def write_commune_name_history(flat: DataFrame, target: Namespace) -> DataFrame:
     null for the current name.
     """
     release = ["code_commune", "date_publication"]
-    names = keyed_rows(flat, ["code_commune", "nom_commune"]).groupBy(*release, "nom_commune").count()
+    rows = keyed_rows(flat, ["code_commune", "nom_commune"])
+    names = rows.groupBy(*release, "nom_commune").count()
     prevailing = dedup_keep_first(names, release, [F.desc("count"), "nom_commune"])
     by_release = Window.partitionBy("code_commune").orderBy("date_publication")
     periods = (

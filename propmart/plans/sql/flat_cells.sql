@@ -2,7 +2,8 @@
 -- One row per flat row and source column: the raw text, the cleaned value as text, and its fate.
 WITH cells AS (
     SELECT row_order, date_publication, column_name, raw,
-           regexp_replace(raw, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS bare,
+           regexp_replace(raw, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
+               AS bare,
            CASE WHEN column_name = 'date_mutation' THEN 'date'
                 WHEN column_name IN ('longitude', 'latitude') THEN 'degrees'
                 WHEN column_name IN ('valeur_fonciere', 'surface_terrain')
@@ -18,7 +19,8 @@ WITH cells AS (
                 WHEN column_name IN ('id_mutation', 'id_parcelle', 'ancien_id_parcelle') THEN 50
                 ELSE 100 END AS width
     FROM raw_rows
-    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (row_order, date_publication))))
+    UNPIVOT INCLUDE NULLS
+        (raw FOR column_name IN (COLUMNS(* EXCLUDE (row_order, date_publication))))
 ), compact AS (
     SELECT *, translate(bare, ', ' || chr(160), if(kind = 'integer', ',', '.')) AS digits
     FROM cells
@@ -36,7 +38,8 @@ WITH cells AS (
                WHEN 'text' THEN statement[1:width]
                WHEN 'amount' THEN try_cast(statement AS DECIMAL(15, 2))::VARCHAR
                WHEN 'degrees' THEN try_cast(statement AS DECIMAL(15, 10))::VARCHAR
-               WHEN 'integer' THEN try_cast(trunc(try_cast(statement AS DOUBLE)) AS INTEGER)::VARCHAR
+               WHEN 'integer'
+                   THEN try_cast(trunc(try_cast(statement AS DOUBLE)) AS INTEGER)::VARCHAR
                WHEN 'date' THEN CASE WHEN regexp_full_match(statement, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                                       AND statement >= '0001'
                                      THEN try_cast(statement AS DATE)::VARCHAR END

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from propmart.model import Model
 from propmart.operators.dates import add_date_key, add_date_parts
 from propmart.operators.dedup import distinct_rows, distinct_values, top_per_group
-from propmart.operators.joins import balanced_join, count_children, expand_left, lookup_left
+from propmart.operators.joins import (
+    balanced_join,
+    count_children,
+    expand_left,
+    lookup_left,
+    multiplying_join,
+)
 from propmart.operators.keys import surrogate_keys
 from propmart.operators.reshape import pivot_ranked
 from propmart.plans.places import parcels_with_communes
@@ -122,11 +128,11 @@ def fact_transaction(
     uses = model.parcel_land_uses.select("id_parcelle", "code_nature_culture")
     uses = lookup_left(uses, land_uses, ["code_nature_culture"], ["id_nature_culture"])
 
-    # The join that multiplies rows most, to the locations, comes last so that nothing shuffles
-    # its output. A busy parcel is frequent among the sales, the side that Spark can split.
+    # The join to the locations multiplies rows most. It comes last, so its output is not shuffled.
     rows = expand_left(add_date_key(model.sales, "date_mutation"), owned, ["id_mutation"])
     rows = balanced_join(rows.drop(*ADDRESS), uses, ["id_parcelle"], "left")
-    rows = lookup_left(rows, locations, ["id_parcelle"], ["id_localisation", *ADDRESS])
+    places = locations.select("id_parcelle", "id_localisation", *(ADDRESS if natural_keys else ()))
+    rows = multiplying_join(rows, places, ["id_parcelle"], "left")
 
     located_parcel = "if(id_localisation IS NULL, NULL, id_parcelle) AS id_parcelle"
     explained = (located_parcel, *ADDRESS, "id_bien_src", "code_nature_culture")

@@ -182,7 +182,9 @@ PROPERTY_LOTS = TableSpec(
 )
 
 # The tables that list codes rather than deeds or land, and so normally stay small.
-CODE_TABLES = (DEPARTMENTS, COMMUNES, STREETS, LAND_USES, PROPERTY_TYPES, LOTS)
+CODE_TABLES = {
+    spec.name for spec in (DEPARTMENTS, COMMUNES, STREETS, LAND_USES, PROPERTY_TYPES, LOTS)
+}
 
 # The relational model by table name, parents before their children.
 TABLES = {

@@ -36,7 +36,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as batch number ``batch``, unless that batch is already complete."""
-        if not files.exists(self.namespace.spark, self._path(batch, "_SUCCESS")):
+        if not self._is_complete(batch):
             columns = rows.selectExpr(*self.schema.names)
             self.namespace.write(f"{self.name}/batch={batch}", columns, self.partition_by)
 
@@ -48,6 +48,9 @@ class AppendTable:
         """The rows stored as one batch."""
         return self._read([batch]).drop("batch")
 
+    def _is_complete(self, batch: int) -> bool:
+        return files.exists(self.namespace.spark, self._path(batch, "_SUCCESS"))
+
     def _batches_before(self, before: int | None) -> list[int]:
         return [batch for batch in self.batches() if before is None or batch < before]
 
@@ -94,8 +97,10 @@ class KeyedTable(AppendTable):
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Store the whole table anew as batch ``batch``. ``rows`` must cover every earlier key."""
-        super().write(rows, batch)
-        files.write_note(self.namespace.spark, self._path(batch, "_SNAPSHOT"))
+        if not self._is_complete(batch):
+            super().write(rows, batch)
+            # If the job stops just here, the batch reads as a large set of changes: still right.
+            files.write_note(self.namespace.spark, self._path(batch, "_SNAPSHOT"))
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self._since_snapshot(before)

@@ -65,7 +65,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def _numbered(scan: DataFrame, file_name: str) -> DataFrame:
-    """Add ``_file_name``, ``_line_no`` and ``row_order`` to a DataFrame read straight from files."""
+    """Add ``_file_name``, ``_line_no`` and ``row_order`` to rows read straight from files."""
     # Stored first, because two scans of the same files need not be cut into the same splits.
     rows = stage(
         scan.selectExpr(

@@ -21,6 +21,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a new path on the same file system."""
+    file_system, hadoop_path = locate(spark, source)
+    if not file_system.rename(hadoop_path, locate(spark, destination)[1]):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, creating its folder if needed."""
     file_system, hadoop_path = locate(spark, path)

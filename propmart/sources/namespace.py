@@ -86,7 +86,7 @@ def rebuild_tables(tables: Mapping[str, DataFrame], namespace: Namespace) -> dic
 
 
 def insert_select(df: DataFrame, namespace: Namespace, table: str, columns: Sequence[str]) -> None:
-    """Append ``columns`` of ``df`` to an unpartitioned table by name; its other columns are null."""
+    """Append ``columns`` of ``df`` to an unpartitioned table by name; the others stay null."""
     schema = namespace.read(table).schema
     if unknown := sorted(set(columns) - set(schema.names)):
         raise ValueError(f"{table} has no column {', '.join(unknown)}")

@@ -45,6 +45,7 @@ class StreamJob(ABC):
         it has worked through the files that are there.
         """
         reader = self.target.spark.readStream.schema(FLAT_SCHEMA)
+        reader = reader.option("recursiveFileLookup", True)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from propmart.schema import ORIGIN_KINDS
+from propmart.sources import files
 from propmart.sources.scratch import new_folder
 from propmart.streaming.job import StreamJob
 
@@ -13,10 +14,12 @@ def replay(flat: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     Rows are dealt out by hash, so a sale's rows arrive apart and out of order. The job stops after
     each portion and resumes from its checkpoint for the next.
     """
-    inbox = new_folder(flat.sparkSession, "inbox")
-    portion = f"pmod(xxhash64(row_order), {deliveries}) AS delivery"
+    spark = flat.sparkSession
+    outbox, inbox = f"{new_folder(spark, 'outbox')}/rows", new_folder(spark, "inbox")
+    portion = f"pmod(xxhash64(row_order), {deliveries}) AS portion"
     dealt = flat.selectExpr(*ORIGIN_KINDS, *job.columns, portion)
-    for delivery in range(deliveries):
-        dealt.where(f"delivery = {delivery}").drop("delivery").write.mode("append").parquet(inbox)
+    dealt.write.partitionBy("portion").parquet(outbox)
+    for number, folder in enumerate(files.glob(spark, f"{outbox}/portion=*")):
+        files.move(spark, folder, f"{inbox}/delivery-{number}")
         job.start(inbox).awaitTermination()
     return job.result()

@@ -6,7 +6,8 @@ WITH events AS (
     FROM clean_rows
     WHERE id_parcelle IS NOT NULL AND id_mutation IS NOT NULL AND date_mutation IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 90) OVER (PARTITION BY id_parcelle ORDER BY date_mutation) AS run
+    SELECT *,
+           count(*) FILTER (gap > 90) OVER (PARTITION BY id_parcelle ORDER BY date_mutation) AS run
     FROM events
 )
 SELECT id_parcelle, min(date_mutation) AS first_date, max(date_mutation) AS last_date,

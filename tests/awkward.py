@@ -32,6 +32,7 @@ STREETS = [
 ]
 COMMUNES = ["C01", "C02", "C03", "c03", "C04", "C05", "C06", "Ç07", "C08"]
 LOTS = ["1", "2", "10", "07", "7", "12A", "3", "4", "Z" * 25, "Z" * 24]
+BUILT_AREAS = [-5, 0, 25, 2**31 - 1, *[50, 50, 75, 120] * 6]
 POSITIONS = [(2.35, 48.85), (179.9995, 10.0), (-179.9995, 10.0), (30.0, 89.9995), (-0.001, -0.001)]
 
 
@@ -153,11 +154,10 @@ def _stored(rng: random.Random) -> dict[str, list[dict]]:
     def parcel(number: int) -> dict:
         longitude, latitude = POSITIONS[_skewed(rng, len(POSITIONS))]
         spread = 180 if latitude > 89 else 0.004
+        former_ids = [None, f"P{rng.randrange(130)}", *[f"P{number + 1}"] * 8]
         return {
             "id_parcelle": f"P{number}",
-            "ancien_id_parcelle": rng.choice(
-                [None, f"P{rng.randrange(130)}", *[f"P{number + 1}"] * 8, f"P{number}"][: 10 + number % 2]
-            ),
+            "ancien_id_parcelle": rng.choice(former_ids + [f"P{number}"] * (number % 2)),
             "surface_terrain": maybe(Decimal(rng.randrange(900))),
             "longitude": maybe(Decimal(f"{longitude + rng.uniform(-spread, spread):.4f}")),
             "latitude": maybe(Decimal(f"{latitude + rng.uniform(-0.004, 0.001):.4f}")),
@@ -183,9 +183,9 @@ def _stored(rng: random.Random) -> dict[str, list[dict]]:
         return {
             "id_bien": number * 7 - 20,
             "code_type_local": maybe(rng.choice("111222349")),
-            "surface_reelle_bati": maybe(rng.choice([-5, 0, 25, 2**31 - 1, *[50, 50, 75, 120] * 6])),
+            "surface_reelle_bati": maybe(rng.choice(BUILT_AREAS)),
             "nombre_pieces_principales": maybe(rng.randrange(5)),
-            "id_mutation": f"S{number}" if number < 620 else f"S{rng.choice([0, 0, 0, number - 620])}",
+            "id_mutation": f"S{number if number < 620 else rng.choice([0, 0, 0, number - 620])}",
         }
 
     uses = {(f"P{rng.randrange(130)}", rng.choice(["S", "J", "É", "?"])) for _ in range(170)}

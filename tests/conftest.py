@@ -36,7 +36,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as large: it broadcasts nothing and slices small groups."""
+    """A session that treats small tables as large: no broadcasts, and even small groups sliced."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, "8")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

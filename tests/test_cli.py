@@ -45,8 +45,8 @@ def test_a_query_runs_on_an_imported_model(spark, warehouse, small_dir, tmp_path
     ],
 )
 def test_commands_show_their_result(warehouse, small_dir, tmp_path, capsys, command, shown):
-    places = {"warehouse": warehouse, "target": tmp_path, "flat": f"{small_dir}/mutation_rows.parquet"}
-    main([word.format(**places) for word in command.split()])
+    flat = f"{small_dir}/mutation_rows.parquet"
+    main([word.format(warehouse=warehouse, target=tmp_path, flat=flat) for word in command.split()])
     assert shown in capsys.readouterr().out
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from propmart.operators.constraints import DUPLICATE_KEY, enforce_not_null, enforce_primary_key
 from propmart.operators.dedup import dedup_keep_first
-from propmart.operators.joins import balanced_join, expand_left
+from propmart.operators.joins import balanced_join, expand_left, multiplying_join
 from propmart.operators.keys import sequential_ids, surrogate_keys
 from propmart.operators.ordered import rank_in_group, running_totals, with_previous
 from propmart.operators.quantiles import discrete_quantile, exact_quantiles
@@ -133,12 +133,28 @@ def test_a_frequent_key_is_split_even_next_to_an_aggregate(skew_aware):
 
 
 def test_a_parent_with_very_many_children_is_split(skew_aware):
-    children = skew_aware.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS child")
+    children = skew_aware.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS name")
     parents = skew_aware.range(30_000).toDF("key")
     assert "skew=true" not in final_plan(parents.join(children, "key", "left"))
     assert "skew=true" in final_plan(expand_left(parents, children, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("block_rows", [1, 16, 1000])
+def test_a_join_in_blocks_gives_the_rows_of_a_plain_join(spark, how, block_rows):
+    left = frame(spark, SCHEMA, ROWS[:90] + ROWS[:5])
+    right = frame(spark, SCHEMA, ROWS[-120:]).selectExpr("key", "value AS partner")
+    found = multiplying_join(left, right, ["key"], how, block_rows)
+    assert rows_of(found) == rows_of(left.join(right, "key", how))
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_joined_in_several_tasks(strained):
+    left, right = (strained.range(600).selectExpr("0 AS key", f"id AS {side}") for side in "ab")
+    tasks = multiplying_join(left, right, ["key"], block_rows=20).groupBy(F.spark_partition_id())
+    sizes = [row["count"] for row in tasks.count().collect()]
+    assert sum(sizes) == 600 * 600 and max(sizes) < sum(sizes) / 2
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="key"):
         balanced_join(frame(spark, "key INT", [(1,)]), frame(spark, "key BIGINT", [(1,)]), ["key"])

@@ -31,7 +31,7 @@ def groups():
     # Made-up street names with made-up typing errors.
     names = ["rue de la paix", "rue de la mer", "allée des pins", "quai"]
     return {
-        "short": {"".join(letters) for size in range(1, 7) for letters in product("ab", repeat=size)},
+        "short": {"".join(word) for size in range(1, 7) for word in product("ab", repeat=size)},
         "streets": {misspell(rng, rng.choice(names)) for _ in range(220)},
         "alone": {"rue de la paix"},
     }
