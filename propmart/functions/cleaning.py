@@ -78,13 +78,15 @@ def is_cut(text: str, kind: DataType) -> str:
 
 def _is_plain_text(text: str) -> str:
     """Whether ``text`` starts and ends with a visible ASCII character and is no missing word."""
-    ends = [f"{end} >= '!' AND {end} < '~'" for end in (text, f"substring({text}, -1)")]
-    return f"{' AND '.join(ends)} AND {text} NOT IN ({_WORD_LIST})"
+    last_byte = f"substring(binary({text}), -1)"
+    ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    return f"{ends} AND {text} NOT IN ({_WORD_LIST})"
 
 
 def _stated_text(text: str) -> str:
     """``text`` stripped, or null if it is a missing word."""
-    return _named(_stripped(text), "_bare", f"if(_bare IN ({_WORD_LIST}), NULL, _bare)")
+    checked = f"if(_bare IN ({_WORD_LIST}), NULL, _bare)"
+    return f"CASE WHEN {text} != '' THEN {_named(_stripped(text), '_bare', checked)} END"
 
 
 def _stated_number(text: str, kind: DataType) -> str:

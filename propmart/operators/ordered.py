@@ -12,14 +12,9 @@ from pyspark.sql import functions as F
 
 from propmart.functions.quoting import identifier
 from propmart.operators.joins import balanced_join
+from propmart.operators.skew import split_by_group_size
 from propmart.sources.scratch import materialize, stage
 
-MAX_GROUP_ROWS_SETTING = "spark.propmart.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
-# A group that is not among this many largest holds at most one row in as many.
-_MAX_SLICED_GROUPS = 10_000
-_SAMPLED_ROWS_AT_LIMIT = 100
 _SLICE = ("_group", "_slice")
 
 
@@ -40,7 +35,7 @@ def running_totals(
             | {f"total_{weight}": F.sum(weight).over(whole) for weight in weights}
         )
 
-    small, sliced = _split_by_group_size(df, keys, order)
+    small, sliced = _slice_large_groups(df, keys, order)
     result = summed(small, keys, order)
     if sliced is None:
         return result
@@ -71,7 +66,7 @@ def with_previous(
     ``order`` must be unique within a group.
     """
     values = F.struct(*columns)
-    small, sliced = _split_by_group_size(df, keys, order)
+    small, sliced = _slice_large_groups(df, keys, order)
     in_group = Window.partitionBy(*keys).orderBy(*order)
     result = small.withColumn("previous", F.lag(values).over(in_group))
     if sliced is None:
@@ -87,29 +82,14 @@ def with_previous(
     return result.unionByName(large.drop(*_SLICE, "_carried"))
 
 
-def _split_by_group_size(
+def _slice_large_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of small groups, and those of large groups (if any) with ``_group`` and ``_slice``.
-
-    Sizes are estimated from a sample. It decides which way a group takes, never its result.
-    """
-    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    key_list = ", ".join(map(identifier, keys))
-
-    df = materialize(df)
-    sampled = df.sample(fraction, seed=0).selectExpr(f"xxhash64({key_list}) AS key_hash")
-    sizes = sampled.groupBy("key_hash").count().where(f"count > {limit * fraction}")
-    large = sizes.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS)
-    if not large:
-        return df, None
-
-    is_large = f"xxhash64({key_list}) IN ({', '.join(f'{row.key_hash}L' for row in large)})"
-    sliced = (
-        df.where(is_large)
-        .repartitionByRange(*keys, *order)
-        .selectExpr("*", f"struct({key_list}) AS _group", "spark_partition_id() AS _slice")
-    )
+    """The rows of small groups, and those of large ones (if any) with ``_group`` and ``_slice``."""
+    small, large = split_by_group_size(materialize(df), keys)
+    if large is None:
+        return small, None
+    group = f"struct({', '.join(map(identifier, keys))}) AS _group"
+    ranges = large.repartitionByRange(*keys, *order)
     # Range bounds come from sampling, so the slices are stored before they are read twice.
-    return df.where(f"NOT {is_large}"), materialize(sliced)
+    return small, materialize(ranges.selectExpr("*", group, "spark_partition_id() AS _slice"))

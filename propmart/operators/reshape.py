@@ -47,13 +47,15 @@ def pivot_ranked(
 
     ``patterns`` maps a column to its new names, as in ``{"lot": "lot{}_numero"}``.
     """
+    values = f"struct({', '.join(map(identifier, patterns))})"
+    ranks = range(1, slots + 1)
+    picked = [f"any_value({values}) FILTER (WHERE {identifier(rank)} = {n}) AS _{n}" for n in ranks]
     spread = [
-        f"max({identifier(column)}) FILTER (WHERE {identifier(rank)} = {slot}) "
-        f"AS {identifier(pattern.format(slot))}"
-        for slot in range(1, slots + 1)
+        f"_{n}.{identifier(column)} AS {identifier(pattern.format(n))}"
+        for n in ranks
         for column, pattern in patterns.items()
     ]
-    return df.groupBy(key).agg(*map(F.expr, spread))
+    return df.groupBy(key).agg(*map(F.expr, picked)).selectExpr(identifier(key), *spread)
 
 
 def table_shape(df: DataFrame) -> DataFrame:

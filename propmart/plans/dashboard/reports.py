@@ -1,8 +1,8 @@
 """The dashboard's tables.
 
 A sale counts once per row of a report. Totals and means cover the prices that are given, with no
-outlier removed. Communes are told apart by code, and ties in a ranking go to the lower code. Windows
-run only over aggregated rows, one per month, department or commune.
+outlier removed. Communes are told apart by code, and ties in a ranking go to the lower code.
+Windows run only over aggregated rows, one per month, department or commune.
 """
 
 from collections.abc import Sequence

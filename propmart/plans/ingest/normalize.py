@@ -185,8 +185,8 @@ RECIPES = {
 }
 
 
-def normalize(flat: DataFrame) -> Iterator[CheckedTable]:
-    """Yield all eleven tables, checked and materialised, parents first.
+def normalize(flat: DataFrame, tables: Sequence[str] = tuple(RECIPES)) -> Iterator[CheckedTable]:
+    """Yield ``tables``, which must be listed after their parents, checked and materialised.
 
     Each table is worked on as soon as its parents are done, alongside the others.
     """
@@ -201,9 +201,10 @@ def normalize(flat: DataFrame) -> Iterator[CheckedTable]:
         # Seeing a code table's true size, Spark can broadcast it and leave its children in place.
         return table.materialized(stage if table.spec.name in schema.CODE_TABLES else materialize)
 
-    with job_pool(flat.sparkSession, len(RECIPES)) as submit:
+    with job_pool(flat.sparkSession, len(tables)) as submit:
         running: dict[str, Future] = {}
-        for name, recipe in RECIPES.items():
+        for name in tables:
+            recipe = RECIPES[name]
             running[name] = submit(check, recipe, [running[parent] for parent in recipe.parents])
         try:
             yield from (table.result() for table in running.values())

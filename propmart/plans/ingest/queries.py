@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propmart import schema
 from propmart.model import Model
-from propmart.plans.ingest import deliveries, export, load, recovery
-from propmart.plans.ingest.normalize import check_table
+from propmart.plans.ingest import deliveries, export, load, losses, recovery
+from propmart.plans.ingest.normalize import check_table, normalize
 from propmart.plans.star.extract import sale_extract
 from propmart.sources import dataset
 from propmart.sources.csv_files import write_lines
@@ -27,10 +27,15 @@ def clean_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate row that the load skips, with its table, raw key and reason."""
-    tables = load.normalize(flat_rows(spark, data_dir))
+    tables = normalize(flat_rows(spark, data_dir))
     return load.write_quarantine(tables, Namespace.temporary(spark, "rejects")).drop("raw_values")
 
 
+def lost_sales_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the load rejects, grouped by the commune, parcel or street row at fault."""
+    return losses.lost_sales_by_cause(flat_rows(spark, data_dir))
+
+
 def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments of the flat file."""
     return check_table(flat_rows(spark, data_dir), schema.DEPARTMENTS.name).accepted

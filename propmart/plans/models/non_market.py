@@ -60,11 +60,13 @@ def non_market_scores(model: Model) -> DataFrame:
     slips = [density(digits * math.log(10)) for digits in (-3, -2, -1, 1, 2, 3)]
     # Odds that the deed itself, whatever its price, covers a portfolio.
     bulk = f"pow(premises / {PORTFOLIO_PREMISES - 0.5}D, 4) + pow((same_deeds - 1) / 2, 4)"
+    # A price that covers more than the deed lists is likelier if it already lists several premises.
+    spread_out = "if(premises > 1, 10, 0.2)"
     is_token = f"(valeur_fonciere <= {TOKEN_PRICE}) IS TRUE"
     weights = {
         "family_transfer": f"{PRIORS['family_transfer']} * {density(-math.log(3), 0.5)}",
         "token_price": f"{PRIORS['token_price']} * {density(-math.log(10_000), 2)}",
-        "portfolio_deal": f"{PRIORS['portfolio_deal']} * {density(math.log(4), 0.6)}"
+        "portfolio_deal": f"{PRIORS['portfolio_deal']} * {spread_out} * {density(math.log(4), 0.6)}"
         f" + ({bulk}) * {density(0, 0.5)}",
         "typing_error": f"{PRIORS['typing_error']} * ({' + '.join(slips)}) / {len(slips)}",
         "market": f"{1 - sum(PRIORS.values())} * {density(0)}",

@@ -1 +1 @@
-"""Reports on what is wrong with the flat file, to be read before trusting a load."""
+"""Reports on what is wrong with the flat file or a stored model, to be read before trusting it."""

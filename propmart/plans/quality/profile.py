@@ -11,7 +11,8 @@ from propmart.functions import cleaning
 from propmart.functions.quoting import literals
 from propmart.model import Model
 from propmart.operators.reshape import union_all
-from propmart.plans.flat import clean_columns
+from propmart.operators.skew import per_group
+from propmart.plans.flat import clean_columns, keyed_rows
 from propmart.schema import LOT_NUMBERS, SOURCE_COLUMNS, SOURCE_KINDS
 
 # The columns that the relational model takes to be determined by each key.
@@ -29,6 +30,7 @@ DEPENDENCIES = {
     "code_nature_culture": ("nature_culture", "code_nature_culture_speciale"),
     "code_type_local": ("type_local",),
 }
+_PAIRS = [(key, value) for key, values in DEPENDENCIES.items() for value in values]
 
 
 def column_profile(flat: DataFrame) -> DataFrame:
@@ -85,31 +87,23 @@ def dependency_report(flat: DataFrame) -> DataFrame:
 
     A key is *fillable* if its first row lacks a value that a later row has.
     """
-    pairs = [(key, value) for key, values in DEPENDENCIES.items() for value in values]
-    keys, values = zip(*pairs)
-    cells = ", ".join(f"{n}, {key}, {_comparable(value)}" for n, (key, value) in enumerate(pairs))
-    per_value = (
-        clean_columns(flat, *dict.fromkeys(keys + values))
-        .selectExpr("row_order", f"stack({len(pairs)}, {cells}) AS (position, key, text, number)")
-        .where("key IS NOT NULL")
-        .groupBy("position", "key", "text", "number")
-        .agg(
-            F.expr("if(text IS NULL AND number IS NULL, 0, count(*)) AS filled"),
-            F.expr("min(row_order) AS first_seen"),
-        )
-    )
-    per_key = per_value.groupBy("position", "key").agg(
-        F.expr("count_if(filled > 0) AS variants"),
-        F.expr("sum(filled) AS filled"),
-        F.expr("min_by(filled, first_seen) AS agreeing"),
-    )
+
+    def tally(key: str) -> DataFrame:
+        rows = keyed_rows(flat, [key], *DEPENDENCIES[key])
+        if key in ("id_mutation", "id_parcelle"):
+            return per_group(rows, [key], partial(_tally_keys, key))
+        # Codes are so few that their rows shrink to almost nothing before the first shuffle.
+        return _tally_keys(key, rows)
+
+    keys, values = zip(*_PAIRS)
+    per_key = union_all(map(tally, DEPENDENCIES))
     return (
-        per_key.unionByName(_positions(flat, len(pairs)), allowMissingColumns=True)
+        per_key.unionByName(_positions(flat, len(_PAIRS)), allowMissingColumns=True)
         .groupBy("position")
         .agg(
             F.expr(f"array({literals(keys)})[position] AS key_column"),
             F.expr(f"array({literals(values)})[position] AS value_column"),
-            F.expr("count(key) AS key_count"),
+            F.expr("count(variants) AS key_count"),
             F.expr("count_if(variants > 1) AS conflicting_keys"),
             F.expr("coalesce(sum(filled - agreeing), 0) AS overruled_rows"),
             F.expr("count_if(agreeing = 0 AND filled > 0) AS fillable_keys"),
@@ -150,6 +144,27 @@ def unknown_codes(flat: DataFrame, model: Model) -> DataFrame:
     return used.join(known, ["column_name", "code"], "left_anti")
 
 
+def _tally_keys(key: str, rows: DataFrame) -> DataFrame:
+    """Per key and dependent column: its values, its filled rows, and those equal to its first."""
+    cells = [f"{_PAIRS.index((key, value))}, {_comparable(value)}" for value in DEPENDENCIES[key]]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (position, text, number)"
+    return (
+        rows.selectExpr(key, "row_order", stacked)
+        .groupBy(key, "position", "text", "number")
+        .agg(
+            F.expr("if(text IS NULL AND number IS NULL, 0, count(*)) AS filled"),
+            F.expr("min(row_order) AS first_seen"),
+        )
+        .groupBy(key, "position")
+        .agg(
+            F.expr("count_if(filled > 0) AS variants"),
+            F.expr("sum(filled) AS filled"),
+            F.expr("min_by(filled, first_seen) AS agreeing"),
+        )
+        .drop(key)
+    )
+
+
 def _comparable(column: str) -> str:
     """A cleaned column as a text and a number, one of them null. A double holds all 15 digits."""
     kind = SOURCE_KINDS[column]

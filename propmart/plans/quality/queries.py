@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propmart.plans.quality import profile, repeats
+from propmart.plans.quality import integrity, profile, repeats
 from propmart.sources.dataset import flat_rows, stored_model
 from propmart.sources.namespace import Namespace
 
@@ -31,3 +31,8 @@ def repeated_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_recorded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deeds recorded under several sale ids, which the dashboard would count twice."""
     return repeats.double_recorded_sales(flat_rows(spark, data_dir))
+
+
+def model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values and rows of the stored model break each of its primary and foreign keys."""
+    return integrity.constraint_violations(stored_model(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from propmart.operators.cleaning import blank_to_null
 from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.joins import balanced_join
+from propmart.operators.skew import per_group
 from propmart.plans.flat import keyed_rows
 from propmart.schema import FLAT_SCHEMA, LOT_NUMBERS, SOURCE_COLUMNS
 from propmart.sources.namespace import Namespace
@@ -43,7 +44,8 @@ def double_recorded_sales(flat: DataFrame) -> DataFrame:
     ``kept_id`` is the smallest id of each such group.
     """
     deed = ["date_mutation", "valeur_fonciere", "fingerprint"]
-    sales = materialize(_deeds(flat))
+    rows = keyed_rows(flat, ["id_mutation"], *deed[:2], "id_parcelle", *LOT_NUMBERS)
+    sales = materialize(per_group(rows, ["id_mutation"], _deeds))
     groups = sales.groupBy(*deed).agg(
         F.expr("min(id_mutation) AS kept_id"), F.expr("count(*) AS group_size")
     )
@@ -65,15 +67,12 @@ def _distinct_releases(flat: DataFrame) -> str:
     return f"bigint(bit_count(bit_or(shiftleft(1L, {bit}))))"
 
 
-def _deeds(flat: DataFrame) -> DataFrame:
+def _deeds(rows: DataFrame) -> DataFrame:
     """Each dated, priced sale with a parcel, and a ``fingerprint`` of its parcels and lots.
 
     A sale can have any number of those, so they are never collected. The fingerprint is the XOR
-    of 180 bits of each one's SHA-256 hash: equal for equal sets, whatever their order.
+    of 192 bits of hash from each: equal for equal sets, whatever their order.
     """
-    rows = keyed_rows(
-        flat, ["id_mutation"], "date_mutation", "valeur_fonciere", "id_parcelle", *LOT_NUMBERS
-    )
     # The empty member keeps rows without a parcel, which may still be their sale's first.
     members = ["coalesce('parcel ' || id_parcelle, '')", *(f"'lot ' || {n}" for n in LOT_NUMBERS)]
     first_row = [
@@ -81,18 +80,17 @@ def _deeds(flat: DataFrame) -> DataFrame:
         F.expr("min_by(date_mutation, row_order) AS date_mutation"),
         F.expr("min_by(valeur_fonciere, row_order) AS valeur_fonciere"),
     ]
-    words = [f"bit_xor(bigint(conv(substring(hash, {1 + 15 * n}, 15), 16, 10)))" for n in range(3)]
+    words = [f"bit_xor(xxhash64({seed}, member)) FILTER (WHERE member != '')" for seed in range(3)]
     versions = (
         rows.selectExpr("*", f"explode(array({', '.join(members)})) AS member")
         .where("member IS NOT NULL")
         .groupBy("id_mutation", "date_publication", "member")
-        .agg(*first_row, F.expr("sha2(member, 256) AS hash"))
-        .withColumn("hash", F.expr("if(member = '', NULL, hash)"))
+        .agg(*first_row)
         .groupBy("id_mutation", "date_publication")
         .agg(
             *first_row,
             F.expr("any(startswith(member, 'parcel')) AS has_parcel"),
-            F.expr(f"concat_ws(':', {', '.join(words)}) AS fingerprint"),
+            F.expr(f"array({', '.join(words)}) AS fingerprint"),
         )
     )
     return (

@@ -143,7 +143,7 @@ def _follow_clues(partial: DataFrame, full: DataFrame) -> DataFrame:
         "site and name": ("commune", "site", "name"),
         "code": ("code_commune", "code"),
         "name": ("commune", "name"),
-        "site": ("commune", "site"),
+        "parcel": ("commune", "id_parcelle"),
     }
     listed = ", ".join(
         f"{strength}, '{label}', concat({', chr(0), '.join(parts)})"
@@ -157,7 +157,7 @@ def _follow_clues(partial: DataFrame, full: DataFrame) -> DataFrame:
         .agg(F.expr("sum(row_count) AS votes"))
     )
     leads = dedup_keep_first(votes, ["strength", "clue"], [F.desc("votes"), "street"])
-    no_conflict = f"""matched_by != 'site' OR code IS NULL
+    no_conflict = f"""matched_by != 'parcel' OR code IS NULL
                       AND (name IS NULL OR levenshtein(name, street.name) <= {MAX_EDITS})"""
     followed = balanced_join(partial.selectExpr("*", stacked), leads, ["strength", "clue"])
 

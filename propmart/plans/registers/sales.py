@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.reshape import unpivot_slots
+from propmart.operators.skew import per_group
 from propmart.plans.flat import keyed_rows
-from propmart.schema import LOT_KINDS, LOT_PATTERNS
+from propmart.schema import LOT_KINDS, LOT_NUMBERS, LOT_PATTERNS
 
 # The things a sale consists of, and the columns that tell one from another.
 _PARTS = {
@@ -23,48 +24,23 @@ _PARTS = {
     "land": ("id_parcelle", "code_nature_culture", "surface_terrain"),
     "deed": ("date_mutation", "nature_mutation"),
 }
+_PART_COLUMNS = tuple(dict.fromkeys(name for own in _PARTS.values() for name in own))
 
 
 def sale_summary(flat: DataFrame) -> DataFrame:
     """Each sale as last published, with all its dispositions, parcels, premises and land.
 
-    Flat rows are combinations of those parts, so each part repeats. One aggregation over grouping
-    sets finds the distinct parts of every kind, and a second one adds them up.
+    Flat rows are combinations of those parts, so each part repeats. One aggregation finds the
+    distinct parts of every kind, and a second one adds them up.
     """
-    version = ["id_mutation", "date_publication"]
-    columns = list(dict.fromkeys(column for part in _PARTS.values() for column in part))
-
-    def over(part: str, measure: str, condition: str = "true") -> str:
-        left_out = "".join("0" if column in _PARTS[part] else "1" for column in columns)
-        return f"{measure} FILTER (WHERE part = {int(left_out, 2)} AND {condition})"
-
-    parts = (
-        keyed_rows(flat, ["id_mutation"], "valeur_fonciere", *columns)
-        .groupingSets([[*version, *part] for part in _PARTS.values()], *version, *columns)
-        .agg(
-            F.expr("grouping_id() AS part"),
-            F.expr("min(row_order) AS first_seen"),
-            F.expr("min_by(valeur_fonciere, row_order) AS price"),
-        )
-    )
-    measures = {
-        "date_mutation": over("deed", "min_by(date_mutation, first_seen)"),
-        "nature_mutation": over("deed", "min_by(nature_mutation, first_seen)"),
-        "disposition_count": over("disposition", "count(*)"),
-        "total_value": over("disposition", "sum(price)"),
-        "parcel_count": over("parcel", "count(id_parcelle)"),
-        "commune_count": over("commune", "count(code_commune)"),
-        "premises_count": over("premises", "count(code_type_local)"),
-        "built_area": over("premises", "sum(surface_reelle_bati)", "code_type_local IS NOT NULL"),
-        "land_area": over("land", "sum(surface_terrain)"),
-    }
-    versions = parts.groupBy(*version).agg(*(F.expr(f"{m} AS {n}") for n, m in measures.items()))
-    return dedup_keep_first(versions, ["id_mutation"], [F.desc("date_publication")])
+    rows = keyed_rows(flat, ["id_mutation"], "valeur_fonciere", *_PART_COLUMNS)
+    return per_group(rows, ["id_mutation"], _summarise_sales)
 
 
 def lots_by_parcel(flat: DataFrame) -> DataFrame:
     """Each lot of each parcel: its sales, their first and last date, and its latest known area."""
-    rows = keyed_rows(flat, ["id_parcelle"], "id_mutation", "date_mutation", *LOT_KINDS)
+    with_lots = flat.where(" OR ".join(f"{number} != ''" for number in LOT_NUMBERS))
+    rows = keyed_rows(with_lots, ["id_parcelle"], "id_mutation", "date_mutation", *LOT_KINDS)
     carried = ["row_order", "id_parcelle", "id_mutation", "date_mutation"]
     # Later rows win, then lower slots. A number, unlike a struct, allows hash aggregation.
     recency = "if(surface_carrez IS NULL, NULL, row_order - slot * 0.1) AS recency"
@@ -86,3 +62,38 @@ def lots_by_parcel(flat: DataFrame) -> DataFrame:
             latest_area,
         )
     )
+
+
+def _summarise_sales(rows: DataFrame) -> DataFrame:
+    version = ["id_mutation", "date_publication"]
+    cells = ", ".join(
+        ", ".join([f"'{part}'", *(name if name in own else "NULL" for name in _PART_COLUMNS)])
+        for part, own in _PARTS.items()
+    )
+    stacked = f"stack({len(_PARTS)}, {cells}) AS (part, {', '.join(_PART_COLUMNS)})"
+    parts = (
+        rows.selectExpr(*version, "row_order", "valeur_fonciere", stacked)
+        .groupBy(*version, "part", *_PART_COLUMNS)
+        .agg(
+            F.expr("min(row_order) AS first_seen"),
+            F.expr("min_by(valeur_fonciere, row_order) AS price"),
+        )
+    )
+    measures = {
+        "date_mutation": ("deed", "min_by(date_mutation, first_seen)"),
+        "nature_mutation": ("deed", "min_by(nature_mutation, first_seen)"),
+        "disposition_count": ("disposition", "count(*)"),
+        "total_value": ("disposition", "sum(price)"),
+        "parcel_count": ("parcel", "count(id_parcelle)"),
+        "commune_count": ("commune", "count(code_commune)"),
+        "premises_count": ("premises", "count(code_type_local)"),
+        "built_area": ("premises", "sum(if(code_type_local IS NULL, NULL, surface_reelle_bati))"),
+        "land_area": ("land", "sum(surface_terrain)"),
+    }
+    versions = parts.groupBy(*version).agg(
+        *(
+            F.expr(f"{measure} FILTER (WHERE part = '{part}') AS {name}")
+            for name, (part, measure) in measures.items()
+        )
+    )
+    return dedup_keep_first(versions, ["id_mutation"], [F.desc("date_publication")])

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from propmart.operators.ordered import MAX_GROUP_ROWS_SETTING
+from propmart.operators.skew import MAX_GROUP_ROWS_SETTING
 from propmart.session import build_session
 from propmart.sources.namespace import Namespace
 from tests.awkward import awkward_tables
