@@ -50,7 +50,8 @@ def near_duplicates(
     proposed = _meet(balanced_join(pieces, crowded, bucket, "left_anti"), probes, bucket)
     if not crowded.isEmpty():
         in_crowds = balanced_join(probes, crowded, bucket, "left_semi").drop("bucket").distinct()
-        remainders = _remainders(in_crowds)
+        # Spark's size estimate ignores the explosion, and could make it broadcast this table.
+        remainders = _remainders(in_crowds).hint("merge")
         proposed = proposed.unionByName(_meet(remainders, remainders, bucket).where("text < other"))
 
     return (

@@ -5,7 +5,7 @@ No result depends on them: every job also runs on a session made elsewhere.
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -25,12 +25,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job adds code to its session, and a class loader per session slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One job generates more classes than the default cache holds, and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("propmart").config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` and those given to spark-submit beat the recommended ones."""
+    given = list((settings or {}).items())
+    # What spark-submit was given can only be read once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("propmart").getOrCreate()

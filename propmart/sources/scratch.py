@@ -11,17 +11,22 @@ from propmart.sources.files import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process rather than on separate executors."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a single-process session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if in_use and (not configured or locate(spark, configured)[1].toString() in in_use):
         return in_use
-    if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not configured and not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="propmart-"))
     return context.getCheckpointDir()

@@ -39,7 +39,9 @@ class MonthlyTotals(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         precedence = [F.desc("date_publication"), "row_order"]
         best = first_rows(rows, ["id_mutation"], precedence, *self.columns)
-        counted = self.sales.read(before=batch).selectExpr("id_mutation", "struct(*) AS old")
+        # A small batch's ids are broadcast, so the stored sales are scanned but not shuffled.
+        counted = self.sales.read(before=batch).join(best, "id_mutation", "left_semi")
+        counted = counted.selectExpr("id_mutation", "struct(*) AS old")
         changes = best.join(counted, "id_mutation", "left").where(
             """old IS NULL OR date_publication > old.date_publication
                OR date_publication = old.date_publication AND row_order < old.row_order"""
