@@ -4,11 +4,10 @@ No check drops a row. Each writes into the column ``reason`` of the rows that fa
 earlier check already did, so checks chain and every rejected row can be accounted for.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from typing import Self
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -16,7 +15,6 @@ from propmart.functions.cleaning import is_text
 from propmart.functions.quoting import identifier
 from propmart.operators.cleaning import coerce_to_schema
 from propmart.operators.joins import balanced_join
-from propmart.sources.scratch import materialize
 
 INVALID_VALUE = "invalid_value"
 MISSING_VALUE = "missing_value"
@@ -66,30 +64,33 @@ class CheckedTable:
         """The ``raw`` values and the ``reason`` of all other rows."""
         return self.rows.where("reason IS NOT NULL").selectExpr("raw", "reason")
 
-    def materialized(self, store: Callable[[DataFrame], DataFrame] = materialize) -> Self:
-        """Run the checks now, once, keeping raw values only where a row was rejected."""
-        slim = self.rows.withColumn("raw", F.expr("CASE WHEN reason IS NOT NULL THEN raw END"))
-        return replace(self, rows=store(slim))
+
+@dataclass(frozen=True)
+class AllKeysBut:
+    """A parent table described by the keys it lacks, each listed once.
+
+    Where all other keys are known to be there, this far shorter list can stand in for the table.
+    """
+
+    missing: DataFrame
+
+
+Parent = DataFrame | AllKeysBut
 
 
 def load_with_rejects(
-    candidates: DataFrame,
-    spec: TableSpec,
-    parents: Mapping[str, DataFrame],
-    order: Sequence[str],
-    hot_keys: bool = True,
+    candidates: DataFrame, spec: TableSpec, parents: Mapping[str, Parent], order: Sequence[str]
 ) -> CheckedTable:
     """Check text ``candidates`` as a database would when inserting them one by one in ``order``.
 
-    ``parents`` holds, by name, the accepted rows of the tables that ``spec`` points to. For
-    ``hot_keys``, see ``enforce_primary_key``.
+    ``parents`` holds, by name, the tables that ``spec`` points to.
     """
     rows = check_values(candidates, spec, parents)
-    return CheckedTable(spec, enforce_primary_key(rows, spec.key, order, hot_keys))
+    return CheckedTable(spec, enforce_primary_key(rows, spec.key, order))
 
 
 def check_values(
-    candidates: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+    candidates: DataFrame, spec: TableSpec, parents: Mapping[str, Parent]
 ) -> DataFrame:
     """Run every check of ``spec`` but the primary key, saving the input in the struct ``raw``."""
     texts = {name for name, kind in candidates.dtypes if kind == "string"}
@@ -104,47 +105,53 @@ def check_values(
 def enforce_types(df: DataFrame, kinds: Mapping[str, DataType]) -> DataFrame:
     """Clean and type the columns, and reject rows with a bad date or a number too large."""
     typed = coerce_to_schema(df, kinds, invalid="_invalid")
-    return _reject(typed, F.expr("_invalid != ''"), INVALID_VALUE).drop("_invalid")
+    return _reject(typed, "_invalid != ''", INVALID_VALUE).drop("_invalid")
 
 
 def enforce_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Reject rows with a null in any of ``columns``."""
-    return _reject(df, F.expr(_any_null(columns)), MISSING_VALUE)
+    return _reject(df, _any_null(columns), MISSING_VALUE)
 
 
-def enforce_foreign_key(df: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+def enforce_foreign_key(df: DataFrame, parent: Parent, keys: Sequence[str]) -> DataFrame:
     """Reject rows whose ``keys`` are not a primary key of ``parent``. A null key passes."""
-    known = parent.selectExpr(*map(identifier, keys), "true AS _known")
-    unknown = F.expr(f"_known IS NULL AND NOT ({_any_null(keys)})")
-    return _reject(balanced_join(df, known, keys, "left"), unknown, UNKNOWN_PARENT).drop("_known")
+    if isinstance(parent, AllKeysBut):
+        listed, unknown = parent.missing, "_listed"
+    else:
+        listed, unknown = parent, f"_listed IS NULL AND NOT ({_any_null(keys)})"
+    listed = listed.selectExpr(*map(identifier, keys), "true AS _listed")
+    return _reject(balanced_join(df, listed, keys, "left"), unknown, UNKNOWN_PARENT).drop("_listed")
 
 
-def enforce_primary_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: bool = True
-) -> DataFrame:
+def enforce_primary_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of the rows not yet rejected, accept the first per key in ``order`` and reject the others.
 
-    A key's rows first compete in many salted groups, and only the winners meet in one task. Pass
-    ``hot_keys=False`` to save that shuffle where a key is known to have few rows.
+    A key's rows first compete in many salted groups, and only the winners meet in one task.
+    """
+    salted = [*keys, "_salt"]
+    df = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(_SALT_VALUES)))
+    df = settle_key(df, salted, order).withColumn("_salt", F.expr("if(reason IS NULL, -1, _salt)"))
+    return settle_key(df, salted, order).drop("_salt", "leads")
+
+
+def settle_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``enforce_primary_key`` in a single shuffle, for a table with few rows per key.
+
+    Adds ``leads``, true on one row per key: the accepted one, or the first if all are rejected.
     """
     if "reason" not in df.columns:
         df = df.selectExpr("*", "string(NULL) AS reason")
-    groupings = [[]]
-    if hot_keys:
-        salt = F.pmod(F.xxhash64(*order), F.lit(_SALT_VALUES))
-        groupings = [[salt], [F.when(F.col("reason").isNotNull(), salt)]]
-    for grouping in groupings:
-        rivals = Window.partitionBy(*keys, "reason", *grouping).orderBy(*order)
-        df = _reject(df, F.row_number().over(rivals) > 1, DUPLICATE_KEY)
-    return df
+    rivals = Window.partitionBy(*keys).orderBy(F.expr("reason IS NOT NULL"), *order)
+    ranked = df.withColumn("leads", F.row_number().over(rivals) == 1)
+    return _reject(ranked, "NOT leads", DUPLICATE_KEY)
 
 
 def _any_null(columns: Sequence[str]) -> str:
     return " OR ".join(f"{identifier(column)} IS NULL" for column in columns)
 
 
-def _reject(df: DataFrame, failed: Column, reason: str) -> DataFrame:
-    verdict = F.when(failed, reason)
+def _reject(df: DataFrame, failed: str, reason: str) -> DataFrame:
+    verdict = f"CASE WHEN {failed} THEN '{reason}' END"
     if "reason" in df.columns:
-        verdict = F.coalesce("reason", verdict)
-    return df.withColumn("reason", verdict)
+        verdict = f"coalesce(reason, {verdict})"
+    return df.withColumn("reason", F.expr(verdict))

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propmart.operators.cleaning import drop_null_keys
-from propmart.operators.constraints import UNKNOWN_PARENT, CheckedTable
-from propmart.operators.dedup import dedup_keep_first
+from propmart.operators.constraints import UNKNOWN_PARENT
 from propmart.operators.joins import lookup_left
-from propmart.plans.ingest.normalize import normalize
+from propmart.plans.ingest.normalize import LoadedTable, normalize
 from propmart.schema import COMMUNES, PARCELS, SALES, STREETS
 
 
@@ -19,11 +17,11 @@ def lost_sales_by_cause(flat: DataFrame) -> DataFrame:
     needed = [spec.name for spec in (COMMUNES, STREETS, PARCELS, SALES)]
     tables = {table.spec.name: table for table in normalize(flat, needed)}
 
-    def with_cause(table: CheckedTable, rejected: DataFrame, key: str) -> DataFrame:
+    def with_cause(table: LoadedTable, rejected: DataFrame, key: str) -> DataFrame:
         """Add ``cause``: that of the first lost parent if a parent is the trouble, else its own."""
         inherited = []
         for column, parent in table.spec.parents.items():
-            lost = with_cause(tables[parent], _lost_keys(tables[parent]), column)
+            lost = with_cause(tables[parent], tables[parent].lost, column)
             lost = lost.selectExpr(column, f"cause AS {parent}_cause")
             rejected = lookup_left(rejected, lost, [column], [f"{parent}_cause"])
             inherited.append(f"if(reason = '{UNKNOWN_PARENT}', {parent}_cause, NULL)")
@@ -36,10 +34,3 @@ def lost_sales_by_cause(flat: DataFrame) -> DataFrame:
         .groupBy("cause.cause_table", "cause.cause_key", "cause.reason")
         .agg(F.expr("count(*) AS lost_sales"), F.expr("sum(valeur_fonciere) AS lost_value"))
     )
-
-
-def _lost_keys(table: CheckedTable) -> DataFrame:
-    """The first candidate of each cleaned key for which none was accepted."""
-    accepted_first = [F.col("reason").isNotNull(), "row_order"]
-    keyed = drop_null_keys(table.rows, table.spec.key)
-    return dedup_keep_first(keyed, table.spec.key, accepted_first).where("reason IS NOT NULL")

@@ -2,8 +2,11 @@
 
 The common recipe: a table's *candidates* are the first flat row of each raw key. They are cleaned,
 then checked for types, required values, known parents and a unique cleaned key, in that order. A
-later row of the same raw key never fills or replaces a candidate, even a rejected one. Parents are
-checked by their accepted rows, so a rejection carries on to the children.
+later row of the same raw key never fills or replaces a candidate, even a rejected one.
+
+A key is *lost* if all its candidates are rejected, and it takes its children with it. Parents come
+from the same rows as their children, so every other key that a child names is there. Children are
+therefore checked against the few lost keys rather than the many accepted ones.
 
 Flat rows need only ``row_order`` and the source columns.
 """
@@ -13,8 +16,10 @@ from concurrent.futures import CancelledError, Future
 from dataclasses import dataclass, replace
 from functools import cache
 from threading import Event
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from propmart import schema
 from propmart.concurrency import job_pool
@@ -22,11 +27,11 @@ from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.constraints import (
     MISSING_VALUE,
     UNKNOWN_PARENT,
+    AllKeysBut,
     CheckedTable,
     TableSpec,
     check_values,
-    enforce_primary_key,
-    load_with_rejects,
+    settle_key,
 )
 from propmart.operators.dedup import dedup_keep_first, distinct_rows
 from propmart.operators.joins import multiplying_join
@@ -40,41 +45,50 @@ _FILE_ORDER = ("row_order",)
 _SLOT_ORDER = ("slot", "row_order")
 
 
-def departments(flat: DataFrame) -> CheckedTable:
+@dataclass(frozen=True)
+class LoadedTable(CheckedTable):
+    """A checked table, with the first candidate of each of its ``lost`` keys."""
+
+    lost: DataFrame
+
+    @classmethod
+    def of(cls, spec: TableSpec, rows: DataFrame) -> Self:
+        """From checked ``rows`` of which one per key ``leads``."""
+        return cls(spec, rows, rows.where("leads AND reason IS NOT NULL"))
+
+
+def departments(flat: DataFrame) -> LoadedTable:
     """The distinct department codes. A code that cleans to null is not even a candidate."""
     spec = schema.DEPARTMENTS
-    candidates = _distinct_labels(flat, spec)
-    rows = load_with_rejects(candidates, spec, {}, _FILE_ORDER, hot_keys=False).rows
-    return CheckedTable(spec, drop_null_keys(rows, spec.key))
+    codes = drop_null_keys(check_values(_distinct_labels(flat, spec), spec, {}), spec.key)
+    return LoadedTable.of(spec, settle_key(codes, spec.key, _FILE_ORDER))
 
 
-def communes(flat: DataFrame) -> CheckedTable:
+def communes(flat: DataFrame) -> LoadedTable:
     """The first row per commune, which must name a department."""
     # Departments are made from this same column, so every code in it is a known one.
     spec = replace(schema.COMMUNES, parents={})
     return _load_first_rows(_distinct_labels(flat, spec), spec)
 
 
-def streets(flat: DataFrame, communes: CheckedTable) -> CheckedTable:
+def streets(flat: DataFrame, communes: LoadedTable) -> LoadedTable:
     """The first row per street code. Communes that use the same code share that one row."""
     spec = schema.STREETS
     return _load_first_rows(_distinct_labels(flat, spec), spec, communes)
 
 
-def parcels(flat: DataFrame, communes: CheckedTable) -> CheckedTable:
+def parcels(flat: DataFrame, communes: LoadedTable) -> LoadedTable:
     """The first row per parcel. Its area is that row's, not a total over land uses."""
     spec = schema.PARCELS
     return _load_first_rows(_raw_rows(flat, spec.key, spec.kinds), spec, communes)
 
 
-def land_uses(flat: DataFrame) -> CheckedTable:
+def land_uses(flat: DataFrame) -> LoadedTable:
     """The first row per land-use code."""
     return _load_first_rows(_distinct_labels(flat, schema.LAND_USES), schema.LAND_USES)
 
 
-def parcel_land_uses(
-    flat: DataFrame, parcels: CheckedTable, land_uses: CheckedTable
-) -> CheckedTable:
+def parcel_land_uses(flat: DataFrame, parcels: LoadedTable, land_uses: LoadedTable) -> LoadedTable:
     """The first row per parcel and land use, with the area under that use."""
     spec = schema.PARCEL_LAND_USES
     rows = _raw_rows(flat, spec.key, [*spec.key, "surface_terrain"])
@@ -82,19 +96,19 @@ def parcel_land_uses(
     return _load_first_rows(rows, spec, parcels, land_uses)
 
 
-def property_types(flat: DataFrame) -> CheckedTable:
+def property_types(flat: DataFrame) -> LoadedTable:
     """The first label per type of premises."""
     return _load_first_rows(_distinct_labels(flat, schema.PROPERTY_TYPES), schema.PROPERTY_TYPES)
 
 
-def lots(flat: DataFrame) -> CheckedTable:
+def lots(flat: DataFrame) -> LoadedTable:
     """The first entry per lot number in the five slots, across all buildings."""
     rows = raw_columns(flat, "numero_volume", *schema.LOT_KINDS)
     entries = unpivot_slots(rows, ["row_order", "numero_volume"], schema.LOT_PATTERNS)
     return _load_first_rows(entries, schema.LOTS, order=_SLOT_ORDER)
 
 
-def sales(flat: DataFrame, parcels: CheckedTable, streets: CheckedTable) -> CheckedTable:
+def sales(flat: DataFrame, parcels: LoadedTable, streets: LoadedTable) -> LoadedTable:
     """The first row per sale, hence only its first parcel, disposition and price."""
     spec = schema.SALES
     return _load_first_rows(_raw_rows(flat, spec.key, spec.kinds), spec, parcels, streets)
@@ -110,13 +124,11 @@ def numbered_premises(flat: DataFrame) -> DataFrame:
     return sequential_ids(distinct_rows(rows, "row_order"), _FILE_ORDER, "id_bien")
 
 
-def properties(
-    premises: DataFrame, sales: CheckedTable, property_types: CheckedTable
-) -> CheckedTable:
+def properties(premises: DataFrame, sales: LoadedTable, property_types: LoadedTable) -> LoadedTable:
     """The ``numbered_premises`` after their checks; rejected ones leave gaps in the ids."""
-    candidates = premises.selectExpr("*", "id_mutation AS raw_sale")
-    rows = check_values(candidates, schema.PROPERTIES, _accepted(sales, property_types))
-    return CheckedTable(schema.PROPERTIES, rows)
+    candidates = premises.selectExpr("*", "id_mutation AS raw_sale", "true AS leads")
+    rows = check_values(candidates, schema.PROPERTIES, _parent_keys(sales, property_types))
+    return LoadedTable.of(schema.PROPERTIES, rows)
 
 
 def sale_lots(flat: DataFrame) -> DataFrame:
@@ -127,9 +139,7 @@ def sale_lots(flat: DataFrame) -> DataFrame:
     return materialize(dedup_keep_first(entries, ["id_mutation", "lot_numero"], _SLOT_ORDER))
 
 
-def property_lots(
-    sale_lots: DataFrame, properties: CheckedTable, lots: CheckedTable
-) -> CheckedTable:
+def property_lots(sale_lots: DataFrame, properties: LoadedTable, lots: LoadedTable) -> LoadedTable:
     """A link from every property of a sale to every one of its ``sale_lots``.
 
     A link's fate follows from that of its two ends. So lots are checked once per sale, and the
@@ -142,8 +152,8 @@ def property_lots(
         key=("lot_numero",),
         parents={"lot_numero": link.parents["lot_numero"]},
     )
-    judged = check_values(sale_lots, lot_end, _accepted(lots))
-    judged = enforce_primary_key(judged, ["id_mutation", "lot_numero"], _SLOT_ORDER, hot_keys=False)
+    judged = check_values(sale_lots, lot_end, _parent_keys(lots))
+    judged = settle_key(judged, ["id_mutation", "lot_numero"], _SLOT_ORDER)
 
     owners = properties.rows.selectExpr(
         "raw_sale AS id_mutation", "id_bien", "reason IS NULL AS owner_accepted"
@@ -151,10 +161,11 @@ def property_lots(
     links = multiplying_join(owners, judged, ["id_mutation"]).selectExpr(
         "id_bien",
         "lot_numero",
+        "leads",
         "struct(id_bien, raw.lot_numero) AS raw",
         f"if(owner_accepted OR reason = '{MISSING_VALUE}', reason, '{UNKNOWN_PARENT}') AS reason",
     )
-    return CheckedTable(link, links)
+    return LoadedTable.of(link, links)
 
 
 @dataclass(frozen=True)
@@ -164,7 +175,7 @@ class Recipe:
     ``prepare`` is work on the flat rows that need not wait for the parents.
     """
 
-    build: Callable[..., CheckedTable]
+    build: Callable[..., LoadedTable]
     parents: tuple[str, ...] = ()
     prepare: Callable[[DataFrame], DataFrame] = lambda flat: flat
 
@@ -185,21 +196,19 @@ RECIPES = {
 }
 
 
-def normalize(flat: DataFrame, tables: Sequence[str] = tuple(RECIPES)) -> Iterator[CheckedTable]:
+def normalize(flat: DataFrame, tables: Sequence[str] = tuple(RECIPES)) -> Iterator[LoadedTable]:
     """Yield ``tables``, which must be listed after their parents, checked and materialised.
 
     Each table is worked on as soon as its parents are done, alongside the others.
     """
     abandoned = Event()
 
-    def check(recipe: Recipe, waiting_for: list[Future]) -> CheckedTable:
+    def check(recipe: Recipe, waiting_for: list[Future]) -> LoadedTable:
         prepared = recipe.prepare(flat)
         parents = [parent.result() for parent in waiting_for]
         if abandoned.is_set():
             raise CancelledError
-        table = recipe.build(prepared, *parents)
-        # Seeing a code table's true size, Spark can broadcast it and leave its children in place.
-        return table.materialized(stage if table.spec.name in schema.CODE_TABLES else materialize)
+        return _stored(recipe.build(prepared, *parents))
 
     with job_pool(flat.sparkSession, len(tables)) as submit:
         running: dict[str, Future] = {}
@@ -212,11 +221,11 @@ def normalize(flat: DataFrame, tables: Sequence[str] = tuple(RECIPES)) -> Iterat
             abandoned.set()
 
 
-def check_table(flat: DataFrame, table: str) -> CheckedTable:
+def check_table(flat: DataFrame, table: str) -> LoadedTable:
     """One table on its own, computing of its ancestors only what decides their keys."""
 
     @cache
-    def build(name: str) -> CheckedTable:
+    def build(name: str) -> LoadedTable:
         recipe = RECIPES[name]
         return recipe.build(recipe.prepare(flat), *map(build, recipe.parents))
 
@@ -234,12 +243,28 @@ def _distinct_labels(flat: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _load_first_rows(
-    rows: DataFrame, spec: TableSpec, *parents: CheckedTable, order: Sequence[str] = _FILE_ORDER
-) -> CheckedTable:
+    rows: DataFrame, spec: TableSpec, *parents: LoadedTable, order: Sequence[str] = _FILE_ORDER
+) -> LoadedTable:
     candidates = dedup_keep_first(rows, spec.key, order)
+    checked = check_values(candidates, spec, _parent_keys(*parents))
     # However frequent a key was, it is now down to one row per way of spelling it.
-    return load_with_rejects(candidates, spec, _accepted(*parents), order, hot_keys=False)
+    return LoadedTable.of(spec, settle_key(checked, spec.key, order))
+
+
+def _parent_keys(*tables: LoadedTable) -> dict[str, AllKeysBut]:
+    return {table.spec.name: AllKeysBut(table.lost) for table in tables}
 
 
-def _accepted(*tables: CheckedTable) -> dict[str, DataFrame]:
-    return {table.spec.name: table.accepted for table in tables}
+def _stored(table: LoadedTable) -> LoadedTable:
+    """Compute ``table`` now, once, keeping raw values only where a row was rejected.
+
+    Lost keys end up in Parquet. Seeing their true size, Spark broadcasts them while they are few,
+    and the children need no shuffle for the check.
+    """
+    name = table.spec.name
+    rows = table.rows.withColumn("raw", F.expr("CASE WHEN reason IS NOT NULL THEN raw END"))
+    if name in schema.CODE_TABLES:
+        return LoadedTable.of(table.spec, stage(rows))
+    table = LoadedTable.of(table.spec, materialize(rows))
+    is_looked_up = name in (schema.PARCELS.name, schema.SALES.name)
+    return replace(table, lost=stage(table.lost.drop("raw"))) if is_looked_up else table

@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from propmart.operators.constraints import DUPLICATE_KEY, enforce_not_null, enforce_primary_key
+from propmart.operators.constraints import (
+    DUPLICATE_KEY,
+    enforce_not_null,
+    enforce_primary_key,
+    settle_key,
+)
 from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.joins import balanced_join, expand_left, multiplying_join
 from propmart.operators.keys import sequential_ids, surrogate_keys
@@ -116,11 +121,11 @@ def test_the_first_row_is_kept_whole_and_chosen_before_the_shuffle(table):
     assert "row_number(), 1, Partial" in final_plan(first)
 
 
-@pytest.mark.parametrize("hot_keys", [True, False])
-def test_a_key_goes_to_its_first_row_that_passed_the_other_checks(spark, hot_keys):
+@pytest.mark.parametrize("enforce", [enforce_primary_key, settle_key])
+def test_a_key_goes_to_its_first_row_that_passed_the_other_checks(spark, enforce):
     rows = [("a", 1, None), ("a", 2, 5), ("a", 3, 6), ("a", 4, None), ("b", 5, 7)]
     checked = enforce_not_null(frame(spark, SCHEMA, rows), ["value"])
-    verdicts = enforce_primary_key(checked, ["key"], ["position"], hot_keys)
+    verdicts = enforce(checked, ["key"], ["position"]).select("position", "reason")
     reasons = [row[-1] for row in rows_of(verdicts)]
     assert reasons == ["missing_value", None, DUPLICATE_KEY, "missing_value", None]
 
