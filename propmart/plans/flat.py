@@ -1,6 +1,7 @@
 """Views of the flat source rows that many jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -25,19 +26,31 @@ def keyed_rows(flat: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame
     return drop_null_keys(clean_columns(flat, *keys, *columns), keys)
 
 
-def first_rows(
+def chosen_rows(
     flat: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str | Column],
+    choose: Callable[[DataFrame], DataFrame],
     *columns: str,
     invalid: str | None = None,
 ) -> DataFrame:
-    """Like ``clean_columns``, but only the first row in ``order`` for each cleaned key.
+    """Like ``clean_columns``, but only the rows that ``choose`` keeps on seeing the cleaned keys.
 
-    Rows whose first key column is null are ignored. Other columns are cleaned on the winners alone.
+    Rows whose first key is null are ignored. The other columns are cleaned on the kept rows alone.
     """
     source_keys = [key for key in keys if key not in ORIGIN_KINDS]
     others = [column for column in columns if column not in keys]
     rows = flat.selectExpr(*ORIGIN_KINDS, *source_keys, *others)
     rows = drop_null_keys(coerce_to_schema(rows, source_kinds(*source_keys)), keys[:1])
-    return coerce_to_schema(dedup_keep_first(rows, keys, order), source_kinds(*others), invalid)
+    return coerce_to_schema(choose(rows), source_kinds(*others), invalid)
+
+
+def first_rows(
+    flat: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    *columns: str,
+    invalid: str | None = None,
+) -> DataFrame:
+    """The ``chosen_rows`` that come first in ``order`` among those with the same cleaned keys."""
+    first = partial(dedup_keep_first, keys=keys, order=order)
+    return chosen_rows(flat, keys, first, *columns, invalid=invalid)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.functions.csv_fields import csv_fields
-from propmart.functions.quoting import literal, literals
+from propmart.functions.quoting import literals
+from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.joins import balanced_join, lookup_left
 from propmart.operators.ordered import rank_in_group
 from propmart.plans.ingest.load import ImportReport, import_flat
@@ -33,8 +34,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``; a file's lowest line is its header.
     """
-    first = lines.groupBy("file_name").agg(F.expr("min(line_no) AS line_no"))
-    headers = _headers(lines.join(first, ["file_name", "line_no"], "left_semi"))
+    first_lines = dedup_keep_first(lines, ["file_name"], ["line_no"])
+    unmarked = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
+    headers = _headers(first_lines.withColumn("line_text", unmarked))
     counts = [F.expr(f"count_if(shape = '{shape}') AS {shape}_lines") for shape in _SHAPES]
     described = ["file_name", "column_count", "missing_columns", "accepted"]
     return _split_lines(lines, headers).groupBy(*described).agg(*counts)
@@ -48,7 +50,7 @@ def receive_folder(folder: str, landing: Namespace) -> DataFrame:
     what was set aside. Empty lines are skipped.
     """
     lines = read_lines(landing.spark, folder)
-    headers = stage(_headers(lines.where("line_no = 1")))
+    headers = _headers(lines.where("line_no = 1"))
     usable = _split_lines(lines, headers.where("accepted"))
     values = [
         f"nullif(get(fields, positions[{index}]), '') AS {name}"
@@ -89,15 +91,14 @@ def with_archive_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame:
 
 def _headers(first_lines: DataFrame) -> DataFrame:
     """Per file: what its header lacks, and the field ``positions`` of the source columns."""
-    text = f"nullif(regexp_replace(line_text, {literal('^' + _BYTE_ORDER_MARK)}, ''), '')"
     required = [f"array({literals(REQUIRED_COLUMNS)})"] + [
         f"if(array_contains(names, '{number}'), array({literals(companions)}), array())"
         for number, companions in LOT_COMPANIONS.items()
     ]
     missing = f"sort_array(array_except(concat({', '.join(required)}), names))"
     source_columns = f"array({literals(SOURCE_COLUMNS)})"
-    return (
-        first_lines.selectExpr("file_name", "line_no", f"{text} AS text")
+    return stage(
+        first_lines.selectExpr("file_name", "line_no", "nullif(line_text, '') AS text")
         .selectExpr("*", f"coalesce({csv_fields('text')}, array()) AS names")
         .selectExpr(
             "file_name",

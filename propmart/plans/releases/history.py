@@ -4,6 +4,8 @@ The windows here run over one row per release, so their size does not depend on
 commune or quarter.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,25 +13,25 @@ from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.dates import add_date_parts
 from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.joins import balanced_join
-from propmart.plans.flat import first_rows, keyed_rows
+from propmart.plans.flat import chosen_rows, first_rows, keyed_rows
 from propmart.sources.namespace import Namespace
-from propmart.sources.scratch import materialize
+from propmart.sources.scratch import materialize, stage
 
 NAME_HISTORY = "commune_name_history"
 
 
 def sale_revisions(flat: DataFrame) -> DataFrame:
     """Each version of a sale whose date, price, nature or parcels differ from the one before."""
-    # Few sales ever come again; finding them first keeps all the others out of the wide shuffles.
-    republished = (
+    # Few sales ever come again. Finding them first spares all the others the steps below.
+    republished = stage(
         keyed_rows(flat, ["id_mutation"])
         .groupBy("id_mutation")
         .agg(F.expr("min(date_publication) < max(date_publication) AS came_again"))
         .where("came_again")
     )
+    came_again = partial(balanced_join, right=republished, on=["id_mutation"], how="left_semi")
     compared = ("date_mutation", "valeur_fonciere", "nature_mutation", "id_parcelle")
-    rows = keyed_rows(flat, ["id_mutation"], *compared)
-    rows = materialize(balanced_join(rows, republished, ["id_mutation"], "left_semi"))
+    rows = materialize(chosen_rows(flat, ["id_mutation"], came_again, *compared))
 
     version = ["id_mutation", "date_publication"]
     deed = "struct(date_mutation AS date, valeur_fonciere AS value, nature_mutation AS nature)"

@@ -45,7 +45,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in ``folder``: ``file_name``, ``line_no``, ``line_text`` and ``row_order``.
 
     ``line_no`` counts within a file and ``row_order`` across files, taken by name. The folder holds
-    either plain files or, as ``write_lines`` leaves it, one subfolder of parts per file.
+    either plain files or, as ``write_lines`` leaves it, one subfolder of parts per file. A byte
+    order mark at the start of a file is dropped.
     """
     if files.glob(spark, f"{folder}/file_name=*"):
         scan = spark.read.schema("line_text STRING, file_name STRING").text(folder)

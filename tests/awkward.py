@@ -32,6 +32,17 @@ STREETS = [
 ]
 COMMUNES = ["C01", "C02", "C03", "c03", "C04", "C05", "C06", "Ç07", "C08"]
 LOTS = ["1", "2", "10", "07", "7", "12A", "3", "4", "Z" * 25, "Z" * 24]
+ODD_IDS = {
+    "S1": "",
+    "S3": "S4 ",
+    "S5": "s4",
+    "S6": "🏠",
+    "S7": "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    "P3": "P0 ",
+    "P4": "a'b\\",
+    -20: -(2**63),
+    -13: 2**63 - 1,
+}
 BUILT_AREAS = [-5, 0, 25, 2**31 - 1, *[50, 50, 75, 120] * 6]
 POSITIONS = [(2.35, 48.85), (179.9995, 10.0), (-179.9995, 10.0), (30.0, 89.9995), (-0.001, -0.001)]
 
@@ -39,10 +50,14 @@ POSITIONS = [(2.35, 48.85), (179.9995, 10.0), (-179.9995, 10.0), (30.0, 89.9995)
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All twelve tables as lists of rows."""
     rng = random.Random(seed)
-    return {"mutation_rows": flat_rows(rng, 900), "csv_lines": _csv_lines(rng), **_stored(rng)}
+    tables = {"mutation_rows": _flat_rows(rng, 900), "csv_lines": _csv_lines(rng), **_stored(rng)}
+    for row in (row for name, rows in tables.items() if name.startswith("rel_") for row in rows):
+        for column in {"id_mutation", "id_parcelle", "ancien_id_parcelle", "id_bien"} & set(row):
+            row[column] = ODD_IDS.get(row[column], row[column])
+    return tables
 
 
-def flat_rows(rng: random.Random, count: int) -> list[dict]:
+def _flat_rows(rng: random.Random, count: int) -> list[dict]:
     """Flat rows in shuffled order, with gaps in ``row_order`` and releases that don't follow it."""
     rows = []
     for position in rng.sample(range(-50, 40 * count), count):

@@ -19,6 +19,7 @@ from propmart.operators.joins import balanced_join, expand_left, multiplying_joi
 from propmart.operators.keys import sequential_ids, surrogate_keys
 from propmart.operators.ordered import rank_in_group, running_totals, with_previous
 from propmart.operators.quantiles import discrete_quantile, exact_quantiles
+from propmart.operators.skew import per_group
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 SCHEMA = "key STRING, position INT, value INT"
@@ -85,6 +86,16 @@ def test_a_large_group_is_ranked_in_several_tasks(strained):
     assert len({row.task for row in tasks}) > 1
 
 
+def test_small_groups_take_a_chain_of_aggregations_in_one_shuffle(table):
+    def distinct_values(rows):
+        return rows.groupBy("key", "value").count().groupBy("key").count()
+
+    found = per_group(table, ["key"], distinct_values)
+    assert dict(found.collect()) == {key: len({row[2] for row in GROUPS[key]}) for key in GROUPS}
+    plan = final_plan(found).split("Initial Plan")[0]
+    assert plan.count("Exchange") == (3 if "Union" in plan else 1)
+
+
 def test_exact_quantiles(table):
     shares = {"lowest": 0, "q1": 0.25, "median": 0.5, "p90": 0.9, "highest": 1}
     expected = [

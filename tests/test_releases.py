@@ -1,12 +1,15 @@
-"""Merging releases one by one must end where merging them all at once does."""
+"""Work across releases. Merging them one by one must end where merging all at once does."""
+
+from datetime import timedelta
 
 import pytest
 
+from propmart.plans.quality.queries import repeated_flat_rows
 from propmart.plans.releases.merge import LocationDimension, SaleTable
 from propmart.plans.star.tables import LOCATION_KEY, dim_location
 from propmart.sources.dataset import flat_rows, stored_model
 from tests.awkward import RELEASES
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, write_data_folder
 
 
 def test_sales_merge_in_any_order_and_more_than_once(spark, awkward_dir, namespace):
@@ -43,3 +46,13 @@ def test_locations_keep_their_keys_from_release_to_release(spark, awkward_dir, n
     assert rows_of(dimension.rows.read()) == before
     keys = dimension.rows.read().select("id_localisation", *LOCATION_KEY, "first_publication")
     assert_matches_sql(keys, "extend_dim_location", awkward_dir)
+
+
+@pytest.mark.parametrize("releases", [64, 65])
+def test_a_row_repeated_in_many_releases_counts_each_once(spark, tmp_path, releases):
+    rows = [
+        {"row_order": number, "date_publication": RELEASES[0] + timedelta(number % releases)}
+        for number in range(200)
+    ]
+    found = repeated_flat_rows(spark, write_data_folder(tmp_path, mutation_rows=rows))
+    assert rows_of(found) == [(0, 199, None, 200, releases)]
