@@ -1,11 +1,15 @@
-"""Follow links between rows to their end, however long the chains are."""
+"""Follow links between rows to their end, however long the chains are.
+
+Passes hand over through Parquet tables. A checkpoint would keep Spark's size estimate, which every
+join squares, until computing with that number takes longer than the passes themselves.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.operators.joins import balanced_join
 from propmart.operators.reshape import union_all
-from propmart.sources.scratch import materialize
+from propmart.sources.scratch import stage
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -17,11 +21,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass joins every open walk to the walk that starts where it stands, which doubles its
     length. A chain of n links therefore takes about log2(n) passes.
     """
-    walks = materialize(links.selectExpr("node", "successor AS end", "1L AS steps", "true AS open"))
+    walks = stage(links.selectExpr("node", "successor AS end", "1L AS steps", "true AS open"))
     finished: list[DataFrame] = []
     while True:
         onward = union_all([walks, *finished]).selectExpr("node AS end", "struct(*) AS onward")
-        extended = materialize(
+        extended = stage(
             balanced_join(walks, onward, ["end"], "left").selectExpr(
                 "node",
                 "coalesce(onward.end, end) AS end",
@@ -48,15 +52,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     much smaller graph between the roots. No task ever holds a component or a node's neighbours.
     """
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    edges = materialize(ordered.distinct())
+    edges = stage(ordered.distinct())
     members = edges.selectExpr("a AS node", "b AS component").limit(0)
     while not edges.isEmpty():
         attached = edges.groupBy(F.col("a").alias("node")).agg(F.expr("min(b) AS successor"))
         roots = follow_chains(attached).selectExpr("node", "end AS component")
         members = _rename_nodes(members, "component", roots).unionByName(roots)
         between = _rename_nodes(_rename_nodes(edges, "a", roots), "b", roots).where("a != b")
-        edges = materialize(between.selectExpr("greatest(a, b) a", "least(a, b) b").distinct())
-    members = materialize(members)
+        edges = stage(between.selectExpr("greatest(a, b) a", "least(a, b) b").distinct())
+    members = stage(members)
     return members.unionByName(members.selectExpr("component AS node", "component").distinct())
 
 

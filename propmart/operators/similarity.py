@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.operators.joins import balanced_join
-from propmart.sources.scratch import stage
+from propmart.sources.scratch import materialize, stage
 
 MAX_EDITS = 2
 
@@ -42,7 +42,7 @@ def near_duplicates(
     ``crowd_size`` only decides which filter handles a text, not what is found.
     """
     texts = df.select(*keys, F.col(column).alias("text"))
-    bucket = [*keys, "bucket"]
+    bucket = ["bucket", *keys]
     pieces = _pieces(texts, [(0, piece, 0) for piece in range(_PIECES)])
     probes = _pieces(texts, _PLACEMENTS)
     crowded = stage(pieces.groupBy(*bucket).count().where(f"count > {crowd_size}"))
@@ -50,9 +50,8 @@ def near_duplicates(
     proposed = _meet(balanced_join(pieces, crowded, bucket, "left_anti"), probes, bucket)
     if not crowded.isEmpty():
         in_crowds = balanced_join(probes, crowded, bucket, "left_semi").drop("bucket").distinct()
-        # Spark's size estimate ignores the explosion, and could make it broadcast this table.
-        remainders = _remainders(in_crowds).hint("merge")
-        proposed = proposed.unionByName(_meet(remainders, remainders, bucket).where("text < other"))
+        shared = _shared_remainders(in_crowds, keys)
+        proposed = proposed.unionByName(_meet(shared, shared, bucket).where("text < other"))
 
     return (
         proposed.selectExpr(
@@ -82,14 +81,24 @@ def _pieces(texts: DataFrame, placements: Sequence[tuple[int, int, int]]) -> Dat
     )
 
 
-def _remainders(texts: DataFrame) -> DataFrame:
-    """One row per text and distinct ``bucket`` that deleting up to two characters leaves of it."""
+def _shared_remainders(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each text once per ``bucket`` that it and another become by losing up to two characters."""
     # A position past the end deletes nothing.
     past_end = "length(text) + 1"
     rest = "concat(left(text, i - 1), substring(text, i + 1, j - i - 1), substring(text, j + 1))"
-    after_i = f"transform(sequence(least(i + 1, {past_end}), {past_end}), j -> xxhash64({rest}))"
-    buckets = f"array_distinct(flatten(transform(sequence(1, {past_end}), i -> {after_i})))"
+    # Within a run of equal characters it does not matter which one goes first.
+    starts_run = "i = 1 OR substring(text, i, 1) != substring(text, i - 1, 1)"
     # The few input rows grow hundredfold, so they are spread over all cores first.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.repartition(partitions, *texts.columns)
-    return spread.selectExpr("*", f"explode({buckets}) AS bucket")
+    remainders = (
+        materialize(texts.repartition(partitions))
+        .selectExpr("*", f"explode(sequence(1, {past_end})) AS i")
+        .where(starts_run)
+        .selectExpr("*", f"explode(sequence(least(i + 1, {past_end}), {past_end})) AS j")
+        .select(*texts.columns, F.xxhash64(*keys, F.expr(rest)).alias("bucket"))
+    )
+    # Nearly all remainders are unique. They are weeded out as bare hashes, without their texts.
+    owners = remainders.groupBy("bucket").agg(
+        F.expr("min(xxhash64(text)) < max(xxhash64(text)) AS several")
+    )
+    return stage(remainders.join(stage(owners.where("several")), "bucket", "left_semi"))

@@ -52,11 +52,9 @@ def receive_folder(folder: str, landing: Namespace) -> DataFrame:
     lines = read_lines(landing.spark, folder)
     headers = _headers(lines.where("line_no = 1"))
     usable = _split_lines(lines, headers.where("accepted"))
-    values = [
-        f"nullif(get(fields, positions[{index}]), '') AS {name}"
-        for index, name in enumerate(SOURCE_COLUMNS)
-    ]
-    kept = usable.where("shape IN ('short', 'full')")
+    in_source_order = "transform(positions, position -> nullif(get(fields, position), '')) AS texts"
+    kept = usable.where("shape IN ('short', 'full')").selectExpr("*", in_source_order)
+    values = [f"get(texts, {index}) AS {name}" for index, name in enumerate(SOURCE_COLUMNS)]
     malformed = usable.where("shape = 'malformed'")
     tables = {
         DELIVERED_ROWS: kept.selectExpr("file_name", "line_no", "row_order", *values),

@@ -9,7 +9,7 @@ from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.constraints import storage_schema
 from propmart.operators.dates import add_date_parts
 from propmart.operators.reshape import union_all
-from propmart.plans.flat import first_rows
+from propmart.plans.flat import first_rows, keyed_rows
 from propmart.schema import ORIGIN_KINDS, source_kinds
 from propmart.sources.batched import KeyedTable
 from propmart.sources.namespace import Namespace
@@ -40,7 +40,8 @@ class MonthlyTotals(StreamJob):
         precedence = [F.desc("date_publication"), "row_order"]
         best = first_rows(rows, ["id_mutation"], precedence, *self.columns)
         # A small batch's ids are broadcast, so the stored sales are scanned but not shuffled.
-        counted = self.sales.read(before=batch).join(best, "id_mutation", "left_semi")
+        touched = keyed_rows(rows, ["id_mutation"]).select("id_mutation").distinct()
+        counted = self.sales.read(before=batch).join(touched, "id_mutation", "left_semi")
         counted = counted.selectExpr("id_mutation", "struct(*) AS old")
         changes = best.join(counted, "id_mutation", "left").where(
             """old IS NULL OR date_publication > old.date_publication

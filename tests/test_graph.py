@@ -31,6 +31,8 @@ def test_long_chains_forks_and_loops(strained):
     successors |= {3000: 3000, 3001: 3000, 3002: 2005}
     found = follow_chains(frame(strained, "node INT, successor INT", successors.items()))
     assert_same_rows(rows_of(found), [(node, *walk(successors, node)) for node in successors])
+    # A size estimate that compounds from pass to pass would stall planning on longer chains.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**9
 
 
 def test_components_of_a_shuffled_path_a_star_and_random_edges(spark):
