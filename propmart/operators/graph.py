@@ -51,19 +51,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, the resulting trees are contracted to their roots, and the same is done with the
     much smaller graph between the roots. No task ever holds a component or a node's neighbours.
     """
-    ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    edges = stage(ordered.distinct())
+    edges = _pointing_down(edges)
     members = edges.selectExpr("a AS node", "b AS component").limit(0)
     while not edges.isEmpty():
         attached = edges.groupBy(F.col("a").alias("node")).agg(F.expr("min(b) AS successor"))
         roots = follow_chains(attached).selectExpr("node", "end AS component")
         members = _rename_nodes(members, "component", roots).unionByName(roots)
-        between = _rename_nodes(_rename_nodes(edges, "a", roots), "b", roots).where("a != b")
-        edges = stage(between.selectExpr("greatest(a, b) a", "least(a, b) b").distinct())
+        edges = _pointing_down(_rename_nodes(_rename_nodes(edges, "a", roots), "b", roots))
     members = stage(members)
     return members.unionByName(members.selectExpr("component AS node", "component").distinct())
 
 
+def _pointing_down(edges: DataFrame) -> DataFrame:
+    """The distinct edges between different nodes, each from its larger node to its smaller one."""
+    directed = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    return stage(directed.distinct())
+
+
 def _rename_nodes(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their root, where they have one."""
     names = roots.selectExpr(f"node AS {column}", "component AS _root")

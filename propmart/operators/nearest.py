@@ -17,7 +17,7 @@ from propmart.functions.geo import EARTH_RADIUS_M, distance_m
 from propmart.operators.dedup import top_per_group
 from propmart.operators.joins import balanced_join
 from propmart.operators.reshape import union_all
-from propmart.sources.scratch import materialize
+from propmart.sources.scratch import materialize, stage
 
 _NARROWING = 4
 _MAX_PAIRS_IN_CELL = 2_000_000
@@ -37,6 +37,11 @@ class Reach:
             return Reach(self.metres // _NARROWING, self.days)
         return Reach(0, self.days // _NARROWING**2) if self.days >= _NARROWING**2 else None
 
+    @property
+    def in_time(self) -> str:
+        """The condition that a neighbour's day is within this reach."""
+        return f"day - neighbour_day BETWEEN 1 AND {self.days}"
+
     @property
     def cell_degrees(self) -> float:
         """The height of a cell: twice the reach, so that a search touches two cells each way."""
@@ -60,9 +65,16 @@ def nearest_earlier(
     candidates = materialize(top_per_group(points, spot, ["id"], count, "place_on_spot"))
     searching = candidates.where("place_on_spot = 1").select(*spot)
 
-    answers = []
-    for step in _search_steps(candidates, keys, reach, crowd_size):
-        found = _search(searching, candidates, keys, step, count)
+    steps, answers = _search_steps(candidates, keys, reach, crowd_size), []
+    for step in steps:
+        # A search covers the four cells around it; a candidate serves its own period and the next.
+        probes = _in_cells(searching, step, offsets=(-0.5, 0.5))
+        offers = _in_cells(candidates, step, periods=(0, 1)).selectExpr(
+            *keys, "cell", *(f"{name} AS neighbour_{name}" for name in ("id", "value", *_SPOT))
+        )
+        if step != steps[0]:
+            probes, offers = _set_busy_days_apart(probes, offers, keys, step, crowd_size)
+        found = _best_pairs(probes, offers, keys, step, count)
         if step != reach:
             found = materialize(found)
             complete = found.where(f"rank = {count}").select(*spot)
@@ -95,19 +107,36 @@ def _search_steps(
     return steps
 
 
-def _search(
-    searching: DataFrame, candidates: DataFrame, keys: Sequence[str], reach: Reach, count: int
+def _set_busy_days_apart(
+    probes: DataFrame, offers: DataFrame, keys: Sequence[str], reach: Reach, crowd_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give a cell's busy days cells of their own, probed only by searches that reach those days.
+
+    Points of one day are no neighbours of each other. Without this, a crowd of them would find
+    nothing in the narrow searches and then all meet in the wide ones.
+    """
+    cell_day = ["cell", *keys, "neighbour_day"]
+    busy = offers.groupBy(*cell_day).count().where(f"count > {crowd_size}")
+    busy = stage(busy.selectExpr(*cell_day, "xxhash64(cell, neighbour_day) AS own_cell"))
+    if busy.isEmpty():
+        return probes, offers
+
+    def moved(df: DataFrame, like: DataFrame) -> DataFrame:
+        return df.withColumn("cell", F.coalesce("own_cell", "cell")).select(*like.columns)
+
+    reaching = balanced_join(probes, busy, ["cell", *keys]).where(reach.in_time)
+    offered = balanced_join(offers, busy, cell_day, "left")
+    return probes.unionByName(moved(reaching, probes)), moved(offered, offers)
+
+
+def _best_pairs(
+    probes: DataFrame, offers: DataFrame, keys: Sequence[str], reach: Reach, count: int
 ) -> DataFrame:
     """Rank the candidates within ``reach`` of each searching spot and keep the first ``count``."""
-    # A search covers the four cells around it; a candidate serves its own period and the next.
-    probes = _in_cells(searching, reach, offsets=(-0.5, 0.5))
-    offers = _in_cells(candidates, reach, periods=(0, 1)).selectExpr(
-        *keys, "cell", *(f"{name} AS neighbour_{name}" for name in ("id", "value", *_SPOT))
-    )
     distance = distance_m("longitude", "latitude", "neighbour_longitude", "neighbour_latitude")
     pairs = (
-        balanced_join(probes, offers, [*keys, "cell"])
-        .where(f"day - neighbour_day BETWEEN 1 AND {reach.days}")
+        balanced_join(probes, offers, ["cell", *keys])
+        .where(reach.in_time)
         .where(f"abs(latitude - neighbour_latitude) <= {reach.cell_degrees / 2}D")
         .selectExpr("*", f"int(floor({distance} + 0.5)) AS distance_m")
         .where(f"distance_m <= {reach.metres}")

@@ -50,7 +50,7 @@ def expected(points):
     return rows
 
 
-@pytest.mark.parametrize("crowd_size", [0, 1000])
+@pytest.mark.parametrize("crowd_size", [0, 5, 1000])
 def test_stepwise_and_direct_search_find_the_same(spark, points, expected, crowd_size):
     found = nearest_earlier(frame(spark, SCHEMA, points), ["kind"], Reach(500, 80), 3, crowd_size)
     assert rows_of(found) == expected
