@@ -61,7 +61,9 @@ class StreamJob(ABC):
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` for the length of a block. Unlike a checkpoint, this leaves no files behind."""
+    """Keep a batch for the length of a block. Unlike a checkpoint, this leaves no files behind."""
+    # Lets a small batch shrink to few partitions. A stream has its own copy of the settings.
+    df.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     try:
         yield df.persist()
     finally:
