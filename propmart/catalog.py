@@ -7,15 +7,19 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import propmart
+from propmart import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query by its name, grouped by package."""
-    found = pkgutil.walk_packages(propmart.__path__, f"{propmart.__name__}.")
-    modules = [import_module(info.name) for info in found if info.name.endswith(".queries")]
+    """Every query over property sales by its name, grouped by package."""
+    modules = [
+        import_module(info.name)
+        for package in (plans, streaming)
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if info.name.endswith(".queries")
+    ]
     return {
         name: function
         for module in modules

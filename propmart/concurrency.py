@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,13 @@ Result = TypeVar("Result")
 
 @contextmanager
 def job_pool(spark: SparkSession, size: int) -> Iterator[Callable[..., Future]]:
-    """Yield a ``submit(function, *args)`` whose threads keep the caller's job group and tags."""
+    """Yield a ``submit(function, *args)`` that keeps the caller's job tags and scratch scope."""
+
+    def submit(function: Callable, *args) -> Future:
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *args)
+
     with ThreadPoolExecutor(max(size, 1)) as pool:
-        yield lambda function, *args: pool.submit(inheritable_thread_target(spark)(function), *args)
+        yield submit
 
 
 def run_together(

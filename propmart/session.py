@@ -3,7 +3,8 @@
 No result depends on them: every job also runs on a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -41,3 +42,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     for name, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).appName("propmart").getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL ``settings`` to the jobs that run inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

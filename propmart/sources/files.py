@@ -30,10 +30,15 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, creating its folder if needed."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if needed."""
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

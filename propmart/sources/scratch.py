@@ -3,6 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,9 @@ from propmart.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_staged_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own process rather than on separate executors."""
@@ -33,14 +40,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Create a fresh shared folder that lasts until the application ends."""
+    """Create a shared folder that lasts as long as its ``scratch_scope`` or the application."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, hadoop_path = locate(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the folders made in the block when it ends. For jobs that store their own output."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            _free(spark, folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -53,6 +75,21 @@ def stage(df: DataFrame) -> DataFrame:
     Readers then fetch only the columns they use. Spark also sees the table's true size, so it
     broadcasts the table in a join if it is small and shuffles it if it is not.
     """
-    path = f"{new_folder(df.sparkSession, 'stage')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_folder(df.sparkSession, "stage")
+    df.write.parquet(f"{folder}/rows")
+    staged = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _staged_in[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free the folders of results of ``stage`` that nothing will read again."""
+    for df in staged:
+        _free(df.sparkSession, _staged_in.pop(df))
+
+
+def _free(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_folder`` made."""
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
