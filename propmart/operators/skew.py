@@ -3,15 +3,14 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from propmart.functions.quoting import identifier
+from propmart.operators.joins import balanced_join
+from propmart.sources.scratch import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.propmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# A group that is not among this many largest holds at most about one row in as many.
-_MAX_LARGE_GROUPS = 10_000
 _SAMPLED_ROWS_AT_LIMIT = 100
 
 
@@ -23,15 +22,18 @@ def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """
     limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    group = f"xxhash64({', '.join(map(identifier, keys))}) AS _group_hash"
 
-    sampled = df.sample(fraction, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    sizes = sampled.groupBy("key_hash").count().where(f"count > {limit * fraction}")
-    large = sizes.orderBy(F.desc("count")).take(_MAX_LARGE_GROUPS)
-    if not large:
+    sizes = df.sample(fraction, seed=0).selectExpr(group).groupBy("_group_hash").count()
+    large = stage(sizes.where(f"count > {limit * fraction}").drop("count"))
+    if large.isEmpty():
         return df, None
-    is_large = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in large)})"
-    return df.where(f"NOT {is_large}"), df.where(is_large)
+
+    def side(how: str) -> DataFrame:
+        marked = df.selectExpr("*", group)
+        return balanced_join(marked, large, ["_group_hash"], how).drop("_group_hash")
+
+    return side("left_anti"), side("left_semi")
 
 
 def per_group(
