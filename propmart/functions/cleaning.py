@@ -8,6 +8,9 @@ A column's kind is the Spark type it should end up with; ``VarcharType(n)`` stan
 that, and only the rest pay for the full rules.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StringType, VarcharType
 
 from propmart.functions.quoting import literal, literals
@@ -25,12 +28,33 @@ MISSING_WORDS = ("", "nan", "NaN", "NULL", "None")
 
 NUMBER_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = "yyyy-MM-dd"
 
 _WORD_LIST = literals(MISSING_WORDS)
+_DATE_PART = "y+|M+|d+"
 _PLAIN_DECIMAL = r"^-?[0-9]{1,18}+[.]?+[0-9]{0,18}+\z"
 _PLAIN_INTEGER = r"^[0-9]{1,9}+\z"
 
 
+@dataclass(frozen=True)
+class WrittenDate(DataType):
+    """The kind of a date written in ``layout``: yyyy, MM and dd in any order, and fixed text."""
+
+    layout: str
+
+    def __post_init__(self) -> None:
+        if sorted(re.findall(_DATE_PART, self.layout)) != sorted(ISO_DATE.split("-")):
+            raise ValueError(f"a date format needs yyyy, MM and dd once each: {self.layout}")
+
+    def as_iso(self, text: str) -> str:
+        """``text`` rewritten as yyyy-MM-dd, or null if it does not follow the layout."""
+        order = re.findall(_DATE_PART, self.layout)
+        digits = re.sub(_DATE_PART, lambda m: f"([0-9]{{{len(m[0])}}})", re.escape(self.layout))
+        groups = "-".join(f"${order.index(part) + 1}" for part in ISO_DATE.split("-"))
+        bare, pattern = _stripped(text), literal(rf"\A{digits}\z")
+        return f"if({bare} RLIKE {pattern}, regexp_replace({bare}, {pattern}, '{groups}'), NULL)"
+
+
 def is_text(kind: DataType) -> bool:
     """Whether ``kind`` is text, which can never be invalid."""
     return isinstance(kind, (VarcharType, StringType))
@@ -40,7 +64,7 @@ def cleaned(text: str, kind: DataType) -> str:
     """The value of ``kind`` that ``text`` stands for; null if it is missing, junk or invalid.
 
     Decimals take a decimal comma and round half away from zero. Integers are cut toward zero.
-    Dates are written ``yyyy-MM-dd``.
+    Dates are written ``yyyy-MM-dd``, unless their kind is a ``WrittenDate``.
     """
     match kind:
         case StringType():
@@ -52,12 +76,13 @@ def cleaned(text: str, kind: DataType) -> str:
             digits = f"if({text} RLIKE r'{_PLAIN_DECIMAL}', {text}, {_stated_number(text, kind)})"
             return f"try_cast({digits} AS {kind.simpleString()})"
         case IntegerType():
-            exact = f"try_cast({_stated_number(text, kind)} AS DECIMAL(38, 27))"
-            whole = f"try_cast({exact} DIV 1 AS INT)"
+            whole = _named(_stated_number(text, kind), "_stated", _whole_part("_stated"))
             return f"if({text} RLIKE r'{_PLAIN_INTEGER}', try_cast({text} AS INT), {whole})"
         case DateType():
             day = f"if(octet_length({text}) = 10, {text}, {_stripped(text)})"
             return f"try_cast(nullif(regexp_extract({day}, '{DATE_PATTERN}', 0), '') AS DATE)"
+        case WrittenDate():
+            return _named(kind.as_iso(text), "_day", cleaned("_day", DateType()))
     raise TypeError(f"cannot clean text into {kind.simpleString()}")
 
 
@@ -65,7 +90,8 @@ def is_invalid(text: str, value: str, kind: DataType) -> str:
     """Whether ``text`` states something although its cleaned ``value`` is null."""
     if is_text(kind):
         return "false"
-    stated = _stated_text(text) if isinstance(kind, DateType) else _stated_number(text, kind)
+    is_date = isinstance(kind, (DateType, WrittenDate))
+    stated = _stated_text(text) if is_date else _stated_number(text, kind)
     return f"({value} IS NULL AND {stated} IS NOT NULL)"
 
 
@@ -101,6 +127,16 @@ def _stated_number(text: str, kind: DataType) -> str:
     return f"CASE WHEN {text} != '' THEN {_named(compact, '_number', checked)} END"
 
 
+def _whole_part(number: str) -> str:
+    """The digits of ``number`` before its point, as an integer. Nothing is rounded on the way."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({number}, '([+-]?)([0-9]*)[.]?([0-9]*)[eE]?(.*)', {group})"
+        for group in (1, 2, 3, 4)
+    )
+    point = f"length({whole}) + coalesce(try_cast({exponent} AS INT), 0)"
+    return f"try_cast({sign} || '0' || rpad({whole} || {fraction}, {point}, '0') AS INT)"
+
+
 def _stripped(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 

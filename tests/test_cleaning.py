@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, VarcharType
 
-from propmart.functions.cleaning import WHITE_SPACE
+from propmart.functions.cleaning import WHITE_SPACE, WrittenDate
 from propmart.operators.cleaning import blank_to_null, coerce_to_schema
 from propmart.schema import AMOUNT
 from tests.support import frame, rows_of
@@ -73,6 +73,24 @@ def test_integers(spark):
     assert_cleans(spark, IntegerType(), numbers | limits | junk | too_large)
 
 
+def test_long_fractions_are_cut_and_never_rounded(spark):
+    nines = "9" * 60
+    cases = {f"2.{nines}": 2, f"2147483647.{nines}": 2**31 - 1, f"-1.{nines}e2": -199}
+    assert_cleans(spark, IntegerType(), cases | {f"{nines}e-59": 9, f".{nines}E+0": 0, "7e-3": 0})
+
+
+def test_dates_in_another_format(spark):
+    days = {" 29/02/2024": date(2024, 2, 29), "01/01/0001": date.min, "NULL": None}
+    bad = dict.fromkeys(["30/02/2023", "2024-02-29", "1/2/2024", "01/01/0000"], INVALID)
+    assert_cleans(spark, WrittenDate("dd/MM/yyyy"), days | bad)
+    assert clean(spark, WrittenDate("MM.ddyyyy"), ["02.012024", "02x012024"]) == [
+        date(2024, 2, 1),
+        INVALID,
+    ]
+    with pytest.raises(ValueError, match="dd/MM/yy"):
+        WrittenDate("dd/MM/yy")
+
+
 def test_dates(spark):
     days = {
         " 2024-02-29": date(2024, 2, 29),
