@@ -41,11 +41,10 @@ def multiplying_join(
     to every block. Output is then proportional to input again. ``right`` is read several times.
     """
     sizes = right.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS _blocks"))
-    crowded = sizes.where("_blocks > 1")
+    crowded = stage(sizes.where("_blocks > 1"))
     if crowded.isEmpty():
         return balanced_join(left, right, on, how)
 
-    crowded = stage(crowded)
     blocks = "coalesce(_blocks, 1)"
     copies = balanced_join(left, crowded, on, "left").selectExpr(
         "*", f"explode(sequence(0, {blocks} - 1)) AS _block"

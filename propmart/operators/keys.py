@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from propmart.functions.quoting import identifier
-from propmart.sources.scratch import materialize
+from propmart.sources.scratch import stage
 
 # monotonically_increasing_id() holds the partition above, and a row counter within, these bits.
 _COUNTER_BITS = 33
@@ -17,19 +17,29 @@ def sequential_ids(df: DataFrame, order: Sequence[str], name: str, start: int =
     return _numbered(df.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
 
-def surrogate_keys(df: DataFrame, natural_key: Sequence[str], name: str) -> DataFrame:
-    """Put a unique key ``name`` in front that runs from 1 to the number of rows.
+def surrogate_keys(
+    df: DataFrame, natural_key: Sequence[str], name: str, start: int = 1
+) -> DataFrame:
+    """Put a unique key ``name`` in front that runs from ``start`` without gaps.
 
     Keys follow ``natural_key``, so equal tables get equal keys. With an empty ``natural_key`` the
     rows are numbered as they lie, which saves a sort and a shuffle.
     """
-    return sequential_ids(df, natural_key, name) if natural_key else _numbered(df, name, 1)
+    if natural_key:
+        return sequential_ids(df, natural_key, name, start)
+    return _numbered(df, name, start)
+
+
+def next_key(stored: DataFrame, name: str) -> int:
+    """The number after the highest key ``name`` in a stored table; 1 if it is empty."""
+    return stored.selectExpr(f"coalesce(max({identifier(name)}), 0) + 1").first()[0]
 
 
 def _numbered(df: DataFrame, name: str, start: int) -> DataFrame:
     """Count within each partition, then add the sizes of the partitions before it."""
-    # Stored first, so that a retried task cannot give a row another number.
-    pinned = materialize(df.selectExpr("*", "monotonically_increasing_id() AS _position"))
+    # Stored first, so that a retried task cannot give a row another number. The count below then
+    # reads a single column.
+    pinned = stage(df.selectExpr("*", "monotonically_increasing_id() AS _position"))
     partition = f"int(shiftright(_position, {_COUNTER_BITS}))"
     counter = f"(_position & {2**_COUNTER_BITS - 1})"
 

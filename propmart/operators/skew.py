@@ -1,5 +1,6 @@
 """Tell the few very large groups of a table from the rest, so that each gets a fitting plan."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,17 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_AT_LIMIT = 100
 
 
-def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_by_group_size(
+    df: DataFrame, keys: Sequence[str], max_rows: float = math.inf
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can take whole, and those of the others if there are any.
 
     Sizes are estimated from a sample, at the cost of one pass over ``keys``. The sample decides
-    only which side a group is on; every row is on exactly one.
+    only which side a group is on; every row is on exactly one. ``max_rows`` can lower the session's
+    limit on a group.
     """
     limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = min(limit, max_rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(map(identifier, keys))}) AS _group_hash"
 

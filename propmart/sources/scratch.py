@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propmart.sources.files import locate
+from propmart.sources.files import glob, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -82,6 +82,15 @@ def stage(df: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_split(df: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
+    """In one pass, ``stage`` the rows that meet a ``condition`` and the others as two tables."""
+    spark = df.sparkSession
+    folder = f"{new_folder(spark, 'stage')}/rows"
+    df.selectExpr("*", f"({condition}) IS TRUE AS side").write.partitionBy("side").parquet(folder)
+    sides = (glob(spark, f"{folder}/side={side}") for side in ("true", "false"))
+    return tuple(spark.read.schema(df.schema).parquet(*found) for found in sides)
+
+
 def release(*staged: DataFrame) -> None:
     """Free the folders of results of ``stage`` that nothing will read again."""
     for df in staged:

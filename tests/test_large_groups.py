@@ -19,7 +19,7 @@ from propmart.operators.joins import balanced_join, expand_left, multiplying_joi
 from propmart.operators.keys import sequential_ids, surrogate_keys
 from propmart.operators.ordered import rank_in_group, running_totals, with_previous
 from propmart.operators.quantiles import discrete_quantile, exact_quantiles
-from propmart.operators.skew import per_group
+from propmart.operators.skew import per_group, split_by_group_size
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 SCHEMA = "key STRING, position INT, value INT"
@@ -93,7 +93,15 @@ def test_small_groups_take_a_chain_of_aggregations_in_one_shuffle(table):
     found = per_group(table, ["key"], distinct_values)
     assert dict(found.collect()) == {key: len({row[2] for row in GROUPS[key]}) for key in GROUPS}
     plan = final_plan(found).split("Initial Plan")[0]
-    assert plan.count("Exchange") == (3 if "Union" in plan else 1)
+    # Without broadcasts, marking the rows of large groups takes shuffles of its own.
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "_group" not in line]
+    assert len(shuffles) == (3 if "Union" in plan else 1)
+
+
+def test_any_number_of_groups_can_be_large(strained):
+    rows = strained.range(12_000 * 9 + 5).selectExpr("id DIV 9 AS key")
+    small, large = split_by_group_size(rows, ["key"])
+    assert (small.count(), large.count()) == (5, 12_000 * 9)
 
 
 def test_exact_quantiles(table):
