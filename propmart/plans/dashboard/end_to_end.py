@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from propmart.functions.prices import MEAN_VALUE, SALE_COUNT, TOTAL_VALUE
 from propmart.operators.joins import balanced_join
-from propmart.plans.ingest.load import import_flat
+from propmart.plans.ingest.load import SourceFormat, import_flat
 from propmart.plans.star.build import FACT, LOCATION, Star, build_star
 from propmart.sources.namespace import Namespace
 
 
-def load_and_rank(source: DataFrame | str, relational: Namespace, star: Namespace) -> DataFrame:
+def load_and_rank(
+    source: DataFrame | str,
+    relational: Namespace,
+    star: Namespace,
+    layout: SourceFormat = SourceFormat(),
+) -> DataFrame:
     """Import ``source``, rebuild the star from it and return its ``department_ranking``.
 
     Each stage reads what the one before wrote and replaces its own output, so after a stop the
     whole chain is simply run again.
     """
-    import_flat(source, relational)
+    import_flat(source, relational, layout=layout)
     return department_ranking(build_star(relational, star))
 
 

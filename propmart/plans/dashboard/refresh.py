@@ -8,6 +8,7 @@ from propmart.plans.dashboard import reports
 from propmart.plans.dashboard.sales import StarSales
 from propmart.plans.star.build import read_star
 from propmart.sources.namespace import Namespace, rebuild_tables
+from propmart.sources.scratch import scratch_scope
 
 # Each page's reports. A report is stored under the name of its function.
 PAGES = {
@@ -30,9 +31,10 @@ PAGES = {
 
 def refresh_pages(star: Namespace, target: Namespace) -> DataFrame:
     """Replace the dashboard tables in ``target``; per table its page, rows and counted sales."""
-    source = StarSales(read_star(star))
-    tables = {report.__name__: report(source) for page in PAGES.values() for report in page}
-    written = rebuild_tables(tables, target)
+    with scratch_scope(target.spark):
+        source = StarSales(read_star(star))
+        tables = {report.__name__: report(source) for page in PAGES.values() for report in page}
+        written = rebuild_tables(tables, target)
 
     listed = [f"('{report.__name__}', '{name}')" for name, page in PAGES.items() for report in page]
     pages = target.spark.sql(f"VALUES {', '.join(listed)} AS listed(table_name, page)")

@@ -1,7 +1,7 @@
 """Read delivered CSV files whose headers differ, binding columns by name.
 
-A file whose header lacks a required column is refused whole. In the other files a malformed line
-is set aside and never affects the next one.
+A file whose header lacks a required column is refused whole, and so is one that is empty or has a
+hidden name. In the other files a malformed line is set aside and never affects the next one.
 """
 
 from dataclasses import replace
@@ -55,10 +55,10 @@ def receive_folder(folder: str, landing: Namespace) -> DataFrame:
     in_source_order = "transform(positions, position -> nullif(get(fields, position), '')) AS texts"
     kept = usable.where("shape IN ('short', 'full')").selectExpr("*", in_source_order)
     values = [f"get(texts, {index}) AS {name}" for index, name in enumerate(SOURCE_COLUMNS)]
-    malformed = usable.where("shape = 'malformed'")
+    refused, malformed = headers.where("NOT accepted"), usable.where("shape = 'malformed'")
     tables = {
         DELIVERED_ROWS: kept.selectExpr("file_name", "line_no", "row_order", *values),
-        REFUSED_FILES: headers.where("NOT accepted").select("file_name", "missing_columns"),
+        REFUSED_FILES: refused.select("file_name", "missing_columns", "was_read"),
         MALFORMED_LINES: malformed.select("file_name", "line_no", "line_text"),
     }
     return rebuild_tables(tables, landing)[DELIVERED_ROWS]
@@ -96,11 +96,12 @@ def _headers(first_lines: DataFrame) -> DataFrame:
     missing = f"sort_array(array_except(concat({', '.join(required)}), names))"
     source_columns = f"array({literals(SOURCE_COLUMNS)})"
     return stage(
-        first_lines.selectExpr("file_name", "line_no", "nullif(line_text, '') AS text")
+        first_lines.selectExpr("*", "nullif(line_text, '') AS text")
         .selectExpr("*", f"coalesce({csv_fields('text')}, array()) AS names")
         .selectExpr(
             "file_name",
             "line_no AS header_line",
+            "line_text IS NOT NULL AS was_read",
             "size(names) AS column_count",
             f"array_join({missing}, ',') AS missing_columns",
             f"transform({source_columns}, name -> int(array_position(names, name) - 1)) positions",

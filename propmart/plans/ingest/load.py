@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -9,55 +10,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart import schema
+from propmart.concurrency import job_pool
+from propmart.functions.cleaning import ISO_DATE
 from propmart.operators.constraints import CheckedTable
 from propmart.operators.joins import count_children
 from propmart.operators.reshape import row_counts, table_shape, union_all
 from propmart.plans.flat import clean_columns
 from propmart.plans.ingest.normalize import normalize
-from propmart.sources.csv_files import CORRUPT_RECORD, scan_csv
+from propmart.sources.csv_files import CORRUPT_RECORD, scan_csv, set_aside_malformed
 from propmart.sources.namespace import Namespace
+from propmart.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "rejected_rows"
+MALFORMED_RECORDS = "malformed_records"
 STAGING = "typed_rows"
 
 
+@dataclass(frozen=True)
+class SourceFormat:
+    """How a source writes its dates, and whether a CSV file has line breaks inside quotes.
+
+    Files with ``multi_line`` records cannot be split, so each is read by one task.
+    """
+
+    date_format: str = ISO_DATE
+    multi_line: bool = False
+
+
 @dataclass(frozen=True)
 class ImportReport:
-    """The size of the input, and per ``table_name`` the rows ``inserted`` and ``skipped``."""
+    """The size of the input, and per ``table_name`` the rows ``inserted`` and ``skipped``.
+
+    Of the ``input_rows``, ``malformed_records`` were set aside before the load.
+    """
 
     input_rows: int
     input_columns: int
+    malformed_records: int
     tables: DataFrame
 
 
 def import_flat(
-    source: DataFrame | str, target: Namespace, on_written: Callable[[str], None] | None = None
+    source: DataFrame | str,
+    target: Namespace,
+    on_written: Callable[[str], None] | None = None,
+    layout: SourceFormat = SourceFormat(),
 ) -> ImportReport:
-    """Load flat rows, or the CSV file at a path, into the eleven tables of ``target``.
+    """Load flat rows, or the CSV files at a path, into the eleven tables of ``target``.
 
-    Bad rows never stop the job: they go to the table ``rejected_rows``. Tables are replaced whole,
-    parents first, and ``on_written`` is told of each. A stopped import leaves ``target`` marked as
-    incomplete, and running it again gives the same tables as an undisturbed one.
+    Bad rows never stop the job: they go to the table ``rejected_rows``. CSV records that are too
+    wide or broken go to ``malformed_records`` and reach no other table. Tables are replaced whole,
+    each after its parents, and ``on_written`` is told of each. A stopped import leaves ``target``
+    marked as incomplete, and running it again gives the same tables as an undisturbed one.
     """
-    flat = scan_csv(target.spark, source) if isinstance(source, str) else source
-    full_width = with_all_lot_slots(flat)
-    shape = table_shape(flat.drop(*schema.ORIGIN_KINDS, CORRUPT_RECORD)).first()
-    log.info("importing %d rows of %d columns", shape.row_count, shape.column_count)
-
-    checked, written = [], {}
-    with target.rebuilding(), closing(normalize(full_width)) as tables:
+    with scratch_scope(target.spark):
+        if isinstance(source, str):
+            source = scan_csv(target.spark, source, layout.multi_line)
+        flat, malformed = set_aside_malformed(source)
+        tables = normalize(with_all_lot_slots(flat), date_format=layout.date_format)
+        with target.rebuilding(), job_pool(target.spark, 2) as submit, closing(tables):
+            measuring = submit(table_shape(source.drop(*schema.ORIGIN_KINDS, CORRUPT_RECORD)).first)
+            listing = submit(lambda: target.write(MALFORMED_RECORDS, malformed).count())
+            counts = _write_tables(tables, target, on_written)
+            shape, set_aside = measuring.result(), listing.result()
+    log.info("imported %d rows of %d columns, %d of them malformed", *shape, set_aside)
+    return ImportReport(shape.row_count, shape.column_count, set_aside, counts)
+
+
+def _write_tables(
+    tables: Iterable[CheckedTable], target: Namespace, on_written: Callable[[str], None] | None
+) -> DataFrame:
+    """Write each table as soon as its parents are written, and count what was stored."""
+
+    def write(table: CheckedTable, parents: list[Future]) -> DataFrame:
+        for parent in parents:
+            parent.result()
+        stored = target.write(table.spec.name, table.accepted)
+        if on_written:
+            on_written(table.spec.name)
+        return stored
+
+    checked, writing = [], {}
+    with job_pool(target.spark, len(schema.TABLES)) as submit:
         for table in tables:
             checked.append(table)
-            written[table.spec.name] = target.write(table.spec.name, table.accepted)
-            if on_written:
-                on_written(table.spec.name)
+            parents = schema.TABLES[table.spec.name].parents.values()
+            writing[table.spec.name] = submit(write, table, [writing[name] for name in parents])
         rejects = write_quarantine(checked, target)
-
-    inserted = row_counts(written).withColumnRenamed("row_count", "inserted")
-    counts = count_children(inserted, rejects, "table_name", "skipped")
-    return ImportReport(shape.row_count, shape.column_count, counts)
+        inserted = row_counts({name: stored.result() for name, stored in writing.items()})
+    inserted = inserted.withColumnRenamed("row_count", "inserted")
+    return count_children(inserted, rejects, "table_name", "skipped")
 
 
 def write_quarantine(tables: Iterable[CheckedTable], target: Namespace) -> DataFrame:

@@ -14,7 +14,7 @@ Flat rows need only ``row_order`` and the source columns.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import CancelledError, Future
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from threading import Event
 from typing import Self
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from propmart import schema
 from propmart.concurrency import job_pool
+from propmart.functions.cleaning import ISO_DATE, WrittenDate
 from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.constraints import (
     MISSING_VALUE,
@@ -38,7 +39,7 @@ from propmart.operators.joins import multiplying_join
 from propmart.operators.keys import sequential_ids
 from propmart.operators.reshape import unpivot_slots
 from propmart.plans.flat import raw_columns
-from propmart.sources.scratch import materialize, stage
+from propmart.sources.scratch import stage, stage_split
 
 _FILE_ORDER = ("row_order",)
 # Any entry of the first lot slot comes before any entry of the second, and so on.
@@ -47,9 +48,13 @@ _SLOT_ORDER = ("slot", "row_order")
 
 @dataclass(frozen=True)
 class LoadedTable(CheckedTable):
-    """A checked table, with the first candidate of each of its ``lost`` keys."""
+    """A checked table, with the first candidate of each of its ``lost`` keys.
+
+    ``unsettled`` are its rows before the check for a unique key, if it needs one.
+    """
 
     lost: DataFrame
+    unsettled: DataFrame | None = None
 
     @classmethod
     def of(cls, spec: TableSpec, rows: DataFrame) -> Self:
@@ -108,9 +113,13 @@ def lots(flat: DataFrame) -> LoadedTable:
     return _load_first_rows(entries, schema.LOTS, order=_SLOT_ORDER)
 
 
-def sales(flat: DataFrame, parcels: LoadedTable, streets: LoadedTable) -> LoadedTable:
+def sales(
+    flat: DataFrame, parcels: LoadedTable, streets: LoadedTable, date_format: str = ISO_DATE
+) -> LoadedTable:
     """The first row per sale, hence only its first parcel, disposition and price."""
     spec = schema.SALES
+    if date_format != ISO_DATE:
+        spec = replace(spec, kinds=spec.kinds | {"date_mutation": WrittenDate(date_format)})
     return _load_first_rows(_raw_rows(flat, spec.key, spec.kinds), spec, parcels, streets)
 
 
@@ -136,7 +145,7 @@ def sale_lots(flat: DataFrame) -> DataFrame:
     rows = _raw_rows(flat, ["id_mutation"], ["id_mutation", *schema.LOT_NUMBERS])
     numbers = {"lot_numero": schema.LOT_PATTERNS["lot_numero"]}
     entries = unpivot_slots(rows, ["id_mutation", "row_order"], numbers)
-    return materialize(dedup_keep_first(entries, ["id_mutation", "lot_numero"], _SLOT_ORDER))
+    return stage(dedup_keep_first(entries, ["id_mutation", "lot_numero"], _SLOT_ORDER))
 
 
 def property_lots(sale_lots: DataFrame, properties: LoadedTable, lots: LoadedTable) -> LoadedTable:
@@ -196,12 +205,16 @@ RECIPES = {
 }
 
 
-def normalize(flat: DataFrame, tables: Sequence[str] = tuple(RECIPES)) -> Iterator[LoadedTable]:
+def normalize(
+    flat: DataFrame, tables: Sequence[str] = tuple(RECIPES), date_format: str = ISO_DATE
+) -> Iterator[LoadedTable]:
     """Yield ``tables``, which must be listed after their parents, checked and materialised.
 
     Each table is worked on as soon as its parents are done, alongside the others.
     """
     abandoned = Event()
+    dated_sales = replace(RECIPES["mutation"], build=partial(sales, date_format=date_format))
+    recipes = RECIPES | {"mutation": dated_sales}
 
     def check(recipe: Recipe, waiting_for: list[Future]) -> LoadedTable:
         prepared = recipe.prepare(flat)
@@ -213,7 +226,7 @@ def normalize(flat: DataFrame, tables: Sequence[str] = tuple(RECIPES)) -> Iterat
     with job_pool(flat.sparkSession, len(tables)) as submit:
         running: dict[str, Future] = {}
         for name in tables:
-            recipe = RECIPES[name]
+            recipe = recipes[name]
             running[name] = submit(check, recipe, [running[parent] for parent in recipe.parents])
         try:
             yield from (table.result() for table in running.values())
@@ -248,7 +261,7 @@ def _load_first_rows(
     candidates = dedup_keep_first(rows, spec.key, order)
     checked = check_values(candidates, spec, _parent_keys(*parents))
     # However frequent a key was, it is now down to one row per way of spelling it.
-    return LoadedTable.of(spec, settle_key(checked, spec.key, order))
+    return replace(LoadedTable.of(spec, settle_key(checked, spec.key, order)), unsettled=checked)
 
 
 def _parent_keys(*tables: LoadedTable) -> dict[str, AllKeysBut]:
@@ -256,15 +269,30 @@ def _parent_keys(*tables: LoadedTable) -> dict[str, AllKeysBut]:
 
 
 def _stored(table: LoadedTable) -> LoadedTable:
-    """Compute ``table`` now, once, keeping raw values only where a row was rejected.
+    """Compute ``table`` now, once, as Parquet in which the doubtful rows lie apart from the rest.
 
-    Lost keys end up in Parquet. Seeing their true size, Spark broadcasts them while they are few,
-    and the children need no shuffle for the check.
+    Rejects and lost keys are then read without touching the accepted rows. Seeing their true size,
+    Spark broadcasts the lost keys while they are few, and children need no shuffle for the check.
     """
-    name = table.spec.name
-    rows = table.rows.withColumn("raw", F.expr("CASE WHEN reason IS NOT NULL THEN raw END"))
-    if name in schema.CODE_TABLES:
-        return LoadedTable.of(table.spec, stage(rows))
-    table = LoadedTable.of(table.spec, materialize(rows))
-    is_looked_up = name in (schema.PARCELS.name, schema.SALES.name)
-    return replace(table, lost=stage(table.lost.drop("raw"))) if is_looked_up else table
+    spec, key = table.spec, list(table.spec.key)
+    if spec.name in schema.CODE_TABLES:
+        return LoadedTable.of(spec, stage(table.rows))
+    if table.unsettled is None:
+        doubtful, clear = _set_apart(table.rows, "reason IS NOT NULL")
+    else:
+        # Raw keys are distinct, so only a key that cleaning has changed can collide with another.
+        # Just those few rows and their rivals are shuffled a second time.
+        respelt = " OR ".join(f"raw.{column} != {column}" for column in key)
+        doubtful, clear = _set_apart(table.unsettled, f"reason IS NOT NULL OR {respelt}")
+        contested = doubtful.where(respelt).select(*key)
+        rivals = clear.join(contested, key, "left_semi")
+        doubtful = stage(settle_key(doubtful.unionByName(rivals), key, _FILE_ORDER))
+        clear = clear.join(contested, key, "left_anti").withColumn("leads", F.lit(True))
+    return replace(LoadedTable.of(spec, doubtful), rows=doubtful.unionByName(clear))
+
+
+def _set_apart(rows: DataFrame, is_doubtful: str) -> tuple[DataFrame, DataFrame]:
+    """Stage the doubtful rows with their raw values, and the others, none rejected, without."""
+    rows = rows.withColumn("raw", F.expr(f"CASE WHEN {is_doubtful} THEN raw END"))
+    doubtful, clear = stage_split(rows, "raw IS NOT NULL")
+    return doubtful, clear.withColumn("reason", F.expr("string(NULL)"))

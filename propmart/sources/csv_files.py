@@ -7,6 +7,7 @@ row's position is its place in its split plus the rows of all earlier splits.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from propmart.functions.csv_fields import csv_fields
 from propmart.operators.joins import balanced_join
 from propmart.sources import files
 from propmart.sources.scratch import stage
@@ -33,6 +34,28 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     return _numbered(rows, _FILE_NAME).drop("_file_name", "_line_no")
 
 
+def set_aside_malformed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split what ``scan_csv`` read into usable rows and records whose fields may have shifted.
+
+    Those are listed with ``row_order``, ``record`` and the ``reason`` too_wide or broken_quoting.
+    A record that merely ends early is usable, with nulls for the rest.
+    """
+    if CORRUPT_RECORD not in rows.columns:
+        rows = rows.withColumn(CORRUPT_RECORD, F.expr("string(NULL)"))
+    record = f"btrim({CORRUPT_RECORD}, '\\r\\n')"
+    width = len(rows.drop("row_order", CORRUPT_RECORD).columns)
+    # A lone quote in a short record marks the far half of one that was cut at a line break.
+    reason = f"""CASE WHEN {CORRUPT_RECORD} IS NULL THEN NULL
+        WHEN {csv_fields(record)} IS NULL THEN 'broken_quoting'
+        WHEN size({csv_fields(record)}) > {width} THEN 'too_wide'
+        WHEN regexp_count({record}, '"') % 2 = 1 THEN 'broken_quoting' END"""
+    malformed = rows.where(f"{CORRUPT_RECORD} IS NOT NULL AND {reason} IS NOT NULL")
+    return (
+        rows.where(f"{reason} IS NULL").drop(CORRUPT_RECORD),
+        malformed.selectExpr("row_order", f"{record} AS record", f"{reason} AS reason"),
+    )
+
+
 def write_csv(df: DataFrame, path: str, order: str) -> None:
     """Write ``df`` without its ``order`` column, as CSV parts that read back in that order."""
     in_order = df.repartitionByRange(order).sortWithinPartitions(order).drop(order)
@@ -47,15 +70,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``line_no`` counts within a file and ``row_order`` across files, taken by name. The folder holds
     either plain files or, as ``write_lines`` leaves it, one subfolder of parts per file. A byte
     order mark at the start of a file is dropped.
+
+    No file goes unmentioned. One that is empty, or that Spark will not open because its name starts
+    with a dot or an underscore, gets a single line whose text is null.
     """
+    unread = []
     if files.glob(spark, f"{folder}/file_name=*"):
         scan = spark.read.schema("line_text STRING, file_name STRING").text(folder)
         lines = _numbered(scan, "coalesce(file_name, '')")
     else:
         lines = _numbered(spark.read.schema("line_text STRING").text(folder), _FILE_NAME)
-    return lines.selectExpr(
-        "_file_name AS file_name", "_line_no AS line_no", "line_text", "row_order"
-    )
+        sizes = files.file_sizes(spark, folder)
+        sizes.pop("_SUCCESS", None)
+        unread = [name for name, size in sizes.items() if not size or name.startswith(("_", "."))]
+    lines = lines.selectExpr("_file_name file_name", "_line_no line_no", "line_text", "row_order")
+    if not unread:
+        return lines
+    names = spark.range(1, 2).select(F.explode(F.lit(unread)), "id").toDF("file_name", "line_no")
+    return lines.unionByName(names, allowMissingColumns=True)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

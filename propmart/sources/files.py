@@ -21,6 +21,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file that lies directly in ``folder``, by name."""
+    file_system, hadoop_path = locate(spark, folder)
+    found = (status for status in file_system.listStatus(hadoop_path) if status.isFile())
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Move a file or folder to a new path on the same file system."""
     file_system, hadoop_path = locate(spark, source)

@@ -3,10 +3,18 @@
 import csv
 from itertools import product
 
+import pytest
+
 from propmart.functions.csv_fields import csv_fields
 from propmart.plans.ingest import deliveries
 from propmart.schema import REQUIRED_COLUMNS
-from propmart.sources.csv_files import CORRUPT_RECORD, read_lines, scan_csv, write_lines
+from propmart.sources.csv_files import (
+    CORRUPT_RECORD,
+    read_lines,
+    scan_csv,
+    set_aside_malformed,
+    write_lines,
+)
 from tests.support import frame, rows_of
 
 
@@ -72,10 +80,26 @@ def test_refused_files_and_malformed_lines_are_listed(namespace, tmp_path):
     header = ",".join(REQUIRED_COLUMNS)
     (folder / "good.csv").write_text(f'{header}\nS1\n"S2\n\nS3{"," * 28}\nS4\n')
     (folder / "lots.csv").write_text(f"{header},lot3_numero\nS5\n")
+    (folder / "_hidden.csv").write_text(f"{header}\nS6\n")
+    (folder / "empty.csv").write_text("")
 
     rows = deliveries.receive_folder(str(folder), namespace)
     assert rows_of(rows.select("line_no", "id_mutation")) == [(2, "S1"), (6, "S4")]
     assert [line[1] for line in rows_of(namespace.read(deliveries.MALFORMED_LINES))] == [3, 5]
+    everything = ",".join(sorted(REQUIRED_COLUMNS))
     assert rows_of(namespace.read(deliveries.REFUSED_FILES)) == [
-        ("lots.csv", "lot3_surface_carrez,numero_volume")
+        ("_hidden.csv", everything, False),
+        ("empty.csv", everything, False),
+        ("lots.csv", "lot3_surface_carrez,numero_volume", True),
     ]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_records_whose_fields_may_have_shifted_are_set_aside(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text('a,b,c\r\n1,"A\nB",x\r\n2,"y,z",x,x\r\n3,"short"\r\n4,5",x\r\n')
+    usable, malformed = set_aside_malformed(scan_csv(spark, str(tmp_path), multi_line))
+    whole, halves = [("1", "A\nB", "x")], [('1,"A', "broken_quoting"), ('B",x', "broken_quoting")]
+    kept = [("3", "short", None), ("4", '5"', "x")]
+    assert rows_of(usable.drop("row_order")) == whole * multi_line + kept
+    too_wide = [('2,"y,z",x,x', "too_wide")]
+    assert [row[1:] for row in rows_of(malformed)] == halves * (not multi_line) + too_wide

@@ -1,6 +1,7 @@
 """Laws of the import job, on made-up dirty rows."""
 
 import csv
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from propmart.expected_sql import expected_sql
 from propmart.model import Model
 from propmart.plans.ingest import queries
-from propmart.plans.ingest.load import import_flat
+from propmart.plans.ingest.load import MALFORMED_RECORDS, SourceFormat, import_flat
 from propmart.plans.ingest.recovery import import_until
 from propmart.plans.star.build import build_star
 from propmart.schema import REQUIRED_COLUMNS, SOURCE_COLUMNS, TABLES
@@ -65,6 +66,27 @@ def test_a_csv_file_read_in_many_splits_gives_the_same_model(spark, flat, undist
     assert content(target) == undisturbed
 
 
+def test_line_breaks_day_first_dates_and_a_shifted_record(spark, flat, undisturbed, tmp_path):
+    rows = [row.asDict() for row in flat.orderBy("row_order").select(*SOURCE_COLUMNS).collect()]
+
+    def day_first(found):
+        parts = reversed(re.split("[-/]", found[0]))
+        return ("/" if "-" in found[0] else "-").join(parts)
+
+    for row in rows:
+        row["date_mutation"] = re.sub(r"\d+([-/]\d+){2}", day_first, row["date_mutation"] or "")
+        row["adresse_nom_voie"] = f"\n{row['adresse_nom_voie'] or ''}\n"
+    shifted = ["SHIFTED", *["1"] * len(SOURCE_COLUMNS)]
+    with open(tmp_path / "sales.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([SOURCE_COLUMNS, shifted, *(row.values() for row in rows)])
+
+    target, layout = Namespace(spark, str(tmp_path / "model")), SourceFormat("dd/MM/yyyy", True)
+    report = import_flat(str(tmp_path / "sales.csv"), target, layout=layout)
+    assert (report.input_rows, report.malformed_records) == (len(rows) + 1, 1)
+    assert rows_of(target.read(MALFORMED_RECORDS)) == [(1, ",".join(shifted), "too_wide")]
+    assert content(target) == undisturbed
+
+
 def test_a_stopped_import_is_noticed_and_a_rerun_repairs_it(
     spark, flat, undisturbed, namespace, small_dir, tmp_path
 ):
