@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from propmart.plans.releases import history
-from propmart.plans.releases.merge import LocationDimension, SaleTable
+from propmart.plans.releases.growing_star import GrowingStar
+from propmart.plans.releases.merge import LocationDimension, SaleTable, each_release
 from propmart.plans.star.tables import LOCATION_KEY, dim_location
 from propmart.sources.dataset import flat_rows, stored_model
 from propmart.sources.namespace import Namespace
@@ -14,7 +15,26 @@ def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SaleTable(Namespace.temporary(spark, "sales"))
     table.start_from(stored_model(spark, data_dir).sales)
     table.merge(flat_rows(spark, data_dir))
-    return table.rows.read()
+    return table.read()
+
+
+def compact_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the releases one by one, keep the last three states, and report them by sale year."""
+    table = SaleTable(Namespace.temporary(spark, "sales"))
+    table.start_from(stored_model(spark, data_dir).sales)
+    for rows in each_release(flat_rows(spark, data_dir)).values():
+        table.merge(rows)
+    table.compact(keep=3)
+    return table.history()
+
+
+def extend_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the releases one by one to the stored star, and return its fact as stored."""
+    star = GrowingStar(Namespace.temporary(spark, "star"))
+    star.start_from(stored_model(spark, data_dir))
+    for release, rows in each_release(flat_rows(spark, data_dir)).items():
+        star.apply(rows, release)
+    return star.fact()
 
 
 def extend_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:

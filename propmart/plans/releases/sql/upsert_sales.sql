@@ -1,14 +1,6 @@
--- uses: clean_rows
-WITH versions AS (
-    SELECT * FROM clean_rows
-    WHERE id_mutation IS NOT NULL
-    QUALIFY row_order = min(row_order) OVER (PARTITION BY id_mutation, date_publication)
-), applied AS (
-    SELECT id_mutation, date_mutation, numero_disposition, nature_mutation, valeur_fonciere,
-           id_parcelle, adresse_numero, adresse_suffixe, adresse_code_voie, date_publication
-    FROM versions
-    WHERE id_parcelle IS NOT NULL
-      AND NOT regexp_matches(invalid_columns, 'date_mutation|disposition|valeur_fonciere')
+-- uses: usable_versions
+WITH applied AS (
+    SELECT * FROM usable_versions
     QUALIFY date_publication = max(date_publication) OVER (PARTITION BY id_mutation)
 ), differing AS (
     SELECT * EXCLUDE (date_publication) FROM applied EXCEPT SELECT * FROM rel_mutation

@@ -4,6 +4,7 @@ Dimension keys follow the natural key, so the same model always gets the same ke
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from propmart.model import Model
 from propmart.operators.dates import add_date_key, add_date_parts
@@ -53,7 +54,12 @@ FACT_COLUMNS = (
 
 def dim_time(model: Model) -> DataFrame:
     """One row per day on which a sale took place."""
-    days = add_date_key(distinct_values(model.sales, "date_mutation"), "date_mutation")
+    return days_of(model.sales)
+
+
+def days_of(sales: DataFrame) -> DataFrame:
+    """The rows of the time dimension that ``sales`` need."""
+    days = add_date_key(distinct_values(sales, "date_mutation"), "date_mutation")
     return add_date_parts(days.select("id_temps", "date_mutation"), "date_mutation")
 
 
@@ -125,16 +131,28 @@ def fact_transaction(
     """
     owned = model.properties.selectExpr("id_mutation", "id_bien AS id_bien_src")
     owned = owned.join(properties.select("id_bien_src", "id_bien"), "id_bien_src", "left")
-    uses = model.parcel_land_uses.select("id_parcelle", "code_nature_culture")
+    places = locations.select("id_parcelle", "id_localisation", *(ADDRESS if natural_keys else ()))
+    rows = fact_rows(model.sales, owned, model.parcel_land_uses, places, land_uses)
+    explained = (*LOCATION_KEY, "id_bien_src", "code_nature_culture") if natural_keys else ()
+    return surrogate_keys(rows.select(*FACT_COLUMNS, *explained), [], "id_fait")
+
+
+def fact_rows(
+    sales: DataFrame,
+    owned: DataFrame,
+    parcel_uses: DataFrame,
+    places: DataFrame,
+    land_uses: DataFrame,
+) -> DataFrame:
+    """Multiply ``sales`` by the properties ``owned`` and by their parcel's uses and ``places``.
+
+    The parcel and address columns of the result are those of the place, null without one.
+    """
+    uses = parcel_uses.select("id_parcelle", "code_nature_culture")
     uses = lookup_left(uses, land_uses, ["code_nature_culture"], ["id_nature_culture"])
 
     # The join to the locations multiplies rows most. It comes last, so its output is not shuffled.
-    rows = expand_left(add_date_key(model.sales, "date_mutation"), owned, ["id_mutation"])
+    rows = expand_left(add_date_key(sales, "date_mutation"), owned, ["id_mutation"])
     rows = balanced_join(rows.drop(*ADDRESS), uses, ["id_parcelle"], "left")
-    places = locations.select("id_parcelle", "id_localisation", *(ADDRESS if natural_keys else ()))
     rows = multiplying_join(rows, places, ["id_parcelle"], "left")
-
-    located_parcel = "if(id_localisation IS NULL, NULL, id_parcelle) AS id_parcelle"
-    explained = (located_parcel, *ADDRESS, "id_bien_src", "code_nature_culture")
-    columns = (*FACT_COLUMNS, *explained) if natural_keys else FACT_COLUMNS
-    return surrogate_keys(rows.selectExpr(*columns), [], "id_fait")
+    return rows.withColumn("id_parcelle", F.expr("if(id_localisation IS NULL, NULL, id_parcelle)"))

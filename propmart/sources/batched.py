@@ -1,25 +1,52 @@
 """Parquet tables that grow batch by batch, safely across stops and reruns.
 
 Each batch is a folder ``batch=N`` that counts only once Spark has marked it complete. Writing a
-batch again changes nothing if it is complete, and replaces it if it is not.
+batch again changes nothing if it is complete, and replaces it if it is not. A note in the table's
+folder records its columns and key, so that any reader of the namespace sees the right rows.
 """
 
+import json
+import logging
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from propmart.functions.quoting import identifier
 from propmart.operators.dedup import dedup_keep_first
+from propmart.operators.joins import balanced_join
 from propmart.sources import files
-from propmart.sources.namespace import Namespace
+
+if TYPE_CHECKING:
+    from propmart.sources.namespace import Namespace
+
+log = logging.getLogger(__name__)
+
+LAYOUT_NOTE = "_LAYOUT"
+
+_BATCH_OF_ROW = "bigint(regexp_extract(_metadata.file_path, '.*/batch=([0-9]+)'))"
+
+# The folders that this run has created, which are the only ones that it may remove.
+_created: set[str] = set()
+
+
+class StateNotKept(LookupError):
+    """A compaction has dropped the versions that this state of the table would show."""
 
 
 class AppendTable:
     """A table whose rows are those of all its batches."""
 
+    key: Sequence[str] = ()
+
     def __init__(
-        self, namespace: Namespace, name: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        namespace: "Namespace",
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
     ):
         self.namespace = namespace
         self.name = name
@@ -28,42 +55,57 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        return self._marked("_SUCCESS")
+        return sorted(int(label) for label in self._complete() if label.isdigit())
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
         return max(self.batches(), default=-1) + 1
 
+    def has_batch(self, batch: int | str) -> bool:
+        """Whether this batch is complete."""
+        return files.exists(self.namespace.spark, self._path(batch, "_SUCCESS"))
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as batch number ``batch``, unless that batch is already complete."""
-        if not self._is_complete(batch):
-            columns = rows.selectExpr(*self.schema.names)
-            self.namespace.write(f"{self.name}/batch={batch}", columns, self.partition_by)
+        self._store(rows, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before batch ``before``."""
-        return self._read(self._batches_before(before)).drop("batch")
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows stored as one batch."""
-        return self._read([batch]).drop("batch")
-
-    def _is_complete(self, batch: int) -> bool:
-        return files.exists(self.namespace.spark, self._path(batch, "_SUCCESS"))
-
-    def _batches_before(self, before: int | None) -> list[int]:
-        return [batch for batch in self.batches() if before is None or batch < before]
+        return self.read_batch(*(n for n in self.batches() if before is None or n < before))
 
-    def _read(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "long")
-        reader = self.namespace.spark.read.schema(schema)
+    def read_batch(self, *batches: int | str) -> DataFrame:
+        """The rows stored as these batches. No other folder is listed or opened."""
+        reader = self.namespace.spark.read.schema(self.schema)
         if batches:
             reader = reader.option("basePath", self.namespace.path(self.name))
-        return reader.parquet(*map(self._path, batches)).selectExpr(*schema.names)
-
-    def _marked(self, marker: str) -> list[int]:
-        found = files.glob(self.namespace.spark, self._path("*", marker))
-        return sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in found)
+        return reader.parquet(*map(self._path, batches)).selectExpr(*self.schema.names)
+
+    def as_sql(self) -> str:
+        """A statement that shows the table, batches to come included."""
+        return f"SELECT {self._column_list} FROM {self._sql_source}"
+
+    @property
+    def _column_list(self) -> str:
+        return ", ".join(map(identifier, self.schema.names))
+
+    @property
+    def _sql_source(self) -> str:
+        return f"parquet.{identifier(self.namespace.path(self.name))}"
+
+    def _store(self, rows: DataFrame, batch: int | str) -> None:
+        if self.has_batch(batch):
+            return
+        spark, note = self.namespace.spark, self.namespace.path(f"{self.name}/{LAYOUT_NOTE}")
+        if not files.read_note(spark, note):
+            layout = {"kind": type(self).__name__, "key": self.key, "columns": self.schema.json()}
+            files.write_note(spark, note, json.dumps(layout))
+        columns = rows.selectExpr(*self.schema.names)
+        self.namespace.write(f"{self.name}/batch={batch}", columns, self.partition_by)
+        _created.add(self._path(batch))
+
+    def _complete(self) -> list[str]:
+        found = files.glob(self.namespace.spark, self._path("*", "_SUCCESS"))
+        return [path.split("/")[-2].removeprefix("batch=") for path in found]
 
     def _path(self, batch: int | str, file: str = "") -> str:
         return self.namespace.path(f"{self.name}/batch={batch}/{file}")
@@ -72,17 +114,18 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, in which a batch's rows replace earlier rows of their key.
 
-    A batch normally stores only its own rows, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches one stores the whole table instead, which bounds the cost of reading.
+    Batches are numbered from 0 without gaps. A batch normally stores only its own rows, so its
+    cost does not grow with the table. Two things bound the cost of reading: a snapshot of the whole
+    table every ``snapshot_every`` batches, or else calls of ``compact``.
     """
 
     def __init__(
         self,
-        namespace: Namespace,
+        namespace: "Namespace",
         name: str,
         schema: StructType,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        snapshot_every: int | None = 16,
     ):
         super().__init__(namespace, name, schema)
         self.key = list(key)
@@ -90,30 +133,122 @@ class KeyedTable(AppendTable):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which have distinct non-null keys, as batch ``batch``."""
-        if len(self._since_snapshot(batch)) < self.snapshot_every:
+        if self.snapshot_every is None or len(self._layers(batch)) < self.snapshot_every:
             super().write(rows, batch)
         else:
             self.replace(self._overlay(self.read(batch), rows.select(*self.schema.names)), batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Store the whole table anew as batch ``batch``. ``rows`` must cover every earlier key."""
-        if not self._is_complete(batch):
+        if not self.has_batch(batch):
             super().write(rows, batch)
             # If the job stops just here, the batch reads as a large set of changes: still right.
             files.write_note(self.namespace.spark, self._path(batch, "_SNAPSHOT"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        batches = self._since_snapshot(before)
-        rows = self._read(batches[:1])
-        if changes := batches[1:]:
-            latest = dedup_keep_first(self._read(changes), self.key, [F.desc("batch")])
-            rows = self._overlay(rows, latest)
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table now or before a batch, whole or ``only`` for the keys in another table.
+
+        Those keys are applied to the stored rows first. While Spark can see that they are few it
+        broadcasts them, and no other row is shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else balanced_join(rows, only, self.key, "left_semi")
+
+        layers = self._layers(self.next_batch() if before is None else before)
+        rows = wanted(self.read_batch(*layers[:1]))
+        if changes := layers[1:]:
+            numbered = self.read_batch(*changes).withColumn("batch", F.expr(_BATCH_OF_ROW))
+            rows = self._overlay(rows, self._latest(wanted(numbered)).drop("batch"))
         return rows.selectExpr(*self.schema.names)
 
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        batches = self._batches_before(before)
-        snapshots = set(batches).intersection(self._marked("_SNAPSHOT"))
-        return [batch for batch in batches if batch >= max(snapshots, default=0)]
+    def versions(self) -> DataFrame:
+        """Every row that is in storage, whether or not a readable state shows it."""
+        return self.read_batch(*self._complete())
+
+    def compact(self, oldest: int) -> None:
+        """Keep the states after batch ``oldest`` and later ones, and only the rows that they show.
+
+        The earlier rows that still count become one *base*. Readers turn to it once it is complete,
+        and only then are the batches behind it removed, so a stop at any point loses nothing.
+        Folders of earlier runs are never read again either, but are left for their owner to remove.
+        """
+        if self.snapshot_every is not None:
+            raise ValueError("a table that takes snapshots is not compacted")
+        if oldest == 0 or not self.keeps_state_after(oldest):
+            return
+        if not self.has_batch(_base(oldest)):
+            superseding = self.read_batch(oldest).select(*self.key)
+            self._store(self.read(oldest).join(superseding, self.key, "left_anti"), _base(oldest))
+        covered = [label for label in self._complete() if _number(label) < oldest]
+        for label in sorted(set(covered) - {_base(oldest)}, key=_number):
+            if (folder := self._path(label)) in _created:
+                file_system, path = files.locate(self.namespace.spark, folder)
+                file_system.delete(path, True)
+                _created.remove(folder)
+            else:
+                log.warning("%s is outdated and can be removed", folder)
+
+    def keeps_state_after(self, batch: int) -> bool:
+        """Whether no compaction has given up the table as this batch left it."""
+        return not any(_number(label) >= batch for label in self._complete() if "base" in label)
+
+    def as_sql(self) -> str:
+        newest = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {_BATCH_OF_ROW} DESC)"
+        ranked = f"SELECT *, {newest} AS _rank FROM {self._sql_source}"
+        return f"SELECT {self._column_list} FROM ({ranked}) WHERE _rank = 1"
+
+    def _layers(self, before: int) -> list[int | str]:
+        """The folders that make up a state, oldest first, back to a snapshot or a base."""
+        layers: list[int | str] = []
+        if self.snapshot_every is None and not self.keeps_state_after(before - 1):
+            raise StateNotKept(f"{self.name} no longer keeps its state before batch {before}")
+        for batch in reversed(range(before)):
+            if self.has_batch(batch):
+                layers.append(batch)
+            if files.exists(self.namespace.spark, self._path(batch, "_SNAPSHOT")):
+                break
+            if self.has_batch(_base(batch)):
+                layers.append(_base(batch))
+                break
+        return layers[::-1]
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return dedup_keep_first(changes, self.key, [F.desc("batch")])
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, self.key, "left_anti").unionByName(newer)
+
+
+class GroupedTable(KeyedTable):
+    """A ``KeyedTable`` with any number of rows per key, which a batch replaces all together."""
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.key).agg(F.max("batch").alias("batch"))
+        return balanced_join(changes, newest, [*self.key, "batch"], "left_semi")
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        replaced = newer.select(*self.key).distinct()
+        return balanced_join(older, replaced, self.key, "left_anti").unionByName(newer)
+
+
+def open_batched(namespace: "Namespace", name: str) -> AppendTable | None:
+    """The batched table called ``name``, or None if that is no such table."""
+    note = files.read_note(namespace.spark, namespace.path(f"{name}/{LAYOUT_NOTE}"))
+    if not note:
+        return None
+    layout = json.loads(note)
+    schema = StructType.fromJson(json.loads(layout["columns"]))
+    if not layout["key"]:
+        return AppendTable(namespace, name, schema)
+    kind = GroupedTable if layout["kind"] == GroupedTable.__name__ else KeyedTable
+    return kind(namespace, name, schema, layout["key"])
+
+
+def _base(oldest: int) -> str:
+    """The label of the folder that stands for all batches before ``oldest``."""
+    return f"{oldest - 1}-base"
+
+
+def _number(label: str) -> int:
+    return int(label.removesuffix("-base"))

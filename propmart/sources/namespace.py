@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from propmart.concurrency import run_together
 from propmart.functions.quoting import identifier, literal
 from propmart.sources import files, scratch
+from propmart.sources.batched import LAYOUT_NOTE, open_batched
 
 _STATE_FILE = "_STATE"
 _BUILDING, _COMPLETE = "building", "complete"
@@ -40,7 +41,13 @@ class Namespace:
         return f"{self.folder}/{table}"
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The rows of ``table``. Giving its schema saves Spark a look at the files."""
+        """The rows of ``table``. Giving its schema saves Spark a look at the files.
+
+        Of a table that is kept in batches, these are the current rows and not every stored version.
+        """
+        if batched := open_batched(self, table):
+            wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            return batched.read().select(*(wanted or batched.schema).names)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
@@ -50,14 +57,21 @@ class Namespace:
         return self.read(table, df.schema)
 
     def replace_partition(self, table: str, df: DataFrame, column: str, value: int | None) -> None:
-        """Replace one partition of ``table`` with the rows of ``df`` that belong there, if any."""
+        """Replace one partition of ``table`` with the rows of ``df`` that belong there, if any.
+
+        If this is stopped, the namespace stays incomplete until the same partition is done again.
+        """
         partition = f"{table}/{column}={_NULL_PARTITION if value is None else value}"
-        self.write(partition, df.where(df[column].eqNullSafe(value)).drop(column))
+        state = f"{_BUILDING} {partition}"
+        if files.read_note(self.spark, self.path(_STATE_FILE)) != state:
+            self.require_complete()
+        with self.rebuilding(state):
+            self.write(partition, df.where(df[column].eqNullSafe(value)).drop(column))
 
     @contextmanager
-    def rebuilding(self) -> Iterator[None]:
+    def rebuilding(self, state: str = _BUILDING) -> Iterator[None]:
         """Mark the namespace as incomplete until the block has run to its end."""
-        files.write_note(self.spark, self.path(_STATE_FILE), _BUILDING)
+        files.write_note(self.spark, self.path(_STATE_FILE), state)
         yield
         files.write_note(self.spark, self.path(_STATE_FILE), _COMPLETE)
 
@@ -70,11 +84,13 @@ class Namespace:
         """Make every stored table available to SQL clients as ``database.table``."""
         location = literal(self.path("_catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
-        for marker in files.glob(self.spark, self.path("*/_SUCCESS")):
+        for marker in files.glob(self.spark, self.path(f"*/{{_SUCCESS,{LAYOUT_NOTE}}}")):
             table = marker.split("/")[-2]
+            batched = open_batched(self, table)
+            plain = f"SELECT * FROM parquet.{identifier(self.path(table))}"
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {identifier(database)}.{identifier(table)} "
-                f"AS SELECT * FROM parquet.{identifier(self.path(table))}"
+                f"AS {batched.as_sql() if batched else plain}"
             )
 
 

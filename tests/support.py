@@ -1,7 +1,9 @@
 """Build small data folders, and compare a DataFrame with the SQL statement of its result."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -75,6 +77,19 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the jobs of a block have ``read`` from files and have ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Require the same rows in any order; floats may differ by rounding."""
     actual, expected = in_order(actual), in_order(expected)
@@ -84,6 +99,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_declared_types(df: DataFrame, query: str) -> None:
+    """Require the column names and exact types that ``query_types.txt`` lists for ``query``."""
+    lines = Path(__file__).with_name("query_types.txt").read_text("utf-8").splitlines()
+    declared = dict(line.split(": ") for line in lines)
+    assert ", ".join(f"{name} {kind}" for name, kind in df.dtypes) == declared[query]
+
+
 def assert_matches_sql(df: DataFrame, name: str, data_dir: str) -> None:
     """Require ``df`` to have the columns and rows that the statement ``name`` gives."""
     columns, expected = run_sql(expected_sql(name), data_dir)

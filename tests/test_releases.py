@@ -1,15 +1,31 @@
 """Work across releases. Merging them one by one must end where merging all at once does."""
 
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
+from propmart.plans.dashboard.queries import sales_volume
 from propmart.plans.quality.queries import repeated_flat_rows
-from propmart.plans.releases.merge import LocationDimension, SaleTable
+from propmart.plans.releases.growing_star import GrowingStar
+from propmart.plans.releases.merge import LocationDimension, SaleTable, each_release
+from propmart.plans.star.build import DIMENSION_KEYS, FACT, PROPERTY, check_fact_keys, read_star
 from propmart.plans.star.tables import LOCATION_KEY, dim_location
+from propmart.sources.batched import AppendTable, StateNotKept
 from propmart.sources.dataset import flat_rows, stored_model
 from tests.awkward import RELEASES
-from tests.support import assert_matches_sql, rows_of, write_data_folder
+from tests.support import assert_matches_sql, records_of, rows_of, work_done, write_data_folder
+
+
+def crash_after_storing(patch, table_name):
+    store = AppendTable._store
+
+    def store_and_crash(table, rows, batch):
+        store(table, rows, batch)
+        if table.name == table_name:
+            raise OSError("crash made up for the test")
+
+    patch.setattr(AppendTable, "_store", store_and_crash)
 
 
 def test_sales_merge_in_any_order_and_more_than_once(spark, awkward_dir, namespace):
@@ -18,7 +34,12 @@ def test_sales_merge_in_any_order_and_more_than_once(spark, awkward_dir, namespa
         table = SaleTable(namespace)
         table.start_from(stored)
         table.merge(flat.where(flat.date_publication == RELEASES[release]))
-    assert_matches_sql(table.rows.read(), "upsert_sales", awkward_dir)
+    assert_matches_sql(table.read(), "upsert_sales", awkward_dir)
+
+    namespace.register("merged")
+    assert rows_of(spark.table("merged.mutation").drop("starting_digest")) == rows_of(table.read())
+    counted = sum(row.sale_count for row in sales_volume(spark, namespace.folder).collect())
+    assert counted == table.read().count() < table.rows.versions().count()
 
     quarantined = rows_of(table.quarantine.read())
     assert {row[-1] for row in quarantined} == {"invalid_value", "missing_value"}
@@ -30,6 +51,75 @@ def test_sales_merge_in_any_order_and_more_than_once(spark, awkward_dir, namespa
 def test_merging_into_a_table_that_was_not_started_is_refused(spark, awkward_dir, namespace):
     with pytest.raises(RuntimeError, match="not been started"):
         SaleTable(namespace).merge(flat_rows(spark, awkward_dir))
+    with pytest.raises(RuntimeError, match="not been started"):
+        LocationDimension(namespace).extend(flat_rows(spark, awkward_dir))
+    with pytest.raises(RuntimeError, match="not been started"):
+        GrowingStar(namespace).apply(flat_rows(spark, awkward_dir), RELEASES[0])
+
+
+def test_a_small_release_does_not_shuffle_the_stored_sales(spark, medium_dir, namespace, tmp_path):
+    table, stored = SaleTable(namespace), stored_model(spark, medium_dir).sales
+    table.start_from(stored)
+    revision = {"row_order": 1, "date_publication": RELEASES[0], "id_parcelle": "P"}
+    revision["id_mutation"] = stored.first().id_mutation
+    with work_done(spark) as work:
+        table.merge(flat_rows(spark, write_data_folder(tmp_path, mutation_rows=[revision])))
+    assert 0 < work["shuffled"] < 50 < stored.count()
+    assert table.read().where("merge_action = 'updated'").count() == 1
+
+
+def test_compaction_survives_a_stop_and_later_merges(spark, awkward_dir, namespace, monkeypatch):
+    table, releases = SaleTable(namespace), each_release(flat_rows(spark, awkward_dir))
+    table.start_from(stored_model(spark, awkward_dir).sales)
+    for release in RELEASES[:3]:
+        table.merge(releases[release])
+    states = {release: rows_of(table.read(release)) for release in RELEASES[1:3]}
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        crash_after_storing(patch, "mutation")
+        table.compact(keep=2)
+    for _ in range(2):
+        assert {release: rows_of(table.read(release)) for release in table.states()} == states
+        table.compact(keep=2)
+        assert table.rows.versions().count() == len(set().union(*states.values()))
+    with pytest.raises(StateNotKept):
+        table.read(RELEASES[0])
+
+    table.merge(releases[RELEASES[3]])
+    table.compact(keep=1)
+    namespace.register("compacted")
+    for sales in (table.read(), table.rows.versions(), spark.table("compacted.mutation")):
+        assert_matches_sql(sales.drop("starting_digest"), "upsert_sales", awkward_dir)
+
+
+def test_the_star_grows_release_by_release(spark, awkward_dir, namespace, monkeypatch):
+    flat, star = flat_rows(spark, awkward_dir), GrowingStar(namespace)
+    star.start_from(stored_model(spark, awkward_dir))
+    before = {name: rows_of(table) for name, table in read_star(namespace).items()}
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        crash_after_storing(patch, PROPERTY)
+        star.apply(flat, RELEASES[0])
+    with pytest.raises(RuntimeError, match="stopped halfway"):
+        star.apply(flat, RELEASES[1])
+    for release in RELEASES:
+        star.apply(flat, release)
+
+    unkeyed = star.fact().drop("id_fait", "id_bien", "id_nature_culture")
+    assert_matches_sql(unkeyed, "extended_fact_rows", awkward_dir)
+    check_fact_keys(read_star(namespace))
+    after = {name: rows_of(table) for name, table in read_star(namespace).items()}
+    assert all(set(before[name]) <= set(after[name]) for name in DIMENSION_KEYS)
+    assert len({row[0] for row in after[FACT]}) == len(after[FACT])
+
+    rows, sales = records_of("clean_rows", awkward_dir), records_of("upsert_sales", awkward_dir)
+    ids = itemgetter("id_mutation", "id_parcelle")
+    mentioned = {value for row in rows for value in ids(row)}
+    quiet = {sale["id_mutation"] for sale in sales if mentioned.isdisjoint(ids(sale))}
+    assert quiet and {row for row in before[FACT] if row[1] in quiet} <= set(after[FACT])
+
+    star.apply(flat, RELEASES[1])
+    assert {name: rows_of(table) for name, table in read_star(namespace).items()} == after
 
 
 def test_locations_keep_their_keys_from_release_to_release(spark, awkward_dir, namespace):
@@ -48,7 +138,7 @@ def test_locations_keep_their_keys_from_release_to_release(spark, awkward_dir, n
     assert_matches_sql(keys, "extend_dim_location", awkward_dir)
 
 
-@pytest.mark.parametrize("releases", [64, 65])
+@pytest.mark.parametrize("releases", [1, 65])
 def test_a_row_repeated_in_many_releases_counts_each_once(spark, tmp_path, releases):
     rows = [
         {"row_order": number, "date_publication": RELEASES[0] + timedelta(number % releases)}
