@@ -1,5 +1,7 @@
 """A reporting table with one wide row per sale, stored by year so that a year can be redone."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ def sale_extract(model: Model, sales: DataFrame | None = None) -> DataFrame:
 
     Passing some of the model's ``sales`` limits the work to those.
     """
-    properties = model.properties
+    properties, parcels, land = model.properties, model.parcels, model.parcel_land_uses
     if sales is None:
         sales = model.sales
     else:
         chosen = sales.select("id_mutation")
         properties = balanced_join(properties, chosen, ["id_mutation"], "left_semi")
+        sold = sales.select("id_parcelle").distinct()
+        parcels, land = (rows.join(sold, "id_parcelle", "left_semi") for rows in (parcels, land))
 
     premises = properties.groupBy("id_mutation").agg(
         F.expr("count(*) AS property_count"), F.expr("sum(surface_reelle_bati) AS built_area")
@@ -44,11 +48,11 @@ def sale_extract(model: Model, sales: DataFrame | None = None) -> DataFrame:
     links = balanced_join(model.property_lots, properties, ["id_bien"])
     lots = links.select("id_mutation", "lot_numero").distinct()
     # A parcel has at most one entry per land-use code, so this list is short.
-    uses = model.parcel_land_uses.groupBy("id_parcelle").agg(
+    uses = land.groupBy("id_parcelle").agg(
         F.expr("array_join(sort_array(collect_list(code_nature_culture)), '|') AS land_uses")
     )
     parcels = lookup_left(
-        model.parcels, model.communes, ["code_commune"], ["nom_commune", "code_departement"]
+        parcels, model.communes, ["code_commune"], ["nom_commune", "code_departement"]
     )
 
     rows = sales.join(premises, "id_mutation", "left")
@@ -60,16 +64,25 @@ def sale_extract(model: Model, sales: DataFrame | None = None) -> DataFrame:
 
 def publish_all_years(model: Model, target: Namespace) -> None:
     """Create or replace the extract in ``target``. Undated sales go under a null year."""
-    target.write(EXTRACT, sale_extract(model), partition_by=["annee"])
+    with target.rebuilding():
+        target.write(EXTRACT, sale_extract(model), partition_by=["annee"])
 
 
 def republish_year(model: Model, target: Namespace, year: int | None) -> None:
     """Replace one year of the extract, leaving the files of all other years untouched."""
-    sales = model.sales.where(F.year("date_mutation").eqNullSafe(year))
-    target.replace_partition(EXTRACT, sale_extract(model, sales), "annee", year)
+    target.replace_partition(EXTRACT, sale_extract(model, sales_of(model, year)), "annee", year)
+
+
+def sales_of(model: Model, year: int | None) -> DataFrame:
+    """The sales of a year, or the undated ones, by a condition that the file scan can apply."""
+    day = F.col("date_mutation")
+    return model.sales.where(
+        day.isNull() if year is None else day.between(date(year, 1, 1), date(year, 12, 31))
+    )
 
 
 def read_extract(target: Namespace) -> DataFrame:
-    """The extract as stored."""
+    """The extract as stored, unless a publication was stopped halfway."""
+    target.require_complete()
     stored = target.read(EXTRACT, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
     return stored.selectExpr(*_COLUMNS)

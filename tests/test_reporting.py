@@ -5,6 +5,8 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from propmart.plans.dashboard import queries, reports
 from propmart.plans.dashboard.refresh import refresh_pages
@@ -12,7 +14,7 @@ from propmart.plans.dashboard.sales import RelationalSales
 from propmart.plans.star import extract
 from propmart.plans.star.build import build_star
 from propmart.sources.dataset import stored_model
-from propmart.sources.namespace import Namespace
+from propmart.sources.namespace import IncompleteNamespace, Namespace
 from tests.support import assert_matches_sql, final_plan, rows_of, write_data_folder
 
 
@@ -74,3 +76,26 @@ def test_republishing_a_year_replaces_that_year_alone(spark, namespace, tmp_path
     stored = extract.read_extract(namespace).select("id_mutation", "annee")
     assert rows_of(stored) == [("a", 2018), ("f", 2019), ("g", None)]
     assert files_of_2018() == untouched
+
+
+def test_a_year_is_picked_by_the_file_scan(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = final_plan(extract.sales_of(stored_model(session, small_dir), 2019))
+    assert "GreaterThanOrEqual(date_mutation,2019-01-01)" in plan
+    assert "LessThanOrEqual(date_mutation,2019-12-31)" in plan
+
+
+def test_a_stopped_republication_is_noticed_until_that_year_is_redone(spark, small_dir, namespace):
+    model, failing = stored_model(spark, small_dir), stored_model(spark, small_dir)
+    extract.publish_all_years(model, namespace)
+    crash = F.raise_error(F.concat(F.lit("made up at "), "id_mutation")).cast("string")
+    failing.sales = model.sales.withColumn("nature_mutation", crash)
+    with pytest.raises(PySparkException, match="made up"):
+        extract.republish_year(failing, namespace, 2019)
+    with pytest.raises(IncompleteNamespace):
+        extract.read_extract(namespace)
+    with pytest.raises(IncompleteNamespace):
+        extract.republish_year(model, namespace, 2018)
+    extract.republish_year(model, namespace, 2019)
+    assert extract.read_extract(namespace).count() == model.sales.count()
