@@ -10,6 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from propmart.schema import FLAT_SCHEMA, SOURCE_COLUMNS
 from propmart.sources.namespace import Namespace
 
+# The time at which Spark planned the current batch. It is logged, so a batch that is offered again
+# after a stop has the same one. Unlike the batch's number, a streaming aggregate can remember it.
+BATCH_STAMP = "unix_millis(current_timestamp())"
+
 
 class StreamJob(ABC):
     """A job that reads Parquet files of flat rows from an inbox and maintains tables in ``target``.
@@ -59,6 +63,16 @@ class StreamJob(ABC):
         )
 
 
+def stamps_in(rows: DataFrame) -> tuple[int | None, list[int]]:
+    """The stamp in column ``now`` (None without rows), and the others in the arrays ``stamps``.
+
+    Spark commits a stream's state only as its rows are computed, so this reads all of them.
+    """
+    listed = rows.selectExpr("now", "explode_outer(stamps) AS stamp")
+    now, stamps = listed.selectExpr("max(now)", "collect_set(stamp)").first()
+    return now, sorted(set(stamps) - {now})
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch for the length of a block. Unlike a checkpoint, this leaves no files behind."""

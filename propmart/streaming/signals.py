@@ -13,7 +13,7 @@ from propmart.plans.places import with_department
 from propmart.schema import AMOUNT, source_kinds
 from propmart.sources.batched import AppendTable, KeyedTable
 from propmart.sources.namespace import Namespace
-from propmart.streaming.job import StreamJob
+from propmart.streaming.job import BATCH_STAMP, StreamJob, cached, stamps_in
 
 _ALERT = ["id_mutation", "code_departement", "valeur_fonciere"]
 _EVENT = ["id_parcelle", "id_mutation", "date_mutation"]
@@ -50,11 +50,13 @@ class PriceAlerts(StreamJob):
     def transform(self, flat: DataFrame) -> DataFrame:
         priced = keyed_rows(flat, _ALERT).select(*_ALERT)
         judged = priced.join(self.thresholds.read(), "code_departement")
-        return judged.where("valeur_fonciere > threshold_value")
+        return judged.where("valeur_fonciere > threshold_value").dropDuplicates(_ALERT)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        raised = self.alerts.read(before=batch)
-        self.alerts.write(rows.distinct().join(raised, _ALERT, "left_anti"), batch)
+        with cached(rows):
+            # Spark remembers the alerts only as the rows are computed, even if they are stored.
+            rows.count()
+            self.alerts.write(rows, batch)
 
     def result(self) -> DataFrame:
         """One row per sale, department and price that raised an alert."""
@@ -65,7 +67,8 @@ class ParcelBursts(StreamJob):
     """Keep in ``parcel_bursts`` each parcel's runs of at least ``min_sales`` sales.
 
     A run goes on while sales are at most ``max_gap_days`` apart. A late sale can extend or unite
-    runs, so all events are kept, and a batch works out anew the parcels that it touches.
+    runs, so all events are kept, and a batch works out anew the parcels that it touches. Spark's
+    state store knows which batches hold events of a parcel, and only those are read.
     """
 
     columns = _EVENT
@@ -80,14 +83,22 @@ class ParcelBursts(StreamJob):
         )
 
     def transform(self, flat: DataFrame) -> DataFrame:
-        return keyed_rows(flat, _EVENT).select(*_EVENT)
+        """The events of a batch, and for each of their parcels a row with its ``stamps``."""
+        events = keyed_rows(flat, _EVENT).selectExpr(*_EVENT, f"{BATCH_STAMP} AS now")
+        parcels = events.groupBy("id_parcelle").agg(F.expr("collect_set(now) AS stamps"))
+        return events.unionByName(parcels, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.events.write(rows.distinct(), batch)
-        touched = self.events.read_batch(batch).select("id_parcelle").distinct()
-        events = balanced_join(self.events.read(batch + 1), touched, ["id_parcelle"], "left_semi")
-        # Runs only ever grow, so a parcel that had a burst still has one and none needs deleting.
-        self.bursts.write(self._bursts(events), batch)
+        with cached(rows):
+            now, stamps = stamps_in(rows)
+            if now is not None:
+                self.events.write(rows.where("now IS NOT NULL").select(*_EVENT).distinct(), now)
+                stamps.append(now)
+            touched = rows.where("now IS NULL").select("id_parcelle")
+            stored = self.events.read_batch(*stamps)
+            events = balanced_join(stored, touched, ["id_parcelle"], "left_semi")
+            # Runs only ever grow, so a parcel that had a burst still has one and none is deleted.
+            self.bursts.write(self._bursts(events), batch)
 
     def result(self) -> DataFrame:
         """One row per run, with its first and last date and its number of sales."""

@@ -8,12 +8,13 @@ from propmart.functions.prices import as_total
 from propmart.operators.cleaning import drop_null_keys
 from propmart.operators.constraints import storage_schema
 from propmart.operators.dates import add_date_parts
+from propmart.operators.dedup import dedup_keep_first
 from propmart.operators.reshape import union_all
-from propmart.plans.flat import first_rows, keyed_rows
+from propmart.plans.flat import keyed_rows
 from propmart.schema import ORIGIN_KINDS, source_kinds
-from propmart.sources.batched import KeyedTable
+from propmart.sources.batched import AppendTable, KeyedTable
 from propmart.sources.namespace import Namespace
-from propmart.streaming.job import StreamJob, cached
+from propmart.streaming.job import BATCH_STAMP, StreamJob, cached, stamps_in
 
 _MONTH = ("code_departement", "annee", "mois")
 _TOTALS_SCHEMA = """code_departement STRING, annee INT, mois INT,
@@ -23,8 +24,10 @@ _TOTALS_SCHEMA = """code_departement STRING, annee INT, mois INT,
 class MonthlyTotals(StreamJob):
     """Keep sales and prices per department and month in ``monthly_totals``.
 
-    A sale counts by the first row of its latest release, which ``counted_sales`` remembers. When a
-    better row arrives, the old one is taken out of the totals and the new one put in.
+    A sale counts by the first row of its latest release. When a better row arrives, the old one is
+    taken out of the totals and the new one put in. Spark's state store knows each sale's best row
+    and the batches that mentioned it, so only a revised sale is looked up in ``counted_sales``, and
+    only in those batches.
     """
 
     columns = ("id_mutation", "date_mutation", "code_departement", "valeur_fonciere")
@@ -32,24 +35,35 @@ class MonthlyTotals(StreamJob):
     def __init__(self, target: Namespace):
         super().__init__(target)
         counted = storage_schema(ORIGIN_KINDS | source_kinds(*self.columns))
-        self.sales = KeyedTable(target, "counted_sales", counted, ["id_mutation"])
+        self.sales = AppendTable(target, "counted_sales", counted)
         totals = StructType.fromDDL(_TOTALS_SCHEMA)
         self.totals = KeyedTable(target, "monthly_totals", totals, _MONTH)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        precedence = [F.desc("date_publication"), "row_order"]
-        best = first_rows(rows, ["id_mutation"], precedence, *self.columns)
-        # A small batch's ids are broadcast, so the stored sales are scanned but not shuffled.
-        touched = keyed_rows(rows, ["id_mutation"]).select("id_mutation").distinct()
-        counted = self.sales.read(before=batch).join(touched, "id_mutation", "left_semi")
-        counted = counted.selectExpr("id_mutation", "struct(*) AS old")
-        changes = best.join(counted, "id_mutation", "left").where(
-            """old IS NULL OR date_publication > old.date_publication
-               OR date_publication = old.date_publication AND row_order < old.row_order"""
+    def transform(self, flat: DataFrame) -> DataFrame:
+        """The best row so far of each sale that a batch mentions."""
+        sale, *details = self.columns
+        precedence = "-unix_date(date_publication) AS age, row_order, stamp"
+        best = f"min(struct({precedence}, date_publication, {', '.join(details)})) AS best"
+        return (
+            keyed_rows(flat, [sale], *details)
+            .withColumn("stamp", F.expr(BATCH_STAMP))
+            .groupBy(sale)
+            .agg(F.expr(best), F.expr("collect_set(stamp) AS seen"))
+            .selectExpr(sale, "best.*", f"{BATCH_STAMP} AS now", "seen")
+            .withColumn("stamps", F.expr("if(stamp = now, seen, NULL)"))
         )
-        with cached(changes):
-            self.sales.write(changes, batch)
-            entries = [_entries(changes, +1), _entries(changes.select("old.*"), -1)]
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            now, earlier = stamps_in(rows)
+            changes = rows.where("stamp = now")
+            if now is not None:
+                self.sales.write(changes, now)
+            revised = changes.where("size(seen) > 1").select("id_mutation")
+            counted = self.sales.read_batch(*earlier).join(revised, "id_mutation", "left_semi")
+            precedence = [F.desc("date_publication"), "row_order"]
+            replaced = dedup_keep_first(counted, ["id_mutation"], precedence)
+            entries = [_entries(changes, +1), _entries(replaced, -1)]
             totals = union_all([self.totals.read(before=batch), *entries]).groupBy(*_MONTH)
             totals = totals.agg(
                 F.expr("sum(sale_count) AS sale_count"),

@@ -12,7 +12,7 @@ from propmart.streaming.ingest import FirstSales, RowLoader
 from propmart.streaming.signals import ParcelBursts, PriceAlerts
 from propmart.streaming.totals import MonthlyTotals
 from tests.awkward import RELEASES
-from tests.support import assert_matches_sql, rows_of, write_data_folder
+from tests.support import assert_matches_sql, rows_of, work_done, write_data_folder
 
 JOBS = {
     "stream_load_rows": lambda target, model: RowLoader(target, model.communes),
@@ -63,6 +63,33 @@ def test_a_crash_right_after_a_write_loses_and_doubles_nothing(
     assert_matches_sql(resumed.result(), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", [*JOBS][2:])
+def test_a_small_batch_does_not_read_what_earlier_ones_stored(
+    spark, namespace, inbox, deliver, tmp_path, name
+):
+    history = write_data_folder(
+        tmp_path / "history",
+        rel_mutation=[{"id_mutation": "S", "id_parcelle": "P", "valeur_fonciere": Decimal(1)}],
+        rel_parcelle=[{"id_parcelle": "P", "code_commune": "C"}],
+        rel_commune=[{"code_commune": "C", "code_departement": "01"}],
+    )
+    job = JOBS[name](namespace, stored_model(spark, history))
+
+    def sales(label, count, release=RELEASES[0]):
+        same = {"date_mutation": "2021-01-05", "code_departement": "01", "valeur_fonciere": "9"}
+        same |= {"row_order": 1, "date_publication": release}
+        ids = (f"{label}{number}" for number in range(count))
+        return [same | {"id_mutation": own, "id_parcelle": own} for own in ids]
+
+    for label, count in (("small", 5), ("large", 500), ("larger", 600)):
+        deliver(job, sales(label, count))
+    revised = write_data_folder(tmp_path / "last", mutation_rows=sales("small", 8, RELEASES[1]))
+    flat_rows(spark, revised).write.mode("append").parquet(inbox)
+    with work_done(spark) as work:
+        job.start(inbox).awaitTermination()
+    assert 8 <= work["read"] < 100
+
+
 def test_a_revision_moves_a_sale_and_an_older_release_cannot_move_it_back(namespace, deliver):
     def version(release, day, department, price):
         return {
