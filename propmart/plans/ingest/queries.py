@@ -1,5 +1,7 @@
 """The ingest jobs run on a data folder. What they write goes to the shared scratch folder."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propmart import schema
@@ -138,10 +140,8 @@ def export_model_to_database(
     Without ``url``, an in-memory database inside the session's own process stands in.
     """
     model = dataset.stored_model(spark, data_dir)
-    if url:
-        return export.export_model(model, Database(spark, url), dataset.STORED_NAMES)
-    with in_memory_database(spark) as database:
-        return export.export_model(model, database, dataset.STORED_NAMES)
+    with nullcontext(Database(spark, url)) if url else in_memory_database(spark) as database:
+        return export.export_model(model, database, dataset.STORED_NAMES).drop("skipped_copies")
 
 
 def _restore(archive: DataFrame) -> str:

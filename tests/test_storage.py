@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import DateType, StructType, VarcharType
 
+from propmart.concurrency import run_together
 from propmart.operators.constraints import TableSpec
 from propmart.schema import DEGREES
-from propmart.sources import jdbc, scratch
+from propmart.sources import files, jdbc, scratch
 from propmart.sources.batched import AppendTable, KeyedTable
 from propmart.sources.namespace import insert_select, rebuild_tables
 from tests.support import frame, in_order, rows_of
@@ -76,6 +77,19 @@ def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     assert list(tmp_path.glob("*/rdd-*"))
 
 
+def test_a_scope_frees_its_own_folders_and_no_others(spark):
+    def is_stored(df):
+        return all(files.exists(spark, file) for file in df.inputFiles())
+
+    outside = scratch.stage(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = run_together(spark, {"job": lambda: scratch.stage(outside)})["job"]
+        assert is_stored(inside)
+    assert is_stored(outside) and not is_stored(inside)
+    scratch.release(outside)
+    assert not is_stored(outside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
@@ -92,8 +106,8 @@ def test_values_survive_an_export_and_a_second_one_leaves_one_copy(spark):
     ]
     with jdbc.in_memory_database(spark) as database:
         jdbc.export_jdbc([(PLACES, places(spark, rows))], database)
-        jdbc.export_jdbc([(PLACES, places(spark, rows))], database)
-        assert rows_of(database.read(PLACES)) == in_order(rows)
+        assert jdbc.export_jdbc([(PLACES, places(spark, rows))], database) == {"places": 1}
+        assert rows_of(database.read(PLACES)) == in_order(set(rows))
 
 
 def test_an_insert_that_partly_happened_is_completed_and_read_in_parallel(spark, monkeypatch):
