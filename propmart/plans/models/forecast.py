@@ -17,7 +17,10 @@ from propmart.sources.scratch import materialize
 _YEARLY_DECAY = 0.8
 # The national seasons count for this many of a department's own sales.
 _SEASON_PRIOR_SALES = 20_000
-_GROWTH_RATES = np.linspace(-0.5, 0.5, 1001)
+# The yearly growth, as a logarithm, is taken to be at most this much either way.
+_MAX_GROWTH = 0.5
+# A month with less than this share of the usual sales is probably not fully on record.
+_THIN_MONTH = 0.25
 
 
 def forecast_sales(model: Model, year: int) -> DataFrame:
@@ -59,24 +62,41 @@ def forecast_sales(model: Model, year: int) -> DataFrame:
 
 
 def _national_forecast(history: dict[int, int]) -> np.ndarray:
-    """Twelve months ahead from a Poisson model with one level per calendar month and a growth rate.
+    """Twelve months ahead, from one level per calendar month and a growth rate.
 
-    For a given rate the best levels have a closed form, so only the rate is searched.
+    Every month takes part, but a thin one counts the less the thinner it is. So neither a few
+    misdated sales long before the records begin nor the empty years after them pass for growth.
     """
-    t = np.arange(max(min(history, default=-1), -240), 0)
-    sales = np.array([history.get(month, 0) for month in t])
-    weights = _YEARLY_DECAY ** -(t // 12)
-    observed = np.bincount(t % 12, weights * sales, 12)
-
-    def exposure(rate: float) -> np.ndarray:
-        return np.bincount(t % 12, weights * np.exp(rate * t / 12), 12)
-
-    def log_likelihood(rate: float) -> float:
-        return (weights * sales) @ (rate * t / 12 - np.log(exposure(rate)[t % 12]))
-
-    # Under two years of history cannot tell growth from season.
-    rate = max(_GROWTH_RATES, key=log_likelihood) if len(t) >= 24 else 0.0
-    seen = exposure(rate)
-    average = np.full(12, observed.sum() / seen.sum())
-    levels = np.divide(observed, seen, out=average, where=seen > 0)
-    return levels * np.exp(rate * np.arange(12) / 12)
+    if not history:
+        return np.zeros(12)
+    t, sales = np.array(sorted(history.items())).T
+    rate = _growth_rate(history) / 12
+    # Logarithms, because neither the decay nor the trend of many centuries fits a float.
+    log_decay = np.log(_YEARLY_DECAY) * (t[-1] // 12 - t // 12)
+    log_levels = np.log(sales) - rate * (t - t[-1])
+    usual = _weighted_median(log_levels, np.exp(log_decay) * sales)
+    log_weights = log_decay + 2 * np.minimum(log_levels - usual - np.log(_THIN_MONTH), 0)
+
+    observed = np.bincount(t % 12, np.exp(log_weights) * sales, 12)
+    exposure = np.bincount(t % 12, np.exp(log_weights + rate * (t - t[-1])), 12)
+    average = np.full(12, observed.sum() / exposure.sum())
+    levels = np.divide(observed, exposure, out=average, where=exposure > 0)
+    # A trend is carried over a gap in the records for two years at most.
+    return levels * np.exp(rate * (np.arange(12) + min(-t[-1], 24)))
+
+
+def _growth_rate(history: dict[int, int]) -> float:
+    """The median log ratio of a month to the same one a year before, by weight of evidence."""
+    pairs = [(t, sales, history[t - 12]) for t, sales in history.items() if t - 12 in history]
+    # Under two years of history cannot tell growth from chance.
+    if len(pairs) < 12:
+        return 0.0
+    t, sales, before = np.array(pairs, float).T
+    evidence = _YEARLY_DECAY ** ((t.max() - t) // 12) * sales * before / (sales + before)
+    return np.clip(_weighted_median(np.log(sales / before), evidence), -_MAX_GROWTH, _MAX_GROWTH)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    so_far = np.cumsum(weights[order])
+    return values[order][np.searchsorted(so_far, so_far[-1] / 2)]

@@ -1,13 +1,14 @@
 """Score how likely it is that a sale's price is not a market price, and why.
 
-No sale is labelled, so the model is one of prices. Each sale gets an expected price from the
+The model is one of prices and needs no labels. Each sale gets an expected price from the
 medians of similar sales nearby. Each explanation says how far from that expectation a price tends
 to lie, and Bayes' rule weighs them against each other:
 
 * *market*: close to it, within the usual spread for that kind of property;
 * *family transfer*: about a third of it;
 * *token price*: a few euros, whatever the property;
-* *portfolio deal*: several times it, or a deed with many premises, or one price on several deeds;
+* *portfolio deal*: several times it, or a deed with many premises, or the total price written on
+  more deeds of one commune and day than chance explains;
 * *typing error*: the market price with its decimal point moved.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.model import Model
-from propmart.operators.joins import lookup_left
+from propmart.operators.joins import balanced_join, lookup_left
 from propmart.plans.market.prices import parcel_land
 from propmart.sources.scratch import materialize, stage
 
@@ -30,7 +31,7 @@ PRIORS = {
 }
 TOKEN_PRICE = 10
 # From this many homes or business premises on, a deed is more likely a portfolio than not.
-PORTFOLIO_PREMISES = 6
+PORTFOLIO_PREMISES = 3
 
 # The groups whose median corrects the expected price, in turn. Each correction is damped as if the
 # group had this many further sales that need none.
@@ -44,22 +45,32 @@ _BENCHMARKS = {
 _MIN_SALES_FOR_MEDIAN, _MIN_SALES_FOR_SPREAD = 3, 20
 _DEFAULT_SPREAD, _MIN_SPREAD = 0.6, 0.15
 
+_DEED = ("code_commune", "date_mutation", "valeur_fonciere")
+
 
 def non_market_scores(model: Model) -> DataFrame:
     """Each sale with its ``expected_value``, the probability of each explanation and their sum.
 
     ``likely_cause`` names the strongest explanation once ``non_market_score`` reaches one half.
     """
-    sales = _with_expectation(materialize(_described_sales(model)))
+    described = materialize(_described_sales(model))
+    sales = lookup_left(
+        _with_expectation(described), _shared_prices(described), _DEED, ["same_deeds", "by_chance"]
+    ).fillna({"same_deeds": 1, "by_chance": 0})
 
-    def density(mean: float, extra_spread: float = 0) -> str:
+    def density(mean: float | str, extra_spread: float = 0) -> str:
         """Student's t with six degrees of freedom: like a normal, but not surprised so easily."""
         scale = f"hypot(spread, {extra_spread})"
-        return f"coalesce(pow(1 + pow((gap - {mean}D) / {scale}, 2) / 6, -3.5) / {scale}, 1)"
+        return f"coalesce(pow(1 + pow((gap - double({mean})) / {scale}, 2) / 6, -3.5) / {scale}, 1)"
 
     slips = [density(digits * math.log(10)) for digits in (-3, -2, -1, 1, 2, 3)]
     # Odds that the deed itself, whatever its price, covers a portfolio.
-    bulk = f"pow(premises / {PORTFOLIO_PREMISES - 0.5}D, 4) + pow((same_deeds - 1) / 2, 4)"
+    bulk = f"pow(premises / {PORTFOLIO_PREMISES - 0.5}D, 8)"
+    # Odds that it shares its price by design, from the deeds beyond a generous Poisson allowance.
+    # That price is then the sum of all their values, whatever their number.
+    surplus = "greatest(same_deeds - 1 - by_chance - 4 * sqrt(by_chance), 0)"
+    shared = f"pow({surplus} / (2 + by_chance), 4)"
+    total = "ln(greatest(same_deeds - by_chance, 2))"
     # A price that covers more than the deed lists is likelier if it already lists several premises.
     spread_out = "if(premises > 1, 10, 0.2)"
     is_token = f"(valeur_fonciere <= {TOKEN_PRICE}) IS TRUE"
@@ -67,7 +78,7 @@ def non_market_scores(model: Model) -> DataFrame:
         "family_transfer": f"{PRIORS['family_transfer']} * {density(-math.log(3), 0.5)}",
         "token_price": f"{PRIORS['token_price']} * {density(-math.log(10_000), 2)}",
         "portfolio_deal": f"{PRIORS['portfolio_deal']} * {spread_out} * {density(math.log(4), 0.6)}"
-        f" + ({bulk}) * {density(0, 0.5)}",
+        f" + {bulk} * {density(0, 0.5)} + {shared} * {density(total, 0.2)}",
         "typing_error": f"{PRIORS['typing_error']} * ({' + '.join(slips)}) / {len(slips)}",
         "market": f"{1 - sum(PRIORS.values())} * {density(0)}",
     }
@@ -123,11 +134,23 @@ def _described_sales(model: Model) -> DataFrame:
     )
 
 
-def _with_expectation(sales: DataFrame) -> DataFrame:
-    """Add the ``expected`` log unit price, the ``gap`` to it, its ``spread`` and ``same_deeds``."""
-    deed = ["code_commune", "date_mutation", "valeur_fonciere"]
-    shared = sales.groupBy(*deed).agg(F.expr("count(*) AS same_deeds")).where("same_deeds > 1")
+def _shared_prices(sales: DataFrame) -> DataFrame:
+    """The prices on several deeds of one commune and day.
+
+    Beside their number, ``same_deeds``, stands how many others a deed would meet ``by_chance``: the
+    day's other sales times the share that this price has on the commune's other days.
+    """
+    deeds = stage(sales.groupBy(*_DEED).agg(F.expr("count(*) AS same_deeds")))
+    shared = deeds.where("same_deeds > 1")
+    for name, keys in {"in_all": _DEED[:1], "on_day": _DEED[:2], "at_price": _DEED[::2]}.items():
+        sums = deeds.groupBy(*keys).agg(F.sum("same_deeds").alias(name))
+        shared = balanced_join(shared, sums, keys)
+    share = "(at_price - same_deeds) / greatest(in_all - on_day, 1)"
+    return shared.selectExpr("*", f"(on_day - 1) * {share} AS by_chance")
+
 
+def _with_expectation(sales: DataFrame) -> DataFrame:
+    """Add the ``expected`` log unit price, the ``gap`` to it and its usual ``spread``."""
     observed = f"if(valeur_fonciere > {TOKEN_PRICE}, ln(valeur_fonciere / size), NULL)"
     sales = sales.selectExpr("*", f"{observed} AS gap", "double(NULL) AS expected")
     # Gaps rounded to a hundredth take few distinct values, so a median's memory stays bounded.
@@ -149,5 +172,4 @@ def _with_expectation(sales: DataFrame) -> DataFrame:
         F.expr(f"if(count(gap) >= {_MIN_SALES_FOR_SPREAD}, {robust_spread}, NULL) AS spread")
     )
     sales = lookup_left(sales, stage(spreads), ["kind"], ["spread"])
-    sales = lookup_left(sales, shared, deed, ["same_deeds"])
-    return sales.fillna({"spread": _DEFAULT_SPREAD, "same_deeds": 1})
+    return sales.fillna({"spread": _DEFAULT_SPREAD})

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propmart.plans.models import forecast, non_market, rooms, segments, valuation
+from propmart.plans.models import forecast, non_market, positions, rooms, segments, valuation
 from propmart.sources.dataset import stored_model
 from propmart.sources.namespace import Namespace
 
@@ -36,3 +36,8 @@ def forecast_sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def non_market_sale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each sale is a family transfer, token price, portfolio deal or typing error."""
     return non_market.non_market_scores(stored_model(spark, data_dir))
+
+
+def locate_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A position for every parcel, estimated from its neighbours where it has no usable one."""
+    return positions.locate_parcels(stored_model(spark, data_dir).parcels)

@@ -38,29 +38,39 @@ PLACE_LEVELS = {"code_departement": 2.0, "code_commune": 1.5, "id_parcelle": 2.5
 
 # Used only if there is not a single sale to learn from.
 _FALLBACK_M2_PRICE = 2500
-# In log price: training ignores sales this far from the median, and caps errors at the second.
-_MAX_DEVIATION, _MAX_ERROR = 2.5, 0.4
+# In log price: how far a sale may pull from its commune's median in the first fit, and from that
+# fit in the second.
+_MAX_DEVIATION, _MAX_ERROR = 0.8, 0.4
+# With fewer sales, an odd price could be its commune's median. It is then held this near the
+# nation's.
+_MIN_SALES_FOR_MEDIAN, _MAX_UNCONFIRMED = 3, 1.0
 
 
 def train_valuation(model: Model, before: date, store: Namespace) -> None:
     """Fit the model on the home sales dated before ``before`` and write it to ``store``.
 
-    Coefficients and places are fitted in turn. The second turn knows the places, and damps sales
-    whose price is far from the first fit.
+    Coefficients and places are fitted in turn. No sale is left out, but odd prices are damped: at
+    first toward their commune's median, and in the second turn toward the first fit.
     """
     sales = _with_features(dated_home_sales(model).where(F.col("date_mutation") < before), model)
-    sales = materialize(sales.selectExpr(*FEATURES, *PLACE_LEVELS, "ln(m2_price) AS observed"))
-    # Rounded logs take a few hundred distinct values at most, which keeps this median small.
-    centre = sales.selectExpr("median(round(observed, 1))").first()[0]
+    sales = materialize(sales.selectExpr(*FEATURES, *PLACE_LEVELS, "ln(m2_price) AS stated"))
+    # Rounded logs take a few hundred distinct values at most, which keeps these medians small.
+    median = "median(round(stated, 1))"
+    nation = sales.selectExpr(median).first()[0]
 
     weights = {"intercept": math.log(_FALLBACK_M2_PRICE)} | dict.fromkeys(FEATURES, 0.0)
-    if centre is not None:
-        typical = sales.where(f"abs(observed - {centre}) <= {_MAX_DEVIATION}")
-        sales = sales if typical.isEmpty() else typical
+    if nation is None:
+        sales = sales.withColumnRenamed("stated", "observed")
+    else:
+        unconfirmed = _within(median, f"{nation}D", _MAX_UNCONFIRMED)
+        usual = f"if(count(*) >= {_MIN_SALES_FOR_MEDIAN}, {median}, {unconfirmed}) AS usual"
+        communes = stage(sales.groupBy("code_commune").agg(F.expr(usual)))
+        sales = lookup_left(sales, communes, ["code_commune"], ["usual"])
+        damped = _within("stated", f"coalesce(usual, {nation}D)", _MAX_DEVIATION)
+        sales = sales.withColumn("observed", F.expr(damped))
         weights = _regress(sales, "observed")
         sales = _with_premium(sales, stage(_place_evidence(sales, weights)))
-        fitted = f"({_linear_part(weights)} + premium)"
-        damped = f"greatest({fitted} - {_MAX_ERROR}, least({fitted} + {_MAX_ERROR}, observed))"
+        damped = _within("stated", f"({_linear_part(weights)} + premium)", _MAX_ERROR)
         sales = materialize(sales.withColumn("observed", F.expr(damped)))
         weights = _regress(sales, "observed - premium")
 
@@ -82,6 +92,10 @@ def value_homes(model: Model, since: date, store: Namespace) -> DataFrame:
     )
 
 
+def _within(value: str, centre: str, distance: float) -> str:
+    return f"greatest({centre} - {distance}, least({centre} + {distance}, {value}))"
+
+
 def _with_features(sales: DataFrame, model: Model) -> DataFrame:
     parcels = lookup_left(model.parcels, model.communes, ["code_commune"], ["code_departement"])
     place = ["code_departement", "code_commune", "surface_terrain"]

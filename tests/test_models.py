@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from statistics import fmean, median
 
@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from propmart.plans.market.queries import repeat_sales_index
-from propmart.plans.models import forecast, queries, rooms, valuation
+from propmart.plans.models import forecast, positions, queries, rooms, valuation
 from propmart.plans.models.queries import HOLDOUT_START
 from propmart.sources.dataset import stored_model
-from tests.support import assert_same_rows, records_of, rows_of, write_data_folder
+from tests.support import assert_same_rows, frame, records_of, rows_of, write_data_folder
 
 
 def held_out(sales):
@@ -53,6 +53,31 @@ def test_homes_are_valued_after_little_or_no_training(spark, awkward_dir, namesp
     assert valued and all(0 < row.predicted_value < math.inf for row in valued)
 
 
+def market(folder, deals):
+    """A data folder of made-up flats of 60 square metres, from ids, communes, days and prices."""
+    places = {place for _, place, _, _ in deals}
+    home = {"code_type_local": "2", "surface_reelle_bati": 60}
+    columns = ("id_mutation", "id_parcelle", "date_mutation", "valeur_fonciere")
+    return write_data_folder(
+        folder,
+        rel_mutation=[dict(zip(columns, (*deal, Decimal(round(price))))) for *deal, price in deals],
+        rel_bien=[home | {"id_bien": n, "id_mutation": deal[0]} for n, deal in enumerate(deals)],
+        rel_parcelle=[{"id_parcelle": place, "code_commune": place} for place in places],
+        rel_commune=[{"code_commune": place, "code_departement": "01"} for place in places],
+    )
+
+
+def test_a_place_far_cheaper_than_the_nation_keeps_its_evidence(spark, tmp_path):
+    rng, levels = random.Random(1), {"town": 300_000, "hamlet": 6_000}
+    places = enumerate(rng.choices(list(levels), [9, 1], k=1000))
+    deals = [
+        (f"S{n}", place, date(2017 + n % 4, 6, 1), levels[place] * rng.lognormvariate(0, 0.05))
+        for n, place in places
+    ]
+    valued = rows_of(queries.home_valuation(spark, market(tmp_path, deals)))
+    assert all(0.7 < value / float(price) < 1.4 for _, price, value in valued)
+
+
 def test_predicted_rooms_beat_the_median(spark, medium_dir):
     homes = queries.impute_rooms(spark, medium_dir).collect()
     usual = median(home.known_rooms for home in homes if home.is_training)
@@ -94,8 +119,14 @@ def test_segments_are_tight_and_ordered_by_price(spark, medium_dir):
     assert list(centres[:, 1]) == sorted(centres[:, 1])
 
 
-def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
-    months = queries.forecast_sales_volume(spark, medium_dir).collect()
+@pytest.mark.parametrize("stray_year", [None, 2005, 1990, 1])
+def test_the_forecast_beats_repeating_last_year(spark, medium_dir, stray_year):
+    model = stored_model(spark, medium_dir)
+    if stray_year:
+        misdated = model.sales.join(model.parcels, "id_parcelle", "left_semi").limit(1)
+        misdated = misdated.withColumn("date_mutation", F.expr(f"make_date({stray_year}, 6, 1)"))
+        model.sales = model.sales.unionByName(misdated)
+    months = forecast.forecast_sales(model, HOLDOUT_START.year).collect()
     error = sum((month.forecast_sales - month.actual_sales) ** 2 for month in months)
     assert error <= 0.8 * sum((month.last_year_sales - month.actual_sales) ** 2 for month in months)
 
@@ -176,6 +207,55 @@ def test_planted_non_market_sales_get_their_cause(spark, tmp_path):
     assert dict(found.collect()) == {sale: cause for sale, (*_, cause) in deals.items()}
 
 
+@pytest.mark.parametrize("volume", [300, 30_000])
+def test_round_prices_in_a_busy_commune_raise_no_false_alarm(spark, tmp_path, volume):
+    rng, days = random.Random(2), [date(2019, 1, 1) + timedelta(n) for n in range(60)]
+    prices = (round(300_000 * rng.lognormvariate(0, 0.15), -4) for _ in range(volume))
+    deals = [(f"S{n}", "city", rng.choice(days), price) for n, price in enumerate(prices)]
+    deals += [(f"alike{n}", "city", days[0], 301_000) for n in range(4)]
+    portfolio = [(f"bulk{n}", "city", days[1], 5 * 300_000) for n in range(5)]
+    scored = queries.non_market_sale_scores(spark, market(tmp_path, deals + portfolio))
+    flagged = scored.where("likely_cause IS NOT NULL").select("id_mutation", "likely_cause")
+    assert dict(flagged.collect()) == {deal[0]: "portfolio_deal" for deal in portfolio}
+
+
+def test_non_market_scores_agree_with_the_clerks(spark, medium_dir):
+    reviews = spark.read.parquet(f"{medium_dir}/sale_reviews.parquet").where("verdict IS NOT NULL")
+    judged = queries.non_market_sale_scores(spark, medium_dir).join(reviews, "id_mutation")
+    found = Counter(rows_of(judged.selectExpr("verdict != 'market'", "likely_cause IS NOT NULL")))
+    assert found[True, True] >= 1.5 * max(found[False, True], found[True, False]), found
+
+
+def test_parcels_are_placed_far_better_than_by_their_commune(spark, medium_dir):
+    parcels = stored_model(spark, medium_dir).parcels.select("id_parcelle", "code_commune")
+    located = queries.locate_parcels(spark, medium_dir).join(parcels, "id_parcelle")
+    found = located.where("is_located").toPandas()
+    found = found.groupby("code_commune").filter(lambda commune: len(commune) >= 20)
+    centres = found.groupby("code_commune")[["longitude", "latitude"]].transform("mean")
+
+    def error(longitude, latitude):
+        across = (longitude - found.longitude) * np.cos(np.radians(found.latitude))
+        return np.hypot(across, latitude - found.latitude).median()
+
+    baseline = error(centres.longitude, centres.latitude)
+    assert error(found.estimated_longitude, found.estimated_latitude) <= 0.15 * baseline
+
+
+def test_an_estimate_uses_only_other_parcels_of_the_commune(strained):
+    rows = [("A1", "A", 1.0, 1.0), ("A2", "A", 2.0, 2.0), ("B1", "B", 5.0, 5.0)]
+    rows += [("B2", "B", 5.0, 95.0), ("C1", "C", None, 3.0)]
+    rows += [(f"B3{n}", "B", None, None) for n in range(20)]
+    schema = "id_parcelle STRING, code_commune STRING, longitude DOUBLE, latitude DOUBLE"
+    found = rows_of(positions.locate_parcels(frame(strained, schema, rows)))
+    assert [row[1:] for row in found] == [
+        (True, 2, 2, 1, 1),
+        (True, 1, 1, 2, 2),
+        (True, None, None, 5, 5),
+        *[(False, 5, 5, 5, 5)] * 21,
+        (False, None, None, None, None),
+    ]
+
+
 def test_non_market_scores_are_probabilities_for_every_sale(spark, awkward_dir):
     scored = rows_of(queries.non_market_sale_scores(spark, awkward_dir))
     assert len(scored) == stored_model(spark, awkward_dir).sales.count()
@@ -192,6 +272,7 @@ def test_non_market_scores_are_probabilities_for_every_sale(spark, awkward_dir):
         queries.commune_market_segments,
         queries.forecast_sales_volume,
         queries.non_market_sale_scores,
+        queries.locate_parcels,
         repeat_sales_index,
     ],
 )
