@@ -5,8 +5,10 @@ street: codes repeat in every commune, also within one that grew by merger, and
 two streets of one name. So a street is settled by two pieces of evidence that agree.
 
 1. Communes are restated as today's, parcels as their original *site*, and names are normalised.
-2. *Spellings* that have both a code and a name are clustered within their commune. Two belong
-   together if they share the code and nearly the name, or share a site and either of the two.
+2. *Spellings* that have both a code and a name are clustered within their commune. Two are related
+   if they share the code and nearly the name, or share sites and either of the two. A spelling
+   follows only its best-supported relative, and only a more used one, so a stray row that mixes up
+   two streets joins one of them and cannot unite them.
 3. A mention that lacks the code or the name adopts the street that its best clue points to. It
    never links two streets, so a vague mention cannot merge them.
 4. A missing house number is filled in where the site has only one on that street.
@@ -19,7 +21,7 @@ from propmart.concurrency import run_together
 from propmart.functions.addresses import house_number, house_suffix, plain_words, street_name
 from propmart.model import Model
 from propmart.operators.dedup import dedup_keep_first
-from propmart.operators.graph import connected_components
+from propmart.operators.graph import follow_chains
 from propmart.operators.joins import balanced_join, lookup_left
 from propmart.operators.similarity import MAX_EDITS, near_duplicates
 from propmart.plans.flat import clean_columns, keyed_rows
@@ -37,6 +39,9 @@ MENTION = (
 )
 
 _SPELLING = ["commune", "code", "name"]
+# Shared sites relate a spelling to another only if they hold this share of its rows. A few rows
+# with a wrong code or name stay far below it.
+_MIN_SHARED_ROWS = 0.2
 
 
 def resolve_addresses(flat: DataFrame, model: Model) -> DataFrame:
@@ -109,7 +114,7 @@ def _sites(flat: DataFrame, model: Model) -> DataFrame:
 
 def _cluster_spellings(mentions: DataFrame) -> DataFrame:
     """Add ``street``: the commune, code and name of the most used spelling of the same street."""
-    # A component is named after its smallest node, so the most used spelling must sort first.
+    # The most used spelling sorts first, and every spelling follows one that sorts before it.
     node = f"struct(-sum(row_count) AS rarity, {', '.join(_SPELLING)}) AS node"
     spellings = materialize(mentions.groupBy(*_SPELLING).agg(F.expr(node)))
     mentions = balanced_join(mentions, spellings, _SPELLING)
@@ -118,20 +123,40 @@ def _cluster_spellings(mentions: DataFrame) -> DataFrame:
     for side in "ab":
         nodes = spellings.toDF("commune", "code", f"text_{side}", side)
         misspelt = balanced_join(misspelt, nodes, ["commune", "code", f"text_{side}"])
+    misspelt = misspelt.selectExpr("greatest(a, b) node", "least(a, b) successor", "2D support")
 
-    shared = ["commune", "site", "part"]
-    on_site = mentions.where("site IS NOT NULL").selectExpr(
-        "commune", "site", "explode(array('code ' || code, 'name ' || name)) AS part", "node AS a"
+    relatives = misspelt.unionByName(_site_sharers(mentions))
+    followed = dedup_keep_first(relatives, ["node"], [F.desc("support"), "successor"])
+    street = F.coalesce("end", "node").dropFields("rarity")
+    return (
+        lookup_left(mentions, follow_chains(followed), ["node"], ["end"])
+        .withColumns({"street": street, "matched_by": F.lit("code and name")})
+        .drop("node", "end")
     )
-    anchors = on_site.groupBy(*shared).agg(F.expr("min(a) AS b"), F.expr("max(a) AS last"))
-    neighbours = balanced_join(on_site, anchors.where("b != last"), shared)
 
-    clusters = connected_components(misspelt.select("a", "b").union(neighbours.select("a", "b")))
-    street = F.coalesce("component", "node").dropFields("rarity")
+
+def _site_sharers(mentions: DataFrame) -> DataFrame:
+    """Pairs of spellings with one code or name on one site.
+
+    The ``support`` is the share of the rarer one's rows that the other matches there.
+    """
+    shared = ["commune", "site", "part"]
+    on_site = (
+        mentions.where("site IS NOT NULL")
+        .selectExpr("*", "explode(array('code ' || code, 'name ' || name)) AS part")
+        .groupBy(*shared, "node")
+        .agg(F.expr("sum(row_count) AS here"))
+    )
+    # Each spelling meets only the site's prevailing one, so a busy site makes no more pairs.
+    anchors = on_site.groupBy(*shared).agg(F.expr("min(struct(-here AS fewer, node)) AS anchor"))
     return (
-        lookup_left(mentions, clusters, ["node"], ["component"])
-        .withColumns({"street": street, "matched_by": F.lit("code and name")})
-        .drop("node", "component")
+        balanced_join(on_site, anchors, shared)
+        .where("node != anchor.node")
+        .selectExpr("*", "greatest(node, anchor.node) rarer", "least(node, anchor.node) successor")
+        .groupBy("rarer", "successor")
+        .agg(F.expr("sum(here) / -rarer.rarity AS support"))
+        .where(f"support >= {_MIN_SHARED_ROWS}")
+        .withColumnRenamed("rarer", "node")
     )
 
 

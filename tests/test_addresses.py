@@ -1,5 +1,9 @@
 """Address resolution on made-up addresses, with made-up typing errors, whose truth is known."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
 from propmart.plans.registers.addresses import MENTION
@@ -87,3 +91,36 @@ def test_every_row_is_accounted_for_once(spark, awkward_dir):
     rows = len(records_of("raw_rows", awkward_dir)) + len(records_of("sale_prices", awkward_dir))
     assert sum(row.row_count for row in found) == rows
     assert len({tuple(row[column] for column in MENTION) for row in found}) == len(found)
+
+
+def address_ids(spark, folder, written):
+    """The id that each of the ``written`` rows gets."""
+    rows = [dict(zip(COLUMNS, text.split("|"))) for text in written]
+    found = resolve_addresses(spark, write_data_folder(folder, mutation_rows=rows)).collect()
+    ids = {tuple(row[column] for column in MENTION): row.address_id for row in found}
+    return [ids[mention(text)] for text in written]
+
+
+def test_stray_rows_do_not_unite_two_streets(spark, tmp_path):
+    established = ["C|P1|1||0010|RUE DU MOULIN", "C|P2|1||0020|AVENUE FOCH"] * 20
+    strays = ["C|P1|1||0010|AVENUE FOCH", "C|P2|1||0010|AVENUE FOCH"]
+    ids = address_ids(spark, tmp_path, established + strays)
+    assert ids[0] != ids[1] and len(set(ids)) == 2
+
+
+@pytest.mark.parametrize("size", [3000, 30_000])
+def test_precision_and_recall_hold_with_one_wrong_row_in_a_hundred(spark, tmp_path, size):
+    rng, truths, written = random.Random(size), [], []
+    names = [f"RUE {''.join(rng.choices('BCFGHJKMNPQVWXZ', k=9))}" for _ in range(40)]
+    for _ in range(size):
+        street, number = rng.randrange(len(names)), rng.randint(1, 15)
+        code, name = (rng.randrange(len(names)) if rng.random() < 0.005 else street for _ in "ab")
+        truths.append((street, number))
+        written.append(f"C|P{street}-{number}|{number}||{code:04}|{names[name]}")
+    ids = address_ids(spark, tmp_path, written)
+
+    def pairs(labels):
+        return sum(math.comb(count, 2) for count in Counter(labels).values())
+
+    right = pairs(zip(truths, ids))
+    assert right >= 0.97 * pairs(ids) and right >= 0.97 * pairs(truths)
