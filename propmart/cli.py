@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from propmart.catalog import all_queries
+from propmart.functions.cleaning import ISO_DATE
 from propmart.model import Model
 from propmart.plans.dashboard.end_to_end import load_and_rank
 from propmart.plans.dashboard.refresh import refresh_pages
 from propmart.plans.ingest import deliveries
 from propmart.plans.ingest.export import export_model
-from propmart.plans.ingest.load import import_flat
-from propmart.plans.releases.merge import LocationDimension, SaleTable
+from propmart.plans.ingest.load import SourceFormat, import_flat
+from propmart.plans.releases.growing_star import GrowingStar
+from propmart.plans.releases.merge import LocationDimension, SaleTable, each_release
 from propmart.plans.star import build, extract
 from propmart.session import build_session
 from propmart.sources.csv_files import read_lines
@@ -50,9 +52,10 @@ _STREAM_JOBS: dict[str, Callable[[Namespace, Model], StreamJob]] = {
 }
 
 
-def import_file(spark: SparkSession, source: str, model: str) -> DataFrame:
+def import_file(spark: SparkSession, source: str, model: str, **layout) -> DataFrame:
     """Load a flat file into the relational model."""
-    return import_flat(_flat_source(spark, source), Namespace(spark, model)).tables
+    flat = _flat_source(spark, source)
+    return import_flat(flat, Namespace(spark, model), layout=SourceFormat(**layout)).tables
 
 
 def import_folder(spark: SparkSession, folder: str, landing: str, model: str) -> DataFrame:
@@ -61,9 +64,10 @@ def import_folder(spark: SparkSession, folder: str, landing: str, model: str) ->
     return report.tables
 
 
-def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
+def audit_folder(spark: SparkSession, folder: str, target: str | None) -> DataFrame:
     """Check delivered files without loading them."""
-    return deliveries.audit_files(read_lines(spark, folder))
+    audit = deliveries.audit_files(read_lines(spark, folder))
+    return Namespace(spark, target).write("file_audit", audit) if target else audit
 
 
 def build_star(spark: SparkSession, model: str, star: str) -> DataFrame:
@@ -76,10 +80,12 @@ def refresh_dashboard(spark: SparkSession, star: str, target: str) -> DataFrame:
     return refresh_pages(Namespace(spark, star), Namespace(spark, target))
 
 
-def run_all(spark: SparkSession, source: str, model: str, star: str, target: str) -> DataFrame:
+def run_all(
+    spark: SparkSession, source: str, model: str, star: str, target: str, **layout
+) -> DataFrame:
     """Import, build the star and refresh the dashboard; show the departments by value."""
-    flat = _flat_source(spark, source)
-    ranking = load_and_rank(flat, Namespace(spark, model), Namespace(spark, star))
+    flat, written_as = _flat_source(spark, source), SourceFormat(**layout)
+    ranking = load_and_rank(flat, Namespace(spark, model), Namespace(spark, star), written_as)
     refresh_dashboard(spark, star, target)
     return ranking
 
@@ -107,7 +113,24 @@ def merge(spark: SparkSession, releases: str, model: str, star: str, target: str
     locations.start_from(build.read_star(Namespace(spark, star))[build.LOCATION])
     sales.merge(flat)
     locations.extend(flat)
-    return sales.rows.read().groupBy("merge_action").count()
+    return sales.read().groupBy("merge_action").count()
+
+
+def extend_star(spark: SparkSession, releases: str, model: str, target: str) -> DataFrame:
+    """Apply releases one by one to a star that starts from the relational model."""
+    namespace = Namespace(spark, target)
+    star = GrowingStar(namespace)
+    star.start_from(Model.stored_in(Namespace(spark, model)))
+    for release, rows in each_release(spark.read.parquet(releases)).items():
+        star.apply(rows, release)
+    return build.star_row_counts(build.read_star(namespace))
+
+
+def compact(spark: SparkSession, target: str, keep: int) -> DataFrame:
+    """Compact a merged sale table to the states of its latest releases."""
+    sales = SaleTable(Namespace(spark, target))
+    sales.compact(keep)
+    return sales.history().orderBy("as_of", "annee")
 
 
 def stream(
@@ -154,15 +177,21 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, help=_ARGUMENTS[argument])
         return subparser
 
-    add(import_file, "source", "model")
+    def describe_source(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--date-format", default=ISO_DATE, help="such as dd/MM/yyyy")
+        subparser.add_argument("--multi-line", action="store_true", help="quotes hold line breaks")
+
+    describe_source(add(import_file, "source", "model"))
     add(import_folder, "folder", "landing", "model")
-    add(audit_folder, "folder")
+    add(audit_folder, "folder").add_argument("--target", help="store the whole audit here")
     add(build_star, "model", "star")
     add(refresh_dashboard, "star", "target")
-    add(run_all, "source", "model", "star", "target")
+    describe_source(add(run_all, "source", "model", "star", "target"))
     add(export, "model", "url")
     add(publish, "model", "target").add_argument("--year", type=int, help="replace only this year")
     add(merge, "releases", "model", "star", "target")
+    add(extend_star, "releases", "model", "target")
+    add(compact, "target").add_argument("--keep", type=int, default=3, help="states to keep")
     streaming = add(stream, "inbox", "model", "target")
     streaming.add_argument("--job", required=True, choices=_STREAM_JOBS)
     streaming.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")

@@ -20,7 +20,7 @@ def warehouse(spark, small_dir, tmp_path_factory):
     with open(folder / "delivered/sales.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([SOURCE_COLUMNS, *rows])
     places = ("delivered/sales.csv", "model", "star", "pages")
-    main(["run-all", *(f"{folder}/{place}" for place in places)])
+    main(["run-all", *(f"{folder}/{place}" for place in places), "--multi-line"])
     return folder
 
 
@@ -50,6 +50,13 @@ def test_commands_show_their_result(warehouse, small_dir, tmp_path, capsys, comm
     assert shown in capsys.readouterr().out
 
 
+def test_an_audit_can_be_stored_whole(spark, tmp_path):
+    for number in range(250):
+        (tmp_path / f"{number}.csv").write_text("id_mutation\n" * (number % 50 == 0))
+    main(["audit-folder", str(tmp_path), "--target", f"{tmp_path}-audit"])
+    assert spark.read.parquet(f"{tmp_path}-audit/file_audit").count() == 250
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["queries"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
