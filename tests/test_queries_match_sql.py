@@ -4,10 +4,11 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from propmart.catalog import all_queries
 from propmart.expected_sql import has_expected_sql
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_declared_types, assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = {name: name for name in QUERIES if has_expected_sql(name)} | {
@@ -17,8 +18,35 @@ STATEMENTS = {name: name for name in QUERIES if has_expected_sql(name)} | {
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_sound_plan(df: DataFrame) -> None:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
 @pytest.fixture(scope="module")
-def checks(request, spark, strained, small_dir, awkward_dir, empty_dir) -> Iterator[dict]:
+def inspected_steps(spark) -> Iterator[None]:
+    """Look at the plan of every write and checkpoint, where most of a job's work is done."""
+    frames = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frames.checkpoint
+
+    def inspected_write(writer, *args, **options):
+        assert_sound_plan(writer._df)
+        return write(writer, *args, **options)
+
+    def inspected_checkpoint(df):
+        assert_sound_plan(df)
+        return checkpoint(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspected_write)
+        patch.setattr(frames, "checkpoint", inspected_checkpoint)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(
+    request, inspected_steps, spark, strained, small_dir, awkward_dir, empty_dir
+) -> Iterator[dict]:
     """The selected comparisons, started ahead: on such small data one query leaves cores idle."""
     setups = {
         "awkward": (strained, awkward_dir),
@@ -28,10 +56,11 @@ def checks(request, spark, strained, small_dir, awkward_dir, empty_dir) -> Itera
 
     def check(data: str, name: str) -> None:
         session, data_dir = setups[data]
-        result = QUERIES[name](session, data_dir).drop("id_fait")
-        assert_matches_sql(result, STATEMENTS[name], data_dir)
-        plan = final_plan(result)
-        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+        result = QUERIES[name](session, data_dir)
+        assert_declared_types(result, name)
+        assert_sound_plan(result)
+        if name in STATEMENTS:
+            assert_matches_sql(result.drop("id_fait"), STATEMENTS[name], data_dir)
 
     selected = [
         (item.callspec.params["data"], item.callspec.params["name"])
@@ -47,3 +76,9 @@ def checks(request, spark, strained, small_dir, awkward_dir, empty_dir) -> Itera
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(checks: dict[tuple, Future], data: str, name: str):
     checks[data, name].result()
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_has_its_types(checks: dict[tuple, Future], data: str, name: str):
+    checks[data, name].result()
