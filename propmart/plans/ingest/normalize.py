@@ -278,21 +278,17 @@ def _stored(table: LoadedTable) -> LoadedTable:
     if spec.name in schema.CODE_TABLES:
         return LoadedTable.of(spec, stage(table.rows))
     if table.unsettled is None:
-        doubtful, clear = _set_apart(table.rows, "reason IS NOT NULL")
+        rows = table.rows.withColumn("raw", F.expr("CASE WHEN reason IS NOT NULL THEN raw END"))
+        doubtful, clear = stage_split(rows, "reason IS NOT NULL")
     else:
         # Raw keys are distinct, so only a key that cleaning has changed can collide with another.
         # Just those few rows and their rivals are shuffled a second time.
         respelt = " OR ".join(f"raw.{column} != {column}" for column in key)
-        doubtful, clear = _set_apart(table.unsettled, f"reason IS NOT NULL OR {respelt}")
+        doubtful, clear = stage_split(table.unsettled, f"reason IS NOT NULL OR {respelt}")
         contested = doubtful.where(respelt).select(*key)
         rivals = clear.join(contested, key, "left_semi")
         doubtful = stage(settle_key(doubtful.unionByName(rivals), key, _FILE_ORDER))
         clear = clear.join(contested, key, "left_anti").withColumn("leads", F.lit(True))
+    # Saying that these rows have no reason lets Spark skip them when it looks for rejects.
+    clear = clear.withColumn("reason", F.expr("string(NULL)"))
     return replace(LoadedTable.of(spec, doubtful), rows=doubtful.unionByName(clear))
-
-
-def _set_apart(rows: DataFrame, is_doubtful: str) -> tuple[DataFrame, DataFrame]:
-    """Stage the doubtful rows with their raw values, and the others, none rejected, without."""
-    rows = rows.withColumn("raw", F.expr(f"CASE WHEN {is_doubtful} THEN raw END"))
-    doubtful, clear = stage_split(rows, "raw IS NOT NULL")
-    return doubtful, clear.withColumn("reason", F.expr("string(NULL)"))
