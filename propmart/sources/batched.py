@@ -40,6 +40,7 @@ class AppendTable:
     """A table whose rows are those of all its batches."""
 
     key: Sequence[str] = ()
+    snapshot_every: int | None = None
 
     def __init__(
         self,
@@ -98,6 +99,7 @@ class AppendTable:
         spark, note = self.namespace.spark, self.namespace.path(f"{self.name}/{LAYOUT_NOTE}")
         if not files.read_note(spark, note):
             layout = {"kind": type(self).__name__, "key": self.key, "columns": self.schema.json()}
+            layout["snapshot_every"] = self.snapshot_every
             files.write_note(spark, note, json.dumps(layout))
         columns = rows.selectExpr(*self.schema.names)
         self.namespace.write(f"{self.name}/batch={batch}", columns, self.partition_by)
@@ -175,7 +177,7 @@ class KeyedTable(AppendTable):
         """
         if self.snapshot_every is not None:
             raise ValueError("a table that takes snapshots is not compacted")
-        if oldest == 0 or not self.keeps_state_after(oldest):
+        if oldest < max(self.oldest_kept(), 1):
             return
         if not self.has_batch(_base(oldest)):
             superseding = self.read_batch(oldest).select(*self.key)
@@ -189,9 +191,9 @@ class KeyedTable(AppendTable):
             else:
                 log.warning("%s is outdated and can be removed", folder)
 
-    def keeps_state_after(self, batch: int) -> bool:
-        """Whether no compaction has given up the table as this batch left it."""
-        return not any(_number(label) >= batch for label in self._complete() if "base" in label)
+    def oldest_kept(self) -> int:
+        """The first batch whose state no compaction has given up."""
+        return max((_number(label) + 1 for label in self._complete() if "base" in label), default=0)
 
     def as_sql(self) -> str:
         newest = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {_BATCH_OF_ROW} DESC)"
@@ -200,18 +202,19 @@ class KeyedTable(AppendTable):
 
     def _layers(self, before: int) -> list[int | str]:
         """The folders that make up a state, oldest first, back to a snapshot or a base."""
-        layers: list[int | str] = []
-        if self.snapshot_every is None and not self.keeps_state_after(before - 1):
-            raise StateNotKept(f"{self.name} no longer keeps its state before batch {before}")
-        for batch in reversed(range(before)):
-            if self.has_batch(batch):
-                layers.append(batch)
+        if self.snapshot_every is None:
+            oldest = self.oldest_kept()
+            if oldest and before <= oldest:
+                raise StateNotKept(f"{self.name} no longer keeps its state before batch {before}")
+            base = [_base(oldest)] if oldest else []
+            return base + [batch for batch in self.batches() if oldest <= batch < before]
+        # A stream makes endless batches, so they are not listed but walked back from the last.
+        layers = []
+        for batch in filter(self.has_batch, reversed(range(before))):
+            layers.insert(0, batch)
             if files.exists(self.namespace.spark, self._path(batch, "_SNAPSHOT")):
                 break
-            if self.has_batch(_base(batch)):
-                layers.append(_base(batch))
-                break
-        return layers[::-1]
+        return layers
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return dedup_keep_first(changes, self.key, [F.desc("batch")])
@@ -242,7 +245,7 @@ def open_batched(namespace: "Namespace", name: str) -> AppendTable | None:
     if not layout["key"]:
         return AppendTable(namespace, name, schema)
     kind = GroupedTable if layout["kind"] == GroupedTable.__name__ else KeyedTable
-    return kind(namespace, name, schema, layout["key"])
+    return kind(namespace, name, schema, layout["key"], layout["snapshot_every"])
 
 
 def _base(oldest: int) -> str:
