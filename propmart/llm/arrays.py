@@ -5,7 +5,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -20,8 +19,14 @@ class Words(NamedTuple):
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash for each code. Unlike the codes, it is the same in every batch."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        data, bounds = flat_bytes(self.vocabulary)
+        limbs = bounds_of((np.diff(bounds) + 7) // 8)
+        word = owners(limbs)
+        start = bounds[word] + 8 * places(limbs)
+        remaining = (bounds[1:][word] - start).astype(np.uint64)
+        # The shift drops the bytes that belong to the next word.
+        content = octets(np.pad(data, (0, 8)))[start] << 8 * (8 - np.minimum(remaining, 8))
+        return mix(np.add.reduceat(mix(content ^ mix(remaining)), limbs[:-1]))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -42,6 +47,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def octets(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one little-endian number, without copying them."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each element of lists that lie one after the other, the number of its list."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -36,7 +36,12 @@ def documents(docs: DataFrame) -> DataFrame:
     return texts_of(one_row_per_id(docs))
 
 
+def beside(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to ``notes`` on them. These grow with the corpus and are not broadcast."""
+    return docs.join(notes.hint("merge"), "doc_id", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return beside(rows, unwanted.select("doc_id"), "left_anti").select("row.*")

@@ -10,10 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propmart.llm.corpus import one_row_per_id, texts_of
+from propmart.llm.corpus import beside, one_row_per_id, texts_of
 from propmart.llm.line_signatures import (
     BITMAP,
-    CLASSES_PER_EXTRA_KEY,
     DIGEST,
     PrefixScheme,
     line_signatures,
@@ -24,13 +23,16 @@ from propmart.llm.tasks import settle
 from propmart.llm.text import WORD, let, words
 from propmart.operators.dedup import dedup_keep_first, top_per_group
 from propmart.operators.joins import balanced_join
+from propmart.operators.reshape import union_all
 from propmart.sources.scratch import release
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
+_PAIR = [*_LINE, "size", *_EARLIER, "earlier_size"]
+_POSTING = [*_LINE, "size", "position"]
 
-# A line first tries this many of the earliest lines under each of its keys.
-_FIRST_TRIES = 4
+# A line first tries this many of the earliest lines under each of its frequent keys.
+_FIRST_TRIES = 2
 
 
 def remove_repeated_lines(
@@ -62,7 +64,7 @@ def remove_repeated_lines(
 
     untouched, text = F.isnull("removed"), F.col("row.text")
     text = F.when(untouched, text).otherwise(let(F.split(text, "\n"), others))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
+    rows = beside(docs.select("doc_id", F.struct("*").alias("row")), removed, "left")
     rows = rows.withColumn("row", F.col("row").withField("text", text))
     if drop_emptied:
         rows = rows.where(untouched | F.col("row.text").rlike(WORD))
@@ -78,69 +80,94 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int)
     release(lines)
 
     keys = settle(shared_prefix_keys(originals, scheme))
-    postings = settle(keys.join(originals.drop("prefix"), _LINE))
+    rare_hits = settle(_hits(_in_corpus_order(keys.where("partner.size IS NOT NULL")), scheme))
+    frequent = keys.where("partner.size IS NULL").drop("partner").hint("merge")
+    postings = settle(frequent.join(originals.select(*_LINE, *BITMAP), _LINE))
     release(keys, originals)
 
+    pairs = _candidates(rare_hits, scheme)
+    involved = union_all([postings.select(*_LINE), pairs.select(*_LINE)])
+    wording = settle(_wording(texts, involved.union(pairs.select(*_EARLIER))))
+
     # One match is enough to remove a line. In a large group of near copies nearly every line finds
     # one among the earliest, so only the few that don't are compared with the whole group.
     earliest = top_per_group(postings, ["key"], _LINE, _FIRST_TRIES, "rank").drop("rank")
-    first_tries = _candidates(postings, earliest, threshold)
-    likeliest = dedup_keep_first(first_tries, _LINE, ["differing_bits", *_EARLIER])
-    matched = _verified(likeliest, texts, threshold)
-    unmatched = postings.join(matched, _LINE, "left_anti")
-    matched_later = _verified(_candidates(unmatched, postings, threshold), texts, threshold)
-    release(postings)
-    return copies.unionByName(matched).unionByName(matched_later)
-
-
-def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of a line of ``probes`` and an earlier one of ``index`` that pass all filters."""
-    above, below = threshold.numerator, threshold.denominator
+    first_tries = _candidates(_hits(_meetings(postings, earliest, scheme), scheme), scheme)
+    matched = settle(_verified(pairs.union(first_tries), wording, threshold))
+
+    unmatched = postings.join(matched.hint("merge"), _LINE, "left_anti")
+    hits = _hits(_meetings(unmatched, postings, scheme), scheme)
+    # A pair may share both frequent and rare keys, and the filters need all of them.
+    hits = hits.join(rare_hits.toDF(*_PAIR, "rare_keys", "rare_reach"), _PAIR, "left").selectExpr(
+        *_PAIR, "keys + nvl(rare_keys, 0) AS keys", "greatest(reach, rare_reach) AS reach"
+    )
+    matched_later = settle(_verified(settle(_candidates(hits, scheme)), wording, threshold))
+    release(postings, rare_hits, wording)
+    return union_all([copies, matched, matched_later])
+
+
+def _in_corpus_order(pairs: DataFrame) -> DataFrame:
+    """Lines with a ``partner``, as the later line and the ``earlier_`` one."""
+    own, partner = (F.struct(*(prefix + name for name in _POSTING)) for prefix in ("", "partner."))
+    ordered = pairs.select(F.greatest(own, partner).alias("a"), F.least(own, partner).alias("b"))
+    return ordered.selectExpr("a.*", *(f"b.{name} AS earlier_{name}" for name in _POSTING))
+
+
+def _meetings(probes: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Each line of ``probes`` with the earlier ones under its keys whose bitmap is close enough."""
     earlier = index.toDF(*(name if name == "key" else f"earlier_{name}" for name in index.columns))
     differing_bits = " + ".join(f"bit_count({bits} ^ earlier_{bits})" for bits in BITMAP)
-    needed = f"({above}L * (size + earlier_size) + {above + below - 1}) DIV {above + below}"
-    met = (
-        balanced_join(probes, earlier, ["key"])
-        .selectExpr("*", f"{differing_bits} AS differing_bits", f"{needed} AS needed")
+    return (
+        balanced_join(probes, earlier.hint("merge"), ["key"])
         .where("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no")
-        .where(f"{below}L * least(size, earlier_size) >= {above}L * greatest(size, earlier_size)")
-        .where("differing_bits <= size + earlier_size - 2 * needed")
-        .withColumn("classes", F.least("classes", "earlier_classes"))
-    )
-    # Before its first shared key a pair has at most one word of each class in common.
-    reachable = (
-        "least(classes, position, earlier_position)"
-        " + least(size - position, earlier_size - earlier_position)"
+        .selectExpr("*", *scheme.demands("size", "earlier_size"))
+        .where(f"{differing_bits} <= size + earlier_size - 2 * needed")
+        .select(*_PAIR, "position", "earlier_position")
     )
-    pairs = met.groupBy(*_LINE, *_EARLIER, "differing_bits", "classes", "needed").agg(
-        F.expr("count(*) AS shared_keys"), F.expr(f"max({reachable}) AS reachable")
+
+
+def _hits(meetings: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Per pair of lines of like length: its shared ``keys``, and the overlap it can ``reach``.
+
+    Before its first shared key a pair has at most one word of each class in common, and from there
+    on no more than the shorter rest.
+    """
+    before = "least(classes, position, earlier_position)"
+    onward = "least(size - position, earlier_size - earlier_position)"
+    return (
+        meetings.selectExpr("*", *scheme.demands("size", "earlier_size"))
+        .where("least(size, earlier_size) >= needed")
+        .groupBy(*_PAIR)
+        .agg(F.expr("count(*) AS keys"), F.expr(f"max({before} + {onward}) AS reach"))
     )
-    needed_keys = f"least(1 + classes DIV {CLASSES_PER_EXTRA_KEY}, needed - classes)"
-    return pairs.where(f"reachable >= needed AND shared_keys >= {needed_keys}")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines whose words are similar enough to those of one of their candidates."""
-    pairs = settle(candidates.select(*_LINE, *_EARLIER))
-    if pairs.isEmpty():
-        return pairs.select(*_LINE)
-    involved = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
-    wanted = involved.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+def _candidates(hits: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The pairs that pass the prefix filter and the positional one."""
+    judged = hits.selectExpr("*", *scheme.demands("size", "earlier_size"))
+    return judged.where("keys >= needed_keys AND reach >= needed").select(*_LINE, *_EARLIER)
+
 
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+def _wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of each of ``lines``, once, as ``line``."""
 
-    picked = F.inline(let(F.split("text", "\n"), pick))
-    lines = settle(texts.join(settle(wanted), "doc_id").select("doc_id", picked))
-    both = balanced_join(pairs, lines, _LINE)
-    both = balanced_join(both, lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
+    def pick(split: Column) -> Column:
+        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), split[n].alias("line")))
+
+    wanted = lines.distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+    return beside(texts, wanted).select("doc_id", F.inline(let(F.split("text", "\n"), pick)))
+
+
+def _verified(candidates: DataFrame, wording: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines whose words are similar enough to those of one of their candidates."""
 
-    def similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        either = F.size(F.array_union(sets[0], sets[1])).cast("long")
-        return shared * threshold.denominator >= either * threshold.numerator
+    def similar(lists: Column) -> Column:
+        own, other = (F.size(F.array_distinct(lists[side])).cast("long") for side in (0, 1))
+        shared = F.size(F.array_intersect(lists[0], lists[1])).cast("long")
+        above, below = threshold.numerator, threshold.denominator
+        return shared * (above + below) >= (own + other) * above
 
+    both = balanced_join(candidates.distinct(), wording, _LINE)
+    both = balanced_join(both, wording.toDF(*_EARLIER, "earlier_line"), _EARLIER)
     is_similar = let(F.array(words("line"), words("earlier_line")), similar)
-    matched = settle(both.where(is_similar).select(*_LINE).distinct())
-    release(pairs, lines)
-    return matched
+    return both.where(is_similar).select(*_LINE).distinct()

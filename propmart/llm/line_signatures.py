@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from propmart.llm import arrays
 from propmart.llm.shared_keys import records_with_shared_key
@@ -25,12 +24,12 @@ from propmart.llm.tasks import Columns, chunks, map_batches
 BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 DIGEST = ("digest_0", "digest_1")
 
-# Long lines share some keys by chance. For every so many classes their prefix holds one more word,
-# so that they must share one more key.
-CLASSES_PER_EXTRA_KEY = 16
+# A key of at most this many lines yields their pairs at once.
+_FEW_LINES = 4
+_SLOTS_PER_ROW = 1024
 
 _LINE = "doc_id BIGINT, line_no INT"
-_SIGNATURE = f"{_LINE}, size INT, classes INT, prefix BINARY, " + ", ".join(
+_SIGNATURE = f"{_LINE}, size INT, prefix BINARY, " + ", ".join(
     f"{name} BIGINT" for name in DIGEST + BITMAP
 )
 
@@ -49,9 +48,24 @@ class PrefixScheme:
         """A power of two near the length of the plain prefix. Two lines use the smaller one's."""
         return 1 << np.log2(np.maximum(size - self.least_overlap(size), 1)).astype(np.int64)
 
+    def extra_keys(self, classes: np.ndarray) -> np.ndarray:
+        """The keys beyond the first that two lines must share, as long lines do by chance."""
+        return (classes > 1) + classes // 16
+
     def prefix_length(self, size: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The plain prefix, extended as ``classes`` requires."""
-        return size - self.least_overlap(size) + 1 + classes + classes // CLASSES_PER_EXTRA_KEY
+        """The plain prefix, with one more word for each class and each extra key."""
+        return size - self.least_overlap(size) + 1 + classes + self.extra_keys(classes)
+
+    def demands(self, size: str, other_size: str) -> list[str]:
+        """The same in SQL for two lines: ``classes``, and the words and keys they must share."""
+        above, below = self.threshold.numerator, self.threshold.denominator
+        spare = f"greatest(least({size}, {other_size}) * {below - above}L DIV {below}, 1)"
+        words = f"({above}L * ({size} + {other_size}) + {above + below - 1}) DIV {above + below}"
+        return [
+            f"shiftleft(1, length(bin({spare})) - 1) AS classes",
+            f"{words} AS needed",
+            "least(1 + int(classes > 1) + classes DIV 16, needed - classes) AS needed_keys",
+        ]
 
 
 def word_commonness(texts: DataFrame, slots: int) -> np.ndarray:
@@ -66,13 +80,20 @@ def word_commonness(texts: DataFrame, slots: int) -> np.ndarray:
         for chunk in chunks(batches):
             words = arrays.split_words(chunk["text"])
             np.add.at(uses, words.vocabulary_hashes() % slots, np.bincount(words.codes))
-        yield {"slot": np.flatnonzero(uses), "uses": uses[uses > 0]}
+        firsts = range(0, slots if uses.any() else 0, _SLOTS_PER_ROW)
+        yield {"first": firsts, "uses": [uses[at : at + _SLOTS_PER_ROW].tobytes() for at in firsts]}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = 1
+        for batch in batches:
+            content, _ = arrays.flat_bytes(batch["uses"])
+            uses += content.view(np.int64).reshape(len(batch), -1).sum(axis=0)
+        levels = (4 * np.log2(uses)).astype(np.uint8)
+        yield pa.record_batch({"first": batch["first"][:1], "levels": [levels.tobytes()]})
 
-    tallies = map_batches(texts.select("text"), tally, "slot INT, uses BIGINT")
-    found = tallies.groupBy("slot").agg(F.expr("smallint(4 * log2(sum(uses))) AS level")).toArrow()
-    commonness = np.zeros(slots, np.uint8)
-    commonness[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return commonness
+    tallies = map_batches(texts.select("text"), tally, "first INT, uses BINARY")
+    parts = tallies.groupBy("first").applyInArrow(add_up, "first INT, levels BINARY").collect()
+    return np.frombuffer(b"".join(part.levels for part in sorted(parts)) or bytes(slots), np.uint8)
 
 
 def line_signatures(texts: DataFrame, commonness: np.ndarray, scheme: PrefixScheme) -> DataFrame:
@@ -91,15 +112,20 @@ def line_signatures(texts: DataFrame, commonness: np.ndarray, scheme: PrefixSche
 
 
 def shared_prefix_keys(signatures: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Each ``key`` that a line shares with another, and the ``position`` of its second word."""
+    """Each ``key`` that a line shares with others, and the ``position`` of its second word.
+
+    Where few lines have a key, they come in pairs, as a line and its ``partner``.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "prefix"):
             yield from _prefix_keys(chunk, scheme)
 
     lines = signatures.select("doc_id", "line_no", "size", "prefix")
-    expected = signatures.selectExpr("coalesce(sum(4L * classes), 0)").first()[0]
-    return records_with_shared_key(lines, keys, f"{_LINE}, position INT", expected)
+    keys_per_word = 3 * (1 - scheme.threshold)
+    expected = int(keys_per_word * signatures.selectExpr("coalesce(sum(size), 0)").first()[0])
+    fields = f"{_LINE}, size INT, position INT"
+    return records_with_shared_key(lines, keys, fields, expected, pair_up_to=_FEW_LINES)
 
 
 def _signatures(chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixScheme) -> Columns:
@@ -117,8 +143,7 @@ def _signatures(chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixSch
     line, bounds = entries[starts] >> 32, np.append(starts, len(entries))
 
     size = np.diff(bounds)
-    classes = scheme.classes(size)
-    length = np.minimum(scheme.prefix_length(size, classes), size)
+    length = np.minimum(scheme.prefix_length(size, scheme.classes(size)), size)
     codes = (tokens[arrays.places(bounds) < np.repeat(length, size)] >> 24).astype(np.uint32)
     buffers = [None, pa.py_buffer(arrays.bounds_of(4 * length)), pa.py_buffer(codes)]
 
@@ -132,7 +157,6 @@ def _signatures(chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixSch
         "doc_id": chunk["doc_id"].to_numpy()[arrays.owners(in_documents)[line]],
         "line_no": arrays.places(in_documents)[line],
         "size": size,
-        "classes": classes,
         "prefix": pa.Array.from_buffers(pa.large_binary(), len(size), buffers),
         **dict(zip(DIGEST, digest)),
         **dict(zip(BITMAP, bitmap.view(np.int64))),
@@ -164,5 +188,6 @@ def _prefix_keys(chunk: pa.RecordBatch, scheme: PrefixScheme) -> Iterator[Column
             "key": arrays.mix((codes[first] << 32 | codes[second])[wanted].view(np.uint64)),
             "doc_id": chunk["doc_id"].to_numpy()[row[wanted]],
             "line_no": chunk["line_no"].to_numpy()[row[wanted]],
+            "size": size[row[wanted]],
             "position": position[second[wanted]],
         }

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from propmart.llm.arrays import starts_run
+from propmart.llm.arrays import bounds_of, owners, places, starts_run
 from propmart.llm.tasks import Columns, arrow_schema, map_batches, partition_count
 
 _RECORDS_IN_MEMORY = 1 << 19
@@ -23,6 +23,7 @@ def records_with_shared_key(
     produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     fields: str,
     expected: int,
+    pair_up_to: int = 1,
 ) -> DataFrame:
     """The records made by ``produce`` whose ``key`` another record has too.
 
@@ -30,19 +31,24 @@ def records_with_shared_key(
     rough number of records, which sizes the buckets. Keys come back shortened to their bucket and
     32 more bits, so the result also holds about one in 8,000 of the unique records.
 
-    A task sends each key to its bucket at most twice per batch. Further records of that key are
-    known to be shared and take another way, so a frequent key cannot swell a bucket.
+    A key with at most ``pair_up_to`` records gives a row for each two of them, the second being
+    the struct ``partner``. Any other key gives its records one by one, with a null partner.
+
+    A task sends a key to its bucket only often enough to show that it is of the second kind.
+    Further records of that key take another way, so a frequent key cannot swell a bucket. A retried
+    task must make the same choice, so ``df`` has to be a stored table or sorted within partitions.
     """
-    schema = f"key BIGINT, {fields}"
-    layout = np.dtype([(f.name, f.type.to_pandas_dtype()) for f in arrow_schema(schema)])
+    record = f"key BIGINT, {fields}"
+    layout = np.dtype([(f.name, f.type.to_pandas_dtype()) for f in arrow_schema(record)])
     buckets = max(4 * partition_count(df.sparkSession), expected // _RECORDS_IN_MEMORY)
+    enough = pair_up_to + 1
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for records in _gathered(produce(batches), layout):
             records["key"] = (records["key"] >> 32) % buckets << 32 | records["key"] & 0xFFFFFFFF
             records = records.take(np.argsort(records["key"]))
             surplus = np.zeros(len(records), bool)
-            surplus[2:] = records["key"][2:] == records["key"][:-2]
+            surplus[enough:] = records["key"][enough:] == records["key"][:-enough]
             if surplus.any():
                 block = _pack(records[surplus])
                 yield {"bucket": [-1 - zlib.crc32(block)], "block": [block]}
@@ -53,13 +59,31 @@ def records_with_shared_key(
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
         records = _unpack(bucket["block"].to_pylist(), layout)
+        single, first, second = np.arange(len(records)), *np.empty((2, 0), np.int64)
         if bucket["bucket"][0].as_py() >= 0:
-            _, codes, counts = np.unique(records["key"], return_inverse=True, return_counts=True)
-            records = records[counts[codes] > 1]
-        return pa.table({name: records[name].copy() for name in layout.names})
+            single, first, second = _singles_and_pairs(records["key"], pair_up_to)
+        own, partner = (records[np.concatenate([single, paired])] for paired in (first, second))
+        alone = pa.array(np.arange(len(own)) < len(single))
+        partner = pa.StructArray.from_arrays(_columns(partner), layout.names, mask=alone)
+        return pa.table([*_columns(own), partner], [*layout.names, "partner"])
 
     blocks = map_batches(df, scatter, "bucket BIGINT, block BINARY")
-    return blocks.groupBy("bucket").applyInArrow(keep_shared, schema)
+    return blocks.groupBy("bucket").applyInArrow(keep_shared, f"{record}, partner STRUCT<{record}>")
+
+
+def _singles_and_pairs(keys: np.ndarray, pair_up_to: int) -> tuple[np.ndarray, ...]:
+    """The indexes of the frequent keys, and those of the two ends of each pair of the others."""
+    order = np.argsort(keys)
+    bounds = np.append(np.flatnonzero(starts_run(keys[order])), len(keys))
+    is_frequent = np.repeat(np.diff(bounds) > pair_up_to, np.diff(bounds))
+    # Each record is paired with those before it under its key.
+    pairs = bounds_of(np.where(is_frequent, 0, places(bounds)))
+    later = owners(pairs)
+    return order[is_frequent], order[later], order[later - 1 - places(pairs)]
+
+
+def _columns(records: np.ndarray) -> list[pa.Array]:
+    return [pa.array(records[name].copy()) for name in records.dtype.names]
 
 
 def _gathered(parts: Iterable[Columns], layout: np.dtype) -> Iterator[np.ndarray]:
