@@ -86,6 +86,11 @@ def row_codes(matrix: np.ndarray) -> np.ndarray:
     return as_binary(matrix).dictionary_encode().indices.to_numpy()
 
 
+def seen_before(codes: np.ndarray) -> np.ndarray:
+    """For values numbered in order of first appearance, whether each has appeared already."""
+    return ~starts_run(np.maximum.accumulate(codes))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

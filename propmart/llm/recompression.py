@@ -1,18 +1,19 @@
 """Remove repeated passages of words, found by recompression.
 
-Text is compressed in phases. Each phase replaces every run of one symbol by a new symbol, then
-splits the alphabet into left and right symbols and replaces every left-right pair. What happens to
-a symbol depends only on its neighbours, so equal passages get equal symbols apart from their rims.
+Text is compressed in phases. A phase replaces every run of one symbol by a new symbol. Then,
+several times over, it splits the alphabet into left and right symbols and replaces every left-right
+pair. What happens to a symbol depends only on its neighbours, so equal passages get equal symbols
+apart from their rims.
 
-A new symbol is named by a hash of what it replaces, and its side is a bit of that name. Names are
-thus the same across the whole corpus without a shared dictionary, and the phases need no shuffle.
+A new symbol is named by a 64-bit hash of what it replaces, and its side is a bit of that name.
+Names are thus the same across the corpus without a shared dictionary, and phases need no shuffle.
 Every window is filed under the largest symbol of its interior. Windows under a symbol that occurs
-once are unique; the others are compared word by word.
+once are unique. The others are named in full, rims included, and compared by those names.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +23,14 @@ from pyspark.sql import DataFrame
 
 from propmart.llm import arrays
 from propmart.llm.corpus import documents
-from propmart.llm.repeats import ANCHOR_FIELDS, Windows, anchor_rows, remove_repeats, window_blocks
+from propmart.llm.repeats import RUN_FIELDS, Windows, remove_repeats, window_blocks, window_runs
 from propmart.llm.shared_keys import records_with_shared_key
 from propmart.llm.tasks import Columns, chunks, settle
 from propmart.sources.scratch import release
 
+# Naming runs costs a window both its outer symbols, so it is done once for so many pair steps.
+_PAIR_STEPS = 8
+
 
 class Symbols(NamedTuple):
     """A compressed text: each symbol's name, its first word and the bytes it stands for."""
@@ -56,15 +60,40 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     texts = documents(docs)
     corpus_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     find = partial(_anchor_symbols, length=window_words)
-    shared = settle(
-        records_with_shared_key(texts, find, ANCHOR_FIELDS, corpus_bytes // (2 * window_words))
-    )
-    kind = Windows(window_words, of_words=True, keep_first=True)
-    cut = remove_repeats(texts, shared.withColumnRenamed("key", "anchor"), kind)
+    expected = corpus_bytes // window_words
+    in_order = texts.sortWithinPartitions("doc_id")
+    shared = settle(records_with_shared_key(in_order, find, RUN_FIELDS, expected).drop("partner"))
+    anchors = shared.withColumnRenamed("key", "anchor")
+    cut = remove_repeats(texts, anchors, _WordWindows(window_words))
     release(shared)
     return cut.selectExpr("doc_id", "size AS n_words", "n_removed", "spans", "string(kept) AS text")
 
 
+class _WordWindows(Windows):
+    """Windows of words, compared by name. The first occurrence of a repeat stays."""
+
+    keep_first, stride, width = True, 8, 8
+
+    def comparable(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The name of the window from each word on: a pair of pairs and so on, down to words."""
+        words = arrays.split_words(texts)
+        names, covered = words.vocabulary_hashes()[words.codes], 1
+        while covered < self.length:
+            step = min(covered, self.length - covered)
+            names, covered = _name(names[:-step], names[step:]), covered + step
+        return names, words.bounds
+
+    def lanes(self, excerpts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        bounds = arrays.bounds_of(excerpts["windows"].to_numpy())
+        yield arrays.owners(bounds), arrays.places(bounds)
+
+    def units(self, text: bytes) -> list[bytes]:
+        return text.split()
+
+    def text(self, pieces: Iterable[list[bytes]]) -> bytes:
+        return b" ".join(chain.from_iterable(pieces))
+
+
 def _anchor_symbols(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
     """The symbols under which windows are filed, each with its run of windows."""
     for chunk in chunks(batches):
@@ -72,15 +101,28 @@ def _anchor_symbols(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         names = words.vocabulary_hashes()
         weights = pc.binary_length(words.vocabulary).to_numpy().astype(np.int64)
         for starts in window_blocks(words.bounds, length):
-            covered = np.arange(starts[0], starts[-1] + length)
-            codes = words.codes[covered]
-            text = Symbols(names[codes], covered, weights[codes])
+            codes = words.codes[starts[0] : starts[-1] + length]
+            text = Symbols(names[codes], np.arange(len(codes)), weights[codes])
             picks = largest_interior_symbols(text, starts - starts[0], length)
-            new = arrays.starts_run(picks.word) | arrays.starts_run(picks.name)
-            rows = anchor_rows(chunk["doc_id"].to_numpy(), words.bounds, starts, picks.word, new)
+            new = _row_starts(starts, picks, length)
+            rows = window_runs(chunk["doc_id"].to_numpy(), words.bounds, starts, new)
             yield {"key": picks.name[new], **rows}
 
 
+def _row_starts(starts: np.ndarray, picks: Symbols, length: int) -> np.ndarray:
+    """Which windows begin a row.
+
+    Up to ``length`` neighbours under one name share a row, so periodic text makes few. A second
+    occurrence of the symbol among them begins another, which shows that the name is not unique.
+    """
+    after_gap = arrays.starts_run(starts - np.arange(len(starts)))
+    runs = np.append(np.flatnonzero(arrays.starts_run(picks.name) | after_gap), len(starts))
+    moves_on = arrays.starts_run(picks.word)
+    occurrence = np.cumsum(moves_on)
+    occurrence -= np.repeat(occurrence[runs[:-1]], np.diff(runs))
+    return (arrays.places(runs) % length == 0) | (moves_on & (occurrence == 1))
+
+
 def largest_interior_symbols(text: Symbols, starts: np.ndarray, length: int) -> Symbols:
     """For each window, the heaviest symbol that it would contain in any surroundings.
 
@@ -89,13 +131,14 @@ def largest_interior_symbols(text: Symbols, starts: np.ndarray, length: int) ->
     """
     best = Symbols(*(column[starts] for column in text))
     window, low, high = np.arange(len(starts)), starts, starts + length
-    for phase in count(1):
-        text, moved_to = _compress_runs(text)
-        low, high = moved_to[low] + 1, moved_to[high - 1]
-        remains = low < high
-        window, low, high = window[remains], low[remains], high[remains]
-
-        is_left = arrays.mix(text.name + phase) & 1 == 1
+    for step in count():
+        if step % _PAIR_STEPS == 0:
+            text, moved_to = _compress_runs(text)
+            low, high = moved_to[low] + 1, moved_to[high - 1]
+            remains = low < high
+            window, low, high = window[remains], low[remains], high[remains]
+
+        is_left = arrays.mix(text.name + step) & 1 == 1
         text, moved_to = _compress_pairs(text, is_left)
         low, high = moved_to[low] + ~is_left[low], moved_to[high - 1] + ~is_left[high - 1]
         remains = low < high
@@ -118,7 +161,7 @@ def _compress_runs(text: Symbols) -> tuple[Symbols, np.ndarray]:
     heads = np.flatnonzero(is_head)
     name, size = text.name[heads], np.diff(heads, append=len(is_head)).astype(np.uint64)
     runs = size > 1
-    name[runs] = arrays.mix(arrays.mix(name[runs]) + size[runs])
+    name[runs] = _name(name[runs], size[runs])
     return text.merged(heads, name), np.cumsum(is_head) - 1
 
 
@@ -126,6 +169,10 @@ def _compress_pairs(text: Symbols, is_left: np.ndarray) -> tuple[Symbols, np.nda
     """Name each left symbol with the right one after it. Also return the new indexes."""
     pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
     name, is_head = text.name.copy(), np.ones(len(is_left), bool)
-    name[pairs] = arrays.mix(arrays.mix(name[pairs]) + name[pairs + 1])
+    name[pairs] = _name(name[pairs], name[pairs + 1])
     is_head[pairs + 1] = False
     return text.merged(np.flatnonzero(is_head), name[is_head]), np.cumsum(is_head) - 1
+
+
+def _name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return arrays.mix(arrays.mix(first) + second)

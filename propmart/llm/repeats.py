@@ -1,15 +1,16 @@
 """Verify and cut out repeated windows of text, given the anchors at which they may be found.
 
 An *anchor* is a landmark that a window picks by its own content alone, so that equal windows pick
-equal anchors at the same distance from their start. A row of ``ANCHOR_FIELDS`` says that
-``windows`` consecutive windows from ``start`` on pick the anchor that lies ``lead`` units after
-``start``. The text that these windows cover is an *excerpt*. Only excerpts whose anchor occurs more
-than once need to be compared, and only with excerpts of the same anchor.
+equal anchors. A row of ``RUN_FIELDS`` says that ``windows`` consecutive windows from ``start`` on,
+no more than a window is long, pick one anchor. What it takes to compare these windows is an
+*excerpt*. Only excerpts whose anchor occurs more than once are compared, and only among themselves.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +19,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propmart.llm import arrays
+from propmart.llm.corpus import beside
 from propmart.llm.tasks import Columns, chunks, map_batches, partition_count, settle
 from propmart.operators.joins import balanced_join
 from propmart.operators.skew import split_by_group_size
 from propmart.sources.scratch import release
 
-ANCHOR_FIELDS = "doc_id BIGINT, start INT, windows INT, lead INT"
+RUN_FIELDS = "doc_id BIGINT, start INT, windows INT"
 
-_EXCERPT = ("doc_id", "start", "windows", "lead", "anchor", "content")
 _SPAN = "doc_id BIGINT, start BIGINT, end BIGINT"
 _EXCERPTS_IN_MEMORY = 20_000
 _WINDOWS_IN_MEMORY = 1 << 17
 
 
 @dataclass(frozen=True)
-class Windows:
-    """What counts as a repeat: ``length`` bytes or words, with or without the first occurrence."""
+class Windows(ABC):
+    """What counts as a repeat: ``length`` units of text, with or without the first occurrence."""
 
     length: int
-    of_words: bool
-    keep_first: bool
 
+    keep_first: ClassVar[bool]
+    # In the comparable form of a text, each window starts this many bytes after the one before.
+    stride: ClassVar[int]
+
+    @property
+    @abstractmethod
+    def width(self) -> int:
+        """The bytes of a window in the comparable form."""
+
+    @abstractmethod
+    def comparable(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One value per unit of the texts, such that equal windows have equal bytes; and bounds."""
+
+    @abstractmethod
+    def lanes(self, excerpts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sets of windows that may be equal, as rows and steps from their start, in row order."""
+
+    @abstractmethod
     def units(self, text: bytes) -> Sequence:
-        """The bytes or words of a text."""
-        return text.split() if self.of_words else text
+        """The units of a text."""
 
-    def text(self, units: Sequence) -> bytes:
-        """Bytes or words as a text."""
-        return b" ".join(units) if self.of_words else units
+    @abstractmethod
+    def text(self, pieces: Iterable[Sequence]) -> bytes:
+        """Stretches of units as one text."""
 
     def are_repeats(self, codes: np.ndarray) -> np.ndarray:
         """Which occurrences go, given them in corpus order and numbered by first appearance."""
-        if self.keep_first:
-            return ~arrays.starts_run(np.maximum.accumulate(codes))
-        return np.bincount(codes)[codes] > 1
+        return arrays.seen_before(codes) if self.keep_first else np.bincount(codes)[codes] > 1
 
 
 def window_blocks(bounds: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -64,67 +78,72 @@ def window_blocks(bounds: np.ndarray, length: int) -> Iterator[np.ndarray]:
             yield starts
 
 
-def anchor_rows(
-    doc_ids: np.ndarray, bounds: np.ndarray, starts: np.ndarray, picks: np.ndarray, new: np.ndarray
+def window_runs(
+    doc_ids: np.ndarray, bounds: np.ndarray, starts: np.ndarray, new: np.ndarray
 ) -> Columns:
-    """``ANCHOR_FIELDS`` for windows at ``starts``, where those marked ``new`` begin a row."""
+    """``RUN_FIELDS`` for the windows at ``starts``, where those marked ``new`` begin a row."""
     first = np.flatnonzero(new)
     text = np.searchsorted(bounds, starts[first], side="right") - 1
     return {
         "doc_id": doc_ids[text],
         "start": starts[first] - bounds[text],
         "windows": np.diff(first, append=len(starts)),
-        "lead": picks[first] - starts[first],
     }
 
 
 def remove_repeats(texts: DataFrame, shared_anchors: DataFrame, kind: Windows) -> DataFrame:
     """Cut every repeated window out of ``texts``.
 
-    ``shared_anchors`` has ``ANCHOR_FIELDS`` and a numeric ``anchor``. The result has ``doc_id``,
-    the text's ``size`` and ``n_removed`` in units, the maximal removed ``spans`` (``start`` to
-    before ``end``) and the ``kept`` bytes.
+    ``shared_anchors`` has ``RUN_FIELDS``, a numeric ``anchor`` and whatever ``kind`` needs for its
+    lanes. The result has ``doc_id``, the text's ``size`` and ``n_removed`` in units, the maximal
+    removed ``spans`` (``start`` to before ``end``) and the ``kept`` bytes.
     """
     excerpts = settle(_excerpts(texts, shared_anchors, kind))
     found = excerpts.where("is_repeat").selectExpr(
         "doc_id", "bigint(start)", f"start + windows + {kind.length - 1}L AS end"
     )
-    few, crowded = split_by_group_size(excerpts.where("NOT is_copy"), ["anchor"])
-    found = found.union(_compare_excerpts(few, excerpts.count(), kind))
+    distinct = excerpts.where("NOT is_copy").drop("is_copy", "is_repeat")
+    count = distinct.count()
+    few, crowded = split_by_group_size(distinct, ["anchor"])
+    found = found.union(_compare_excerpts(few, count, kind))
     if crowded is not None:
         found = found.union(_count_windows(crowded, kind))
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
     spans = settle(found.groupBy("doc_id").agg(in_order.alias("spans")))
     release(excerpts)
-    return _cut(texts.join(spans, "doc_id", "left"), kind)
+    return _cut(beside(texts, spans, "left"), kind)
 
 
 def _excerpts(texts: DataFrame, anchors: DataFrame, kind: Windows) -> DataFrame:
-    """Add ``content`` to the anchors.
+    """Add ``content`` to the distinct rows of ``anchors``.
 
     Equal excerpts that meet in a task are judged at once (``is_repeat``) and only the first keeps
     its content. That takes most of the weight out of large groups of copies and periodic texts.
     """
-    listed = F.sort_array(F.collect_set(F.struct(*_EXCERPT[1:-1]))).alias("anchors")
-
-    def rows(chunk: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text, found in _documents(chunk.sort_by("doc_id"), "anchors"):
-            units = kind.units(text)
-            for start, windows, lead, anchor in found:
-                content = kind.text(units[start : start + windows + kind.length - 1])
-                yield doc_id, start, windows, lead, anchor, content
+    fields = ["start", *anchors.drop("doc_id", "start").columns]
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pending in map(rows, chunks(batches)):
-            while lot := list(islice(pending, _EXCERPTS_IN_MEMORY)):
-                columns = dict(zip(_EXCERPT, map(list, zip(*lot))))
-                codes = pa.array(columns["content"]).dictionary_encode().indices.to_numpy()
-                is_copy = ~arrays.starts_run(np.maximum.accumulate(codes))
-                columns["content"] = pa.array(columns["content"], mask=is_copy)
-                yield columns | {"is_copy": is_copy, "is_repeat": kind.are_repeats(codes)}
-
-    schema = f"{ANCHOR_FIELDS}, anchor BIGINT, content BINARY, is_copy BOOLEAN, is_repeat BOOLEAN"
-    return map_batches(texts.join(anchors.groupBy("doc_id").agg(listed), "doc_id"), cut_out, schema)
+        for chunk in (unsorted.sort_by("doc_id") for unsorted in chunks(batches)):
+            values, bounds = kind.comparable(chunk["text"])
+            data, text = values.tobytes(), chunk["runs"].value_parent_indices().to_numpy()
+            runs = {name: chunk["runs"].flatten().field(name).to_numpy() for name in fields}
+            runs["doc_id"] = chunk["doc_id"].to_numpy()[text]
+            low = (bounds[text] + runs["start"]) * kind.stride
+            high = low + (runs["windows"] - 1) * kind.stride + kind.width
+            for at in range(0, len(text), _EXCERPTS_IN_MEMORY):
+                lot = slice(at, at + _EXCERPTS_IN_MEMORY)
+                content = [data[a:b] for a, b in zip(low[lot].tolist(), high[lot].tolist())]
+                codes = pa.array(content).dictionary_encode().indices.to_numpy()
+                yield {
+                    **{name: column[lot] for name, column in runs.items()},
+                    "content": pa.array(content, mask=arrays.seen_before(codes)),
+                    "is_copy": arrays.seen_before(codes),
+                    "is_repeat": kind.are_repeats(codes),
+                }
+
+    listed = F.sort_array(F.collect_set(F.struct(*fields))).alias("runs")
+    schema = f"{anchors.schema.toDDL()}, content BINARY, is_copy BOOLEAN, is_repeat BOOLEAN"
+    return map_batches(beside(texts, anchors.groupBy("doc_id").agg(listed)), cut_out, schema)
 
 
 def _compare_excerpts(excerpts: DataFrame, expected: int, kind: Windows) -> DataFrame:
@@ -135,59 +154,56 @@ def _compare_excerpts(excerpts: DataFrame, expected: int, kind: Windows) -> Data
 
     def compare(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        doc_id, start, windows, lead = (bucket[name].to_numpy() for name in _EXCERPT[:4])
-        content = bucket["content"].combine_chunks()
-        if kind.of_words:
-            _, units, bounds = arrays.split_words(content.cast(pa.string(), safe=False))
-        else:
-            units, bounds = arrays.flat_bytes(content)
-        window_at = sliding_window_view(units, kind.length)
+        data, bounds = arrays.flat_bytes(bucket["content"].combine_chunks())
+        window_at = sliding_window_view(data, kind.width)
         first, last = np.full(len(bucket), kind.length), np.full(len(bucket), -1)
-        for distance in range(lead.max() + 1):
-            rows = np.flatnonzero((distance <= lead) & (lead - distance < windows))
-            codes = arrays.row_codes(window_at[bounds[rows] + lead[rows] - distance])
-            rows = rows[kind.are_repeats(codes)]
-            first[rows] = lead[rows] - distance
-            last[rows] = np.maximum(last[rows], first[rows])
-        spans = {"doc_id": doc_id, "start": start + first, "end": start + last + kind.length}
-        return pa.table(spans).filter(last >= 0)
+        for rows, steps in kind.lanes(bucket):
+            windows = window_at[bounds[rows] + steps * kind.stride]
+            repeats = kind.are_repeats(arrays.row_codes(windows))
+            np.minimum.at(first, rows[repeats], steps[repeats])
+            np.maximum.at(last, rows[repeats], steps[repeats])
+        start = bucket["start"].to_numpy()
+        spans = [bucket["doc_id"], start + first, start + last + kind.length]
+        return pa.table(spans, ["doc_id", "start", "end"]).filter(last >= 0)
 
     buckets = max(4 * partition_count(excerpts.sparkSession), expected // _EXCERPTS_IN_MEMORY)
-    dealt = excerpts.select(*_EXCERPT, F.pmod(F.xxhash64("anchor"), buckets).alias("bucket"))
+    dealt = excerpts.withColumn("bucket", F.pmod(F.xxhash64("anchor"), buckets))
     return dealt.drop("anchor").groupBy("bucket").applyInArrow(compare, _SPAN)
 
 
 def _count_windows(excerpts: DataFrame, kind: Windows) -> DataFrame:
-    """The repeated windows at anchors too frequent for one task, from 128 bits of their SHA-256."""
-    if kind.of_words:
-        window = f"array_join(slice(split(string(content), ' '), step + 1, {kind.length}), ' ')"
-    else:
-        window = f"substring(content, step + 1, {kind.length})"
-    windows = excerpts.selectExpr("*", "explode(sequence(0, windows - 1)) AS step").selectExpr(
-        f"unhex(left(sha2({window}, 256), 32)) AS digest",
-        "struct(doc_id, bigint(start + step) AS start) AS place",
+    """The same for anchors too frequent for a task, counting windows by 128 bits of SHA-256."""
+    window = f"substring(content, step * {kind.stride} + 1, {kind.width})"
+    windows = excerpts.selectExpr("*", "explode(sequence(0L, windows - 1)) AS step").selectExpr(
+        f"unhex(left(sha2(concat({window}, binary(string(anchor))), 256), 32)) AS digest",
+        "struct(doc_id, start, step) AS place",
     )
     counted = windows.groupBy("digest").agg(F.expr("count(*) AS n"), F.min("place").alias("first"))
     repeats = balanced_join(windows, counted.where("n > 1").hint("merge"), ["digest"])
     if kind.keep_first:
         repeats = repeats.where("place != first")
-    return repeats.selectExpr("place.*", f"place.start + {kind.length} AS end")
+    steps = F.expr("min(place.step) AS low"), F.expr("max(place.step) AS high")
+    by_excerpt = repeats.groupBy("place.doc_id", "place.start").agg(*steps)
+    return by_excerpt.selectExpr("doc_id", "start + low", f"start + high + {kind.length}")
 
 
 def _cut(texts: DataFrame, kind: Windows) -> DataFrame:
     """Remove from each text its sorted ``spans``, which may overlap."""
 
-    def remainder(doc_id: int, text: bytes, spans: Iterable[tuple[int, int]]) -> tuple:
+    def remainder(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple:
         units, runs = kind.units(text), _merged(spans)
         edges = [0, *(edge for run in runs for edge in run), len(units)]
-        pieces = [kind.text(units[a:b]) for a, b in zip(edges[::2], edges[1::2]) if a < b]
-        kept = (b" " if kind.of_words else b"").join(pieces)
-        return doc_id, len(units), sum(end - start for start, end in runs), runs, kept
+        kept = kind.text(units[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        return len(units), sum(end - start for start, end in runs), runs, kept
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches):
-            rows = [remainder(*document) for document in _documents(chunk, "spans")]
-            yield dict(zip(("doc_id", "size", "n_removed", "spans", "kept"), map(list, zip(*rows))))
+            spans = zip(*(edge.to_numpy().tolist() for edge in chunk["spans"].flatten().flatten()))
+            counts = chunk["spans"].value_lengths().fill_null(0).to_pylist()
+            given = zip(chunk["text"].cast(pa.large_binary()).to_pylist(), counts)
+            rows = [remainder(text, islice(spans, count)) for text, count in given]
+            columns = zip(("size", "n_removed", "spans", "kept"), map(list, zip(*rows)))
+            yield dict(columns, doc_id=chunk["doc_id"])
 
     spans = "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
     schema = f"doc_id BIGINT, size BIGINT, n_removed BIGINT, {spans}, kept BINARY"
@@ -203,12 +219,3 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
         else:
             runs.append((start, end))
     return runs
-
-
-def _documents(chunk: pa.RecordBatch, column: str) -> Iterator[tuple[int, bytes, list[tuple]]]:
-    """Each row's id, its text as bytes, and the structs in its list ``column`` as tuples."""
-    structs = zip(*(field.to_numpy().tolist() for field in chunk[column].flatten().flatten()))
-    counts = chunk[column].value_lengths().fill_null(0).to_pylist()
-    texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-    for doc_id, text, count in zip(chunk["doc_id"].to_pylist(), texts, counts):
-        yield doc_id, text, list(islice(structs, count))

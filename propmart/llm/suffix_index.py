@@ -11,7 +11,7 @@ stored. Suffixes are sorted by their first ``key_bytes``; matches are then exten
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from propmart.functions.quoting import literal
 from propmart.llm import arrays
 from propmart.llm.corpus import documents
-from propmart.llm.repeats import ANCHOR_FIELDS, Windows, anchor_rows, remove_repeats, window_blocks
+from propmart.llm.repeats import RUN_FIELDS, Windows, remove_repeats, window_blocks, window_runs
 from propmart.llm.tasks import (
     Columns,
     chunks,
@@ -39,9 +39,11 @@ from propmart.session import temporary_settings
 from propmart.sources import files
 from propmart.sources.scratch import new_folder, release
 
+# A suffix is placed by the run of windows that pick it; it begins ``lead`` bytes after the first.
 _PLACE = ("doc_id", "start", "windows", "lead")
-_LEVEL = f"key BINARY, copies BIGINT, {ANCHOR_FIELDS}"
-_MATCHES = f"anchor BIGINT, {ANCHOR_FIELDS}"
+_PLACE_FIELDS = f"{RUN_FIELDS}, lead INT"
+_LEVEL = f"key BINARY, copies BIGINT, {_PLACE_FIELDS}"
+_MATCHES = f"anchor BIGINT, {_PLACE_FIELDS}"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, batches: int = 4) -> DataFrame:
@@ -96,7 +98,7 @@ class SuffixIndex:
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents, whose ids no earlier batch has, and record its matches."""
         sample = partial(_sampled_suffixes, **self._state["shape"])
-        suffixes = settle(map_batches(documents(docs), sample, f"key BINARY, {ANCHOR_FIELDS}"))
+        suffixes = settle(map_batches(documents(docs), sample, f"key BINARY, {_PLACE_FIELDS}"))
         array = self._write_level(suffixes.selectExpr("*", "1L AS copies"))
         matches = self._write_matches(suffixes, self._read_level(array))
         release(suffixes)
@@ -121,7 +123,7 @@ class SuffixIndex:
         """
         paths = [f"{self.folder}/{name}" for name in self._state["matches"]]
         matches = self.spark.read.schema(_MATCHES).parquet(*paths)
-        kind = Windows(self._state["shape"]["min_bytes"], of_words=False, keep_first=False)
+        kind = _ByteWindows(self._state["shape"]["min_bytes"])
         return remove_repeats(documents(docs), matches, kind).withColumnRenamed("size", "n_bytes")
 
     def _write_matches(self, suffixes: DataFrame, array: DataFrame) -> str:
@@ -184,6 +186,32 @@ class SuffixIndex:
             file_system.delete(path, True)
 
 
+class _ByteWindows(Windows):
+    """Windows of bytes, compared as they are. All occurrences of a repeat go."""
+
+    keep_first, stride = False, 1
+
+    @property
+    def width(self) -> int:
+        return self.length
+
+    def comparable(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return arrays.flat_bytes(texts)
+
+    def lanes(self, excerpts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Equal windows start equally far before their suffix."""
+        lead, windows = excerpts["lead"].to_numpy().astype(np.int64), excerpts["windows"].to_numpy()
+        for distance in range(lead.max() + 1):
+            rows = np.flatnonzero((distance <= lead) & (lead - distance < windows))
+            yield rows, lead[rows] - distance
+
+    def units(self, text: bytes) -> bytes:
+        return text
+
+    def text(self, pieces: Iterable[bytes]) -> bytes:
+        return b"".join(pieces)
+
+
 def _sampled_suffixes(
     batches: Iterator[pa.RecordBatch], min_bytes: int, key_bytes: int
 ) -> Iterator[Columns]:
@@ -195,13 +223,13 @@ def _sampled_suffixes(
             picks = starts[0] + _least_suffix(block, min_bytes - key_bytes + 1)[starts - starts[0]]
             new = arrays.starts_run(picks)
             keys = sliding_window_view(data, key_bytes)[picks[new]]
-            rows = anchor_rows(chunk["doc_id"].to_numpy(), bounds, starts, picks, new)
-            yield {"key": arrays.as_binary(keys), **rows}
+            runs = window_runs(chunk["doc_id"].to_numpy(), bounds, starts, new)
+            yield {"key": arrays.as_binary(keys), **runs, "lead": picks[new] - starts[new]}
 
 
 def _least_suffix(data: np.ndarray, choices: int) -> np.ndarray:
     """For each position, the first of the next ``choices`` whose eight bytes hash lowest."""
-    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    octets = arrays.octets(data)
     least = arrays.mix(octets) << 32 | np.arange(len(octets), dtype=np.uint64)
     covered = 1
     while covered < choices:
