@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propmart.llm.corpus import one_row_per_id
+from propmart.llm.corpus import beside, one_row_per_id
 from propmart.llm.tasks import partition_count, settle
 from propmart.llm.text import let, words
 from propmart.operators.joins import balanced_join
@@ -55,7 +55,7 @@ class Mix:
         def cut(found: Column) -> Column:
             return F.transform("parts", lambda part: part.withField("words", _stretch(found, part)))
 
-        texts = self.docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
+        texts = beside(self.docs.select("doc_id", "text"), wanted)
         parts = texts.select(F.inline(let(words("text"), cut)))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))
         slots = parts.groupBy("shard", "slot", F.col("origin.source").alias("source"), "epoch")
@@ -77,7 +77,7 @@ class Mix:
 
         text = F.col("row.text")
         text = F.when(F.isnull("parts"), text).otherwise(let(words(text), cut))
-        rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(settle(taken), "doc_id")
+        rows = beside(self.docs.select("doc_id", F.struct("*").alias("row")), taken)
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import propmart
 from propmart.llm.arrays import starts_run
 from propmart.session import temporary_settings
-from propmart.sources.files import write_bytes
+from propmart.sources.files import locate, write_bytes
 from propmart.sources.scratch import shared_folder, stage
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -43,6 +43,8 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
+    file_system, archive_path = locate(spark, path)
+    file_system.deleteOnExit(archive_path)
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
