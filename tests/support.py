@@ -59,8 +59,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                database.read_parquet(str(table)).create_view(table.stem)
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
