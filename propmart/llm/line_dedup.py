@@ -1,13 +1,13 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-Lines with the same words are settled by one aggregation. The rest are joined on keys from their
+Lines with the same words are settled by one shuffle. The rest are joined on keys from their
 rarest words (the prefix filter), thinned by the length, bitmap and positional filters, and
 verified on their words. The filters only discard pairs that cannot reach the threshold.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propmart.llm.corpus import beside, one_row_per_id, texts_of
@@ -21,7 +21,7 @@ from propmart.llm.line_signatures import (
 )
 from propmart.llm.tasks import settle
 from propmart.llm.text import WORD, let, words
-from propmart.operators.dedup import dedup_keep_first, top_per_group
+from propmart.operators.dedup import top_per_group
 from propmart.operators.joins import balanced_join
 from propmart.operators.reshape import union_all
 from propmart.sources.scratch import release
@@ -74,16 +74,18 @@ def remove_repeated_lines(
 def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int) -> DataFrame:
     """The ``doc_id`` and ``line_no`` of each line that is similar to an earlier one."""
     scheme = PrefixScheme(threshold)
-    lines = settle(line_signatures(texts, word_commonness(texts, frequency_slots), scheme))
-    originals = settle(dedup_keep_first(lines, DIGEST, _LINE).drop(*DIGEST))
-    copies = settle(lines.select(*_LINE).join(originals, _LINE, "left_anti"))
-    release(lines)
-
-    keys = settle(shared_prefix_keys(originals, scheme))
-    rare_hits = settle(_hits(_in_corpus_order(keys.where("partner.size IS NOT NULL")), scheme))
-    frequent = keys.where("partner.size IS NULL").drop("partner").hint("merge")
+    lines = line_signatures(texts, word_commonness(texts, frequency_slots), scheme)
+    lines = settle(_mark_copies(lines))
+    copies, originals = settle(lines.where("is_copy").select(*_LINE)), lines.where("NOT is_copy")
+
+    above, below = threshold.numerator, threshold.denominator
+    like_length = f"{below}L * least(size, partner.size) >= {above}L * greatest(size, partner.size)"
+    keys = shared_prefix_keys(originals, scheme).where(like_length)
+    keys = settle(keys.withColumn("key", F.expr("if(partner IS NULL, key, NULL)")))
+    rare_hits = settle(_hits(_in_corpus_order(keys.where("key IS NULL")), scheme))
+    frequent = keys.where("key IS NOT NULL").drop("partner").hint("merge")
     postings = settle(frequent.join(originals.select(*_LINE, *BITMAP), _LINE))
-    release(keys, originals)
+    release(keys, lines)
 
     pairs = _candidates(rare_hits, scheme)
     involved = union_all([postings.select(*_LINE), pairs.select(*_LINE)])
@@ -106,11 +108,24 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int)
     return union_all([copies, matched, matched_later])
 
 
+def _mark_copies(lines: DataFrame) -> DataFrame:
+    """Extend ``is_copy`` from a batch to the corpus.
+
+    Known copies stay out of the comparison, so even the commonest line enters it once per batch.
+    """
+    rivals = Window.partitionBy(*DIGEST, F.expr("if(is_copy, doc_id, NULL)")).orderBy(*_LINE)
+    is_copy = F.col("is_copy") | (F.row_number().over(rivals) > 1)
+    return lines.withColumn("is_copy", is_copy).drop(*DIGEST)
+
+
 def _in_corpus_order(pairs: DataFrame) -> DataFrame:
     """Lines with a ``partner``, as the later line and the ``earlier_`` one."""
-    own, partner = (F.struct(*(prefix + name for name in _POSTING)) for prefix in ("", "partner."))
-    ordered = pairs.select(F.greatest(own, partner).alias("a"), F.least(own, partner).alias("b"))
-    return ordered.selectExpr("a.*", *(f"b.{name} AS earlier_{name}" for name in _POSTING))
+    is_later = "doc_id > partner.doc_id OR doc_id = partner.doc_id AND line_no > partner.line_no"
+    # Words with equal codes could give one line a key twice.
+    return pairs.where("doc_id != partner.doc_id OR line_no != partner.line_no").selectExpr(
+        *(f"if({is_later}, {name}, partner.{name}) AS {name}" for name in _POSTING),
+        *(f"if({is_later}, partner.{name}, {name}) AS earlier_{name}" for name in _POSTING),
+    )
 
 
 def _meetings(probes: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFrame:

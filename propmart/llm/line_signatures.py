@@ -29,7 +29,7 @@ _FEW_LINES = 4
 _SLOTS_PER_ROW = 1024
 
 _LINE = "doc_id BIGINT, line_no INT"
-_SIGNATURE = f"{_LINE}, size INT, prefix BINARY, " + ", ".join(
+_SIGNATURE = f"{_LINE}, size INT, prefix BINARY, is_copy BOOLEAN, " + ", ".join(
     f"{name} BIGINT" for name in DIGEST + BITMAP
 )
 
@@ -101,12 +101,21 @@ def line_signatures(texts: DataFrame, commonness: np.ndarray, scheme: PrefixSche
 
     ``size`` counts its distinct words and ``prefix`` holds 32-bit codes of the rarest ones. The
     128-bit ``DIGEST`` identifies the set of words. Each word flips one bit of the ``BITMAP``, so
-    two bitmaps differ in no more bits than their lines differ in words.
+    two bitmaps differ in no more bits than their lines differ in words. ``is_copy`` marks a line
+    whose words an earlier line of the same batch has too.
     """
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_signatures(chunk, shared.value, scheme) for chunk in chunks(batches))
+        for batch in batches:
+            parts = [pa.table(_signatures(part, shared.value, scheme)) for part in chunks([batch])]
+            lines = pa.concat_tables(parts)
+            columns = {name: lines[name].combine_chunks() for name in lines.column_names}
+            order = np.argsort(lines["doc_id"].to_numpy(), kind="stable")
+            digests = np.column_stack([lines[name].to_numpy() for name in DIGEST])
+            is_copy = np.empty(len(lines), bool)
+            is_copy[order] = arrays.seen_before(arrays.row_codes(digests[order]))
+            yield columns | {"is_copy": is_copy}
 
     return map_batches(texts, describe, _SIGNATURE)
 
@@ -144,8 +153,9 @@ def _signatures(chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixSch
 
     size = np.diff(bounds)
     length = np.minimum(scheme.prefix_length(size, scheme.classes(size)), size)
-    codes = (tokens[arrays.places(bounds) < np.repeat(length, size)] >> 24).astype(np.uint32)
-    buffers = [None, pa.py_buffer(arrays.bounds_of(4 * length)), pa.py_buffer(codes)]
+    prefixes = arrays.bounds_of(length)
+    codes = (tokens[np.repeat(starts, length) + arrays.places(prefixes)] >> 24).astype(np.uint32)
+    buffers = [None, pa.py_buffer(4 * prefixes), pa.py_buffer(codes)]
 
     bitmap = np.zeros((len(BITMAP), len(size)), np.uint64)
     cells = ((tokens >> 6) % len(BITMAP)).astype(np.int64) * len(size) + arrays.owners(bounds)
@@ -183,11 +193,10 @@ def _prefix_keys(chunk: pa.RecordBatch, scheme: PrefixScheme) -> Iterator[Column
             return
         second, row = first + gap, line[first]
         same_class = (codes[first] ^ codes[second]) & (own[row] - 1) == 0
-        wanted = same_class | (position[second] < short_prefix[row])
+        second = second[same_class | (position[second] < short_prefix[row])]
+        row = line[second]
         yield {
-            "key": arrays.mix((codes[first] << 32 | codes[second])[wanted].view(np.uint64)),
-            "doc_id": chunk["doc_id"].to_numpy()[row[wanted]],
-            "line_no": chunk["line_no"].to_numpy()[row[wanted]],
-            "size": size[row[wanted]],
-            "position": position[second[wanted]],
+            "key": arrays.mix((codes[second - gap] << 32 | codes[second]).view(np.uint64)),
+            **{name: chunk[name].to_numpy()[row] for name in ("doc_id", "line_no", "size")},
+            "position": position[second],
         }

@@ -6,7 +6,7 @@ would cost more than the text itself, so they cross the shuffle in blocks, one p
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,35 +46,41 @@ def records_with_shared_key(
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for records in _gathered(produce(batches), layout):
             records["key"] = (records["key"] >> 32) % buckets << 32 | records["key"] & 0xFFFFFFFF
-            records = records.take(np.argsort(records["key"]))
-            surplus = np.zeros(len(records), bool)
-            surplus[enough:] = records["key"][enough:] == records["key"][:-enough]
+            order = np.argsort(records["key"])
+            keys = records["key"][order]
+            surplus = np.zeros(len(keys), bool)
+            surplus[enough:] = keys[enough:] == keys[:-enough]
             if surplus.any():
-                block = _pack(records[surplus])
+                block = _planes(records, order[surplus]).tobytes()
                 yield {"bucket": [-1 - zlib.crc32(block)], "block": [block]}
-            sent = records[~surplus]
-            cuts = np.flatnonzero(starts_run(sent["key"] >> 32))
-            blocks = [_pack(sent[start:end]) for start, end in pairwise([*cuts, len(sent)])]
-            yield {"bucket": sent["key"][cuts] >> 32, "block": blocks}
+            bucket, planes = keys[~surplus] >> 32, _planes(records, order[~surplus])
+            cuts = np.flatnonzero(starts_run(bucket))
+            blocks = [planes[:, a:b].copy().tobytes() for a, b in pairwise([*cuts, len(bucket)])]
+            yield {"bucket": bucket[cuts], "block": blocks}
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        records = _unpack(bucket["block"].to_pylist(), layout)
-        single, first, second = np.arange(len(records)), *np.empty((2, 0), np.int64)
+        blocks = (np.frombuffer(block.as_buffer(), np.uint8) for block in bucket["block"])
+        planes = np.hstack([block.reshape(layout.itemsize, -1) for block in blocks])
+        single, first, second = np.arange(planes.shape[1]), *np.empty((2, 0), np.int64)
         if bucket["bucket"][0].as_py() >= 0:
-            single, first, second = _singles_and_pairs(records["key"], pair_up_to)
-        own, partner = (records[np.concatenate([single, paired])] for paired in (first, second))
-        alone = pa.array(np.arange(len(own)) < len(single))
-        partner = pa.StructArray.from_arrays(_columns(partner), layout.names, mask=alone)
-        return pa.table([*_columns(own), partner], [*layout.names, "partner"])
+            in_bucket = np.stack(planes[:4], axis=1).view("<u4")[:, 0]
+            single, first, second = _singles_and_pairs(in_bucket, pair_up_to)
+        own, partner = (_columns(planes, np.append(single, end), layout) for end in (first, second))
+        alone = pa.array(np.arange(len(single) + len(first)) < len(single))
+        partner = pa.StructArray.from_arrays(partner[1:], layout.names[1:], mask=alone)
+        return pa.table([*own, partner], [*layout.names, "partner"])
 
     blocks = map_batches(df, scatter, "bucket BIGINT, block BINARY")
-    return blocks.groupBy("bucket").applyInArrow(keep_shared, f"{record}, partner STRUCT<{record}>")
+    return blocks.groupBy("bucket").applyInArrow(keep_shared, f"{record}, partner STRUCT<{fields}>")
 
 
 def _singles_and_pairs(keys: np.ndarray, pair_up_to: int) -> tuple[np.ndarray, ...]:
     """The indexes of the frequent keys, and those of the two ends of each pair of the others."""
-    order = np.argsort(keys)
-    bounds = np.append(np.flatnonzero(starts_run(keys[order])), len(keys))
+    indexed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    repeats = ~starts_run(indexed >> 32)
+    indexed = indexed[repeats | np.append(repeats[1:], False)]
+    order = indexed & 0xFFFFFFFF
+    bounds = np.append(np.flatnonzero(starts_run(indexed >> 32)), len(order))
     is_frequent = np.repeat(np.diff(bounds) > pair_up_to, np.diff(bounds))
     # Each record is paired with those before it under its key.
     pairs = bounds_of(np.where(is_frequent, 0, places(bounds)))
@@ -82,30 +88,32 @@ def _singles_and_pairs(keys: np.ndarray, pair_up_to: int) -> tuple[np.ndarray, .
     return order[is_frequent], order[later], order[later - 1 - places(pairs)]
 
 
-def _columns(records: np.ndarray) -> list[pa.Array]:
-    return [pa.array(records[name].copy()) for name in records.dtype.names]
+def _gathered(parts: Iterable[Columns], layout: np.dtype) -> Iterator[dict[str, np.ndarray]]:
+    """Join small lots of records into columns that are worth sorting."""
 
+    def joined(lots: list[Columns]) -> dict[str, np.ndarray]:
+        columns = {name: np.concatenate([lot[name] for lot in lots]) for name in layout.names}
+        return {name: column.astype(layout[name], copy=False) for name, column in columns.items()}
 
-def _gathered(parts: Iterable[Columns], layout: np.dtype) -> Iterator[np.ndarray]:
-    """Join small lots of records into arrays that are worth sorting."""
-    waiting: list[np.ndarray] = []
-    for columns in parts:
-        records = np.empty(len(columns["key"]), layout)
-        for name in layout.names:
-            records[name] = columns[name]
-        waiting.append(records)
-        if sum(map(len, waiting)) >= _RECORDS_IN_MEMORY:
-            yield np.concatenate(waiting)
+    waiting = []
+    for lot in parts:
+        waiting.append(lot)
+        if sum(len(lot["key"]) for lot in waiting) >= _RECORDS_IN_MEMORY:
+            yield joined(waiting)
             waiting = []
     if waiting:
-        yield np.concatenate(waiting)
+        yield joined(waiting)
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """The first bytes of all records, then their second bytes and so on, which compresses well."""
-    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+def _planes(records: dict[str, np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """A row of the first bytes of some records, one of their second bytes and so on.
+
+    Most such rows are nearly constant, so they compress far better than the records.
+    """
+    columns = [column.take(chosen)[:, None].view(np.uint8) for column in records.values()]
+    return np.stack([plane for column in columns for plane in column.T])
 
 
-def _unpack(blocks: Iterable[bytes], layout: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(block, np.uint8).reshape(layout.itemsize, -1) for block in blocks]
-    return np.frombuffer(np.hstack(planes).T.tobytes(), layout)
+def _columns(planes: np.ndarray, chosen: np.ndarray, layout: np.dtype) -> list[pa.Array]:
+    records = planes.take(chosen, axis=1).T.copy().reshape(-1).view(layout)
+    return [pa.array(records[name].copy()) for name in layout.names]
