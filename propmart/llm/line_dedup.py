@@ -95,7 +95,7 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int)
     # one among the earliest, so only the few that don't are compared with the whole group.
     earliest = top_per_group(postings, ["key"], _LINE, _FIRST_TRIES, "rank").drop("rank")
     first_tries = _candidates(_hits(_meetings(postings, earliest, scheme), scheme), scheme)
-    matched = settle(_verified(pairs.union(first_tries), wording, threshold))
+    matched = settle(_verified(pairs.union(first_tries).distinct(), wording))
 
     unmatched = postings.join(matched.hint("merge"), _LINE, "left_anti")
     hits = _hits(_meetings(unmatched, postings, scheme), scheme)
@@ -103,7 +103,7 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int)
     hits = hits.join(rare_hits.toDF(*_PAIR, "rare_keys", "rare_reach"), _PAIR, "left").selectExpr(
         *_PAIR, "keys + nvl(rare_keys, 0) AS keys", "greatest(reach, rare_reach) AS reach"
     )
-    matched_later = settle(_verified(settle(_candidates(hits, scheme)), wording, threshold))
+    matched_later = settle(_verified(settle(_candidates(hits, scheme)), wording))
     release(postings, rare_hits, wording)
     return union_all([copies, matched, matched_later])
 
@@ -160,7 +160,7 @@ def _hits(meetings: DataFrame, scheme: PrefixScheme) -> DataFrame:
 def _candidates(hits: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The pairs that pass the prefix filter and the positional one."""
     judged = hits.selectExpr("*", *scheme.demands("size", "earlier_size"))
-    return judged.where("keys >= needed_keys AND reach >= needed").select(*_LINE, *_EARLIER)
+    return judged.where("keys >= needed_keys AND reach >= needed").select(*_PAIR, "needed")
 
 
 def _wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -173,16 +173,9 @@ def _wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return beside(texts, wanted).select("doc_id", F.inline(let(F.split("text", "\n"), pick)))
 
 
-def _verified(candidates: DataFrame, wording: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines whose words are similar enough to those of one of their candidates."""
-
-    def similar(lists: Column) -> Column:
-        own, other = (F.size(F.array_distinct(lists[side])).cast("long") for side in (0, 1))
-        shared = F.size(F.array_intersect(lists[0], lists[1])).cast("long")
-        above, below = threshold.numerator, threshold.denominator
-        return shared * (above + below) >= (own + other) * above
-
-    both = balanced_join(candidates.distinct(), wording, _LINE)
+def _verified(candidates: DataFrame, wording: DataFrame) -> DataFrame:
+    """The lines that share the ``needed`` number of words with one of their candidates."""
+    both = balanced_join(candidates, wording, _LINE)
     both = balanced_join(both, wording.toDF(*_EARLIER, "earlier_line"), _EARLIER)
-    is_similar = let(F.array(words("line"), words("earlier_line")), similar)
-    return both.where(is_similar).select(*_LINE).distinct()
+    shared = F.size(F.array_intersect(words("line"), words("earlier_line")))
+    return both.where(shared >= F.col("needed")).select(*_LINE).distinct()

@@ -53,8 +53,20 @@ class PrefixScheme:
         return (classes > 1) + classes // 16
 
     def prefix_length(self, size: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The plain prefix, with one more word for each class and each extra key."""
-        return size - self.least_overlap(size) + 1 + classes + self.extra_keys(classes)
+        """The plain prefix, with one more word for each class and each extra key.
+
+        A partner is long enough to have ``classes``, and the longer it is the more it must share.
+        """
+        above, below = self.threshold.numerator, self.threshold.denominator
+        has_classes = np.where(classes > 1, -(-classes * below // max(below - above, 1)), 0)
+        partner = np.maximum(self.least_overlap(size), has_classes)
+        overlap = -(-(size + partner) * above // (above + below))
+        return size - overlap + 1 + classes + self.extra_keys(classes)
+
+    def levels(self, size: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The classes and prefix length that a line uses with its equals, and with shorter ones."""
+        counts = self.classes(size), self.classes(self.least_overlap(size))
+        return [(classes, self.prefix_length(size, classes)) for classes in counts]
 
     def demands(self, size: str, other_size: str) -> list[str]:
         """The same in SQL for two lines: ``classes``, and the words and keys they must share."""
@@ -147,20 +159,22 @@ def _signatures(chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixSch
 
     entries = np.sort(arrays.owners(words.bounds) << 32 | rank[words.codes])
     entries = entries[arrays.starts_run(entries)]
-    tokens = hashes[rare_first][entries & 0xFFFFFFFF]
+    word, hashes = entries & 0xFFFFFFFF, hashes[rare_first]
+    tokens = hashes[word]
     starts = np.flatnonzero(arrays.starts_run(entries >> 32))
     line, bounds = entries[starts] >> 32, np.append(starts, len(entries))
 
     size = np.diff(bounds)
-    length = np.minimum(scheme.prefix_length(size, scheme.classes(size)), size)
+    length = np.minimum(np.maximum(*(prefix for _, prefix in scheme.levels(size))), size)
     prefixes = arrays.bounds_of(length)
     codes = (tokens[np.repeat(starts, length) + arrays.places(prefixes)] >> 24).astype(np.uint32)
     buffers = [None, pa.py_buffer(4 * prefixes), pa.py_buffer(codes)]
 
     bitmap = np.zeros((len(BITMAP), len(size)), np.uint64)
-    cells = ((tokens >> 6) % len(BITMAP)).astype(np.int64) * len(size) + arrays.owners(bounds)
+    cells = ((hashes >> 6) % len(BITMAP) * len(size)).astype(np.int64)[word] + arrays.owners(bounds)
     np.bitwise_xor.at(bitmap.reshape(-1), cells, np.uint64(1) << (tokens & 63))
-    digest = [np.add.reduceat(lane, starts).view(np.int64) for lane in (tokens, arrays.mix(tokens))]
+    lanes = tokens, arrays.mix(hashes)[word]
+    digest = [np.add.reduceat(lane, starts).view(np.int64) for lane in lanes]
 
     in_documents = lines.offsets.to_numpy()
     return {
@@ -179,8 +193,7 @@ def _prefix_keys(chunk: pa.RecordBatch, scheme: PrefixScheme) -> Iterator[Column
     codes = content.view(np.uint32).astype(np.int64)
     line, position = arrays.owners(byte_bounds // 4), arrays.places(byte_bounds // 4)
     size = chunk["size"].to_numpy().astype(np.int64)
-    own, fewer = scheme.classes(size), scheme.classes(scheme.least_overlap(size))
-    short_prefix = scheme.prefix_length(size, fewer)
+    (own, own_prefix), (fewer, their_prefix) = scheme.levels(size)
 
     # Classes are the low bits of the codes, so a line's own ones subdivide the fewer ones.
     group = line << 32 | codes & (fewer - 1)[line]
@@ -193,7 +206,8 @@ def _prefix_keys(chunk: pa.RecordBatch, scheme: PrefixScheme) -> Iterator[Column
             return
         second, row = first + gap, line[first]
         same_class = (codes[first] ^ codes[second]) & (own[row] - 1) == 0
-        second = second[same_class | (position[second] < short_prefix[row])]
+        prefix = np.maximum(same_class * own_prefix[row], their_prefix[row])
+        second = second[position[second] < prefix]
         row = line[second]
         yield {
             "key": arrays.mix((codes[second - gap] << 32 | codes[second]).view(np.uint64)),

@@ -29,6 +29,7 @@ RUN_FIELDS = "doc_id BIGINT, start INT, windows INT"
 
 _SPAN = "doc_id BIGINT, start BIGINT, end BIGINT"
 _EXCERPTS_IN_MEMORY = 20_000
+_NEVER_CROWDED = 1000
 _WINDOWS_IN_MEMORY = 1 << 17
 
 
@@ -104,7 +105,9 @@ def remove_repeats(texts: DataFrame, shared_anchors: DataFrame, kind: Windows) -
     )
     distinct = excerpts.where("NOT is_copy").drop("is_copy", "is_repeat")
     count = distinct.count()
-    few, crowded = split_by_group_size(distinct, ["anchor"])
+    # No anchor may give a task more than twice its share of the work.
+    limit = max(2 * count / partition_count(texts.sparkSession), _NEVER_CROWDED)
+    few, crowded = split_by_group_size(distinct, ["anchor"], limit)
     found = found.union(_compare_excerpts(few, count, kind))
     if crowded is not None:
         found = found.union(_count_windows(crowded, kind))

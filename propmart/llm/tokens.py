@@ -13,10 +13,12 @@ from tokenizers import Tokenizer
 
 from propmart.llm import arrays
 
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
-_CACHED_WORDS = 500_000
+# The letters of Latin-1, which no normalisation combines with their neighbours.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([{re.escape('!#$%&*,.:;?')}]*)")
+_CACHED_WORDS = 600_000
 # A tokenizer is applied word by word only if that gives the right ids for this text.
-_PROBE = "The  quick,\tbrown\nFOX. It's 1984: naïve zq. Jumps, over\r\n\n the dog "
+_PROBE = "The  quick,\tbrown\nFOX?! It's 1984: naïve ÉTÉ zq. Jumps, over\r\n\n the dog "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -68,21 +70,32 @@ class _WordCache(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): _as_seen(tokenizer, letter) for letter in _PLAIN_LETTERS}
 
     def __missing__(self, word: str) -> bytes:
+        """Plain letters go straight to the model, which spares the slow steps before it."""
         plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
             ids = _encoded(self._tokenizer, word)
         elif (letters := plain[1].lower()) != word:
             ids = self[letters] + self[plain[2]]
         else:
-            ids = _packed([token.id for token in self._merge(word)])
+            ids = _packed([token.id for token in self._merge(word.translate(self._spelling))])
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
 
+def _as_seen(tokenizer: Tokenizer, letter: str) -> str:
+    """A letter as it reaches the tokenizer's model."""
+    if tokenizer.normalizer:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer:
+        letter = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
+
+
 def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
     return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
