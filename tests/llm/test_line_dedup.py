@@ -1,9 +1,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from propmart.llm.line_dedup import remove_repeated_lines
+from propmart.llm.line_signatures import PrefixScheme
 from tests.llm.samples import CLASHING, table, words_of
 
 
@@ -43,6 +45,20 @@ def test_pairs_on_either_side_of_the_threshold(spark, threshold):
     assert dict(result.select("doc_id", "text").collect()) == brute_force(texts, threshold)
 
 
+@pytest.mark.parametrize("percent", [51, 60, 67, 75, 80, 90, 95, 99, 100])
+def test_prefixes_are_long_enough_for_every_pair_of_sizes(percent):
+    """Even if all unshared words come first, each prefix holds enough shared ones for its keys."""
+    scheme = PrefixScheme(Fraction(percent, 100))
+    short, long = (sizes + 1 for sizes in np.triu_indices(700))
+    needed = -(-(short + long) * percent // (100 + percent))
+    short, long, needed = (values[needed <= short] for values in (short, long, needed))
+    classes = scheme.classes(short)
+    shared = np.minimum(classes + 1 + scheme.extra_keys(classes), needed)
+    for size in (short, long):
+        offered = [np.where(level == classes, prefix, 0) for level, prefix in scheme.levels(size)]
+        assert (np.maximum(*offered) >= size - needed + shared).all()
+
+
 def test_lines_are_judged_on_the_input_and_emptied_documents_can_go(spark):
     rows = [(1, "a b c d"), (2, "a b c d e\n"), (3, "new\nb c d e\n\nnew"), (4, None), (5, " ")]
     result = remove_repeated_lines(table(spark, rows), drop_emptied=True).select("doc_id", "text")

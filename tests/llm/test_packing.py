@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -76,5 +77,14 @@ def test_the_encoder_agrees_with_the_tokenizer(name):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_the_encoder_agrees_on_every_pair_of_latin_characters():
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    pairs = map("".join, product(map(chr, range(256)), repeat=2))
+    texts = [f"{pair} Word{pair}" for pair in pairs]
+    ids, bounds = TextEncoder(tokenizer).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_an_empty_table_gives_no_pieces(no_docs):
     assert pack_pieces(cut_pieces(no_docs, tokenizer_path(PACKING_TOKENIZER))).collect() == []
