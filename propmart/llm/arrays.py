@@ -47,6 +47,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``content`` from each bound to the next, as binary values and without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one little-endian number, without copying them."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

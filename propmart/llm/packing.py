@@ -24,6 +24,9 @@ from propmart.operators.dedup import dedup_keep_first
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _ISLAND = "shard BIGINT, island INT, sizes ARRAY<INT>, packings ARRAY<ARRAY<INT>>, bins INT"
 
+# A word is looked up once per chunk of this many bytes, however often it occurs there.
+_TOKENISED_AT_ONCE = 4 << 20
+
 
 @dataclass(frozen=True)
 class Search:
@@ -53,20 +56,19 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes=_TOKENISED_AT_ONCE):
             encoder = encoder or TextEncoder(load_tokenizer(tokenizer))
             ids, bounds = encoder.encode(chunk["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             pieces = arrays.bounds_of(-(-sizes // capacity))
             row, piece = arrays.owners(pieces), arrays.places(pieces)
             length = np.minimum(sizes[row] - piece * capacity, capacity)
-            buffers = [None, pa.py_buffer(arrays.bounds_of(4 * length)), pa.py_buffer(ids)]
             yield {
                 "doc_id": chunk["doc_id"].take(row),
                 "piece": piece,
                 "start": piece * capacity,
                 "length": length,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers),
+                "ids": arrays.cut_bytes(ids, arrays.bounds_of(4 * length)),
             }
 
     return map_batches(texts_of(docs), cut, _PIECE)

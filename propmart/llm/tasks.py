@@ -69,11 +69,13 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about ``CHUNK_BYTES`` of ``column``."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold about ``chunk_bytes`` of ``column``."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(starts_run(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES))
+        cuts = np.flatnonzero(starts_run(np.cumsum(sizes, dtype=np.int64) // chunk_bytes))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

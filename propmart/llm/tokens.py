@@ -1,12 +1,12 @@
 """Turn texts into token ids inside a task, with a ready-made tokenizer."""
 
 import os
-import re
 from array import array
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,7 +15,8 @@ from propmart.llm import arrays
 
 # The letters of Latin-1, which no normalisation combines with their neighbours.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([{re.escape('!#$%&*,.:;?')}]*)")
+_SMALL_LETTERS = frozenset(_PLAIN_LETTERS.lower())
+_TRAILING_MARKS = "!#$%&*,.:;?"
 _CACHED_WORDS = 600_000
 # A tokenizer is applied word by word only if that gives the right ids for this text.
 _PROBE = "The  quick,\tbrown\nFOX?! It's 1984: naïve ÉTÉ zq. Jumps, over\r\n\n the dog "
@@ -48,21 +49,42 @@ class TextEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._words = _WordCache(tokenizer)
-        word_by_word = b"".join(self._words[word] for word in _PROBE.split())
-        self._by_word = word_by_word == _encoded(tokenizer, _PROBE)
+        word_by_word, _ = self._word_by_word(pa.array([_PROBE]))
+        self._by_word = b"".join(word_by_word.to_pylist()) == _encoded(tokenizer, _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts one after the other, and the bounds of each text in them."""
         if self._by_word:
-            vocabulary, codes, bounds = arrays.split_words(texts)
-            spellings = vocabulary.to_numpy(zero_copy_only=False)
-            parts = pa.array(map(self._words.__getitem__, spellings), pa.large_binary()).take(codes)
+            parts, bounds = self._word_by_word(texts)
         else:
             encoded = (_encoded(self._tokenizer, text) for text in texts.to_pylist())
             parts, bounds = pa.array(encoded, pa.large_binary()), np.arange(len(texts) + 1)
         content, edges = arrays.flat_bytes(parts)
         return content.view(np.uint32), edges[bounds] // 4
 
+    def _word_by_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The packed ids of each word of the texts, and the bounds of each text among the words."""
+        vocabulary, codes, bounds = arrays.split_words(texts)
+        halves = _letters_and_marks(vocabulary).dictionary_encode()
+        known = map(self._words.__getitem__, halves.dictionary.to_numpy(zero_copy_only=False))
+        content, edges = arrays.flat_bytes(pa.array(known, pa.large_binary()).take(halves.indices))
+        return arrays.cut_bytes(content, edges[::2]).take(codes), bounds
+
+
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: its plain letters in lower case, and the marks after them.
+
+    So "Word", "word," and "word." share one cache entry. Any other word stays whole and as it is,
+    followed by an empty string.
+    """
+    letters = pc.ascii_rtrim(words, _TRAILING_MARKS)
+    is_plain = pc.match_substring_regex(letters, f"^[{_PLAIN_LETTERS}]+$")
+    # A plain letter has as many bytes in either case.
+    content, bounds = arrays.flat_bytes(pc.if_else(is_plain, pc.utf8_lower(words), words))
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(is_plain, letters, words)).to_numpy()
+    return arrays.cut_bytes(content, cuts).view(pa.large_string())
+
 
 class _WordCache(dict):
     """The packed ids of words, computed when first asked for and forgotten when too many."""
@@ -70,17 +92,14 @@ class _WordCache(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._spelling = {ord(letter): _as_seen(tokenizer, letter) for letter in _PLAIN_LETTERS}
+        self._spelling = {ord(letter): _as_seen(tokenizer, letter) for letter in _SMALL_LETTERS}
 
     def __missing__(self, word: str) -> bytes:
-        """Plain letters go straight to the model, which spares the slow steps before it."""
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = _encoded(self._tokenizer, word)
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
-        else:
+        """Small letters go straight to the model, which spares the slow steps before it."""
+        if _SMALL_LETTERS.issuperset(word):
             ids = _packed([token.id for token in self._merge(word.translate(self._spelling))])
+        else:
+            ids = _encoded(self._tokenizer, word)
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = ids

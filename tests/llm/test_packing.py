@@ -86,5 +86,12 @@ def test_the_encoder_agrees_on_every_pair_of_latin_characters():
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_texts_without_any_word_have_no_ids():
+    encoder = TextEncoder(Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)))
+    for blank in ("", " \n", "\xa0"):
+        ids, bounds = encoder.encode(pa.array([blank, blank]))
+        assert (ids.tolist(), bounds.tolist()) == ([], [0, 0, 0])
+
+
 def test_an_empty_table_gives_no_pieces(no_docs):
     assert pack_pieces(cut_pieces(no_docs, tokenizer_path(PACKING_TOKENIZER))).collect() == []
