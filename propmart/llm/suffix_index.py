@@ -99,19 +99,19 @@ class SuffixIndex:
         """Index a batch of documents, whose ids no earlier batch has, and record its matches."""
         sample = partial(_sampled_suffixes, **self._state["shape"])
         suffixes = settle(map_batches(documents(docs), sample, f"key BINARY, {_PLACE_FIELDS}"))
-        array = self._write_level(suffixes.selectExpr("*", "1L AS copies"))
+        array = self._write_level(_one_per_key(suffixes))
         matches = self._write_matches(suffixes, self._read_level(array))
         release(suffixes)
 
-        levels, size, parts = list(self._state["levels"]), 1, [array]
+        levels, size, merged_away = list(self._state["levels"]), 1, []
         while levels and levels[-1][0] == size:
-            parts.append(levels.pop()[1])
+            parts = array, levels.pop()[1]
+            array = self._write_level(_merged_levels(*map(self._read_level, parts)))
+            merged_away += parts
             size *= 2
-        if size > 1:
-            array = self._write_level(union_all([self._read_level(part) for part in parts]))
         self._commit([*levels, (size, array)], [*self._state["matches"], matches])
-        for merged_away in set(parts) - {array}:
-            self._discard(merged_away)
+        for name in merged_away:
+            self._discard(name)
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Cut out each byte in a string of ``min_bytes`` that also starts anywhere else.
@@ -141,14 +141,12 @@ class SuffixIndex:
             matches.write.parquet(f"{self.folder}/{name}")
         return name
 
-    def _write_level(self, entries: DataFrame) -> str:
-        """Store entries sorted, one per key. Only that of a key with one copy has a true place."""
+    def _write_level(self, level: DataFrame) -> str:
+        """Store a level's entries as one sorted file per shard."""
         name, shards = f"level-{uuid.uuid4().hex}", self._state["shards"]
         self._made[name] = f"{self.folder}/{name}"
-        places = (F.min(column).alias(column) for column in _PLACE)
-        level = entries.groupBy("key").agg(F.sum("copies").alias("copies"), *places)
         writer = level.write.bucketBy(shards, "key").sortBy("key")
-        # With a partition per shard, the aggregation leaves every shard whole in one task.
+        # With a partition per shard, grouping or joining by key leaves every shard in one task.
         by_shard = temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(shards)})
         with by_shard, freeing_shuffles(self.spark), self._table_name() as table:
             writer.saveAsTable(table, "parquet", path=self._made[name])
@@ -212,6 +210,27 @@ class _ByteWindows(Windows):
         return b"".join(pieces)
 
 
+def _one_per_key(suffixes: DataFrame) -> DataFrame:
+    """The entries of a batch's level. Only that of a key with one copy has a true place."""
+    places = (F.min(column).alias(column) for column in _PLACE)
+    return suffixes.groupBy("key").agg(F.expr("count(*) AS copies"), *places)
+
+
+def _merged_levels(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The entries of two levels, one per key, by a merge scan of each shard.
+
+    Grouping their union would not do: Spark 4.1 plans no shuffle for a union of bucketed scans, yet
+    reads them in separate tasks, so that equal keys never meet.
+    """
+    same_key = F.expr("new.key = old.key")
+    both = new.alias("new").join(old.hint("merge").alias("old"), same_key, "full")
+    return both.selectExpr(
+        "nvl(old.key, new.key) AS key",
+        "nvl(old.copies, 0) + nvl(new.copies, 0) AS copies",
+        *(f"nvl(old.{column}, new.{column}) AS {column}" for column in _PLACE),
+    )
+
+
 def _sampled_suffixes(
     batches: Iterator[pa.RecordBatch], min_bytes: int, key_bytes: int
 ) -> Iterator[Columns]:

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +75,18 @@ def test_an_index_grows_like_a_binary_counter_and_can_be_reopened(spark, texts,
         SuffixIndex(spark, str(tmp_path))
 
 
+def test_a_merged_level_lists_each_key_once_in_one_sorted_file_per_shard(spark, tmp_path):
+    text = " ".join(f"word{n}" for n in range(200))
+    index = SuffixIndex(spark, str(tmp_path), min_bytes=40, key_bytes=24, shards=2)
+    for doc_id in range(2):
+        index.add(table(spark, [(doc_id, text)]))
+    [level] = tmp_path.glob("level-*")
+    shards = [pq.read_table(file).to_pydict() for file in level.glob("part-*.parquet")]
+    assert {copies for shard in shards for copies in shard["copies"]} == {2}
+    assert len(shards) == 2
+    assert all(shard["key"] == sorted(set(shard["key"])) for shard in shards)
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     assert by_id(remove_repeated_passages(docs)) == without_repeated_words(texts, 20)
 
