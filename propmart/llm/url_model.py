@@ -1,7 +1,7 @@
 """Tell rejected addresses from accepted ones by two character language models.
 
-Each class gets a Markov model of its characters, with Witten-Bell smoothing. Only the most frequent
-character sequences are kept, so the order varies: a prediction uses as long a context as the model
+Each class gets a Markov model of its characters, with Witten-Bell smoothing. Every counted
+character sequence is kept, and the order varies: a prediction uses as long a context as the model
 knows. An address is scored by the difference of its two log-likelihoods per character, and a
 logistic curve fitted on held-out addresses turns that score into a probability.
 """
@@ -9,11 +9,12 @@ logistic curve fitted on held-out addresses turns that score into a probability.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propmart.llm.tasks import partition_count, settle
 from propmart.llm.text import let
+from propmart.sources.scratch import release
 
 _CLASSES = ("accepted", "rejected")
 
@@ -27,7 +28,10 @@ _SCORE_STEP, _MAX_SCORE = 0.005, 20
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Sequences have up to ``order`` characters. ``max_sequences`` bounds what is broadcast."""
+    """Sequences have up to ``order`` characters.
+
+    ``max_sequences`` bounds what is broadcast. The others are joined, so no score depends on it.
+    """
 
     order: int = 7
     max_sequences: int = 500_000
@@ -46,12 +50,15 @@ def rejection_probabilities(
     # Addresses are small next to their characters' rows, so they are spread out beforehand.
     addresses = addresses.repartition(partition_count(addresses.sparkSession), "id")
     held_out = F.pmod(F.xxhash64("address"), 100) < settings.holdout_percent
-    training = addresses.where(F.isnotnull("rejected") & ~held_out)
-    model = settle(_fit(training, settings))
+    training = addresses.withColumn("rejected", F.when(~held_out, F.col("rejected")))
+    counts = settle(_counts(training, settings.order))
+    trained = all(counts.selectExpr(*(f"any({name} > 0)" for name in _CLASSES)).first())
+    model = settle(_fit(counts, settings.order))
+    release(counts)
     addresses = addresses.withColumn("rejected", F.when(held_out, F.col("rejected")))
-    scored = settle(_scores(addresses, model, settings.order))
+    scored = settle(_scores(addresses, model, settings))
+    release(model)
 
-    trained = all(model.selectExpr(*(f"any({name} > 0)" for name in _CLASSES)).first())
     curve = _calibrate(scored.where("rejected IS NOT NULL")) if trained else None
     probability = F.lit(None).cast("double")
     if curve is not None:
@@ -71,44 +78,66 @@ def _positions(addresses: DataFrame, order: int) -> DataFrame:
     return addresses.select("id", "rejected", history.alias("history"))
 
 
-def _fit(training: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Each kept ``sequence`` with the probability that each class gives its last character.
+def _counts(addresses: DataFrame, order: int) -> DataFrame:
+    """Every ``sequence`` with its ``uses`` in all addresses and its count in each class.
 
-    That is before smoothing adds a share of what the next shorter context predicts.
+    Unlabelled addresses count for neither class, but their sequences are listed so that they too
+    get the figures of their context: the ``kinds`` of character after it, and their ``total``.
     """
-    suffixes = ", ".join(f"right(history, {length + 1})" for length in range(settings.order))
-    counts = settle(
-        _positions(training, settings.order)
-        .selectExpr("rejected", f"explode(array({suffixes})) AS sequence")
+    suffixes = ", ".join(f"right(history, {length + 1})" for length in range(order))
+    counts = (
+        _positions(addresses, order)
+        .groupBy("history")
+        .agg(
+            F.expr("count(*) AS uses"),
+            F.expr("count_if(NOT rejected) AS accepted"),
+            F.expr("count_if(rejected) AS rejected"),
+        )
+        .selectExpr("*", f"explode(array({suffixes})) AS sequence")
         .groupBy("sequence")
-        .agg(F.expr("count_if(NOT rejected) AS accepted"), F.expr("count_if(rejected) AS rejected"))
-        .selectExpr("*", "left(sequence, length(sequence) - 1) AS context")
+        .agg(*(F.sum(name).alias(name) for name in ("uses", *_CLASSES)))
     )
-    masses = (f"sum({name}) + count_if({name} > 0) AS {name}_mass" for name in _CLASSES)
-    contexts = counts.groupBy("context").agg(*map(F.expr, masses))
-    frequent_first = [F.expr("accepted + rejected").desc(), F.length("sequence"), "sequence"]
-    kept = counts.orderBy(*frequent_first).limit(settings.max_sequences)
-    shares = (f"nvl(try_divide({name}, {name}_mass), 0) AS {name}" for name in _CLASSES)
-    return contexts.join(F.broadcast(kept), "context").selectExpr("context", "sequence", *shares)
-
-
-def _scores(addresses: DataFrame, model: DataFrame, order: int) -> DataFrame:
-    """The mean over an address's characters of the log ratio of their two probabilities."""
-    direct = model.selectExpr("sequence", *(f"{name} AS {name}_direct" for name in _CLASSES))
-    left_over = (F.expr(f"1 - sum({name}) AS {name}_backoff") for name in _CLASSES)
-    backoff = settle(model.groupBy("context").agg(*left_over))
-
-    rows = _positions(addresses, order).withColumns({f"p_{n}": F.lit(_UNSEEN) for n in _CLASSES})
-    smoothed = [f"nvl({n}_direct, 0) + nvl({n}_backoff, 1) * p_{n} AS p_{n}" for n in _CLASSES]
-    for known in range(order):
-        keys = f"right(history, {known + 1}) AS sequence", f"left(sequence, {known}) AS context"
-        rows = (
-            rows.selectExpr("*", *keys)
-            .join(F.broadcast(direct), "sequence", "left")
-            .join(F.broadcast(backoff), "context", "left")
-            .selectExpr("id", "rejected", "history", *smoothed)
-        )
-    return rows.groupBy("id", "rejected").agg(F.expr("avg(ln(p_rejected / p_accepted)) AS score"))
+    # However frequent a context is, it has at most one row per character of the alphabet.
+    context = Window.partitionBy(F.expr("left(sequence, length(sequence) - 1)"))
+    kinds = (F.count_if(F.col(n) > 0).over(context).alias(f"{n}_kinds") for n in _CLASSES)
+    totals = (F.sum(n).over(context).alias(f"{n}_total") for n in _CLASSES)
+    return counts.select("*", *kinds, *totals)
+
+
+def _fit(counts: DataFrame, order: int) -> DataFrame:
+    """Each ``history``, its ``uses`` and the ``log_ratio`` of its last character's probabilities.
+
+    Sequences are smoothed from short to long, each with what its next shorter ending predicts.
+    """
+    smoothed = [
+        f"nvl(try_divide({n} + {n}_kinds * p_{n}, {n}_total + {n}_kinds), p_{n}) AS p_{n}"
+        for n in _CLASSES
+    ]
+    unseen = {f"p_{name}": F.lit(_UNSEEN) for name in _CLASSES}
+    rows = counts.where("length(sequence) = 1").withColumns(unseen)
+    for length in range(2, order + 1):
+        shorter = rows.selectExpr("sequence AS ending", *smoothed)
+        longer = counts.where(F.length("sequence") == length)
+        rows = longer.selectExpr("*", "substr(sequence, 2) AS ending").join(shorter, "ending")
+    rows = rows.selectExpr("sequence AS history", "uses", *smoothed)
+    return rows.selectExpr("history", "uses", "ln(p_rejected / p_accepted) AS log_ratio")
+
+
+def _scores(addresses: DataFrame, model: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The mean over an address's characters of the log ratio of their two probabilities.
+
+    Frequent histories are looked up by a broadcast, which leaves the shuffle join of all the others
+    without a frequent key.
+    """
+    all_uses = model.selectExpr("nvl(sum(uses), 0)").first()[0]
+    # At most ``max_sequences`` histories can have so large a share, so they need not be ranked.
+    is_frequent = F.col("uses") > all_uses // (settings.max_sequences + 1)
+    frequent, rare = F.broadcast(model.where(is_frequent)), model.where(~is_frequent)
+
+    positions = _positions(addresses, settings.order)
+    others = positions.join(frequent, "history", "left_anti")
+    rows = positions.join(frequent, "history").unionByName(others.join(rare, "history"))
+    return rows.groupBy("id", "rejected").agg(F.expr("avg(log_ratio) AS score"))
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float] | None:

@@ -88,5 +88,25 @@ def test_scores_are_those_of_plain_witten_bell_models(spark):
         assert score == pytest.approx(sum(ratios) / len(ratios)) and probability is None
 
 
+@pytest.mark.parametrize("max_sequences", [0, 60])
+def test_results_do_not_depend_on_how_much_is_broadcast(strained, max_sequences):
+    # Made-up addresses: a few frequent hosts, and paths full of sequences that occur once.
+    dice = random.Random(5)
+    hosts = [("bets.aa", True), ("news.aa", False), ("bets.cc", None)] * 40
+    rows = [
+        (number, f"{host}/{''.join(dice.choices('abcdé😀012', k=6))}", rejected)
+        for number, (host, rejected) in enumerate(hosts)
+    ]
+    addresses = frame(strained, "id BIGINT, address STRING, rejected BOOLEAN", rows)
+    bounded, unbounded = (
+        sorted(rejection_probabilities(addresses, ModelSettings(max_sequences=most)).collect())
+        for most in (max_sequences, 1_000_000)
+    )
+    assert len(bounded) == len(unbounded) == len(rows)
+    for found, expected in zip(bounded, unbounded):
+        assert found.probability is not None
+        assert tuple(found) == pytest.approx(tuple(expected), abs=1e-9)
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(frame(spark, "url STRING", []), rule_table(spark, [])).collect() == []
