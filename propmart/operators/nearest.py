@@ -8,19 +8,24 @@ final answer, since all others rank behind them, and takes no part in the wider
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propmart.functions.geo import EARTH_RADIUS_M, distance_m
 from propmart.operators.dedup import top_per_group
 from propmart.operators.joins import balanced_join
 from propmart.operators.reshape import union_all
+from propmart.operators.sizing import task_count
+from propmart.session import temporary_settings
 from propmart.sources.scratch import materialize, stage
 
 _NARROWING = 4
 _MAX_PAIRS_IN_CELL = 2_000_000
+# Pairs are narrow and only sorted, so a task takes this many in place of one row.
+_PAIRS_PER_ROW = 5
 _SPOT = ("longitude", "latitude", "day")
 
 
@@ -65,7 +70,8 @@ def nearest_earlier(
     candidates = materialize(top_per_group(points, spot, ["id"], count, "place_on_spot"))
     searching = candidates.where("place_on_spot = 1").select(*spot)
 
-    steps, answers = _search_steps(candidates, keys, reach, crowd_size), []
+    steps, load = _search_steps(searching, candidates, keys, reach, crowd_size)
+    answers = []
     for step in steps:
         # A search covers the four cells around it; a candidate serves its own period and the next.
         probes = _in_cells(searching, step, offsets=(-0.5, 0.5))
@@ -74,9 +80,10 @@ def nearest_earlier(
         )
         if step != steps[0]:
             probes, offers = _set_busy_days_apart(probes, offers, keys, step, crowd_size)
-        found = _best_pairs(probes, offers, keys, step, count)
+            load = _cell_load(searching, candidates, keys, step)
+        with _tasks_for(points.sparkSession, load):
+            found = stage(_best_pairs(probes, offers, keys, step, count))
         if step != reach:
-            found = materialize(found)
             complete = found.where(f"rank = {count}").select(*spot)
             searching = materialize(searching.join(complete, spot, "left_anti"))
             found = found.join(complete, spot, "left_semi")
@@ -87,24 +94,49 @@ def nearest_earlier(
 
 
 def _search_steps(
-    candidates: DataFrame, keys: Sequence[str], reach: Reach, crowd_size: int
-) -> list[Reach]:
-    """The reaches to search in turn, from the widest one that is not crowded up to ``reach``."""
-
-    def is_crowded(step: Reach) -> bool:
-        cells = (
-            _in_cells(candidates, step)
-            .groupBy(*keys, "cell")
-            .agg(F.expr("count_if(place_on_spot = 1) AS spots"), F.expr("count(*) AS size"))
-        )
-        overall = f"sum(spots * size) > {crowd_size} * sum(spots)"
-        in_one_cell = f"max(spots * size) > {_MAX_PAIRS_IN_CELL}"
-        return bool(cells.selectExpr(f"{overall} OR {in_one_cell}").first()[0])
-
+    searching: DataFrame, candidates: DataFrame, keys: Sequence[str], reach: Reach, crowd_size: int
+) -> tuple[list[Reach], Row]:
+    """The reaches from the widest one that is not crowded up to ``reach``, and the first's load."""
     steps = [reach]
-    while steps[0].narrower() and is_crowded(steps[0]):
+    while True:
+        load = _cell_load(searching, candidates, keys, steps[0])
+        is_crowded = load.pairs > crowd_size * load.spots or load.most_pairs > _MAX_PAIRS_IN_CELL
+        if not (is_crowded and steps[0].narrower()):
+            return steps, load
         steps.insert(0, steps[0].narrower())
-    return steps
+
+
+def _cell_load(
+    searching: DataFrame, candidates: DataFrame, keys: Sequence[str], reach: Reach
+) -> Row:
+    """The ``spots`` and ``candidates``, their ``pairs`` within cells, and ``most_pairs`` in one."""
+    spots = searching.selectExpr(*keys, *_SPOT, "true AS searches")
+    both = spots.union(candidates.selectExpr(*keys, *_SPOT, "false AS searches"))
+    cells = (
+        _in_cells(both, reach)
+        .groupBy(*keys, "cell")
+        .agg(F.expr("count_if(searches) AS spots"), F.expr("count_if(NOT searches) AS size"))
+    )
+    totals = cells.selectExpr(
+        "sum(spots) AS spots",
+        "sum(size) AS candidates",
+        "sum(spots * size) AS pairs",
+        "max(spots * size) AS most_pairs",
+    )
+    return totals.fillna(0).first()
+
+
+def _tasks_for(spark: SparkSession, load: Row) -> AbstractContextManager[None]:
+    """Size the shuffles of a search by all that it sorts: probes, offers and their pairs.
+
+    Unlike a repartition, this leaves adaptive execution free to split a crowded cell.
+    """
+    sorted_rows = 4 * load.spots + 2 * load.candidates + load.pairs
+    settings = {
+        "spark.sql.shuffle.partitions": str(task_count(spark, sorted_rows / _PAIRS_PER_ROW)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return temporary_settings(spark, settings)
 
 
 def _set_busy_days_apart(
@@ -134,8 +166,9 @@ def _best_pairs(
 ) -> DataFrame:
     """Rank the candidates within ``reach`` of each searching spot and keep the first ``count``."""
     distance = distance_m("longitude", "latitude", "neighbour_longitude", "neighbour_latitude")
+    # A broadcast join would make the pairs in however few tasks read the other side.
     pairs = (
-        balanced_join(probes, offers, ["cell", *keys])
+        balanced_join(probes, offers.hint("merge"), ["cell", *keys])
         .where(reach.in_time)
         .where(f"abs(latitude - neighbour_latitude) <= {reach.cell_degrees / 2}D")
         .selectExpr("*", f"int(floor({distance} + 0.5)) AS distance_m")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
+from propmart.operators.sizing import ROWS_PER_TASK_SETTING
 from propmart.operators.skew import MAX_GROUP_ROWS_SETTING
 from propmart.session import build_session
 from propmart.sources.namespace import Namespace
@@ -44,6 +45,14 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark: SparkSession) -> SparkSession:
+    """A session whose tasks are meant to take a hundred rows each."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "100")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

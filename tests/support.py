@@ -80,8 +80,13 @@ def final_plan(df: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the jobs of a block have ``read`` from files and have ``shuffled``."""
+    """Count the rows that the jobs of a block have ``read`` from files and have ``shuffled``.
+
+    Also the ``returned_bytes`` of all tasks, and the shuffled rows that the ``largest_task`` got.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
+    maximum = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    maximum[0] = 1.0
     first = context.dagScheduler().nextStageId()
     yield work
     context.listenerBus().waitUntilEmpty()
@@ -89,6 +94,11 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            work.update(returned_bytes=stage.resultSize())
+            if stage.shuffleReadRecords() > work["largest_task"]:
+                tasks = context.statusStore().taskSummary(stage_id, stage.attemptId(), maximum)
+                most = tasks.get().shuffleReadMetrics().readRecords().head()
+                work["largest_task"] = max(work["largest_task"], int(most))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from propmart.functions.geo import EARTH_RADIUS_M
 from propmart.operators.nearest import Reach, nearest_earlier
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, work_done
 
 SCHEMA = "kind INT, id INT, longitude DOUBLE, latitude DOUBLE, day INT, value INT"
 
@@ -54,3 +54,12 @@ def expected(points):
 def test_stepwise_and_direct_search_find_the_same(spark, points, expected, crowd_size):
     found = nearest_earlier(frame(spark, SCHEMA, points), ["kind"], Reach(500, 80), 3, crowd_size)
     assert rows_of(found) == expected
+
+
+def test_the_pairs_are_spread_over_tasks_by_their_number(small_tasks):
+    towns = [(0, n, float(n // 40), 45.0, n % 40, n) for n in range(2000)]
+    with work_done(small_tasks) as work:
+        found = nearest_earlier(frame(small_tasks, SCHEMA, towns), ["kind"], Reach(500, 80), 3)
+        rows = rows_of(found)
+    assert work["largest_task"] <= len(towns)
+    assert rows == [(n, k, n - k, 0, n - k) for n in range(2000) for k in (1, 2, 3) if k <= n % 40]
