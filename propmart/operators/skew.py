@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from propmart.functions.quoting import identifier
 from propmart.operators.joins import balanced_join
+from propmart.operators.sizing import task_count
 from propmart.sources.scratch import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.propmart.maxGroupRows"
@@ -24,21 +25,8 @@ def split_by_group_size(
     only which side a group is on; every row is on exactly one. ``max_rows`` can lower the session's
     limit on a group.
     """
-    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    limit = min(limit, max_rows)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    group = f"xxhash64({', '.join(map(identifier, keys))}) AS _group_hash"
-
-    sizes = df.sample(fraction, seed=0).selectExpr(group).groupBy("_group_hash").count()
-    large = stage(sizes.where(f"count > {limit * fraction}").drop("count"))
-    if large.isEmpty():
-        return df, None
-
-    def side(how: str) -> DataFrame:
-        marked = df.selectExpr("*", group)
-        return balanced_join(marked, large, ["_group_hash"], how).drop("_group_hash")
-
-    return side("left_anti"), side("left_semi")
+    small, large, _ = _split(df, keys, max_rows)
+    return small, large
 
 
 def per_group(
@@ -47,9 +35,33 @@ def per_group(
     """Apply ``summarise``, a chain of aggregations that all group by ``keys`` among other columns.
 
     Small groups are brought together once, after which the whole chain runs without a shuffle.
+    A task holds the state of all steps at once, so the number of tasks follows the number of rows.
     Large groups take the same chain with a shuffle per step, each spread over the finer keys of
     that step and reduced beforehand.
     """
-    small, large = split_by_group_size(df, keys)
-    result = summarise(small.repartition(*keys))
+    small, large, rows = _split(df, keys)
+    result = summarise(small.repartition(task_count(df.sparkSession, rows), *keys))
     return result if large is None else result.unionByName(summarise(large))
+
+
+def _split(
+    df: DataFrame, keys: Sequence[str], max_rows: float = math.inf
+) -> tuple[DataFrame, DataFrame | None, float]:
+    """The two sides of ``split_by_group_size``, and the estimated number of rows of both."""
+    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = min(limit, max_rows)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    group = f"xxhash64({', '.join(map(identifier, keys))}) AS _group_hash"
+
+    sizes = df.sample(fraction, seed=0).selectExpr(group).groupBy("_group_hash").count()
+    sizes, is_large = stage(sizes), f"count > {limit * fraction}"
+    sampled, any_large = sizes.selectExpr("coalesce(sum(count), 0)", f"any({is_large})").first()
+    if not any_large:
+        return df, None, sampled / fraction
+    large = stage(sizes.where(is_large).drop("count"))
+
+    def side(how: str) -> DataFrame:
+        marked = df.selectExpr("*", group)
+        return balanced_join(marked, large, ["_group_hash"], how).drop("_group_hash")
+
+    return side("left_anti"), side("left_semi"), sampled / fraction

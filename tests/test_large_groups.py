@@ -20,7 +20,17 @@ from propmart.operators.keys import sequential_ids, surrogate_keys
 from propmart.operators.ordered import rank_in_group, running_totals, with_previous
 from propmart.operators.quantiles import discrete_quantile, exact_quantiles
 from propmart.operators.skew import per_group, split_by_group_size
-from tests.support import assert_same_rows, final_plan, frame, rows_of
+from propmart.plans.quality.queries import key_dependency_report
+from tests.awkward import RELEASES
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    frame,
+    rows_of,
+    work_done,
+    write_data_folder,
+)
 
 SCHEMA = "key STRING, position INT, value INT"
 
@@ -182,3 +192,20 @@ def test_a_key_that_is_frequent_on_both_sides_is_joined_in_several_tasks(straine
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="key"):
         balanced_join(frame(spark, "key INT", [(1,)]), frame(spark, "key BIGINT", [(1,)]), ["key"])
+
+
+@pytest.fixture
+def many_sales_dir(tmp_path):
+    rows = [
+        {"row_order": n, "date_publication": RELEASES[0], "valeur_fonciere": str(n)}
+        | {"id_mutation": f"S{n // 2}", "id_parcelle": f"P{n // 3}"}
+        for n in range(4000)
+    ]
+    return write_data_folder(tmp_path, mutation_rows=rows)
+
+
+def test_dependencies_are_tallied_in_tasks_of_bounded_size(small_tasks, many_sales_dir):
+    report = key_dependency_report(small_tasks, many_sales_dir)
+    with work_done(small_tasks) as work:
+        assert_matches_sql(report, "key_dependency_report", many_sales_dir)
+    assert 0 < work["largest_task"] < 400
