@@ -21,6 +21,7 @@ from propmart.operators.ordered import rank_in_group, running_totals, with_previ
 from propmart.operators.quantiles import discrete_quantile, exact_quantiles
 from propmart.operators.skew import per_group, split_by_group_size
 from propmart.plans.quality.queries import key_dependency_report
+from propmart.plans.registers.queries import sale_summary
 from tests.awkward import RELEASES
 from tests.support import (
     assert_matches_sql,
@@ -209,3 +210,10 @@ def test_dependencies_are_tallied_in_tasks_of_bounded_size(small_tasks, many_sal
     with work_done(small_tasks) as work:
         assert_matches_sql(report, "key_dependency_report", many_sales_dir)
     assert 0 < work["largest_task"] < 400
+
+
+def test_sales_are_summarised_in_tasks_of_bounded_size(small_tasks, many_sales_dir):
+    summary = sale_summary(small_tasks, many_sales_dir)
+    with work_done(small_tasks) as work:
+        assert_matches_sql(summary, "sale_summary", many_sales_dir)
+    assert 0 < work["largest_task"] < 200
