@@ -1,6 +1,7 @@
 """Work across releases. Merging them one by one must end where merging all at once does."""
 
 from datetime import timedelta
+from hashlib import md5
 from operator import itemgetter
 
 import pytest
@@ -11,6 +12,7 @@ from propmart.plans.releases.growing_star import GrowingStar
 from propmart.plans.releases.merge import LocationDimension, SaleTable, each_release
 from propmart.plans.star.build import DIMENSION_KEYS, FACT, PROPERTY, check_fact_keys, read_star
 from propmart.plans.star.tables import LOCATION_KEY, dim_location
+from propmart.session import small_broadcasts
 from propmart.sources.batched import AppendTable, StateNotKept
 from propmart.sources.dataset import flat_rows, stored_model
 from tests.awkward import RELEASES
@@ -68,6 +70,31 @@ def test_a_small_release_does_not_shuffle_the_stored_sales(spark, medium_dir, na
     assert table.read().where("merge_action = 'updated'").count() == 1
 
 
+def test_a_large_release_stays_on_the_executors(spark, empty_dir, namespace, tmp_path):
+    ids = (md5(str(number).encode()).hexdigest() for number in range(60_000))
+    rows = [
+        {"row_order": number, "date_publication": RELEASES[0]}
+        | {"id_mutation": text[:14], "id_parcelle": text[-14:]}
+        for number, text in enumerate(ids)
+    ]
+    flat = flat_rows(spark, write_data_folder(tmp_path, mutation_rows=rows))
+    star = GrowingStar(namespace)
+    star.start_from(stored_model(spark, empty_dir))
+    with work_done(spark) as work:
+        star.apply(flat, RELEASES[0])
+    assert work["returned_bytes"] < 4_000_000
+    assert star.fact().count() == len(rows)
+
+
+@pytest.mark.parametrize(("limit", "inside"), [("10MB", "32768"), ("16k", "16k"), ("-1", "-1")])
+def test_the_broadcast_limit_is_only_lowered_and_then_restored(spark, limit, inside):
+    session, name = spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
+    session.conf.set(name, limit)
+    with small_broadcasts(session):
+        assert session.conf.get(name) == inside
+    assert session.conf.get(name) == limit
+
+
 def test_compaction_survives_a_stop_and_later_merges(spark, awkward_dir, namespace, monkeypatch):
     table, releases = SaleTable(namespace), each_release(flat_rows(spark, awkward_dir))
     table.start_from(stored_model(spark, awkward_dir).sales)
