@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from propmart.concurrency import run_together
 from propmart.functions.addresses import house_number, house_suffix, plain_words, street_name
 from propmart.model import Model
-from propmart.operators.dedup import dedup_keep_first
+from propmart.operators.dedup import dedup_keep_first, distinct_values
 from propmart.operators.graph import follow_chains
 from propmart.operators.joins import balanced_join, lookup_left
 from propmart.operators.similarity import MAX_EDITS, near_duplicates
 from propmart.plans.flat import clean_columns, keyed_rows
 from propmart.plans.registers.territory import current_communes, parcel_lineage
-from propmart.sources.scratch import materialize
+from propmart.sources.scratch import materialize, stage
 
 # An address as some row wrote it.
 MENTION = (
@@ -53,12 +53,12 @@ def resolve_addresses(flat: DataFrame, model: Model) -> DataFrame:
     mentions = materialize(_normalised_mentions(flat, model))
     is_full = "commune IS NOT NULL AND code IS NOT NULL AND name IS NOT NULL"
     full = materialize(_cluster_spellings(mentions.where(is_full)))
-    placed = full.unionByName(_follow_clues(mentions.where(f"NOT ({is_full})"), full))
+    partial = materialize(_follow_clues(mentions.where(f"NOT ({is_full})"), full))
 
     def identity(parts: str) -> str:
         return f"CASE WHEN street IS NOT NULL THEN md5(to_json(struct({parts}))) END"
 
-    return _fill_numbers(materialize(placed)).selectExpr(
+    return _fill_numbers(full.unionByName(partial)).selectExpr(
         f"{identity('street, house')} AS address_id",
         f"{identity('street')} AS street_id",
         "commune AS current_commune",
@@ -78,28 +78,46 @@ def _normalised_mentions(flat: DataFrame, model: Model) -> DataFrame:
     street = ["adresse_code_voie", "code_commune"]
     stored = lookup_left(stored, model.streets, street, ["adresse_nom_voie"])
     rows = clean_columns(flat, *MENTION).select(*MENTION).unionByName(stored.select(*MENTION))
-    mentions = rows.groupBy(*MENTION).agg(F.expr("count(*) AS row_count"))
+    counted = rows.groupBy(*MENTION).agg(F.expr("count(*) AS row_count"))
 
-    history = run_together(
-        flat.sparkSession,
-        {"communes": lambda: current_communes(flat), "sites": lambda: _sites(flat, model)},
-    )
-    mentions = lookup_left(mentions, history["communes"], ["code_commune"], ["current_code"])
-    mentions = lookup_left(mentions, history["sites"], ["id_parcelle"], ["origin_id"])
-    suffix = house_suffix("adresse_numero", "adresse_suffixe")
-    return mentions.selectExpr(
-        "*",
-        f"{plain_words('adresse_nom_voie')} AS words",
-        f"{house_number('adresse_numero')} AS number",
-    ).selectExpr(
+    jobs = {
+        "mentions": lambda: _with_standard_forms(stage(counted)),
+        "communes": lambda: current_communes(flat),
+        "sites": lambda: _sites(flat, model),
+    }
+    found = run_together(flat.sparkSession, jobs)
+    mentions = lookup_left(found["mentions"], found["communes"], ["code_commune"], ["current_code"])
+    return lookup_left(mentions, found["sites"], ["id_parcelle"], ["origin_id"]).selectExpr(
         *MENTION,
         "row_count",
         "upper(coalesce(current_code, code_commune)) AS commune",
         "upper(coalesce(origin_id, id_parcelle)) AS site",
-        f"{plain_words('adresse_code_voie')} AS code",
-        f"{street_name('words')} AS name",
-        f"CASE WHEN number IS NOT NULL THEN struct(number, {suffix} AS suffix) END AS house",
+        *("code", "name", "house"),
+    )
+
+
+def _with_standard_forms(mentions: DataFrame) -> DataFrame:
+    """Add ``code``, ``name`` and ``house``. Each distinct text is normalised only once."""
+    mentions = mentions.selectExpr("*", "struct(adresse_numero, adresse_suffixe) AS door")
+    suffix = house_suffix("door.adresse_numero", "door.adresse_suffixe")
+    house = f"CASE WHEN number IS NOT NULL THEN struct(number, {suffix} AS suffix) END AS house"
+    codes, names, doors = (
+        distinct_values(mentions, column).selectExpr("*", formula)
+        for column, formula in (
+            ("adresse_code_voie", f"{plain_words('adresse_code_voie')} AS code"),
+            ("adresse_nom_voie", f"{plain_words('adresse_nom_voie')} AS words"),
+            ("door", f"{house_number('door.adresse_numero')} AS number"),
+        )
     )
+    names = names.selectExpr("adresse_nom_voie", f"{street_name('words')} AS name")
+    jobs = {
+        "adresse_code_voie": lambda: stage(codes),
+        "adresse_nom_voie": lambda: stage(names),
+        "door": lambda: stage(doors.selectExpr("door", house)),
+    }
+    for column, forms in run_together(mentions.sparkSession, jobs).items():
+        mentions = balanced_join(mentions, forms, [column], "left")
+    return mentions.drop("door")
 
 
 def _sites(flat: DataFrame, model: Model) -> DataFrame:
@@ -117,36 +135,42 @@ def _cluster_spellings(mentions: DataFrame) -> DataFrame:
     # The most used spelling sorts first, and every spelling follows one that sorts before it.
     node = f"struct(-sum(row_count) AS rarity, {', '.join(_SPELLING)}) AS node"
     spellings = materialize(mentions.groupBy(*_SPELLING).agg(F.expr(node)))
-    mentions = balanced_join(mentions, spellings, _SPELLING)
 
-    misspelt = near_duplicates(spellings, ["commune", "code"], "name")
+    # A code with a single name has no misspelling.
+    disputed = spellings.groupBy("commune", "code").count().where("count > 1")
+    rivals = materialize(balanced_join(spellings, disputed, ["commune", "code"], "left_semi"))
+    misspelt = near_duplicates(rivals, ["commune", "code"], "name")
     for side in "ab":
-        nodes = spellings.toDF("commune", "code", f"text_{side}", side)
+        nodes = rivals.toDF("commune", "code", f"text_{side}", side)
         misspelt = balanced_join(misspelt, nodes, ["commune", "code", f"text_{side}"])
     misspelt = misspelt.selectExpr("greatest(a, b) node", "least(a, b) successor", "2D support")
 
-    relatives = misspelt.unionByName(_site_sharers(mentions))
+    relatives = misspelt.unionByName(_site_sharers(mentions, spellings))
     followed = dedup_keep_first(relatives, ["node"], [F.desc("support"), "successor"])
     street = F.coalesce("end", "node").dropFields("rarity")
-    return (
-        lookup_left(mentions, follow_chains(followed), ["node"], ["end"])
-        .withColumns({"street": street, "matched_by": F.lit("code and name")})
-        .drop("node", "end")
-    )
+    ends = lookup_left(spellings, follow_chains(followed), ["node"], ["end"])
+    streets = stage(ends.select(*_SPELLING, street.alias("street")))
+    placed = lookup_left(mentions, streets, _SPELLING, ["street"])
+    return placed.withColumn("matched_by", F.lit("code and name"))
 
 
-def _site_sharers(mentions: DataFrame) -> DataFrame:
+def _site_sharers(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
     """Pairs of spellings with one code or name on one site.
 
     The ``support`` is the share of the rarer one's rows that the other matches there.
     """
-    shared = ["commune", "site", "part"]
-    on_site = (
+    site, shared = ["commune", "site"], ["commune", "site", "part"]
+    used = materialize(
         mentions.where("site IS NOT NULL")
-        .selectExpr("*", "explode(array('code ' || code, 'name ' || name)) AS part")
-        .groupBy(*shared, "node")
+        .groupBy(*_SPELLING, "site")
         .agg(F.expr("sum(row_count) AS here"))
     )
+    # Most sites have a single spelling, and so no pair.
+    disputed = stage(used.groupBy(*site).count().where("count > 1"))
+    rivals = balanced_join(used, disputed, site, "left_semi")
+    rivals = balanced_join(rivals, spellings, _SPELLING)
+    part = "explode(array('code ' || code, 'name ' || name)) AS part"
+    on_site = materialize(rivals.selectExpr(*site, part, "node", "here"))
     # Each spelling meets only the site's prevailing one, so a busy site makes no more pairs.
     anchors = on_site.groupBy(*shared).agg(F.expr("min(struct(-here AS fewer, node)) AS anchor"))
     return (
@@ -170,21 +194,31 @@ def _follow_clues(partial: DataFrame, full: DataFrame) -> DataFrame:
         "name": ("commune", "name"),
         "parcel": ("commune", "id_parcelle"),
     }
-    listed = ", ".join(
-        f"{strength}, '{label}', concat({', chr(0), '.join(parts)})"
-        for strength, (label, parts) in enumerate(clues.items())
-    )
-    stacked = f"stack({len(clues)}, {listed}) AS (strength, matched_by, clue)"
 
+    def with_clues(mentions: DataFrame, by_code: bool) -> DataFrame:
+        listed = [
+            f"{strength}, '{label}', concat({', chr(0), '.join(parts)})"
+            for strength, (label, parts) in enumerate(clues.items())
+            if ("code" in parts) == by_code
+        ]
+        stacked = f"stack({len(listed)}, {', '.join(listed)}) AS (strength, matched_by, clue)"
+        return mentions.drop("matched_by").selectExpr("*", stacked).where("clue IS NOT NULL")
+
+    # Only mentions without a code can follow the other clues, so only theirs are voted on.
+    uncoded = stage(with_clues(partial.where("code IS NULL"), by_code=False))
+    asked = stage(uncoded.select("strength", "clue").distinct())
+    answering = balanced_join(with_clues(full, by_code=False), asked, asked.columns, "left_semi")
     votes = (
-        full.selectExpr("street", "row_count", stacked)
+        with_clues(full, by_code=True)
+        .unionByName(answering)
         .groupBy("strength", "clue", "street")
         .agg(F.expr("sum(row_count) AS votes"))
     )
     leads = dedup_keep_first(votes, ["strength", "clue"], [F.desc("votes"), "street"])
     no_conflict = f"""matched_by != 'parcel' OR code IS NULL
                       AND (name IS NULL OR levenshtein(name, street.name) <= {MAX_EDITS})"""
-    followed = balanced_join(partial.selectExpr("*", stacked), leads, ["strength", "clue"])
+    asking = with_clues(partial, by_code=True).unionByName(uncoded)
+    followed = balanced_join(asking, leads, ["strength", "clue"])
 
     # Without a lead, a code or a name still stands for a street of its own.
     own_street = "struct(if(name IS NULL, upper(code_commune), commune) AS commune, code, name)"
@@ -200,7 +234,7 @@ def _follow_clues(partial: DataFrame, full: DataFrame) -> DataFrame:
 
 def _fill_numbers(mentions: DataFrame) -> DataFrame:
     frontage = ["site", "street"]
-    only_house = "if(min(house) = max(house), min(house), NULL) AS only_house"
-    houses = mentions.where("house IS NOT NULL").groupBy(*frontage).agg(F.expr(only_house))
-    found = lookup_left(mentions, houses, frontage, ["only_house"])
-    return found.withColumn("house", F.coalesce("house", "only_house"))
+    only_house = "if(min(house) = max(house), min(house), NULL) AS house"
+    numbered, unnumbered = mentions.where("house IS NOT NULL"), mentions.where("house IS NULL")
+    houses = numbered.groupBy(*frontage).agg(F.expr(only_house)).where("house IS NOT NULL")
+    return numbered.unionByName(lookup_left(unnumbered.drop("house"), houses, frontage, ["house"]))

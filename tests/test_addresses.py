@@ -8,7 +8,7 @@ import pytest
 
 from propmart.plans.registers.addresses import MENTION
 from propmart.plans.registers.queries import resolve_addresses
-from tests.support import records_of, write_data_folder
+from tests.support import records_of, work_done, write_data_folder
 
 # Each real address and the flat rows that write it, as commune|parcel|number|suffix|code|name, then
 # the former commune and parcel. OLD has merged into MID, and MID into NEW.
@@ -124,3 +124,12 @@ def test_precision_and_recall_hold_with_one_wrong_row_in_a_hundred(spark, tmp_pa
 
     right = pairs(zip(truths, ids))
     assert right >= 0.97 * pairs(ids) and right >= 0.97 * pairs(truths)
+
+
+def test_undisputed_addresses_are_shuffled_only_a_few_times(spark, tmp_path):
+    texts = [f"C|P{number}|{number + 1}||0010|RUE DU MOULIN" for number in range(3000)]
+    rows = [dict(zip(MENTION, mention(text)), row_order=n) for n, text in enumerate(texts)]
+    with work_done(spark) as work:
+        found = resolve_addresses(spark, write_data_folder(tmp_path, mutation_rows=rows)).collect()
+    assert len({row.address_id for row in found}) == len(rows)
+    assert work["shuffled"] < 10 * len(rows)
