@@ -32,7 +32,7 @@ STAGING = "typed_rows"
 class SourceFormat:
     """How a source writes its dates, and whether a CSV file has line breaks inside quotes.
 
-    Files with ``multi_line`` records cannot be split, so each is read by one task.
+    Long files with ``multi_line`` records are first copied into pieces, which takes extra passes.
     """
 
     date_format: str = ISO_DATE

@@ -83,6 +83,11 @@ def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, settings)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that Spark can split."""
+    return _in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from propmart.functions.csv_fields import csv_fields
 from propmart.operators.joins import balanced_join
-from propmart.sources import files
+from propmart.operators.reshape import union_all
+from propmart.sources import csv_pieces, files
 from propmart.sources.scratch import stage
 
 CORRUPT_RECORD = "_corrupt_record"
 
 # Spark reports file names URL-encoded, but leaves plus signs as they are.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_COUNTER = "monotonically_increasing_id() AS _counter"
 
 
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -23,15 +25,25 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
     Empty fields are null and nothing else is interpreted. ``row_order`` numbers the rows by file
     name and position. A row with too few or too many fields is kept, with its whole text in
-    ``_corrupt_record``. ``multi_line`` allows line breaks inside quotes, at the price of reading
-    each file in a single task.
+    ``_corrupt_record``. ``multi_line`` allows line breaks inside quotes. Long files are then first
+    copied into pieces of whole records, each ending in a line break, so that many tasks share them.
+    A compressed file is read by a single task.
     """
     options = {"header": True, "escape": '"', "multiLine": multi_line}
     schema = spark.read.csv(path, **options).schema.add(CORRUPT_RECORD, "string")
-    rows = spark.read.csv(
-        path, schema, enforceSchema=False, columnNameOfCorruptRecord=CORRUPT_RECORD, **options
-    )
-    return _numbered(rows, _FILE_NAME).drop("_file_name", "_line_no")
+    options |= {"enforceSchema": False, "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    whole, cut = spark.read.csv(path, schema, **options), []
+    long_files = csv_pieces.long_files(spark, path) if multi_line else {}
+    for ending, paths in long_files.items():
+        is_cut = F.col("_metadata.file_path").isin(paths)
+        whole = whole.where(~is_cut)
+        text = spark.read.schema("_line STRING").text(path, lineSep=ending).where(is_cut)
+        folders = text.columns[1:]
+        names = [name for name in schema.names if name not in (*folders, CORRUPT_RECORD)]
+        copy, pieces = csv_pieces.write_pieces(_located(text, _FILE_NAME), names, ending, folders)
+        records = spark.read.csv(copy, schema, **options).selectExpr("*", _COUNTER)
+        cut.append(balanced_join(records, pieces, ["_piece"]).drop("_piece"))
+    return _numbered(union_all([_located(whole, _FILE_NAME), *cut])).drop("_file_name", "_line_no")
 
 
 def set_aside_malformed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +89,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     unread = []
     if files.glob(spark, f"{folder}/file_name=*"):
         scan = spark.read.schema("line_text STRING, file_name STRING").text(folder)
-        lines = _numbered(scan, "coalesce(file_name, '')")
+        lines = _numbered(_located(scan, "coalesce(file_name, '')"))
     else:
-        lines = _numbered(spark.read.schema("line_text STRING").text(folder), _FILE_NAME)
+        lines = _numbered(_located(spark.read.schema("line_text STRING").text(folder), _FILE_NAME))
         sizes = files.file_sizes(spark, folder)
         sizes.pop("_SUCCESS", None)
         unread = [name for name, size in sizes.items() if not size or name.startswith(("_", "."))]
@@ -97,18 +109,21 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
-def _numbered(scan: DataFrame, file_name: str) -> DataFrame:
-    """Add ``_file_name``, ``_line_no`` and ``row_order`` to rows read straight from files."""
-    # Stored first, because two scans of the same files need not be cut into the same splits.
-    rows = stage(
-        scan.selectExpr(
-            "*",
-            f"{file_name} AS _file_name",
-            "_metadata.file_path AS _part",
-            "_metadata.file_block_start AS _start",
-            "monotonically_increasing_id() AS _counter",
-        )
+def _located(scan: DataFrame, file_name: str) -> DataFrame:
+    """Add ``_file_name``, the split and a ``_counter`` in it to rows read straight from files."""
+    return scan.selectExpr(
+        "*",
+        f"{file_name} AS _file_name",
+        "_metadata.file_path AS _part",
+        "_metadata.file_block_start AS _start",
+        _COUNTER,
     )
+
+
+def _numbered(located: DataFrame) -> DataFrame:
+    """Turn the positions of ``_located`` rows into ``_line_no`` and ``row_order``."""
+    # Stored first, because two scans of the same files need not be cut into the same splits.
+    rows = stage(located)
     splits = rows.groupBy("_file_name", "_part", "_start").agg(
         F.expr("count(*) AS size"), F.expr("max(_counter) AS last")
     )

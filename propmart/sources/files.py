@@ -50,6 +50,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a short text file, or None if there is no such file."""
     file_system, hadoop_path = locate(spark, path)
