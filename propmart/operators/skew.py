@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from propmart.functions.quoting import identifier
 from propmart.operators.joins import balanced_join
 from propmart.operators.sizing import task_count
+from propmart.session import temporary_settings
 from propmart.sources.scratch import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.propmart.maxGroupRows"
@@ -25,7 +26,7 @@ def split_by_group_size(
     only which side a group is on; every row is on exactly one. ``max_rows`` can lower the session's
     limit on a group.
     """
-    small, large, _ = _split(df, keys, max_rows)
+    small, large, *_ = _split(df, keys, max_rows)
     return small, large
 
 
@@ -37,17 +38,32 @@ def per_group(
     Small groups are brought together once, after which the whole chain runs without a shuffle.
     A task holds the state of all steps at once, so the number of tasks follows the number of rows.
     Large groups take the same chain with a shuffle per step, each spread over the finer keys of
-    that step and reduced beforehand.
+    that step and reduced beforehand. Their tasks, too, are as many as their rows need.
     """
-    small, large, rows = _split(df, keys)
+    small, large, rows, large_rows = _split(df, keys)
     result = summarise(small.repartition(task_count(df.sparkSession, rows), *keys))
-    return result if large is None else result.unionByName(summarise(large))
+    return result if large is None else result.unionByName(_spread(large, large_rows, summarise))
+
+
+def _spread(df: DataFrame, rows: float, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarise`` with enough tasks for these ``rows`` in each of its steps."""
+    spark = df.sparkSession
+    tasks = task_count(spark, rows)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return summarise(df)
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    # Computed now, because the settings hold only for jobs that run inside the block.
+    with temporary_settings(spark, settings):
+        return stage(summarise(df.repartition(tasks)))
 
 
 def _split(
     df: DataFrame, keys: Sequence[str], max_rows: float = math.inf
-) -> tuple[DataFrame, DataFrame | None, float]:
-    """The two sides of ``split_by_group_size``, and the estimated number of rows of both."""
+) -> tuple[DataFrame, DataFrame | None, float, float]:
+    """The two sides of ``split_by_group_size``; the estimated rows of both, and of the second."""
     limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     limit = min(limit, max_rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
@@ -55,13 +71,14 @@ def _split(
 
     sizes = df.sample(fraction, seed=0).selectExpr(group).groupBy("_group_hash").count()
     sizes, is_large = stage(sizes), f"count > {limit * fraction}"
-    sampled, any_large = sizes.selectExpr("coalesce(sum(count), 0)", f"any({is_large})").first()
-    if not any_large:
-        return df, None, sampled / fraction
+    totals = sizes.selectExpr("coalesce(sum(count), 0)", f"sum(count) FILTER (WHERE {is_large})")
+    sampled, in_large = totals.first()
+    if not in_large:
+        return df, None, sampled / fraction, 0
     large = stage(sizes.where(is_large).drop("count"))
 
     def side(how: str) -> DataFrame:
         marked = df.selectExpr("*", group)
         return balanced_join(marked, large, ["_group_hash"], how).drop("_group_hash")
 
-    return side("left_anti"), side("left_semi"), sampled / fraction
+    return side("left_anti"), side("left_semi"), sampled / fraction, in_large / fraction

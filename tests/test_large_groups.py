@@ -19,7 +19,8 @@ from propmart.operators.joins import balanced_join, expand_left, multiplying_joi
 from propmart.operators.keys import sequential_ids, surrogate_keys
 from propmart.operators.ordered import rank_in_group, running_totals, with_previous
 from propmart.operators.quantiles import discrete_quantile, exact_quantiles
-from propmart.operators.skew import per_group, split_by_group_size
+from propmart.operators.sizing import ROWS_PER_TASK_SETTING
+from propmart.operators.skew import MAX_GROUP_ROWS_SETTING, per_group, split_by_group_size
 from propmart.plans.quality.queries import key_dependency_report
 from propmart.plans.registers.queries import sale_summary
 from tests.awkward import RELEASES
@@ -217,3 +218,19 @@ def test_sales_are_summarised_in_tasks_of_bounded_size(small_tasks, many_sales_d
     with work_done(small_tasks) as work:
         assert_matches_sql(summary, "sale_summary", many_sales_dir)
     assert 0 < work["largest_task"] < 200
+
+
+def test_one_huge_sale_is_summarised_in_tasks_of_bounded_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "100")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "100")
+    rows = [
+        {"row_order": n, "date_publication": RELEASES[0], "valeur_fonciere": str(n)}
+        | {"id_mutation": "huge" if n % 100 else f"S{n}", "id_parcelle": f"P{n}"}
+        for n in range(500 * spark.sparkContext.defaultParallelism)
+    ]
+    data_dir = write_data_folder(tmp_path, mutation_rows=rows)
+    with work_done(session) as work:
+        assert_matches_sql(sale_summary(session, data_dir), "sale_summary", data_dir)
+    # Each of a task's hundred rows becomes six parts at most.
+    assert 0 < work["largest_task"] <= 600
