@@ -39,6 +39,39 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
+class HashedLines(NamedTuple):
+    """A 64-bit hash of each word, the bounds of the lines in them, and of the texts in those."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    text_bounds: np.ndarray
+
+
+def hash_lines(texts: pa.Array) -> HashedLines:
+    """Hash the words of non-null texts where they lie, without making a string of any."""
+    nothing, line_feed = pa.array(["", "\n"], texts.type)
+    data, bounds = flat_bytes(pc.binary_join_element_wise(texts, nothing, line_feed))
+    in_word = np.concatenate([[False], (data != 0x20) & (data - 0x09 > 4)])
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    content = octets(np.pad(data, (0, 8)))
+
+    def limb_hashes(start: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        remaining = remaining.view(np.uint64)
+        # The shift drops the bytes after the word.
+        return mix((content[start] << 64 - 8 * np.minimum(remaining, 8)) + remaining * _MIXERS[0])
+
+    hashes = limb_hashes(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    limbs = bounds_of((lengths[long] - 1) // 8)
+    word, skipped = long[owners(limbs)], 8 * places(limbs) + 8
+    tails = limb_hashes(starts[word] + skipped, lengths[word] - skipped)
+    hashes[long] = mix(hashes[long] + sums(tails, limbs))
+
+    line_starts = np.append(0, np.flatnonzero(data == 0x0A) + 1)
+    return HashedLines(hashes, starts.searchsorted(line_starts), line_starts.searchsorted(bounds))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts one after the other, and the bounds of each text in them."""
     values = values.cast(pa.large_binary())
@@ -73,6 +106,31 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum, modulo 2**64, of each list of unsigned numbers."""
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=running[1:])
+    return np.diff(running[bounds])
+
+
+def order_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The indexes that sort each list of unsigned 64-bit numbers.
+
+    Sorting numbers is much faster than sorting indexes, so an element's list, leading bits and
+    index are packed into one number. Indexes are sorted only if the leading bits were too few.
+    """
+    owner = owners(bounds).view(np.uint64)
+    owner_bits, index_bits = len(bounds).bit_length(), len(values).bit_length()
+    packed = owner << 64 - owner_bits | values >> owner_bits + index_bits << index_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << index_bits) - 1).view(np.int64)
+    ordered = values[order]
+    if ((ordered[1:] < ordered[:-1]) & (owner[1:] == owner[:-1])).any():
+        return np.lexsort((values, owner))
+    return order
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     different = np.ones(len(values), bool)

@@ -5,22 +5,26 @@ rarest words (the prefix filter), thinned by the length, bitmap and positional f
 verified on their words. The filters only discard pairs that cannot reach the threshold.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propmart.llm import arrays
 from propmart.llm.corpus import beside, one_row_per_id, texts_of
 from propmart.llm.line_signatures import (
     BITMAP,
-    DIGEST,
     PrefixScheme,
     line_signatures,
     shared_prefix_keys,
+    with_bitmaps,
     word_commonness,
 )
-from propmart.llm.tasks import settle
-from propmart.llm.text import WORD, let, words
+from propmart.llm.tasks import Columns, chunks, map_batches, settle
+from propmart.llm.text import WORD, let
 from propmart.operators.dedup import top_per_group
 from propmart.operators.joins import balanced_join
 from propmart.operators.reshape import union_all
@@ -74,22 +78,21 @@ def remove_repeated_lines(
 def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int) -> DataFrame:
     """The ``doc_id`` and ``line_no`` of each line that is similar to an earlier one."""
     scheme = PrefixScheme(threshold)
-    lines = line_signatures(texts, word_commonness(texts, frequency_slots), scheme)
-    lines = settle(_mark_copies(lines))
-    copies, originals = settle(lines.where("is_copy").select(*_LINE)), lines.where("NOT is_copy")
+    lines = settle(line_signatures(texts, word_commonness(texts, frequency_slots), scheme))
+    copies = settle(lines.select(F.inline("copies")))
 
-    above, below = threshold.numerator, threshold.denominator
-    like_length = f"{below}L * least(size, partner.size) >= {above}L * greatest(size, partner.size)"
-    keys = shared_prefix_keys(originals, scheme).where(like_length)
+    fits = scheme.leaves_room("size", "position", "partner.size", "partner.position")
+    keys = shared_prefix_keys(lines, scheme).where(f"partner IS NULL OR {fits}")
     keys = settle(keys.withColumn("key", F.expr("if(partner IS NULL, key, NULL)")))
+    release(lines)
     rare_hits = settle(_hits(_in_corpus_order(keys.where("key IS NULL")), scheme))
     frequent = keys.where("key IS NOT NULL").drop("partner").hint("merge")
-    postings = settle(frequent.join(originals.select(*_LINE, *BITMAP), _LINE))
-    release(keys, lines)
 
     pairs = _candidates(rare_hits, scheme)
-    involved = union_all([postings.select(*_LINE), pairs.select(*_LINE)])
-    wording = settle(_wording(texts, involved.union(pairs.select(*_EARLIER))))
+    involved = union_all([frequent.select(*_LINE), pairs.select(*_LINE)])
+    wording = settle(with_bitmaps(_wording(texts, involved.union(pairs.select(*_EARLIER)))))
+    postings = settle(frequent.join(wording.drop("line"), _LINE))
+    release(keys)
 
     # One match is enough to remove a line. In a large group of near copies nearly every line finds
     # one among the earliest, so only the few that don't are compared with the whole group.
@@ -108,16 +111,6 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int)
     return union_all([copies, matched, matched_later])
 
 
-def _mark_copies(lines: DataFrame) -> DataFrame:
-    """Extend ``is_copy`` from a batch to the corpus.
-
-    Known copies stay out of the comparison, so even the commonest line enters it once per batch.
-    """
-    rivals = Window.partitionBy(*DIGEST, F.expr("if(is_copy, doc_id, NULL)")).orderBy(*_LINE)
-    is_copy = F.col("is_copy") | (F.row_number().over(rivals) > 1)
-    return lines.withColumn("is_copy", is_copy).drop(*DIGEST)
-
-
 def _in_corpus_order(pairs: DataFrame) -> DataFrame:
     """Lines with a ``partner``, as the later line and the ``earlier_`` one."""
     is_later = "doc_id > partner.doc_id OR doc_id = partner.doc_id AND line_no > partner.line_no"
@@ -137,12 +130,13 @@ def _meetings(probes: DataFrame, index: DataFrame, scheme: PrefixScheme) -> Data
         .where("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no")
         .selectExpr("*", *scheme.demands("size", "earlier_size"))
         .where(f"{differing_bits} <= size + earlier_size - 2 * needed")
+        .where(scheme.leaves_room("size", "position", "earlier_size", "earlier_position"))
         .select(*_PAIR, "position", "earlier_position")
     )
 
 
 def _hits(meetings: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Per pair of lines of like length: its shared ``keys``, and the overlap it can ``reach``.
+    """Per pair of lines: its shared ``keys``, and the overlap it can ``reach``.
 
     Before its first shared key a pair has at most one word of each class in common, and from there
     on no more than the shorter rest.
@@ -151,7 +145,6 @@ def _hits(meetings: DataFrame, scheme: PrefixScheme) -> DataFrame:
     onward = "least(size - position, earlier_size - earlier_position)"
     return (
         meetings.selectExpr("*", *scheme.demands("size", "earlier_size"))
-        .where("least(size, earlier_size) >= needed")
         .groupBy(*_PAIR)
         .agg(F.expr("count(*) AS keys"), F.expr(f"max({before} + {onward}) AS reach"))
     )
@@ -174,8 +167,21 @@ def _wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, wording: DataFrame) -> DataFrame:
-    """The lines that share the ``needed`` number of words with one of their candidates."""
+    """The lines that share the ``needed`` number of words with one of their candidates.
+
+    The words themselves are compared: the more two lines share, the fewer they have together.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches):
+            words = arrays.split_words(chunk["text"])
+            entries = np.sort(arrays.owners(words.bounds) << 32 | words.codes)
+            union = np.bincount(entries[arrays.starts_run(entries)] >> 32, minlength=len(chunk))
+            yield {name: chunk[name].filter(union <= chunk["most"].to_numpy()) for name in _LINE}
+
+    wording = wording.select(*_LINE, "line")
     both = balanced_join(candidates, wording, _LINE)
-    both = balanced_join(both, wording.toDF(*_EARLIER, "earlier_line"), _EARLIER)
-    shared = F.size(F.array_intersect(words("line"), words("earlier_line")))
-    return both.where(shared >= F.col("needed")).select(*_LINE).distinct()
+    both = balanced_join(both, wording.toDF(*_EARLIER, "earlier_line"), _EARLIER).selectExpr(
+        *_LINE, "concat(line, ' ', earlier_line) AS text", "size + earlier_size - needed AS most"
+    )
+    return map_batches(both, compare, "doc_id BIGINT, line_no INT").distinct()

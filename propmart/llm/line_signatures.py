@@ -5,6 +5,9 @@ With words ordered from rare to common, two similar lines must share a word in t
 dealt into ``c`` classes two of those fall into one class. So the join can use pairs of prefix
 words from one class as its keys. These are about twice as many as single words, but a pair stays
 rare in a corpus so large that every word is common.
+
+As a Spark row, a line's signature would cost more to move than to make, so signatures are shuffled
+and stored in blocks.
 """
 
 from collections.abc import Iterator
@@ -14,24 +17,31 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from propmart.llm import arrays
 from propmart.llm.shared_keys import records_with_shared_key
-from propmart.llm.tasks import Columns, chunks, map_batches
+from propmart.llm.tasks import Columns, arrow_schema, chunks, map_batches, partition_count
 
 BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
-DIGEST = ("digest_0", "digest_1")
 
 # A key of at most this many lines yields their pairs at once.
 _FEW_LINES = 4
-_SLOTS_PER_ROW = 1024
+_SLOTS_PER_ROW = 8192
+_WORDS_PER_BUCKET = 1 << 20
+_LINES_PER_BLOCK = 64
+# The work arrays for this much text stay in a core's cache.
+_CHUNK_BYTES = 1 << 18
 
 _LINE = "doc_id BIGINT, line_no INT"
-_SIGNATURE = f"{_LINE}, size INT, prefix BINARY, is_copy BOOLEAN, " + ", ".join(
-    f"{name} BIGINT" for name in DIGEST + BITMAP
+_BLOCK = "lines BINARY, prefixes BINARY"
+_NUMBERS = ("doc_id", "line_no", "size")
+_STORED = f"{_BLOCK}, copies ARRAY<STRUCT<{_LINE}>>, words BIGINT, " + ", ".join(
+    f"highest_{name} BIGINT" for name in _NUMBERS
 )
+_ORIGINAL = np.dtype([("doc_id", "i8"), ("line_no", "i4"), ("size", "i4"), ("prefix_size", "i4")])
+_SIGNATURE = np.dtype([*_ORIGINAL.descr, ("digest", "u8", 2), ("is_copy", "?")])
 
 
 @dataclass(frozen=True)
@@ -70,15 +80,31 @@ class PrefixScheme:
 
     def demands(self, size: str, other_size: str) -> list[str]:
         """The same in SQL for two lines: ``classes``, and the words and keys they must share."""
-        above, below = self.threshold.numerator, self.threshold.denominator
-        spare = f"greatest(least({size}, {other_size}) * {below - above}L DIV {below}, 1)"
-        words = f"({above}L * ({size} + {other_size}) + {above + below - 1}) DIV {above + below}"
+        classes, words = self._classes_and_words(size, other_size)
         return [
-            f"shiftleft(1, length(bin({spare})) - 1) AS classes",
+            f"{classes} AS classes",
             f"{words} AS needed",
             "least(1 + int(classes > 1) + classes DIV 16, needed - classes) AS needed_keys",
         ]
 
+    def leaves_room(self, size: str, position: str, other_size: str, other_position: str) -> str:
+        """In SQL, whether a key lies early enough in two lines to be one of those they must share.
+
+        These come from the first common words: one for each class and each needed key. All other
+        common words have to fit into the rest of both lines, which rules out unlike lengths too.
+        """
+        classes, words = self._classes_and_words(size, other_size)
+        before = f"least(17L * {classes} DIV 16 + 1, {position}, {other_position})"
+        onward = f"least({size} - {position}, {other_size} - {other_position})"
+        return f"{before} + {onward} >= {words}"
+
+    def _classes_and_words(self, size: str, other_size: str) -> tuple[str, str]:
+        above, below = self.threshold.numerator, self.threshold.denominator
+        spare = f"greatest(least({size}, {other_size}) * {below - above}L DIV {below}, 1)"
+        words = f"({above}L * ({size} + {other_size}) + {above + below - 1}) DIV {above + below}"
+        # The half keeps the logarithm of a power of two from being rounded down.
+        return f"shiftleft(1, int(log2({spare} + 0.5D)))", words
+
 
 def word_commonness(texts: DataFrame, slots: int) -> np.ndarray:
     """For each of ``slots`` hash slots, the logarithm of how often the corpus uses its words.
@@ -89,17 +115,19 @@ def word_commonness(texts: DataFrame, slots: int) -> np.ndarray:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         uses = np.zeros(slots, np.int64)
-        for chunk in chunks(batches):
-            words = arrays.split_words(chunk["text"])
-            np.add.at(uses, words.vocabulary_hashes() % slots, np.bincount(words.codes))
+        for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
+            np.add.at(uses, _slot(arrays.hash_lines(chunk["text"]).hashes, slots), 1)
         firsts = range(0, slots if uses.any() else 0, _SLOTS_PER_ROW)
-        yield {"first": firsts, "uses": [uses[at : at + _SLOTS_PER_ROW].tobytes() for at in firsts]}
+        rows = (uses[at : at + _SLOTS_PER_ROW] for at in firsts)
+        rows = [row.astype(np.min_scalar_type(row.max())) for row in rows]
+        yield {"first": firsts, "uses": [row.tobytes() for row in rows]}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = 1
+        uses = 1.0
         for batch in batches:
-            content, _ = arrays.flat_bytes(batch["uses"])
-            uses += content.view(np.int64).reshape(len(batch), -1).sum(axis=0)
+            length = min(_SLOTS_PER_ROW, slots - batch["first"][0].as_py())
+            for row in batch["uses"].to_pylist():
+                uses += np.frombuffer(row, f"u{len(row) // length}")
         levels = (4 * np.log2(uses)).astype(np.uint8)
         yield pa.record_batch({"first": batch["first"][:1], "levels": [levels.tobytes()]})
 
@@ -109,27 +137,52 @@ def word_commonness(texts: DataFrame, slots: int) -> np.ndarray:
 
 
 def line_signatures(texts: DataFrame, commonness: np.ndarray, scheme: PrefixScheme) -> DataFrame:
-    """One row per line with a word.
+    """All lines with a word, in blocks.
 
-    ``size`` counts its distinct words and ``prefix`` holds 32-bit codes of the rarest ones. The
-    128-bit ``DIGEST`` identifies the set of words. Each word flips one bit of the ``BITMAP``, so
-    two bitmaps differ in no more bits than their lines differ in words. ``is_copy`` marks a line
-    whose words an earlier line of the same batch has too.
+    ``copies`` are the lines whose set of words, told by a 128-bit digest, an earlier line has too.
+    ``lines`` holds the others with their ``size`` in distinct words, and ``prefixes`` 32-bit codes
+    of their rarest ones. ``words`` adds up the sizes; ``highest_`` columns bound the magnitudes.
+
+    Lines with one digest meet in a bucket. Copies within a batch are known before and dealt by
+    their document instead, so even the commonest line enters its bucket only once per batch.
     """
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
+    words = int(np.sum(np.exp2(commonness / 4) - 1))
+    buckets = max(4 * partition_count(texts.sparkSession), words // _WORDS_PER_BUCKET)
+    stored = arrow_schema(_STORED)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            parts = [pa.table(_signatures(part, shared.value, scheme)) for part in chunks([batch])]
-            lines = pa.concat_tables(parts)
-            columns = {name: lines[name].combine_chunks() for name in lines.column_names}
-            order = np.argsort(lines["doc_id"].to_numpy(), kind="stable")
-            digests = np.column_stack([lines[name].to_numpy() for name in DIGEST])
-            is_copy = np.empty(len(lines), bool)
-            is_copy[order] = arrays.seen_before(arrays.row_codes(digests[order]))
-            yield columns | {"is_copy": is_copy}
+            parts = chunks([batch], chunk_bytes=_CHUNK_BYTES)
+            described = (_signatures(part, shared.value, scheme) for part in parts)
+            lines, codes = map(np.concatenate, zip(*described))
+            lines["is_copy"] = _has_earlier_equal(lines)
+            by_document = arrays.mix(lines["doc_id"].astype(np.uint64))
+            bucket = _slot(np.where(lines["is_copy"], by_document, lines["digest"][:, 0]), buckets)
+            order = np.argsort(bucket)
+            cuts = np.flatnonzero(arrays.starts_run(bucket[order]))
+            blocks = _blocks(lines, codes, order, np.append(cuts, len(order)))
+            yield {"bucket": bucket[order[cuts]], **blocks}
+
+    def set_copies_aside(bucket: pa.Table) -> pa.Table:
+        [received] = bucket.combine_chunks().to_batches()
+        lines, codes = _unpacked(received, _SIGNATURE)
+        is_copy = lines["is_copy"] | _has_earlier_equal(lines)
+        lines = lines[list(_ORIGINAL.names)].astype(_ORIGINAL)
+        copies, originals = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
+        cuts = np.append(np.arange(0, len(lines), _LINES_PER_BLOCK), len(lines))
+        named = pa.record_batch({name: lines[name][copies] for name in ("doc_id", "line_no")})
+        blocks = _blocks(lines, codes, originals, originals.searchsorted(cuts)) | {
+            "copies": pa.ListArray.from_arrays(copies.searchsorted(cuts), named.to_struct_array()),
+            "words": np.add.reduceat(lines["size"] * ~is_copy, cuts[:-1], dtype=np.int64),
+        }
+        for name in _NUMBERS:
+            magnitudes = np.maximum(lines[name], ~lines[name], dtype=np.int64)
+            blocks[f"highest_{name}"] = np.maximum.reduceat(magnitudes, cuts[:-1])
+        return pa.table(blocks, stored)
 
-    return map_batches(texts, describe, _SIGNATURE)
+    dealt = map_batches(texts, describe, f"bucket BIGINT, {_BLOCK}")
+    return dealt.groupBy("bucket").applyInArrow(set_copies_aside, _STORED)
 
 
 def shared_prefix_keys(signatures: DataFrame, scheme: PrefixScheme) -> DataFrame:
@@ -139,60 +192,113 @@ def shared_prefix_keys(signatures: DataFrame, scheme: PrefixScheme) -> DataFrame
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks(batches, "prefix"):
-            yield from _prefix_keys(chunk, scheme)
-
-    lines = signatures.select("doc_id", "line_no", "size", "prefix")
+        for chunk in chunks(batches, "prefixes", _CHUNK_BYTES):
+            yield from _prefix_keys(*_unpacked(chunk, _ORIGINAL), scheme)
+
+    lines = signatures.select("lines", "prefixes")
+    words, *highest = signatures.selectExpr(
+        "coalesce(sum(words), 0)", *(f"coalesce(max(highest_{name}), 0)" for name in _NUMBERS)
+    ).first()
+    # Keys are the bulk of what is shuffled, so their fields are no wider than their values need.
+    kinds = dict(zip(_NUMBERS, map(_narrowest_type, highest)))
+    fields = ", ".join([*map(" ".join, kinds.items()), f"position {kinds['size']}"])
     keys_per_word = 3 * (1 - scheme.threshold)
-    expected = int(keys_per_word * signatures.selectExpr("coalesce(sum(size), 0)").first()[0])
-    fields = f"{_LINE}, size INT, position INT"
-    return records_with_shared_key(lines, keys, fields, expected, pair_up_to=_FEW_LINES)
-
-
-def _signatures(chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixScheme) -> Columns:
-    lines = pc.split_pattern(chunk["text"], "\n")
-    words = arrays.split_words(lines.values)
-    hashes = words.vocabulary_hashes()
-    rare_first = np.argsort(commonness[hashes % len(commonness)].astype("u8") << 56 | hashes >> 8)
-    rank = np.empty(len(hashes), np.int64)
-    rank[rare_first] = np.arange(len(hashes))
-
-    entries = np.sort(arrays.owners(words.bounds) << 32 | rank[words.codes])
-    entries = entries[arrays.starts_run(entries)]
-    word, hashes = entries & 0xFFFFFFFF, hashes[rare_first]
-    tokens = hashes[word]
-    starts = np.flatnonzero(arrays.starts_run(entries >> 32))
-    line, bounds = entries[starts] >> 32, np.append(starts, len(entries))
-
-    size = np.diff(bounds)
+    shared = records_with_shared_key(lines, keys, fields, int(keys_per_word * words), _FEW_LINES)
+    wide = f"{_LINE}, size INT, position INT"
+    return shared.to(StructType.fromDDL(f"key BIGINT, {wide}, partner STRUCT<{wide}>"))
+
+
+def with_bitmaps(wording: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``line_no`` and ``line`` of some lines with a word, and their ``BITMAP``.
+
+    Each distinct word flips one bit, so two bitmaps differ in no more bits than their lines differ
+    in words.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches, "line"):
+            hashes, bounds, _ = arrays.hash_lines(chunk["line"])
+            hashes, bounds = _distinct(hashes[arrays.order_within(hashes, bounds)], bounds)
+            bitmap = np.zeros((len(BITMAP), len(chunk)), np.uint64)
+            cells = _slot(hashes, len(BITMAP)) * len(chunk) + arrays.owners(bounds)
+            np.bitwise_xor.at(bitmap.reshape(-1), cells, np.uint64(1) << (hashes & 63))
+            given = dict(zip(chunk.column_names, chunk.columns))
+            yield given | dict(zip(BITMAP, bitmap.view(np.int64)))
+
+    bits = ", ".join(f"{name} BIGINT" for name in BITMAP)
+    return map_batches(wording, draw, f"{_LINE}, line STRING, {bits}")
+
+
+def _narrowest_type(magnitude: int) -> str:
+    """The smallest Spark type for whole numbers from ``-1 - magnitude`` to ``magnitude``."""
+    kinds = {8: "TINYINT", 16: "SMALLINT", 32: "INT", 64: "BIGINT"}
+    return next(kind for bits, kind in kinds.items() if magnitude.bit_length() < bits)
+
+
+def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Deal hashes evenly into ``slots`` by their lower half, without a division."""
+    return ((hashes & 0xFFFFFFFF) * slots >> 32).view(np.int64)
+
+
+def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted words of lines that are not empty without their repeats, and the new bounds."""
+    is_new = arrays.starts_run(hashes)
+    is_new[bounds[:-1]] = True
+    kept = np.flatnonzero(is_new)
+    return hashes[kept], kept.searchsorted(bounds)
+
+
+def _signatures(
+    chunk: pa.RecordBatch, commonness: np.ndarray, scheme: PrefixScheme
+) -> tuple[np.ndarray, np.ndarray]:
+    """The signature of each line with a word, and the codes of all their prefixes."""
+    hashes, bounds, in_documents = arrays.hash_lines(chunk["text"])
+    line = np.flatnonzero(np.diff(bounds))
+    bounds = np.append(bounds[line], len(hashes))
+    rarity = commonness[_slot(hashes, len(commonness))].astype("u8") << 56 | hashes >> 8
+    hashes, bounds = _distinct(hashes[arrays.order_within(rarity, bounds)], bounds)
+
+    starts, size = bounds[:-1], np.diff(bounds)
     length = np.minimum(np.maximum(*(prefix for _, prefix in scheme.levels(size))), size)
-    prefixes = arrays.bounds_of(length)
-    codes = (tokens[np.repeat(starts, length) + arrays.places(prefixes)] >> 24).astype(np.uint32)
-    buffers = [None, pa.py_buffer(4 * prefixes), pa.py_buffer(codes)]
+    codes = hashes[np.repeat(starts, length) + arrays.places(arrays.bounds_of(length))] >> 24
+
+    lines = np.zeros(len(line), _SIGNATURE)
+    lines["doc_id"] = chunk["doc_id"].to_numpy()[arrays.owners(in_documents)[line]]
+    lines["line_no"] = arrays.places(in_documents)[line]
+    lines["size"], lines["prefix_size"] = size, length
+    lines["digest"].T[:] = [np.add.reduceat(lane, starts) for lane in (hashes, arrays.mix(hashes))]
+    return lines, codes.astype(np.uint32)
 
-    bitmap = np.zeros((len(BITMAP), len(size)), np.uint64)
-    cells = ((hashes >> 6) % len(BITMAP) * len(size)).astype(np.int64)[word] + arrays.owners(bounds)
-    np.bitwise_xor.at(bitmap.reshape(-1), cells, np.uint64(1) << (tokens & 63))
-    lanes = tokens, arrays.mix(hashes)[word]
-    digest = [np.add.reduceat(lane, starts).view(np.int64) for lane in lanes]
 
-    in_documents = lines.offsets.to_numpy()
+def _has_earlier_equal(lines: np.ndarray) -> np.ndarray:
+    """Whether each line has the digest of one of ``lines`` that is earlier in the corpus."""
+    order = np.lexsort((lines["line_no"], lines["doc_id"]))
+    found = np.empty(len(lines), bool)
+    found[order] = arrays.seen_before(arrays.row_codes(lines["digest"].take(order, axis=0)))
+    return found
+
+
+def _blocks(lines: np.ndarray, codes: np.ndarray, chosen: np.ndarray, cuts: np.ndarray) -> Columns:
+    """The ``chosen`` lines and their prefixes, as one block from each cut to the next."""
+    prefixes = arrays.cut_bytes(codes, codes.itemsize * arrays.bounds_of(lines["prefix_size"]))
+    content, bounds = arrays.flat_bytes(prefixes.take(chosen))
     return {
-        "doc_id": chunk["doc_id"].to_numpy()[arrays.owners(in_documents)[line]],
-        "line_no": arrays.places(in_documents)[line],
-        "size": size,
-        "prefix": pa.Array.from_buffers(pa.large_binary(), len(size), buffers),
-        **dict(zip(DIGEST, digest)),
-        **dict(zip(BITMAP, bitmap.view(np.int64))),
+        "lines": arrays.cut_bytes(lines.take(chosen).view(np.uint8), lines.itemsize * cuts),
+        "prefixes": arrays.cut_bytes(content, bounds[cuts]),
     }
 
 
-def _prefix_keys(chunk: pa.RecordBatch, scheme: PrefixScheme) -> Iterator[Columns]:
+def _unpacked(blocks: pa.RecordBatch, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The lines of some blocks, and the codes of all their prefixes."""
+    lines, codes = (arrays.flat_bytes(blocks[name])[0] for name in ("lines", "prefixes"))
+    return lines.view(layout), codes.view(np.uint32)
+
+
+def _prefix_keys(lines: np.ndarray, codes: np.ndarray, scheme: PrefixScheme) -> Iterator[Columns]:
     """The pairs of prefix words from one class, for a line's own classes and a shorter line's."""
-    content, byte_bounds = arrays.flat_bytes(chunk["prefix"])
-    codes = content.view(np.uint32).astype(np.int64)
-    line, position = arrays.owners(byte_bounds // 4), arrays.places(byte_bounds // 4)
-    size = chunk["size"].to_numpy().astype(np.int64)
+    codes, size = codes.astype(np.int64), lines["size"].astype(np.int64)
+    bounds = arrays.bounds_of(lines["prefix_size"])
+    line, position = arrays.owners(bounds), arrays.places(bounds)
     (own, own_prefix), (fewer, their_prefix) = scheme.levels(size)
 
     # Classes are the low bits of the codes, so a line's own ones subdivide the fewer ones.
@@ -211,6 +317,6 @@ def _prefix_keys(chunk: pa.RecordBatch, scheme: PrefixScheme) -> Iterator[Column
         row = line[second]
         yield {
             "key": arrays.mix((codes[second - gap] << 32 | codes[second]).view(np.uint64)),
-            **{name: chunk[name].to_numpy()[row] for name in ("doc_id", "line_no", "size")},
+            **{name: lines[name][row] for name in _NUMBERS},
             "position": position[second],
         }

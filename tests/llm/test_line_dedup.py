@@ -2,11 +2,14 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from propmart.llm import arrays
 from propmart.llm.line_dedup import remove_repeated_lines
 from propmart.llm.line_signatures import PrefixScheme
 from tests.llm.samples import CLASHING, table, words_of
+from tests.support import work_done
 
 
 def brute_force(texts, threshold):
@@ -67,3 +70,53 @@ def test_lines_are_judged_on_the_input_and_emptied_documents_can_go(spark):
 
 def test_an_empty_table_stays_empty(no_docs):
     assert remove_repeated_lines(no_docs).collect() == []
+
+
+def test_lines_are_not_shuffled_one_by_one(spark):
+    lines = [" ".join(f"w{line}.{n}" for n in range(8)) for line in range(20_000)]
+    texts = {doc_id: "\n".join(lines[doc_id::20]) for doc_id in range(20)}
+    repeats = {20: f"{lines[0]}\nnew", 21: f"{lines[-1]} more\nother"}
+    with work_done(spark) as work:
+        result = remove_repeated_lines(table(spark, (texts | repeats).items()))
+        kept = dict(result.select("doc_id", "text").collect())
+    assert kept == texts | {20: "new", 21: "other"}
+    assert work["shuffled"] < len(lines) / 10
+
+
+@pytest.mark.parametrize("doc_id", [127, 128, -128, -129, 2**15, 2**31, 2**63 - 1, -(2**63)])
+def test_ids_line_numbers_and_sizes_at_the_ends_of_their_types(spark, doc_id):
+    words = [f"w{n}" for n in range(127 + doc_id % 2)]
+    texts = {0: "\n" * len(words) + " ".join(words), doc_id: " ".join(words[1:])}
+    result = remove_repeated_lines(table(spark, texts.items()), frequency_slots=10_000)
+    assert dict(result.select("doc_id", "text").collect()) == brute_force(texts, Fraction(4, 5))
+
+
+@pytest.mark.parametrize("percent", [51, 67, 80, 95, 100])
+def test_no_needed_key_lies_too_late_to_count(spark, percent):
+    """The last needed key lies latest when all unshared words come first."""
+    scheme = PrefixScheme(Fraction(percent, 100))
+    sizes = spark.range(700**2).selectExpr("id DIV 700 + 1 AS a", "id % 700 + 1 AS b")
+    pairs = sizes.selectExpr("*", *scheme.demands("a", "b")).where("needed <= least(a, b)")
+    in_a, in_b = (f"({size} - needed + classes + needed_keys - 1)" for size in "ab")
+    assert pairs.where(f"NOT ({scheme.leaves_room('a', in_a, 'b', in_b)})").isEmpty()
+
+
+def test_words_get_equal_hashes_only_if_they_are_equal(texts):
+    # Made up for the test: words that differ only in length, in null bytes or in their order.
+    alike = ["\0" * n + "a" * m for n in range(10) for m in range(20)]
+    alike += [a * 8 + b * 8 + c * 8 for a in "xy" for b in "xy" for c in "xy"]
+    given = [*(text or "" for text in texts.values()), *alike, " ".join(alike)]
+    hashes, bounds, text_bounds = arrays.hash_lines(pa.array(["left out", *given])[1:])
+    lines = [words_of(line) for text in given for line in text.split("\n")]
+    assert np.diff(text_bounds).tolist() == [text.count("\n") + 1 for text in given]
+    assert np.diff(bounds).tolist() == [len(line) for line in lines]
+    words = [word for line in lines for word in line]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+@pytest.mark.parametrize("highest", [4, 2**64])
+def test_lists_are_sorted_whichever_bits_differ(highest):
+    values = np.random.default_rng(1).integers(highest, size=500, dtype=np.uint64)
+    bounds = np.array([0, 0, 1, 200, 200, 500])
+    expected = np.concatenate([np.sort(part) for part in np.split(values, bounds)])
+    assert (values[arrays.order_within(values, bounds)] == expected).all()
