@@ -11,7 +11,11 @@ ROWS_PER_TASK_SETTING = "spark.propmart.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task is meant to take."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def task_count(spark: SparkSession, rows: float) -> int:
     """Enough tasks to keep all cores busy and each task's share of ``rows`` bounded."""
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from propmart.functions.quoting import identifier
 from propmart.operators.joins import balanced_join
-from propmart.operators.sizing import task_count
+from propmart.operators.sizing import rows_per_task, task_count
 from propmart.session import temporary_settings
 from propmart.sources.scratch import stage
 
@@ -66,7 +66,8 @@ def _split(
     """The two sides of ``split_by_group_size``; the estimated rows of both, and of the second."""
     limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     limit = min(limit, max_rows)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    # The sample also sets the number of tasks, so it must be fine enough for one task's rows.
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min(limit, rows_per_task(df.sparkSession)))
     group = f"xxhash64({', '.join(map(identifier, keys))}) AS _group_hash"
 
     sizes = df.sample(fraction, seed=0).selectExpr(group).groupBy("_group_hash").count()
