@@ -7,6 +7,7 @@ verified on their words. The filters only discard pairs that cannot reach the th
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ _POSTING = [*_LINE, "size", "position"]
 
 # A line first tries this many of the earliest lines under each of its frequent keys.
 _FIRST_TRIES = 2
+# It then tries all of them in waves, each of which takes it this many times as far as the last.
+_WAVE_GROWTH = 8
 
 
 def remove_repeated_lines(
@@ -94,21 +97,66 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, frequency_slots: int)
     postings = settle(frequent.join(wording.drop("line"), _LINE))
     release(keys)
 
-    # One match is enough to remove a line. In a large group of near copies nearly every line finds
-    # one among the earliest, so only the few that don't are compared with the whole group.
+    # One match is enough to remove a line. In a large group of near copies most lines find one
+    # among the earliest, so only those that don't search further.
     earliest = top_per_group(postings, ["key"], _LINE, _FIRST_TRIES, "rank").drop("rank")
     first_tries = _candidates(_hits(_meetings(postings, earliest, scheme), scheme), scheme)
-    matched = settle(_verified(pairs.union(first_tries).distinct(), wording))
+    matched = settle(_verified(pairs.union(first_tries).distinct(), wording, wording))
 
-    unmatched = postings.join(matched.hint("merge"), _LINE, "left_anti")
-    hits = _hits(_meetings(unmatched, postings, scheme), scheme)
-    # A pair may share both frequent and rare keys, and the filters need all of them.
-    hits = hits.join(rare_hits.toDF(*_PAIR, "rare_keys", "rare_reach"), _PAIR, "left").selectExpr(
-        *_PAIR, "keys + nvl(rare_keys, 0) AS keys", "greatest(reach, rare_reach) AS reach"
-    )
-    matched_later = settle(_verified(settle(_candidates(hits, scheme)), wording))
-    release(postings, rare_hits, wording)
-    return union_all([copies, matched, matched_later])
+    unmatched = settle(_without(postings, [matched]))
+    matched_later = _matches_by_wave(unmatched, postings, rare_hits, wording, scheme)
+    release(unmatched, postings, rare_hits, wording)
+    return union_all([copies, matched, *matched_later])
+
+
+def _matches_by_wave(
+    probes: DataFrame,
+    postings: DataFrame,
+    rare_hits: DataFrame,
+    wording: DataFrame,
+    scheme: PrefixScheme,
+) -> list[DataFrame]:
+    """For each wave of ``postings``, the lines of ``probes`` that find their first match in it.
+
+    The more matches a line has, the sooner it meets one and stops, so it is paired with only a few
+    of them however large its group is. A line without a match goes through all waves.
+    """
+    probing = probes.select(*_LINE).distinct().hint("merge")
+    own_wording = settle(wording.select(*_LINE, "line").join(probing, _LINE, "left_semi"))
+    rare_hits = rare_hits.toDF(*_PAIR, "rare_keys", "rare_reach")
+    found = []
+    for in_wave in _waves(postings):
+        hits = _hits(_meetings(_without(probes, found), postings.where(in_wave), scheme), scheme)
+        # A pair may share both frequent and rare keys, and the filters need all of them.
+        hits = hits.join(rare_hits, _PAIR, "left").selectExpr(
+            *_PAIR, "keys + nvl(rare_keys, 0) AS keys", "greatest(reach, rare_reach) AS reach"
+        )
+        candidates = settle(_candidates(hits, scheme))
+        found.append(settle(_verified(candidates, own_wording, wording.where(in_wave))))
+        release(candidates)
+    release(own_wording)
+    return found
+
+
+def _waves(postings: DataFrame) -> list[Column]:
+    """Conditions that put every line, with all its keys, into one of a few ever larger waves.
+
+    The first holds a handful of the lines under the most frequent key. Lines are dealt by a hash,
+    so near copies are in the early waves wherever in the corpus they begin.
+    """
+    largest = postings.groupBy("key").count().selectExpr("nvl(max(count), 1)").first()[0]
+    ends = [largest]
+    while ends[0] > _WAVE_GROWTH:
+        ends.insert(0, ends[0] // _WAVE_GROWTH)
+    turn = F.pmod(F.xxhash64(*_LINE), F.lit(largest))
+    return [turn.between(start, end - 1) for start, end in pairwise([0, *ends])]
+
+
+def _without(postings: DataFrame, matched: list[DataFrame]) -> DataFrame:
+    """The postings of the lines that are in none of ``matched``."""
+    if not matched:
+        return postings
+    return postings.join(union_all(matched).hint("merge"), _LINE, "left_anti")
 
 
 def _in_corpus_order(pairs: DataFrame) -> DataFrame:
@@ -166,7 +214,7 @@ def _wording(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return beside(texts, wanted).select("doc_id", F.inline(let(F.split("text", "\n"), pick)))
 
 
-def _verified(candidates: DataFrame, wording: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame, wording: DataFrame, earlier_wording: DataFrame) -> DataFrame:
     """The lines that share the ``needed`` number of words with one of their candidates.
 
     The words themselves are compared: the more two lines share, the fewer they have together.
@@ -179,9 +227,9 @@ def _verified(candidates: DataFrame, wording: DataFrame) -> DataFrame:
             union = np.bincount(entries[arrays.starts_run(entries)] >> 32, minlength=len(chunk))
             yield {name: chunk[name].filter(union <= chunk["most"].to_numpy()) for name in _LINE}
 
-    wording = wording.select(*_LINE, "line")
-    both = balanced_join(candidates, wording, _LINE)
-    both = balanced_join(both, wording.toDF(*_EARLIER, "earlier_line"), _EARLIER).selectExpr(
+    earlier = earlier_wording.select(*_LINE, "line").toDF(*_EARLIER, "earlier_line")
+    both = balanced_join(candidates, wording.select(*_LINE, "line"), _LINE)
+    both = balanced_join(both, earlier, _EARLIER).selectExpr(
         *_LINE, "concat(line, ' ', earlier_line) AS text", "size + earlier_size - needed AS most"
     )
     return map_batches(both, compare, "doc_id BIGINT, line_no INT").distinct()

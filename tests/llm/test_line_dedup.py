@@ -26,6 +26,14 @@ def brute_force(texts, threshold):
     return result
 
 
+def with_the_same_rarest_words(endings):
+    """A line for each ending. A last text makes their words commoner than the shared opening."""
+    opening = [f"rare{n}" for n in range(20)]
+    texts = {n: " ".join([*opening, f"own{n}", *ending]) for n, ending in enumerate(endings)}
+    common = sorted({word for ending in endings for word in ending})
+    return texts | {len(texts): " ".join(common * 2 * len(texts))}
+
+
 def test_awkward_documents_match_brute_force_and_keep_their_columns(docs, texts):
     result = remove_repeated_lines(docs)
     rows = result.collect()
@@ -83,6 +91,31 @@ def test_lines_are_not_shuffled_one_by_one(spark):
     assert work["shuffled"] < len(lines) / 10
 
 
+def test_near_copies_unlike_the_first_lines_of_their_group_are_not_all_paired(spark):
+    unlike, alike = ([f"{kind}{n}" for n in range(20)] for kind in ("unlike", "alike"))
+    shuffled = []
+    for copies in (300, 1200):
+        texts = with_the_same_rarest_words([unlike] * 5 + [alike] * copies)
+        with work_done(spark) as work:
+            result = remove_repeated_lines(table(spark, texts.items()), drop_emptied=True)
+            kept = dict(result.select("doc_id", "text").collect())
+        assert kept == {doc_id: texts[doc_id] for doc_id in (0, 5, 5 + copies)}
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] < 5 * shuffled[0]
+
+
+def test_the_only_match_of_a_line_is_found_anywhere_in_a_large_group(strained):
+    dice, words = random.Random(1), [f"common{n}" for n in range(80)]
+    endings = [dice.sample(words, 20) for _ in range(400)]
+    endings += endings[:300]
+    dice.shuffle(endings)
+    texts = with_the_same_rarest_words(endings)
+    result = remove_repeated_lines(table(strained, texts.items()))
+    kept = dict(result.select("doc_id", "text").collect())
+    assert kept == brute_force(texts, Fraction(4, 5))
+    assert list(kept.values()).count("") == 300
+
+
 @pytest.mark.parametrize("doc_id", [127, 128, -128, -129, 2**15, 2**31, 2**63 - 1, -(2**63)])
 def test_ids_line_numbers_and_sizes_at_the_ends_of_their_types(spark, doc_id):
     words = [f"w{n}" for n in range(127 + doc_id % 2)]
